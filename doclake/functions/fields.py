@@ -125,7 +125,8 @@ def decode(parsed: str, field: Field, *, trusted: bool, depth: int = 0) -> str:
         return values.id_text(parsed)
     if field == "json":
         return values.json_text(parsed)
-    return values.read_scalar(parsed, SCALARS[field].kinds, SCALARS[field].sql_type)
+    sql_type, kinds = SCALARS[field]
+    return values.read_scalar(parsed, kinds, sql_type, trusted=trusted)
 
 
 def read_value(value: str, field: Field) -> str:

@@ -6,7 +6,7 @@ text, which reaches the JVM in one call instead of one call per node.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 
 def quote_name(*parts: str) -> str:
@@ -20,9 +20,19 @@ def quote_text(text: str) -> str:
     return f"'{escaped}'"
 
 
+def text_list(texts: Iterable[str]) -> str:
+    """String literals with commas between them."""
+    return ", ".join(map(quote_text, texts))
+
+
 def text_array(texts: Iterable[str]) -> str:
     """An array literal of strings."""
-    return f"array({', '.join(map(quote_text, texts))})"
+    return f"array({text_list(texts)})"
+
+
+def coalesce(values: Sequence[str]) -> str:
+    """The first of one or more expressions that is not null."""
+    return values[0] if len(values) == 1 else f"coalesce({', '.join(values)})"
 
 
 def named_struct(members: Mapping[str, str]) -> str:

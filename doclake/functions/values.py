@@ -11,39 +11,37 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from doclake.functions.sql_text import let, quote_text, text_array
+from doclake.functions.sql_text import coalesce, quote_text, text_array, text_list
 
 
 class Tag(NamedTuple):
-    """One way of writing a kind as a tagged string."""
+    """One way of writing a ``kind`` as a tagged string.
+
+    ``route`` names the members that lead to the string, ``spelling`` is the pattern it must match,
+    and ``conversion`` is the SQL that turns it into a value.
+    """
 
     kind: str
     route: str
     spelling: str
     conversion: str
 
-    @property
-    def signature(self) -> str:
-        """What ``schema_of_variant`` says of a value written this way."""
-        if self.kind == "binary":
-            return "OBJECT<`$binary`: OBJECT<base64: STRING, subType: STRING>>"
-        names = self.route.split(".")
-        return "".join(f"OBJECT<`{name}`: " for name in names) + "STRING" + ">" * len(names)
-
-    def decode(self, text: str) -> str:
-        """The value that the tag's content ``text`` spells, or null."""
+    def read(self, value: str) -> str:
+        """What a VARIANT spells at this tag's route, or null."""
         whole = quote_text(rf"\A(?:{self.spelling})\z")
-        return self.conversion.format(f"get(regexp_extract_all({text}, {whole}, 0), 0)")
+        content = _string_at(value, f"$.{self.route}")
+        return self.conversion.format(f"get(regexp_extract_all({content}, {whole}, 0), 0)")
 
 
-_INTEGER = r"[+-]?\d+"
+_INTEGER = r"[+-]?\d{1,38}"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?"
-_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)"
+_OFFSET = r"Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?"
+_INSTANT = rf"(?!0000)\d\d\d\d-\d\d-\d\dT(?!24)\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})"
 _EPOCH_MILLIS = r"[+-]?\d{1,15}"
 _BASE64 = r"(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
 
-# The Extended JSON tags. ``route`` names the members that lead to the tag's string. A decimal
-# stays text here because its column type decides how many digits it may have.
+# The Extended JSON tags. A decimal stays text here because its column type decides how many digits
+# it may have.
 TAGS = (
     Tag("objectid", "$oid", r"[0-9a-fA-F]{24}", "{}"),
     Tag("integer", "$numberInt", _INTEGER, "try_cast({} AS BIGINT)"),
@@ -59,7 +57,8 @@ TAG_KINDS = {tag.route.split(".")[0]: tag.kind for tag in TAGS}
 
 NUMBER_KINDS = ("integer", "double", "decimal")
 
-# The kinds of untagged values, by the first letters of their VARIANT type.
+# The kinds of untagged values, by the first letters of their VARIANT type. A fraction is DECIMAL
+# or DOUBLE there.
 _PLAIN_KINDS = {
     "VOID": "null",
     "BOOL": "boolean",
@@ -71,14 +70,6 @@ _PLAIN_KINDS = {
     "OBJE": "object",
 }
 
-# How to tell an untagged scalar from its VARIANT type. Fractions are DECIMAL or DOUBLE there.
-_PLAIN_TESTS = {
-    "boolean": "= 'BOOLEAN'",
-    "string": "= 'STRING'",
-    "integer": "= 'BIGINT'",
-    "double": "LIKE 'D%'",
-}
-
 
 def member(value: str, name: str) -> str:
     """The member ``name`` of an object, again as a VARIANT; null if there is none."""
@@ -90,67 +81,31 @@ def member(value: str, name: str) -> str:
 def tag_kind(value: str) -> str:
     """The kind of a tag, good or bad; null for any other value."""
     kinds = ", ".join(f"{text_array([name])}, '{kind}'" for name, kind in TAG_KINDS.items())
-    names = f"map_keys(try_variant_get({value}, '$', 'MAP<STRING, STRUCT<>>'))"
-    return f"try_element_at(map({kinds}), {names})"
+    return f"try_element_at(map({kinds}), {_member_names(value)})"
 
 
 def kind_of(value: str) -> str:
     """The value's kind. An explicit null has kind ``null``; an absent value has none."""
     kinds = ", ".join(f"'{start}', '{kind}'" for start, kind in _PLAIN_KINDS.items())
-    return f"coalesce({tag_kind(value)}, map({kinds})[left(schema_of_variant({value}), 4)])"
-
-
-def read_scalar(value: str, kinds: Sequence[str], sql_type: str) -> str:
-    """The value as ``sql_type`` if it has one of ``kinds``, tagged or not; otherwise null."""
-    branches = []
-    for kind in kinds:
-        if kind in _PLAIN_TESTS:
-            branches.append((_PLAIN_TESTS[kind], value))
-        for tag in TAGS:
-            if tag.kind == kind:
-                branches.append((f"= '{tag.signature}'", tag.decode(_content(value, tag))))
-    cases = (
-        f"WHEN schema_of_variant({value}) {test} THEN try_cast({result} AS {sql_type})"
-        for test, result in branches
-    )
-    return f"CASE {' '.join(cases)} END"
-
-
-def is_bad_tag(value: str) -> str:
-    """Whether the value is a tag whose content spells no value of its kind."""
-    cases = (
-        f"WHEN '{tag.signature}' THEN {tag.decode(_content(value, tag))} IS NULL" for tag in TAGS
-    )
-    unreadable = f"CASE schema_of_variant({value}) {' '.join(cases)} ELSE true END"
-    return f"({tag_kind(value)} IS NOT NULL AND {unreadable})"
+    return f"coalesce({tag_kind(value)}, map({kinds})[{_type_start(value)}])"
 
 
-def is_misspelled(route: str, text: str) -> str:
-    """Like :func:`is_bad_tag`, for a value already taken apart into a tag's route and content."""
-    cases = (f"WHEN '{tag.route}' THEN {tag.decode(text)} IS NULL" for tag in TAGS)
-    return f"({route} IS NOT NULL AND CASE {route} {' '.join(cases)} ELSE true END)"
+def read_scalar(value: str, kinds: Sequence[str], sql_type: str, *, trusted: bool = False) -> str:
+    """The value as ``sql_type`` if it has one of ``kinds``, tagged or not; otherwise null.
 
-
-def comparable_text(kind: str, route: str, text: str) -> str:
-    """For a value taken apart, text that is equal exactly for equal values; null for a bad tag.
-
-    The tag form leaves no trace, and equal numbers give the same text whatever their kinds.
+    ``trusted`` says that no other kind occurs, as after inference, which saves testing for them.
     """
+    tagged = [f"try_cast({tag.read(value)} AS {sql_type})" for tag in TAGS if tag.kind in kinds]
+    if tagged and not trusted:
+        tagged = [f"IF(array_size({_member_names(value)}) = 1, {coalesce(tagged)}, NULL)"]
 
-    def canonical(tag_kind: str, value: str) -> str:
-        if tag_kind == "date":
-            return f"CAST(unix_micros({value}) AS STRING)"
-        return f"hex({value})" if tag_kind == "binary" else f"CAST({value} AS STRING)"
-
-    tagged = (f"WHEN '{tag.route}' THEN {canonical(tag.kind, tag.decode(text))}" for tag in TAGS)
-    plain = f"IF({kind} = 'double', CAST(try_cast({text} AS DOUBLE) AS STRING), {text})"
-    decoded = f"IF({route} IS NULL, {plain}, CASE {route} {' '.join(tagged)} END)"
-
-    # The nearest double fixes sign and magnitude, and the significant digits make it exact.
-    digits = "btrim(regexp_replace(_decoded, '[eE].*|[^0-9]', ''), '0')"
-    number = f"concat(CAST(try_cast(_decoded AS DOUBLE) + 0D AS STRING), ' ', {digits})"
-    is_number = f"{kind} IN ({', '.join(map(quote_text, NUMBER_KINDS))})"
-    return let("_decoded", decoded, f"IF({is_number}, {number}, _decoded)")
+    starts = [start for start, kind in _PLAIN_KINDS.items() if kind in kinds]
+    plain = f"try_cast({value} AS {sql_type})"
+    if starts == ["STRI"]:
+        plain = _string_at(value, "$")
+    elif not trusted:
+        plain = f"IF({_type_start(value)} IN ({text_list(starts)}), {plain}, NULL)"
+    return coalesce([*tagged, plain] if starts else tagged)
 
 
 def id_text(value: str) -> str:
@@ -159,8 +114,9 @@ def id_text(value: str) -> str:
     An object id gives its digits, a string itself, an integer its decimal digits, and anything
     else compact JSON with members in name order. Nulls and bad tags give null.
     """
-    scalar = read_scalar(value, ("objectid", "string", "integer"), "STRING")
-    return f"coalesce({scalar}, {_compact_json(value)})"
+    scalar_kinds = ("objectid", "string", "integer")
+    scalar = read_scalar(value, scalar_kinds, "STRING")
+    return coalesce([scalar, _remaining_json(value, scalar_kinds)])
 
 
 def json_text(value: str) -> str:
@@ -170,13 +126,12 @@ def json_text(value: str) -> str:
     give null.
     """
     (tag,) = (tag for tag in TAGS if tag.kind == "double")
-    double = f"IF(schema_of_variant({value}) = '{tag.signature}', {_content(value, tag)}, NULL)"
-    forms = (
-        read_scalar(value, ("integer",), "STRING"),
-        double_json(tag.decode(double)),
-        _compact_json(value),
-    )
-    return f"IF({value} IS NULL, NULL, coalesce({', '.join(forms)}))"
+    forms = [
+        read_scalar(value, ["integer"], "STRING"),
+        double_json(f"IF(array_size({_member_names(value)}) = 1, {tag.read(value)}, NULL)"),
+        _remaining_json(value, ["integer", "double"]),
+    ]
+    return f"IF({value} IS NULL, NULL, {coalesce(forms)})"
 
 
 def double_json(number: str) -> str:
@@ -185,13 +140,25 @@ def double_json(number: str) -> str:
     return f"regexp_replace(CAST({number} AS STRING), '^(NaN|-?Infinity)$', {tagged})"
 
 
-def _content(value: str, tag: Tag) -> str:
-    return f"try_variant_get({value}, '$.{tag.route}', 'STRING')"
+def _string_at(value: str, path: str) -> str:
+    # Every VARIANT can be cast to STRING, but only a string can be cast to BINARY.
+    return f"CAST(try_variant_get({value}, '{path}', 'BINARY') AS STRING)"
+
+
+def _member_names(value: str) -> str:
+    # Empty structs keep Spark from building the members' values.
+    return f"map_keys(try_variant_get({value}, '$', 'MAP<STRING, STRUCT<>>'))"
+
+
+def _type_start(value: str) -> str:
+    return f"substring(schema_of_variant({value}), 1, 4)"
 
 
-def _compact_json(value: str) -> str:
+def _remaining_json(value: str, already_read: Sequence[str]) -> str:
+    """Compact JSON, or null for nulls, bad tags and tags of a kind that was ``already_read``."""
+    unreadable = (f"{tag.read(value)} IS NULL" for tag in TAGS if tag.kind not in already_read)
+    is_bad_tag = " AND ".join([f"{tag_kind(value)} IS NOT NULL", *unreadable])
     # Spark prints 4.0 as 4, which would read back as an integer.
     whole_fraction = quote_text(r"^DECIMAL\((\d|1[0-8]),0\)")
     point = f"IF(schema_of_variant({value}) RLIKE {whole_fraction}, '.0', '')"
-    missing = f"is_variant_null({value}) OR {is_bad_tag(value)}"
-    return f"IF({missing}, NULL, concat(to_json({value}), {point}))"
+    return f"IF(is_variant_null({value}) OR {is_bad_tag}, NULL, concat(to_json({value}), {point}))"

@@ -1,203 +1,130 @@
-"""Arrow functions that list what a document holds, at any depth.
+"""The per-document helper behind :mod:`doclake.functions.contents`.
 
-A Spark expression reaches only as deep as it is written, and documents set no limit. So this one
-step runs in Python. It only takes documents apart; checking, decoding and adding up the pieces is
-left to Spark.
+A Spark expression reaches only as deep as it is written, and documents set no limit. So finding
+everything in a document is the one step that runs in Python.
 
 A *path* joins member names with ``.`` and adds ``[]`` for array elements: ``messages[].role``.
-Its *steps* are those names, with null for an element, which keeps dots in names unambiguous.
+Its *steps* are those names, with None for an element, which keeps dots in names unambiguous.
 """
 
 from __future__ import annotations
 
+import base64
 import json
 import re
-import sys
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
-from functools import lru_cache
-
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-
-from doclake.functions.values import TAG_KINDS
-
-# The functions travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-TALLY = pa.struct(
-    {"steps": pa.list_(pa.string()), "kind": pa.string(), "misfit": pa.string(), "n": pa.int64()}
-)
-_FIELD = pa.struct(
-    {"path": pa.string(), "kind": pa.string(), "n": pa.int64(), "first_kind": pa.bool_()}
-)
-_VALUE = {"kind": pa.string(), "route": pa.string(), "text": pa.string()}
-
-_KINDS = {
-    type(None): "null",
-    bool: "boolean",
-    str: "string",
-    int: "integer",
-    float: "double",
-    list: "array",
-    dict: "object",
-}
+from itertools import chain
+from typing import Any, NamedTuple
 
-# Any escape in a JSON string. The group is half a surrogate pair, which Spark reads as "?".
-_ESCAPE = re.compile(r"\\(?:ud[89ab]..\\ud[c-f]..|((?-i:u)d[89a-f][0-9a-f]{2})|.)", re.IGNORECASE)
-
-
-def fields_of(text: Column | str) -> Column:
-    """Per document, an array of ``(path, kind, n, first_kind)``; null for any other line.
-
-    ``n`` counts the values of that kind at that path. ``first_kind`` is true once per path.
-    """
-
-    def entries(document, path_of):
-        seen = set()
-        found = Counter([(path_of(steps), kind) for steps, kind, _ in _walk(document)])
-        for (path, kind), n in found.items():
-            yield path, kind, n, path not in seen
-            seen.add(path)
-
-    return _per_document(entries, _FIELD, text)
-
-
-def values_of(text: Column | str) -> Column:
-    """Per document, an array of its scalars as ``(path, kind, route, text)``.
-
-    ``route`` is null for a plain value, and else says where in the tag ``text`` was found.
-    """
-
-    def entries(document, path_of):
-        for steps, kind, value in _walk(document):
-            if kind not in ("null", "array", "object"):
-                yield path_of(steps), kind, *_spell(kind, value)
-
-    return _per_document(entries, pa.struct({"path": pa.string(), **_VALUE}), text)
-
-
-def places_of(text: Column | str) -> Column:
-    """Per document, an array of its non-null values as ``(field, place, kind, route, text)``.
+from doclake.functions.values import TAG_KINDS, TAGS
 
-    ``field`` is the top-level name. ``place`` is unique in the document: unlike a path, it numbers
-    array elements. The ``text`` of an array is its length; otherwise see :func:`values_of`.
-    """
+Steps = tuple[str | None, ...]
 
-    def entries(document, _):
-        for steps, kind, value in _walk(document, numbered=True):
-            if kind != "null":
-                yield steps[0], repr(steps), kind, *_spell(kind, value)
+_KINDS = {type(None): "null", bool: "boolean", str: "string", float: "double", list: "array"}
+_SPELLINGS = {tag.route: re.compile(tag.spelling, re.ASCII) for tag in TAGS}
+_CONVERSIONS = {"objectid": str, "double": float, "decimal": Decimal, "binary": base64.b64decode}
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-    located = {"field": pa.string(), "place": pa.string(), **_VALUE}
-    return _per_document(entries, pa.struct(located), text)
+# Any escape in a JSON string. The group is half a surrogate pair, which Spark reads as "?".
+_ESCAPE = re.compile(r"\\(?:ud[89ab]..\\ud[c-f]..|((?-i:u)d[89a-f][0-9a-f]{2})|.)", re.IGNORECASE)
 
 
-def tally_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each batch's values by steps and kind, as the partial step of an aggregation.
+class Found(NamedTuple):
+    """The values of one kind at the end of some steps, and the number of each one's document."""
 
-    The last input column holds the lines and the others group them; the output has those others
-    and the columns of :data:`TALLY`. Whole lines have no steps and count as ``object`` or
-    ``damaged``. ``misfit`` names a column type that cannot hold the number.
-    """
-    parse = _parser()
-    for batch in batches:
-        tallies = defaultdict(Counter)
-        for *group, text in zip(*(column.to_pylist() for column in batch.columns)):
-            if text is None:
-                continue
-            document, tally = parse(text), tallies[tuple(group)]
-            tally[(), "damaged" if document is None else "object", None] += 1
-            tally.update(
-                [
-                    (steps, kind, _misfit(value) if kind in ("integer", "decimal") else None)
-                    for steps, kind, value in _walk(document or {})
-                ]
-            )
-        rows = [(*group, *key, n) for group, tally in tallies.items() for key, n in tally.items()]
-        columns = pa.struct([*list(batch.schema)[:-1], *TALLY])
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, columns))
+    steps: Steps
+    kind: str
+    values: list
+    owners: list[int]
 
 
-def path_text(steps: tuple[str | None, ...]) -> str:
+def path_text(steps: Steps) -> str:
     """Write steps as a path."""
     return "".join("[]" if step is None else f".{step}" for step in steps)[1:]
 
 
-def _per_document(entries: Callable, entry_type: pa.StructType, text: Column | str) -> Column:
-    def walk_documents(texts: pa.Array) -> pa.Array:
-        documents = map(_parser(), texts.to_pylist())
-        path_of = lru_cache(maxsize=None)(path_text)
-        lists = [None if doc is None else list(entries(doc, path_of)) for doc in documents]
-        return pa.array(lists, pa.list_(entry_type))
+def parse(text: str | None) -> dict | None:
+    """The document on a line, or None if the line is null or damaged."""
+    if text is None:
+        return None
+    if "\\u" in text:
+        text = _ESCAPE.sub(lambda escape: "\\u003f" if escape[1] else escape[0], text)
+    try:
+        # The default decoder is the fast one, but it would take NaN and Infinity as numbers.
+        is_suspect = "NaN" in text or "Infinity" in text
+        document = json.loads(text, parse_constant=_refuse if is_suspect else None)
+    except (ValueError, RecursionError):
+        return None
+    return document if type(document) is dict else None
 
-    return F.arrow_udf(walk_documents, from_arrow_type(pa.list_(entry_type)))(text)
 
+def kind_of(value: Any) -> str:
+    """The kind of a parsed value."""
+    if type(value) is dict:
+        return TAG_KINDS.get(next(iter(value)), "object") if len(value) == 1 else "object"
+    return _KINDS.get(type(value)) or ("integer" if -(2**63) <= value < 2**63 else "double")
 
-def _parser() -> Callable[[str | None], dict | None]:
-    def refuse(constant):
-        raise ValueError(f"{constant} is not JSON")
 
-    decode = json.JSONDecoder(parse_constant=refuse).decode
+def decode(kind: str, value: Any) -> Any:
+    """What a scalar stands for, with dates as the time since 1970; None for a bad tag."""
+    if type(value) is not dict:
+        return float(str(value)) if kind == "double" and type(value) is int else value
+    ((route, content),) = value.items()
+    if type(content) is dict:
+        inner = "base64" if kind == "binary" else "$numberLong"
+        route, content = f"{route}.{inner}", content.get(inner)
+    if not (route in _SPELLINGS and type(content) is str and _SPELLINGS[route].fullmatch(content)):
+        return None
+    if kind == "integer":
+        return number if kind_of(number := int(content)) == "integer" else None
+    if kind == "date":
+        return _iso_instant(content) if route == "$date" else timedelta(milliseconds=int(content))
+    return _CONVERSIONS[kind](content)
+
+
+def walk(documents: Iterable[dict | None]) -> Iterator[Found]:
+    """Everything in the documents, one field after another, which is faster than one by one."""
+    pending = _members((), ((owner, doc) for owner, doc in enumerate(documents) if doc))
+    while pending:
+        steps, mixed, mixed_owners = pending.pop()
+        for kind, values, owners in _by_kind(mixed, mixed_owners):
+            yield Found(steps, kind, values, owners)
+            if kind == "object":
+                pending += _members(steps, zip(owners, values))
+            elif kind == "array" and any(values):
+                repeated = [owner for owner, array in zip(owners, values) for _ in array]
+                pending.append(((*steps, None), list(chain.from_iterable(values)), repeated))
 
-    def parse(text):
-        if text is None:
-            return None
-        if "\\ud" in text or "\\uD" in text:
-            text = _ESCAPE.sub(lambda escape: "\\u003f" if escape[1] else escape[0], text)
-        try:
-            document = decode(text)
-        except (ValueError, RecursionError):
-            return None
-        return document if isinstance(document, dict) else None
 
-    return parse
+def _members(steps: Steps, objects: Iterable[tuple[int, dict]]) -> list[tuple[Steps, list, list]]:
+    columns = defaultdict(list)
+    for owner, members in objects:
+        for name, value in members.items():
+            columns[name].extend((value, owner))
+    return [((*steps, name), pairs[::2], pairs[1::2]) for name, pairs in columns.items()]
 
 
-def _walk(document: dict, numbered: bool = False) -> Iterator[tuple[tuple, str, object]]:
-    pending = [((name,), value) for name, value in document.items()]
-    for steps, value in pending:
-        kind = _KINDS[type(value)]
-        if kind == "object":
-            if len(value) == 1:
-                kind = TAG_KINDS.get(next(iter(value)), kind)
-            if kind == "object":
-                pending += [(steps + (name,), inner) for name, inner in value.items()]
-        elif kind == "array":
-            pending += [(steps + (n if numbered else None,), item) for n, item in enumerate(value)]
-        elif kind == "integer" and not -(2**63) <= value < 2**63:
-            kind = "double"
-        yield steps, kind, value
-
-
-def _spell(kind: str, value: object) -> tuple[str | None, str | None]:
-    if not isinstance(value, dict):
-        return None, str(len(value) if kind == "array" else value)
-    if kind == "object":
-        return None, ""
-    ((route, content),) = value.items()
-    if isinstance(content, dict):
-        if content.keys() == {"$numberLong"}:
-            route, content = f"{route}.$numberLong", content["$numberLong"]
-        elif content.keys() == {"base64", "subType"} and isinstance(content["subType"], str):
-            route, content = f"{route}.base64", content["base64"]
-    return route, content if isinstance(content, str) else None
+def _by_kind(values: list, owners: list[int]) -> list[tuple[str, list, list[int]]]:
+    types = set(map(type, values))
+    are_alike = len(types) == 1 and types <= _KINDS.keys()
+    kinds = list(map(kind_of, values[:1] if are_alike else values))
+    if len(set(kinds)) == 1:
+        return [(kinds[0], values, owners)]
+    columns = defaultdict(list)
+    for kind, pair in zip(kinds, zip(values, owners)):
+        columns[kind].extend(pair)
+    return [(kind, pairs[::2], pairs[1::2]) for kind, pairs in columns.items()]
 
 
-def _misfit(value: object) -> str | None:
-    text = str(next(iter(value.values())) if isinstance(value, dict) else value)
-    if len(text) <= 15 and "e" not in text and "E" not in text:
-        return None
+def _iso_instant(text: str) -> timedelta | None:
     try:
-        number = Decimal(text)
-        if not number.is_finite():
-            return None
-        if abs(number) >= 10**20:
-            return "decimal"
-        return None if Decimal(repr(float(number))) == number else "double"
-    except ArithmeticError:
+        return datetime.fromisoformat(text) - _EPOCH
+    except ValueError:
         return None
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")

@@ -8,7 +8,9 @@ from doclake.functions.fields import Fields
 from doclake.functions.sql_text import named_struct, quote_name
 from doclake.jobs.incremental import publish_last_copies
 from doclake.operators.changes import BODY, net_changes, read_changes
-from doclake.operators.inference import DocumentSchema, take_census
+from doclake.operators.inference import grow_schema
+from doclake.operators.schemas import DocumentSchema
+from doclake.storage.scratch import cached
 from doclake.storage.updates import IncrementalTable, Span
 from doclake.storage.warehouse import Table
 from doclake.threads import side_by_side
@@ -26,31 +28,48 @@ def apply_changes(changes: DataFrame, table: Table) -> None:
     ``<table>_unusable_changes``. The documents that the batch names are then brought in line with
     their whole log. So a batch may be late, repeated or cut anywhere, an old change never revives a
     deleted row, and a failed merge leaves the table as it was and can simply be run again.
+
+    A new starting table begins a new log, since its export already holds the earlier changes.
     """
-    marked = read_changes(changes, {})
-    usable, unusable = marked.where("usable").drop("usable"), marked.where("NOT usable").drop("usable")
-    stored, log = IncrementalTable(table), IncrementalTable(table.sibling("changes"))
-    aside = IncrementalTable(table.sibling("unusable_changes"))
+    stored = IncrementalTable(table)
     if not stored.exists():
         raise ValueError(f"publish the starting table {table.identifier} first")
-    span = Span.of(changes, "change_id")
-    side_by_side(
-        table.spark,
-        lambda: log.append_unseen(usable, span),
-        lambda: aside.append_unseen(unusable, span),
-    )
+    log = IncrementalTable(table.sibling("changes"))
+    aside = IncrementalTable(table.sibling("unusable_changes"))
+    continues_log = stored.notes.get("has_log", False)
 
+    marked = read_changes(changes, {})
+    usable, unusable = (marked.where(test).drop("usable") for test in ("usable", "NOT usable"))
     keys = usable.selectExpr("doc_id AS _id").distinct()
-    relevant = log.read().join(keys.toDF("doc_id"), "doc_id", "left_semi")
-    schema = stored.schema.grown(take_census(relevant.selectExpr(f"{BODY} AS doc")).sightings)
-    touched = stored.read().join(keys, "_id", "left_semi").selectExpr(*schema.widening(stored.schema))
-    net = net_changes(relevant, schema.fields, trusted=True)
-    stored.merge(_changed_rows(touched, net, schema), keys, schema)
+    with cached(marked, keys):
+        span, relevant = Span.of(marked, "change_id"), usable
+        if continues_log:
+            logged = log.read().join(keys.toDF("doc_id"), "doc_id", "left_semi")
+            relevant = usable.unionByName(logged)
+        schema, *_ = side_by_side(
+            table.spark,
+            lambda: grow_schema(stored.schema, relevant.selectExpr(f"{BODY} AS doc")),
+            lambda: _log_changes(usable, span, log, continues_log),
+            lambda: aside.append_unseen(unusable, span),
+        )
+        touched = stored.read().join(keys, "_id", "left_semi")
+        widened = touched.selectExpr(*schema.widening(stored.schema))
+        net = net_changes(relevant, schema.fields, trusted=True)
+        stored.merge(_changed_rows(widened, net, schema), keys, schema, {"has_log": True})
+
+
+def _log_changes(changes: DataFrame, span: Span, log: IncrementalTable, continues: bool) -> None:
+    if continues:
+        log.append_unseen(changes, span)
+    else:
+        log.rewrite(changes.dropDuplicates([span.column]))
 
 
 def _changed_rows(stored: DataFrame, net: DataFrame, schema: DocumentSchema) -> DataFrame:
     """The documents left of ``stored`` and ``net``, with every written field at its last value."""
-    columns = {name: f"IF(last_reset IS NULL, old.{quote_name(name)}, NULL)" for name in schema.carried}
+    columns = {}
+    for column in schema.carried:
+        columns[column] = f"IF(last_reset IS NULL, old.{quote_name(column)}, NULL)"
     for n, column in enumerate(schema.columns.values()):
         columns[column] = f"IF(write_{n} IS NULL, old.{quote_name(column)}, write_{n}.value)"
     columns.update(_id="doc_id", last_change_id="last_change_id")

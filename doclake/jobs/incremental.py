@@ -8,32 +8,33 @@ lines other than ``doc``, such as ``line_id`` and ``tenant_id``, are stored with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from doclake.functions.fields import Fields
 from doclake.functions.sql_text import quote_name
 from doclake.functions.times import utc_day
-from doclake.operators.documents import last_copies, read_last_copies
-from doclake.operators.inference import DocumentSchema, take_census
+from doclake.operators.documents import last_copies, line_columns, read_documents
+from doclake.operators.inference import grow_schema
+from doclake.operators.schemas import DocumentSchema
 from doclake.storage.scratch import materialize_measured
 from doclake.storage.updates import IncrementalTable, Span
 from doclake.storage.warehouse import Table
+from doclake.threads import side_by_side
 
 
 def publish_last_copies(
     lines: DataFrame, table: Table, expected: Fields | None = None, **blank_columns: str
-) -> IncrementalTable:
+) -> None:
     """Create or replace a table with one row per id: its last copy, whole, and ``n_copies``.
 
     ``blank_columns`` maps the names of null columns that later jobs will fill to their SQL types.
     """
-    carried = [*_line_columns(lines), "n_copies", *blank_columns]
-    schema = DocumentSchema.keyed(carried, expected).grown(take_census(lines).sightings)
+    carried = [*line_columns(lines), "n_copies", *blank_columns]
+    schema = grow_schema(DocumentSchema.keyed(carried, expected), lines)
     blanks = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in blank_columns.items())
-    stored = IncrementalTable(table, afresh=True)
-    stored.rewrite(last_copies(schema.decode(lines), "n_copies").selectExpr("*", *blanks), schema)
-    return stored
+    rows = last_copies(schema.decode(lines), "n_copies").selectExpr("*", *blanks)
+    IncrementalTable(table, afresh=True).rewrite(rows, schema)
 
 
 def upsert_changed_documents(
@@ -46,24 +47,20 @@ def upsert_changed_documents(
     a row. Nothing is deleted, and edits that do not advance ``time_field`` go unseen.
     """
     stored = IncrementalTable(table)
-    others = [name for name in lines.columns if name != "line_id"]
-    latest = read_last_copies(lines, {time_field: "date"}, others)
-    edited = f"unix_micros({quote_name(latest.columns[-1])})"
-    if stored.exists():
-        mark = stored.notes["mark"]
-        latest = latest.where(f"{edited} IS NOT NULL" if mark is None else f"{edited} > {mark:d}")
-        known = stored.read().selectExpr("_id", "'updated' AS merge_action")
-        latest = latest.join(known, "_id", "left").fillna({"merge_action": "inserted"})
-    else:
-        latest = latest.selectExpr("*", "CAST(NULL AS STRING) AS merge_action")
-
-    taken, measured = materialize_measured(latest, n_rows="count(*)", mark=f"max({edited})")
-    schema = _grown_schema(stored, taken, [*_line_columns(lines), "merge_action"], expected)
     if not stored.exists():
-        stored.rewrite(schema.decode(taken), schema, mark=measured["mark"])
-    elif measured["n_rows"]:
-        stored.merge(schema.decode(taken), taken.select("_id"), schema, mark=measured["mark"])
-    return measured["n_rows"]
+        return _start_upserts(lines, stored, time_field, expected)
+
+    edited = _edited_after(lines, time_field, stored.notes["mark"])
+    known = stored.read().selectExpr("_id", "'updated' AS merge_action")
+    taken, measured = materialize_measured(
+        edited.join(known, "_id", "left").fillna({"merge_action": "inserted"}),
+        n_taken="count(*)",
+        mark="max(_edited)",
+    )
+    if measured["n_taken"]:
+        schema = grow_schema(stored.schema, taken)
+        stored.merge(schema.decode(taken), taken.select("_id"), schema, notes=measured)
+    return measured["n_taken"]
 
 
 def load_by_day(
@@ -75,55 +72,72 @@ def load_by_day(
     Only days that gain or lose a row are rewritten, so repeating a load writes nothing.
     """
     stored = IncrementalTable(table)
-    schema = _grown_schema(stored, lines, [*_line_columns(lines), day_column], expected)
+    initial = DocumentSchema.keyed([*line_columns(lines), day_column], expected)
+    schema = grow_schema(stored.schema or initial, lines)
     day = f"{utc_day(schema.read_field(time_field, 'date'))} AS {quote_name(day_column)}"
     arrived = last_copies(schema.decode(lines)).selectExpr("*", day)
     if not stored.exists():
         stored.rewrite(arrived, schema, day_column)
         return
 
-    current, day_number = stored.read(), f"unix_date({quote_name(day_column)})"
-    held = current.selectExpr("_id", f"struct(line_id, {day_number} AS day) AS _stored_copy")
+    day_number = f"unix_date({quote_name(day_column)})"
+    held = stored.read().selectExpr("_id", f"struct(line_id, {day_number} AS day) AS _held")
     newer, measured = materialize_measured(
-        arrived.join(held, "_id", "left").where(
-            "_stored_copy IS NULL OR line_id > _stored_copy.line_id"
-        ),
+        arrived.join(held, "_id", "left").where("_held IS NULL OR line_id > _held.line_id"),
         gaining=f"collect_set(array({day_number}))",
-        losing="collect_set(IF(_stored_copy IS NULL, NULL, array(_stored_copy.day)))",
+        losing="collect_set(IF(_held IS NULL, NULL, array(_held.day)))",
     )
     days = {day for (day,) in measured["gaining"] + measured["losing"]}
     if days:
-        staying = current.where(stored.is_in_days(days)).join(newer.select("_id"), "_id", "left_anti")
-        rows = staying.selectExpr(*schema.widening(stored.schema))
-        stored.replace_days(rows.unionByName(newer.drop("_stored_copy")), days, schema)
+        affected = stored.read().where(stored.is_in_days(days))
+        staying = affected.join(newer.select("_id"), "_id", "left_anti")
+        rows = staying.selectExpr(*schema.widening(stored.schema)).unionByName(newer.drop("_held"))
+        stored.replace_days(rows, days, schema)
 
 
-def append_documents(lines: DataFrame, table: Table, expected: Fields | None = None) -> DocumentSchema:
+def append_documents(
+    lines: DataFrame, table: Table, expected: Fields | None = None
+) -> DocumentSchema:
     """Append the documents whose ``line_id`` is new to the table, and return its grown schema.
 
     Earlier batches are never rewritten, no column is ever dropped, and a repeat adds nothing.
     """
     stored = IncrementalTable(table)
-    schema = _grown_schema(stored, lines, _line_columns(lines), expected, keyed=False)
-    stored.append_unseen(schema.decode(lines), Span.of(lines, "line_id"), schema)
+    initial = DocumentSchema((), tuple(line_columns(lines)), expected or {})
+    schema, span = side_by_side(
+        table.spark,
+        lambda: grow_schema(stored.schema or initial, lines),
+        lambda: Span.of(lines, "line_id"),
+    )
+    stored.append_unseen(schema.decode(lines), span, schema)
     return stored.schema
 
 
-def _line_columns(lines: DataFrame) -> list[str]:
-    return [name for name in lines.columns if name != "doc"]
+def _start_upserts(
+    lines: DataFrame, stored: IncrementalTable, time_field: str, expected: Fields | None
+) -> int:
+    carried = [*line_columns(lines), "merge_action"]
+    schema = grow_schema(DocumentSchema.keyed(carried, expected), lines)
+    progress = Observation()
+    mark = F.expr(f"max(unix_micros({schema.read_field(time_field, 'date')})) AS mark")
+    rows = last_copies(schema.decode(lines)).selectExpr("*", "CAST(NULL AS STRING) AS merge_action")
+    observed = rows.observe(progress, F.expr("count(*) AS n_taken"), mark)
+    stored.rewrite(observed, schema, notes=progress)
+    return stored.notes["n_taken"]
 
 
-def _grown_schema(
-    stored: IncrementalTable,
-    lines: DataFrame,
-    carried: list[str],
-    expected: Fields | None,
-    keyed: bool = True,
-) -> DocumentSchema:
-    if stored.exists():
-        schema = stored.schema
-    elif keyed:
-        schema = DocumentSchema.keyed(carried, expected)
-    else:
-        schema = DocumentSchema((), tuple(carried), expected or {})
-    return schema.grown(take_census(lines).sightings)
+def _edited_after(lines: DataFrame, time_field: str, mark: int | None) -> DataFrame:
+    """The lines of the last copies dated after ``mark``, with ``_id`` and that time as ``_edited``.
+
+    An older document may still be its id's last copy, so it takes part, but without its text.
+    """
+    dated = read_documents(lines, {"_id": "id", time_field: "date"}, lines.columns)
+    edited = F.unix_micros(dated[-1])
+    is_due = edited.isNotNull() if mark is None else edited > mark
+    candidates = dated.select(
+        *line_columns(lines),
+        "_id",
+        edited.alias("_edited"),
+        F.when(is_due, dated["doc"]).alias("doc"),
+    )
+    return last_copies(candidates).where("doc IS NOT NULL")

@@ -15,7 +15,6 @@ from doclake.operators.rows import head_rows, to_json_rows
 from doclake.sources.collections import Collection, JsonLinesSource, Source
 from doclake.sources.parquet import scan_parquet
 from doclake.storage.outputs import stage_parquet, write_csv_preview, write_empty_marker
-from doclake.storage.updates import schema_state
 from doclake.storage.warehouse import InvalidNameError, Table, Warehouse
 from doclake.threads import in_parallel
 
@@ -77,7 +76,7 @@ def refresh_collection(
         report.source_rows = _count_documents(scanned)
         _inspect(scanned.rows, table, report)
     else:
-        publication = publish_with_fallback(scanned.rows, table, schema_state(scanned.schema))
+        publication = publish_with_fallback(scanned.rows, table, scanned.state)
         report.route, report.staged_rows = publication.route, publication.staged_rows
         report.source_rows = scanned.documents or publication.source_rows
         _inspect(table.read(), table, report)
@@ -99,7 +98,8 @@ def refresh_all(source: JsonLinesSource, warehouse: Warehouse) -> list[RefreshRe
             return refresh_collection(source, *names, warehouse)
         except InvalidNameError:
             scanned = source.scan(warehouse.spark, *names)
-            return RefreshReport(*names, "rejected", _count_documents(scanned), scanned.damaged_lines)
+            documents = _count_documents(scanned)
+            return RefreshReport(*names, "rejected", documents, scanned.damaged_lines)
 
     def outcome(names: tuple[str, str]) -> RefreshReport:
         try:
@@ -170,7 +170,7 @@ def _inspect(rows: DataFrame, table: Table, report: RefreshReport) -> None:
             if step is count:
                 raise
             report.problems[step.__name__] = describe_error(error)
-            logger.warning("No %s for %s: %s", step.__name__, table.identifier, type(error).__name__)
+            logger.warning("No %s of %s: %s", step.__name__, table.identifier, type(error).__name__)
 
     report.columns = rows.columns
     optional = [sample, json_sample, preview] if rows.columns else []

@@ -9,21 +9,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from doclake.functions.contents import has_bad_tag, tally_fields
 from doclake.functions.fields import Fields
 from doclake.functions.sql_text import quote_text
-from doclake.functions.text import fold_ascii, path_of
-from doclake.functions.values import is_misspelled
-from doclake.functions.walk import values_of
+from doclake.functions.text import fold_ascii
 from doclake.jobs.refresh import publish_with_fallback
-from doclake.operators.documents import read_lines
-from doclake.operators.inference import DocumentSchema, count_values, take_census
-from doclake.sources.collections import land_dump
+from doclake.operators.documents import line_columns, read_lines
+from doclake.operators.inference import grow_schema
+from doclake.operators.schemas import DocumentSchema
+from doclake.sources.collections import COLLECTION_COLUMNS, land_dump
 from doclake.storage.scratch import materialize, scratch_path
-from doclake.storage.updates import schema_state
 from doclake.storage.warehouse import Table, Warehouse, is_valid_name
 from doclake.threads import in_parallel, side_by_side
 
-_COLLECTION = ["db_name", "collection_name"]
+# The verdict for each kind of faulty line, in the order in which they decide.
+_LINE_FAULTS = {"damaged": "damaged_line", "bad_tag": "bad_tag"}
 
 
 @dataclass(frozen=True)
@@ -38,14 +38,6 @@ class Verdict:
     table_rows: int | None = None
 
 
-def flag_bad_tags(lines: DataFrame) -> DataFrame:
-    """Add ``has_bad_tag``: whether the line is a document with a bad tag at any depth."""
-    is_bad = f"exists(_values, v -> {is_misspelled('v.route', 'v.text')})"
-    return lines.withColumn("_values", values_of("doc")).selectExpr(
-        *lines.columns, f"coalesce({is_bad}, false) AS has_bad_tag"
-    )
-
-
 def ingest_strict(dump: DataFrame, warehouse: Warehouse) -> list[Verdict]:
     """Validate every collection of a server's dump whole, and publish only the faultless ones.
 
@@ -54,23 +46,21 @@ def ingest_strict(dump: DataFrame, warehouse: Warehouse) -> list[Verdict]:
     stays and no marker suggests that it was read.
     """
     spark = warehouse.spark
-    line_faults, clashes, source = side_by_side(
+    findings, source = side_by_side(
         spark,
-        lambda: _line_faults(dump).collect(),
-        lambda: {tuple(row[:2]): row.has_clash for row in _name_clashes(dump).collect()},
+        lambda: {(row.db_name, row.collection_name): row for row in _findings(dump).collect()},
         lambda: land_dump(dump, scratch_path(spark, "landing")),
     )
 
-    def settle(faults: Row) -> Verdict:
-        names = (faults.db_name, faults.collection_name)
-        verdict = _judge(faults, clashes.get(names))
+    def settle(names: tuple[str, str]) -> Verdict:
+        verdict = _judge(names, findings.get(names))
         if verdict.verdict != "published":
             return verdict
         table, scanned = warehouse.table(*names), source.scan(spark, *names)
-        publish_with_fallback(scanned.rows, table, schema_state(scanned.schema))
+        publish_with_fallback(scanned.rows, table, scanned.state)
         return dataclasses.replace(verdict, table_rows=table.count())
 
-    return in_parallel(spark, settle, line_faults)
+    return in_parallel(spark, settle, source.list_collections(spark))
 
 
 def ingest_with_quarantine(
@@ -83,59 +73,52 @@ def ingest_with_quarantine(
     up in exactly one of the two tables, and both are replaced whole, so a rerun doubles nothing.
     Returns the quarantine, which keeps the texts unchanged.
     """
-    faults = {"lost": "doc IS NULL", "damaged": "NOT is_document", "bad_tag": "has_bad_tag", **rules}
+    faults = {"lost": "doc IS NULL", "damaged": "NOT is_document", "bad_tag": "_bad_tag", **rules}
     cases = " ".join(f"WHEN {fault} THEN {quote_text(reason)}" for reason, fault in faults.items())
-    flagged = flag_bad_tags(lines.dropDuplicates(["line_id"]))
-    judged = materialize(
-        read_lines(flagged, fields, flagged.columns).selectExpr(
-            *lines.columns, f"CASE {cases} END AS reason"
-        )
-    )
+    flagged = lines.dropDuplicates(["line_id"]).withColumn("_bad_tag", has_bad_tag("doc"))
+    read = read_lines(flagged, fields, flagged.columns)
+    judged = materialize(read.selectExpr(*lines.columns, f"CASE {cases} END AS reason"))
+    accepted, refused = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
     quarantine = table.sibling("quarantine")
 
     def publish_accepted() -> None:
-        accepted = judged.where("reason IS NULL")
-        carried = [name for name in lines.columns if name != "doc"]
-        schema = DocumentSchema.keyed(carried, fields).grown(take_census(accepted).sightings)
-        publish_with_fallback(schema.decode(accepted), table, schema_state(schema))
+        schema = grow_schema(DocumentSchema.keyed(line_columns(lines), fields), accepted)
+        publish_with_fallback(schema.decode(accepted), table, schema.to_state())
 
-    side_by_side(
-        table.spark, publish_accepted, lambda: quarantine.replace(judged.where("reason IS NOT NULL"))
-    )
+    side_by_side(table.spark, publish_accepted, lambda: quarantine.replace(refused))
     return quarantine
 
 
-def _line_faults(dump: DataFrame) -> DataFrame:
-    """Per collection, the count and first line of each line fault."""
-    flagged = flag_bad_tags(dump)
-    faults = {"damaged_line": "doc IS NOT NULL AND NOT is_document", "bad_tag": "has_bad_tag"}
-    measures = (
-        F.expr(f"struct(count_if({fault}) n, min(IF({fault}, line_id, NULL)) line_id) AS {name}")
-        for name, fault in faults.items()
+def _findings(dump: DataFrame) -> DataFrame:
+    """Per collection with a line, its faults and whether it has a field, all from one pass."""
+    is_path = F.col("path").isNotNull()
+    faults = (
+        F.expr(f"max(IF(line_kind = '{kind}', struct(n, first_line), NULL)) AS {kind}")
+        for kind in _LINE_FAULTS
     )
-    return read_lines(flagged, {}, flagged.columns).groupBy(*_COLLECTION).agg(*measures)
-
-
-def _name_clashes(dump: DataFrame) -> DataFrame:
-    """Per collection that has any field, whether two of its paths differ only in case."""
     return (
-        count_values(dump, _COLLECTION)
-        .where("size(steps) > 0")
-        .selectExpr(*_COLLECTION, f"{path_of('steps')} AS path")
-        .groupBy(*_COLLECTION, F.expr(fold_ascii("path")))
-        .agg(F.expr("min(path) != max(path) AS clashes"))
-        .groupBy(*_COLLECTION)
-        .agg(F.bool_or("clashes").alias("has_clash"))
+        tally_fields(dump, COLLECTION_COLUMNS, ranges=["line_id"], check_tags=True)
+        .groupBy(
+            *COLLECTION_COLUMNS,
+            F.expr(fold_ascii("path")).alias("folded_path"),
+            F.when(~is_path, F.col("kind")).alias("line_kind"),
+        )
+        .agg(
+            F.sum("n_values").alias("n"),
+            F.expr("min(lowest[0]) AS first_line"),
+            F.expr("min(path) != max(path) AS clashes"),
+        )
+        .groupBy(*COLLECTION_COLUMNS)
+        .agg(*faults, F.bool_or("clashes").alias("clashes"), F.count("folded_path").alias("paths"))
     )
 
 
-def _judge(faults: Row, has_clash: bool | None) -> Verdict:
-    names = (faults.db_name, faults.collection_name)
+def _judge(names: tuple[str, str], found: Row | None) -> Verdict:
     if not all(map(is_valid_name, names)):
         return Verdict(*names, "bad_name")
-    for fault in ("damaged_line", "bad_tag"):
-        if faults[fault].n:
-            return Verdict(*names, fault, faults[fault].n, faults[fault].line_id)
-    if has_clash is None:
+    for kind, verdict in _LINE_FAULTS.items():
+        if found and found[kind]:
+            return Verdict(*names, verdict, found[kind].n, found[kind].first_line)
+    if not (found and found.paths):
         return Verdict(*names, "empty")
-    return Verdict(*names, "name_clash" if has_clash else "published")
+    return Verdict(*names, "name_clash" if found.clashes else "published")

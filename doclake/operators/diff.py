@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclake.functions.sql_text import evaluate_once, text_array
-from doclake.functions.text import joined_names
-from doclake.functions.values import NUMBER_KINDS, comparable_text
-from doclake.functions.walk import places_of
+from doclake.functions.contents import changed_fields
 from doclake.operators.documents import read_last_copies
 
 
@@ -19,35 +16,23 @@ def diff_exports(old: DataFrame, new: DataFrame) -> DataFrame:
     decoded: member order and tag form do not matter, numbers compare by value, and null, absent and
     bad tag are equal. Only documents whose texts differ are taken apart.
     """
-    before = read_last_copies(old, {}, ["doc"]).selectExpr("_id", "doc AS before")
-    after = read_last_copies(new, {}, ["doc"]).selectExpr("_id", "doc AS after")
-    unmatched = "concat(array_except(old_facts, new_facts), array_except(new_facts, old_facts))"
-    names = f"transform({unmatched}, fact -> CAST(unhex(substring_index(fact, ' ', 1)) AS STRING))"
-    change = """
-        CASE WHEN is_added THEN 'added'
-             WHEN is_removed THEN 'removed'
-             WHEN array_size(names) > 0 THEN 'changed'
-             ELSE 'same' END AS change"""
+    old_texts = read_last_copies(old, {}, ["doc"]).selectExpr("_id", "doc AS before")
+    new_texts = read_last_copies(new, {}, ["doc"]).selectExpr("_id", "doc AS after")
+    before, after = F.col("before"), F.col("after")
+    names = changed_fields(F.when(before != after, before), F.when(before != after, after))
+    is_changed = F.array_size("names") > 0
+    change = (
+        F.when(before.isNull(), "added")
+        .when(after.isNull(), "removed")
+        .when(is_changed, "changed")
+        .otherwise("same")
+    )
     return (
-        before.join(after, "_id", "full")
+        old_texts.join(new_texts, "_id", "full")
+        .withColumn("names", F.array_remove(names, "_id"))
         .select(
             "_id",
-            F.isnull("before").alias("is_added"),
-            F.isnull("after").alias("is_removed"),
-            places_of(F.expr("IF(before != after, before, NULL)")).alias("old_places"),
-            places_of(F.expr("IF(before != after, after, NULL)")).alias("new_places"),
-        )
-        .selectExpr("*", f"{_facts('old_places')} AS old_facts", f"{_facts('new_places')} AS new_facts")
-        .selectExpr("*", evaluate_once(f"array_except({names}, array('_id'))", "names"))
-        .selectExpr(
-            "_id", change, f"IF(array_size(names) > 0, {joined_names('names')}, NULL) AS changed_fields"
+            change.alias("change"),
+            F.when(is_changed, F.array_join("names", ",")).alias("changed_fields"),
         )
     )
-
-
-def _facts(places: str) -> str:
-    """One text per readable value that says where it is and what it is, led by its field in hex."""
-    sort = f"IF(array_contains({text_array(NUMBER_KINDS)}, v.kind), 'number', v.kind)"
-    value = comparable_text("v.kind", "v.route", "v.text")
-    fact = f"concat(hex(v.field), ' ', v.place, ' ', {sort}, ' ', {value})"
-    return f"filter(transform({places}, v -> {fact}), fact -> fact IS NOT NULL)"

@@ -36,6 +36,11 @@ _STRICT_JSON = (
 )
 
 
+def line_columns(lines: DataFrame) -> list[str]:
+    """The columns that come with the text in ``doc``, such as ``line_id`` and ``tenant_id``."""
+    return [name for name in lines.columns if name != "doc"]
+
+
 def read_lines(
     lines: DataFrame,
     fields: Fields,

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doclake.functions.contents import tally_fields, tally_scalars
 from doclake.functions.sql_text import evaluate_once
 from doclake.functions.text import joined_names
-from doclake.functions.values import comparable_text, read_scalar
-from doclake.functions.walk import values_of
+from doclake.functions.values import read_scalar
 from doclake.operators.documents import read_documents, read_members
-from doclake.operators.profiling import field_occurrences
 from doclake.storage.scratch import materialize_measured
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
@@ -23,33 +22,32 @@ _PERCENTILE_ACCURACY = 2000
 
 
 def sampled_fields(lines: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """The paths in a random ``fraction`` of the lines, their kinds, and how many documents have each.
+    """The paths in a random ``fraction`` of the lines, their kinds, and their estimated documents.
 
     A hash of ``line_id`` decides which lines are drawn, so a retried task draws the same ones.
     """
     drawn = lines.where(f"pmod(xxhash64(line_id, {seed:d}), 1000000) < {round(fraction * 1e6)}")
     return (
-        field_occurrences(drawn)
+        tally_fields(drawn)
+        .where("path IS NOT NULL")
         .groupBy("path")
         .agg(
-            F.expr(f"{joined_names('collect_set(kind)')} AS kinds"),
-            F.expr(f"CAST(rint(count_if(first_kind) / {fraction!r}D) AS BIGINT) AS est_documents"),
+            F.expr(joined_names("collect_set(kind)")).alias("kinds"),
+            F.rint(F.sum("n_holders") / fraction).cast("bigint").alias("est_documents"),
         )
     )
 
 
 def field_cardinality(lines: DataFrame) -> DataFrame:
     """Per path, the exact number of readable scalars and an estimate of how many are different."""
+    sketch = F.hll_sketch_agg(F.xxhash64("kind", "text"), _HLL_LOG_REGISTERS)
     return (
-        lines.select(F.inline(values_of("doc")))
-        .selectExpr("path", "kind", evaluate_once(comparable_text("kind", "route", "text"), "value"))
-        .where("value IS NOT NULL")
+        tally_scalars(lines)
+        .selectExpr("path", "kind", "n", "posexplode(texts) AS (position, text)")
         .groupBy("path")
         .agg(
-            F.count("*").alias("n_values"),
-            F.hll_sketch_estimate(
-                F.hll_sketch_agg(F.xxhash64("kind", "value"), _HLL_LOG_REGISTERS)
-            ).alias("approx_distinct"),
+            F.expr("sum(IF(position = 0, n, 0)) AS n_values"),
+            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
         )
     )
 
@@ -82,11 +80,12 @@ def frequent_values(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     frequent-items sketch per field overcounts by less than a fifth of ``min_share``.
     """
     key = read_scalar("member", ("objectid", "string", "integer"), "STRING")
-    whole_document = "array(struct(CAST(NULL AS STRING) key, CAST('' AS VARIANT) value))"
+    # A nameless member of every document counts the documents in the same pass.
+    nameless = "array(struct(CAST(NULL AS STRING) key, CAST('' AS VARIANT) value))"
     leaders = f"approx_top_k(field_value, {round(2 / min_share)}, {round(20 / min_share)})"
     sketched = (
         read_members(lines)
-        .selectExpr(f"inline(concat(map_entries(members), {whole_document})) AS (field_name, member)")
+        .selectExpr(f"inline(concat(map_entries(members), {nameless})) AS (field_name, member)")
         .selectExpr("field_name", evaluate_once(key, "field_value"))
         .where("field_value IS NOT NULL")
         .groupBy("field_name")

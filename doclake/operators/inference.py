@@ -1,40 +1,27 @@
-"""One table schema from all of a collection's schemaless documents."""
+"""One table schema from all of a collection's schemaless documents.
+
+Spark's own JSON inference cannot serve here: it does not know tags, merges names that differ in
+case, and reads ``12`` and ``"12"`` as the same text once a field has both.
+"""
 
 from __future__ import annotations
 
-import dataclasses
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
 
-from doclake.functions.fields import SCALARS, Field, Fields, column_names, convert
-from doclake.functions.sql_text import quote_name, text_array
+from doclake.functions.contents import tally_fields
+from doclake.functions.fields import SCALARS
+from doclake.functions.sql_text import text_array
 from doclake.functions.text import path_of
-from doclake.functions.walk import TALLY, tally_values
-from doclake.operators.documents import read_documents
+from doclake.operators.schemas import MAX_MEMBERS, DocumentSchema, Sighting
 from doclake.storage.scratch import materialize
 
-# An object with more names than this uses data as names, and one that lies deeper than this is a
-# tree. Either is stored whole as JSON text, because a column per path would not be a usable table.
-MAX_MEMBERS = 500
-MAX_DEPTH = 24
-
 # The most pairs of path and kind that a schema is built from.
 MAX_SIGHTINGS = 50_000
 
-# Noted among a field's kinds when it holds something that the named column types cannot.
-_RULED_OUT = {
-    "no double": ("double", "number"),
-    "no decimal": ("decimal", "double", "number"),
-    "no struct": (),
-}
-
 # What the schema report calls each SQL type.
 _TYPE_NAMES = {"DECIMAL(38,18)": "decimal", "TIMESTAMP_LTZ": "timestamp"}
 
@@ -43,13 +30,6 @@ class SchemaTooWideError(ValueError):
     """A collection has more fields than one table can have columns."""
 
 
-class Sighting(NamedTuple):
-    """A kind of value that occurs at the end of some steps."""
-
-    steps: tuple[str | None, ...]
-    kind: str
-
-
 @dataclass(frozen=True)
 class Census:
     """What one pass over a collection's lines found."""
@@ -59,158 +39,13 @@ class Census:
     sightings: tuple[Sighting, ...]
 
 
-@dataclass
-class Node:
-    """Everything sighted at one place in the documents and below it."""
-
-    kinds: set[str] = dataclasses.field(default_factory=set)
-    limits: set[str] = dataclasses.field(default_factory=set)
-    members: dict[str, Node] = dataclasses.field(default_factory=dict)
-    element: Node | None = None
-
-    @property
-    def is_crowded(self) -> bool:
-        """Whether this object has too many names to give each a column."""
-        return len(self.members) > MAX_MEMBERS or "no struct" in self.limits
-
-    def add(self, sighting: Sighting) -> None:
-        """Note a sighting whose steps start here."""
-        node = self
-        for step in sighting.steps:
-            if step is None:
-                node.element = node.element or Node()
-                node = node.element
-            else:
-                node = node.members.setdefault(step, Node())
-        if sighting.kind != "null":
-            (node.limits if sighting.kind in _RULED_OUT else node.kinds).add(sighting.kind)
-
-    def declaration(self, expected: Field | None = None, depth: int = 0) -> Field:
-        """The narrowest declaration under which no value sighted here is lost."""
-        if expected == "id":
-            return "id"
-        if not self.kinds:
-            return "null"
-        if depth < MAX_DEPTH and self.kinds == {"array"}:
-            inner = expected[0] if isinstance(expected, list) else None
-            return [(self.element or Node()).declaration(inner, depth + 1)]
-        if depth < MAX_DEPTH and self.kinds == {"object"} and self.members and not self.is_crowded:
-            return self.member_declarations(expected if isinstance(expected, dict) else {}, depth)
-        return self.scalar_declaration(self.kinds, expected)
-
-    def member_declarations(self, expected: Fields, depth: int = 0) -> Fields:
-        """The declaration of each member."""
-        return {
-            name: member.declaration(expected.get(name), depth + 1)
-            for name, member in self.members.items()
-        }
-
-    def scalar_declaration(self, kinds: set[str], expected: Field | None = None) -> str:
-        """The narrowest single-valued declaration that holds these of the node's kinds."""
-        if isinstance(expected, str) and expected in SCALARS:
-            if len(kinds) > 1 and not kinds <= set(SCALARS[expected].kinds):
-                return "json"
-        ruled_out = {name for limit in self.limits for name in _RULED_OUT[limit]}
-        fitting = (name for name, scalar in SCALARS.items() if kinds <= set(scalar.kinds))
-        return next((name for name in fitting if name not in ruled_out), "json")
-
-
-@dataclass(frozen=True)
-class DocumentSchema:
-    """The columns of a table of documents.
-
-    ``carried`` names columns that come from the lines rather than from the documents.
-    ``expected`` declares fields that jobs will read back. Kinds that such a reader must tell apart
-    are then not widened into one type, and references are stored as id text, like ``_id``.
-    Sightings are only ever added, so columns keep their names and order as a table grows.
-    """
-
-    sightings: tuple[Sighting, ...] = ()
-    carried: tuple[str, ...] = ()
-    expected: Fields = dataclasses.field(default_factory=dict)
-
-    @classmethod
-    def keyed(cls, carried: Sequence[str] = (), expected: Fields | None = None) -> DocumentSchema:
-        """The schema of a table that has an ``_id`` column even before it has a document."""
-        return cls((Sighting(("_id",), "null"),), tuple(carried), expected or {})
-
-    @classmethod
-    def from_state(cls, state: dict[str, Any]) -> DocumentSchema:
-        """Restore a schema that was saved as JSON."""
-        sightings = tuple(Sighting(tuple(steps), kind) for steps, kind in state["sightings"])
-        return cls(sightings, tuple(state["carried"]), state["expected"])
-
-    @cached_property
-    def tree(self) -> Node:
-        root = Node()
-        for sighting in self.sightings:
-            root.add(sighting)
-        return root
-
-    @cached_property
-    def fields(self) -> Fields:
-        """The declaration of every top-level field."""
-        return self.tree.member_declarations({**self.expected, "_id": "id"})
-
-    @cached_property
-    def columns(self) -> dict[str, str]:
-        """The column that holds each top-level field."""
-        keys_first = sorted(self.fields, key=lambda name: name != "_id")
-        names = column_names(keys_first, self.carried)
-        return {name: names[name] for name in self.fields}
-
-    def grown(self, sightings: Iterable[Sighting]) -> DocumentSchema:
-        """This schema, widened to hold the documents behind ``sightings`` too."""
-        merged = tuple(dict.fromkeys([*self.sightings, *sightings]))
-        return dataclasses.replace(self, sightings=merged)
-
-    def earlier(self, n_sightings: int) -> DocumentSchema:
-        """This schema as it was when it had that many sightings."""
-        return dataclasses.replace(self, sightings=self.sightings[:n_sightings])
-
-    def decode(self, lines: DataFrame, text: str = "doc") -> DataFrame:
-        """One typed row per document, with those carried columns that ``lines`` have.
-
-        The schema must have been inferred from these lines.
-        """
-        carried = [name for name in self.carried if name in lines.columns]
-        rows = read_documents(lines, self.fields, carried, text=text, trusted=True)
-        return rows.toDF(*carried, *self.columns.values())
-
-    def read_field(self, name: str, wanted: Field) -> str:
-        """SQL that reads a top-level field from this schema's rows as ``wanted`` declares it."""
-        if name not in self.fields:
-            return convert("NULL", "null", wanted)
-        return convert(quote_name(self.columns[name]), self.fields[name], wanted)
-
-    def read(self, rows: DataFrame, fields: Fields, keep: Sequence[str] = ()) -> DataFrame:
-        """Read declared fields from this schema's rows, whatever types inference gave them."""
-        columns = (f"{self.read_field(name, fields[name])} AS {quote_name(name)}" for name in fields)
-        return rows.selectExpr(*map(quote_name, keep), *columns)
-
-    def widening(self, older: DocumentSchema) -> list[str]:
-        """The select list that turns rows of an ``older`` schema into rows of this one."""
-        fields = (
-            f"{older.read_field(name, self.fields[name])} AS {quote_name(column)}"
-            for name, column in self.columns.items()
-        )
-        return [*map(quote_name, self.carried), *fields]
-
-
-def count_values(lines: DataFrame, by: Sequence[str] = (), text: str = "doc") -> DataFrame:
-    """Count values by the ``by`` columns, ``steps``, ``kind`` and ``misfit``, as ``n``.
-
-    Each task sends its totals, not its values; see :func:`doclake.functions.walk.tally_values`.
-    """
-    grouped = lines.select(*by, text)
-    schema = StructType([*grouped.schema.fields[:-1], *from_arrow_type(TALLY)])
-    tallies = grouped.mapInArrow(tally_values, schema)
-    return tallies.groupBy(*by, "steps", "kind", "misfit").agg(F.expr("sum(n) AS n"))
-
-
-def take_census(lines: DataFrame, text: str = "doc") -> Census:
-    """Count documents and damaged lines and find every path and kind, in one pass over all lines."""
-    counts = count_values(lines, text=text)
+def take_census(lines: DataFrame) -> Census:
+    """Count documents and damaged lines and find every path and kind, in one pass."""
+    counts = (
+        tally_fields(lines)
+        .groupBy("steps", "kind", "too_long_for")
+        .agg(F.sum("n_values").alias("n"))
+    )
     rows = counts.take(MAX_SIGHTINGS + 1)
     if len(rows) > MAX_SIGHTINGS:
         rows = _fold_crowded_objects(materialize(counts)).take(MAX_SIGHTINGS + 1)
@@ -219,9 +54,11 @@ def take_census(lines: DataFrame, text: str = "doc") -> Census:
 
     totals = {row.kind: row.n for row in rows if not row.steps}
     sightings = {Sighting(tuple(row.steps), row.kind) for row in rows if row.steps}
-    sightings |= {Sighting(tuple(row.steps), f"no {row.misfit}") for row in rows if row.misfit}
+    for row in rows:
+        if row.too_long_for:
+            sightings.add(Sighting(tuple(row.steps), f"no {row.too_long_for}"))
     ordered = tuple(sorted(sightings, key=_key_first_then_by_name))
-    return Census(totals.get("object", 0), totals.get("damaged", 0), ordered)
+    return Census(totals.get("document", 0), totals.get("damaged", 0), ordered)
 
 
 def infer_schema(lines: DataFrame, sampling_ratio: float = 1.0, seed: int = 0) -> DocumentSchema:
@@ -231,10 +68,15 @@ def infer_schema(lines: DataFrame, sampling_ratio: float = 1.0, seed: int = 0) -
     :meth:`DocumentSchema.decode`.
     """
     drawn = lines if sampling_ratio >= 1 else lines.sample(sampling_ratio, seed)
-    return DocumentSchema(take_census(drawn).sightings)
+    return grow_schema(DocumentSchema(), drawn)
+
 
+def grow_schema(schema: DocumentSchema, lines: DataFrame) -> DocumentSchema:
+    """``schema``, widened so that it also holds every document in ``lines`` without loss."""
+    return schema.grown(take_census(lines).sightings)
 
-def describe_schemas(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+
+def describe_schemas(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The inferred ``data_type`` and non-null ``n_values`` of every ``path``, per ``by`` group.
 
     One pass serves any number of collections, and the result stays distributed. Paths below a
@@ -242,34 +84,25 @@ def describe_schemas(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     ancestors = f"transform(steps, (step, n) -> IF(n > 0, {path_of('slice(steps, 1, n)')}, NULL))"
     counts = materialize(
-        count_values(lines, by)
-        .where("size(steps) > 0")
-        .selectExpr(*by, f"{path_of('steps')} AS path", f"{ancestors} AS above", "kind", "n")
+        tally_fields(lines, by)
+        .where("path IS NOT NULL")
+        .groupBy(*by, "steps", "path", "kind")
+        .agg(F.sum("n_values").alias("n"))
+        .selectExpr(*by, "path", f"{ancestors} AS above", "kind", "n")
     )
     itself = counts.selectExpr(*by, "path", "nullif(kind, 'null') AS kind", "n", "false AS parent")
     parents = counts.where("size(above) > 1").selectExpr(
         *by, "element_at(above, -1) AS path", "NULL AS kind", "0 AS n", "true AS parent"
     )
-    scalars = (
-        f"WHEN size(array_except(kinds, {text_array(scalar.kinds)})) = 0 "
-        f"THEN '{_TYPE_NAMES.get(scalar.sql_type, scalar.sql_type.lower())}'"
-        for scalar in SCALARS.values()
-    )
-    data_type = f"""
-        CASE WHEN size(kinds) = 0 THEN 'string'
-             WHEN kinds = array('array') THEN 'array'
-             WHEN kinds = array('object') AND has_members THEN 'struct'
-             {" ".join(scalars)}
-             ELSE 'string' END"""
     typed = (
         itself.union(parents)
         .groupBy(*by, "path")
         .agg(
-            F.expr("collect_set(kind) AS kinds"),
-            F.expr("bool_or(parent) AS has_members"),
+            F.collect_set("kind").alias("kinds"),
+            F.bool_or("parent").alias("has_members"),
             F.expr("sum(IF(kind IS NULL, 0, n)) AS n_values"),
         )
-        .selectExpr(*by, "path", f"{data_type} AS data_type", "n_values")
+        .selectExpr(*by, "path", f"{_data_type()} AS data_type", "n_values")
     )
     routes = counts.select(*by, "path", "above")
     texts = typed.where("data_type = 'string'").selectExpr(*by, "path AS ancestor")
@@ -280,6 +113,21 @@ def describe_schemas(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     return typed.join(reachable, [*by, "path"], "left_semi")
 
 
+def _data_type() -> str:
+    """SQL for the name of the type that a path's ``kinds`` and ``has_members`` call for."""
+    scalars = (
+        f"WHEN size(array_except(kinds, {text_array(scalar.kinds)})) = 0 "
+        f"THEN '{_TYPE_NAMES.get(scalar.sql_type, scalar.sql_type.lower())}'"
+        for scalar in SCALARS.values()
+    )
+    return f"""
+        CASE WHEN size(kinds) = 0 THEN 'string'
+             WHEN kinds = array('array') THEN 'array'
+             WHEN kinds = array('object') AND has_members THEN 'struct'
+             {" ".join(scalars)}
+             ELSE 'string' END"""
+
+
 def _fold_crowded_objects(counts: DataFrame) -> DataFrame:
     """Replace what lies below objects with too many names by one note on each."""
     crowded = materialize(

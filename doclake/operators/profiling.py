@@ -8,61 +8,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from doclake.functions.contents import longest_values, tally_fields
 from doclake.functions.sql_text import named_struct, quote_name, quote_text
 from doclake.functions.text import fold_ascii, joined_names
-from doclake.functions.walk import fields_of, places_of
 from doclake.operators.documents import read_documents
 from doclake.operators.rows import top_rows
 from doclake.storage.scratch import materialize_measured
 
 
-def field_occurrences(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per document, ``path`` and ``kind``; see :func:`doclake.functions.walk.fields_of`."""
-    return lines.select(*keep, F.inline(fields_of("doc")))
-
-
 def profile_field_kinds(lines: DataFrame) -> DataFrame:
     """How often each path holds each kind, and where it first does.
 
     A low ``share`` of the documents marks a rare field, and several kinds at a path a conflict.
     """
-    whole_document = F.expr("array(struct(NULL path, 'object' kind, 1L n, true first_kind))")
     totals = (
-        lines.select("line_id", F.inline(F.concat(fields_of("doc"), whole_document)))
+        tally_fields(lines, ranges=["line_id"])
         .groupBy("path", "kind")
         .agg(
-            F.sum("n").alias("n_values"),
-            F.count("*").alias("n_documents"),
-            F.min("line_id").alias("first_line_id"),
+            F.sum("n_values").alias("n_values"),
+            F.sum("n_documents").alias("n_documents"),
+            F.expr("min(lowest[0]) AS first_line_id"),
         )
     )
-    stored, measured = materialize_measured(totals, documents="coalesce(max(n_documents), 1)")
-    share = f"n_documents / {measured['documents']:d} AS share"
-    return stored.where("path IS NOT NULL").selectExpr(
-        "path", "kind", "n_values", "n_documents", share, "first_line_id"
+    all_documents = "max(IF(kind = 'document', n_documents, NULL))"
+    stored, measured = materialize_measured(totals, documents=all_documents)
+    share = F.col("n_documents") / F.lit(measured["documents"])
+    return stored.where("path IS NOT NULL").select(
+        "path", "kind", "n_values", "n_documents", share.alias("share"), "first_line_id"
     )
 
 
 def schema_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per path, whether going from the ``old`` to the ``new`` lines adds, removes or retypes it."""
     both = old.selectExpr("'old' AS side", "doc").union(new.selectExpr("'new' AS side", "doc"))
-    measures, kinds = [], []
+    measures = []
     for side in ("old", "new"):
+        documents = f"sum(IF(side = '{side}', n_holders, 0))"
+        kinds = joined_names(f"collect_set(IF(side = '{side}' AND kind != 'null', kind, NULL))")
         measures += [
-            F.expr(f"count_if(side = '{side}' AND first_kind) AS {side}_documents"),
-            F.expr(f"collect_set(IF(side = '{side}' AND kind != 'null', kind, NULL)) AS {side}_set"),
+            F.expr(f"{documents} AS {side}_documents"),
+            F.expr(f"IF({documents} > 0, {kinds}, NULL) AS {side}_kinds"),
         ]
-        kinds.append(f"IF({side}_documents > 0, {joined_names(f'{side}_set')}, NULL) AS {side}_kinds")
     change = """
         CASE WHEN old_documents = 0 THEN 'added'
              WHEN new_documents = 0 THEN 'removed'
              WHEN old_kinds != new_kinds THEN 'retyped'
              ELSE 'same' END AS change"""
     return (
-        field_occurrences(both, ["side"])
+        tally_fields(both, ["side"])
+        .where("path IS NOT NULL")
         .groupBy("path")
         .agg(*measures)
-        .selectExpr("*", *kinds)
         .selectExpr("path", change, "old_kinds", "new_kinds", "old_documents", "new_documents")
     )
 
@@ -81,12 +77,13 @@ def document_shapes(lines: DataFrame) -> DataFrame:
 
 
 def field_name_clashes(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per ``by`` group, the paths that differ only in the case of A-Z, and the commonest of each."""
+    """Per ``by`` group, the paths that differ only in the case of A-Z, and the commonest one."""
     spellings = f"PARTITION BY {', '.join([*by, 'folded_path'])}"
     return (
-        field_occurrences(lines, by)
+        tally_fields(lines, by)
+        .where("path IS NOT NULL")
         .groupBy(*by, "path")
-        .agg(F.count_if("first_kind").alias("n_documents"))
+        .agg(F.sum("n_holders").alias("n_documents"))
         .selectExpr(*by, "path", f"{fold_ascii('path')} AS folded_path", "n_documents")
         .selectExpr(
             "*",
@@ -119,21 +116,10 @@ def largest_documents(lines: DataFrame, n: int = 100) -> DataFrame:
     if measured["found"] < n and len(longest_lines) == 2 * n:
         candidates = documents_among(leading(read_documents(sized, {}, ["line_id", "n_bytes"]), n))
 
-    def longest(kind: str, length: str) -> str:
-        lengths = f"transform(filter(places, v -> v.kind = '{kind}'), v -> CAST({length} AS BIGINT))"
-        return f"coalesce(array_max({lengths}), 0) AS longest_{kind}"
-
     return (
         top_rows(candidates, n, "n_bytes DESC, line_id")
-        .withColumn("places", places_of("doc"))
-        .selectExpr(
-            "position",
-            "line_id",
-            "_id",
-            "n_bytes",
-            longest("array", "v.text"),
-            longest("string", "length(v.text)"),
-        )
+        .withColumn("longest", longest_values("doc"))
+        .select("position", "line_id", "_id", "n_bytes", "longest.*")
     )
 
 
@@ -156,7 +142,8 @@ def column_stats(rows: DataFrame) -> DataFrame:
             "high": f"max({measure})",
         }
         summaries.append(named_struct(summary))
-    return rows.selectExpr(f"array({', '.join(summaries)}) AS columns").selectExpr("inline(columns)")
+    totals = rows.selectExpr(f"array({', '.join(summaries)}) AS columns")
+    return totals.select(F.inline("columns"))
 
 
 def _measure(column: str, data_type: T.DataType) -> str:

@@ -21,11 +21,19 @@ from doclake.sources.parquet import scan_lines, scan_parquet
 from doclake.storage import files
 from doclake.storage.scratch import scratch_path
 from doclake.storage.warehouse import FolderTable, Warehouse
+from doclake.streaming.arrivals import CHANGE_FEED_SCHEMA, LINE_FEED_SCHEMA
 
 DATABASE = "chat"
 
-# The columns of ``server_dump`` that name a collection.
-COLLECTION = ["db_name", "collection_name"]
+# The columns of the tables that hold JSON texts.
+_LINE_SCHEMAS = {
+    "conversation_export": "line_id bigint, tenant_id bigint, doc string",
+    "conversation_changes": CHANGE_FEED_SCHEMA,
+    "call_feed": LINE_FEED_SCHEMA,
+    "user_export_old": "line_id bigint, doc string",
+    "user_export_new": "line_id bigint, doc string",
+    "server_dump": "line_id bigint, db_name string, collection_name string, doc string",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,8 +48,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's exports or feeds, ready for parsing."""
-    position = "change_id" if name == "conversation_changes" else "line_id"
-    return scan_lines(spark, table_path(data_dir, name), position)
+    return scan_lines(spark, table_path(data_dir, name), _LINE_SCHEMAS[name])
 
 
 def land(spark: SparkSession, data_dir: str, name: str, collection: str) -> JsonLinesSource:

@@ -8,13 +8,14 @@ from doclake.operators import diff, estimates, integrity, profiling
 from doclake.operators.documents import read_documents, read_last_copies
 from doclake.operators.inference import describe_schemas
 from doclake.operators.rows import union_all
-from doclake.plans.dataset import COLLECTION, load_lines, load_table
+from doclake.plans.dataset import load_lines, load_table
+from doclake.sources.collections import COLLECTION_COLUMNS
 from doclake.storage.scratch import materialize
 
 
 def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that inference gives every path of every collection on the server."""
-    return describe_schemas(load_lines(spark, data_dir, "server_dump"), COLLECTION)
+    return describe_schemas(load_lines(spark, data_dir, "server_dump"), COLLECTION_COLUMNS)
 
 
 def infer_schema_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def document_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The server's fields that a case-insensitive table would confuse."""
-    return profiling.field_name_clashes(load_lines(spark, data_dir, "server_dump"), COLLECTION)
+    return profiling.field_name_clashes(load_lines(spark, data_dir, "server_dump"), COLLECTION_COLUMNS)
 
 
 def largest_documents(spark: SparkSession, data_dir: str) -> DataFrame:

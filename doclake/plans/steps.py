@@ -10,7 +10,6 @@ from doclake.operators import integrity, rows
 from doclake.operators.declared import scan_with_misfits
 from doclake.operators.documents import read_documents
 from doclake.plans.dataset import (
-    COLLECTION,
     DATABASE,
     land,
     land_server,
@@ -101,7 +100,7 @@ def stage_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensure_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the namespace of every usable collection, and count the collections that need each."""
     warehouse = new_warehouse(spark)
-    found = load_table(spark, data_dir, "server_dump").select(*COLLECTION).distinct().collect()
+    found = load_table(spark, data_dir, "server_dump").select(*collections.COLLECTION_COLUMNS).distinct().collect()
     usable = [names for names in found if all(map(is_valid_name, names))]
     for names in usable:
         warehouse.table(*names).ensure_namespace()

@@ -5,16 +5,21 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Any, Protocol
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doclake.functions.fields import Fields
 from doclake.operators.documents import read_documents
-from doclake.operators.inference import DocumentSchema, take_census
+from doclake.operators.inference import take_census
 from doclake.operators.rows import is_empty, normalize_id
+from doclake.operators.schemas import DocumentSchema
 from doclake.storage import files
+from doclake.threads import side_by_side
+
+# The columns of a server's dump that name a collection.
+COLLECTION_COLUMNS = ("db_name", "collection_name")
 
 # Stands for the empty name, which no folder can have.
 _EMPTY_NAME = "%"
@@ -29,6 +34,11 @@ class Collection:
     documents: int | None = None
     damaged_lines: int | None = None
 
+    @property
+    def state(self) -> dict[str, Any]:
+        """What to save with the table, so that its fields can be read back by declaration."""
+        return self.schema.to_state() if self.schema else {}
+
     def is_empty(self) -> bool:
         """Whether there are no rows or no columns."""
         return not self.schema.fields if self.schema else is_empty(self.rows)
@@ -45,12 +55,14 @@ class Source(Protocol):
 class JsonLinesSource:
     """Exports laid out as ``<root>/<database>/<collection>/``, one document per line.
 
-    Without ``fields`` the schema is inferred from all documents, which takes one more pass.
+    With ``fields`` only those are read. Otherwise the schema is inferred from all documents, which
+    takes one more pass, and ``expected`` may guide it; see :class:`DocumentSchema`.
     Characters that cannot be in a folder's name are percent-encoded there.
     """
 
     root: str
     fields: Fields | None = None
+    expected: Fields | None = None
 
     def path(self, database: str, collection: str) -> str:
         """The folder of one collection."""
@@ -60,8 +72,8 @@ class JsonLinesSource:
         """Every pair of database and collection below the root."""
         return [
             (_plain_name(database), _plain_name(collection))
-            for database in files.list_names(spark, self.root, folders=True)
-            for collection in files.list_names(spark, files.join(self.root, database), folders=True)
+            for database in files.list_folders(spark, self.root)
+            for collection in files.list_folders(spark, files.join(self.root, database))
         ]
 
     def lines(self, spark: SparkSession, database: str, collection: str) -> DataFrame:
@@ -72,7 +84,7 @@ class JsonLinesSource:
         lines = self.lines(spark, database, collection)
         if self.fields is not None:
             return Collection(read_documents(lines, self.fields))
-        return decode_types(lines)
+        return decode_types(lines, self.expected)
 
 
 @dataclass(frozen=True)
@@ -92,22 +104,25 @@ class ConnectorSource:
     def scan(self, spark: SparkSession, database: str, collection: str) -> Collection:
         options = {"database": database, "collection": collection}
         for name, value in self.options.items():
-            options[name] = value.replace("{database}", database).replace("{collection}", collection)
+            in_database = value.replace("{database}", database)
+            options[name] = in_database.replace("{collection}", collection)
         rows = spark.read.format(self.format).options(**options).load()
         if self.text_column:
             return decode_types(rows.select(rows[self.text_column].cast("string")).toDF("doc"))
         return Collection(normalize_id(rows))
 
 
-def scan_collection(spark: SparkSession, source: Source, database: str, collection: str) -> DataFrame:
+def scan_collection(
+    spark: SparkSession, source: Source, database: str, collection: str
+) -> DataFrame:
     """Every document and field of one collection as typed rows."""
     return source.scan(spark, database, collection).rows
 
 
-def decode_types(lines: DataFrame) -> Collection:
+def decode_types(lines: DataFrame, expected: Fields | None = None) -> Collection:
     """Infer the schema of all ``lines`` and decode them under it, tags at any depth included."""
     census = take_census(lines)
-    schema = DocumentSchema(census.sightings)
+    schema = DocumentSchema(census.sightings, expected=expected or {})
     return Collection(schema.decode(lines), schema, census.documents, census.damaged_lines)
 
 
@@ -127,8 +142,10 @@ def land_dump(dump: DataFrame, root: str) -> JsonLinesSource:
     spark, split = dump.sparkSession, files.join(root, "split")
     source = JsonLinesSource(files.join(root, "exports"))
     keyed = dump.selectExpr("*", "md5(to_json(array(db_name, collection_name))) AS key")
-    keyed.where("doc IS NOT NULL").select("key", "doc").write.partitionBy("key").text(split)
-    for row in keyed.select("db_name", "collection_name", "key").distinct().collect():
+    writer = keyed.where("doc IS NOT NULL").select("key", "doc").write.partitionBy("key")
+    names = keyed.select(*COLLECTION_COLUMNS, "key").distinct()
+    found, _ = side_by_side(spark, names.collect, lambda: writer.text(split))
+    for row in found:
         written = files.join(split, f"key={row.key}")
         files.make_folder(spark, written)
         files.rename(spark, written, source.path(row.db_name, row.collection_name))

@@ -24,13 +24,13 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def list_names(spark: SparkSession, folder: str, *, folders: bool) -> list[str]:
-    """The sorted names of the folders, or else the files, directly inside ``folder``."""
-    file_system, location = _locate(spark, folder)
+def list_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The sorted names of the folders directly inside ``parent``, if that exists."""
+    file_system, location = _locate(spark, parent)
     if not file_system.exists(location):
         return []
     entries = file_system.listStatus(location)
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory() == folders)
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

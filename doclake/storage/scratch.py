@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,6 +54,24 @@ def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
     return materialize(rows.observe(observation, *columns)), observation.get
 
 
+@contextmanager
+def cached(*steps: DataFrame) -> Iterator[None]:
+    """Keep the ``steps`` of one computation on the executors while the block runs.
+
+    Unlike a scratch table, this leaves nothing behind, which suits the batches of a stream. The
+    last step is computed at once, so that Spark knows its size when it plans a join. The lineage
+    stays, so a lost executor only costs time.
+    """
+    for rows in steps:
+        rows.persist()
+    try:
+        steps[-1].count()
+        yield
+    finally:
+        for rows in reversed(steps):
+            rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now. Unlike Parquet, a checkpoint keeps their order and takes any schema."""
     context = rows.sparkSession.sparkContext

@@ -1,14 +1,14 @@
 """Changing a table without rewriting it: appending rows, replacing days and merging by key.
 
-Each change writes one new folder and publishes a view that combines it with the folders already
-there, so it takes effect whole or not at all. Old folders keep the schema they were written with;
-the view widens their columns as the table's schema grows.
+Each change writes a new Parquet folder and publishes a view that combines it with the folders
+already there, so it takes effect whole or not at all. Old folders keep the schema they were written
+with; the view widens their columns as the table's schema grows.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from doclake.functions.fields import Fields
 from doclake.functions.sql_text import quote_name
-from doclake.operators.inference import DocumentSchema
+from doclake.operators.schemas import DocumentSchema
 from doclake.storage import files
 from doclake.storage.warehouse import FolderTable, Table
 
@@ -26,6 +26,13 @@ from doclake.storage.warehouse import FolderTable, Table
 REWRITE_BELOW_BYTES = 256 * 2**20
 MAX_PATCH_SHARE = 0.25
 
+# When appends have left this many folders of similar size, they are combined into one. A stream
+# that runs for years then has a few dozen folders, and has rewritten each row only a few times.
+FOLDERS_PER_TIER = 16
+
+# A job's progress: values, or the observation of the rows that are being written.
+Notes = Mapping[str, Any] | Observation | None
+
 
 @dataclass(frozen=True)
 class Span:
@@ -37,21 +44,26 @@ class Span:
 
     @classmethod
     def of(cls, batch: DataFrame, column: str) -> Span:
-        return cls(column, *batch.selectExpr(f"min({column})", f"max({column})").first())
+        """Measure a batch, which reads only that one column."""
+        (bounds,) = batch.agg(F.min(column), F.max(column)).collect()
+        return cls(column, *bounds)
 
 
-@dataclass
+@dataclass(frozen=True)
 class Part:
-    """Folders written under one schema and, if divided by day, the days still read from them."""
+    """Folders written under one schema, with their numbers of rows.
+
+    If the table is divided by day, ``days`` are those still read from here.
+    """
 
-    folders: list[str]
+    folders: dict[str, int]
     n_sightings: int
     days: list[int | None] | None = None
 
 
-@dataclass
+@dataclass(frozen=True)
 class Patch:
-    """The folders of all merges since the last rewrite: the keys they hide and the rows they add."""
+    """All merges since the last rewrite: the folders of the keys they hide and rows they add."""
 
     key: str
     keys: str
@@ -68,14 +80,15 @@ class IncrementalTable:
     def __init__(self, table: Table, afresh: bool = False):
         """Open the table where it was left, or ``afresh`` to replace it regardless."""
         if not isinstance(table, FolderTable):
-            raise TypeError(f"{table.identifier} belongs to a catalog; use its own MERGE and INSERT")
+            raise TypeError(f"{table.identifier} belongs to a catalog; use its MERGE and INSERT")
         state = {} if afresh else table.state()
         self.table = table
-        self.schema = DocumentSchema.from_state(state["schema"]) if "parts" in state else None
+        self.schema = DocumentSchema.from_state(state) if "parts" in state else None
         self.notes: dict[str, Any] = state.get("notes", {})
         self._parts = [Part(**part) for part in state.get("parts", [])]
         self._day_column: str | None = state.get("day_column")
         self._patch = Patch(**state["patch"]) if state.get("patch") else None
+        self._rows: DataFrame | None = None
 
     def exists(self) -> bool:
         """Whether there are earlier steps to build on."""
@@ -85,7 +98,11 @@ class IncrementalTable:
 
     def read(self) -> DataFrame:
         """The rows as last published, whether or not this session has registered the table."""
-        return self.table.spark.sql(self._query())
+        if self._rows is None:
+            if not self.exists():
+                raise ValueError(f"{self.table.identifier} has not been published yet")
+            self._rows = self.table.spark.sql(self._query())
+        return self._rows
 
     def is_in_days(self, days: Collection[int | None]) -> str:
         """The SQL condition that selects some days, and lets Spark skip the folders of the rest."""
@@ -98,32 +115,42 @@ class IncrementalTable:
         rows: DataFrame,
         schema: DocumentSchema | None = None,
         day_column: str | None = None,
-        **notes: Any,
+        notes: Notes = None,
     ) -> None:
         """Make ``rows`` the whole table, divided by the date in ``day_column`` if one is named."""
         schema = schema or DocumentSchema(carried=tuple(rows.columns))
         self._day_column = day_column
-        self._publish(schema, [self._write(rows, schema)[0]], None, notes)
+        self._publish(schema, [self._write(rows, schema)], notes=notes)
 
-    def append(self, rows: DataFrame, schema: DocumentSchema | None = None, **notes: Any) -> None:
-        """Add rows, whose ``schema`` may have grown from the table's."""
+    def revise(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, and keep its schema, division and notes."""
+        self.rewrite(rows, self.schema, self._day_column)
+
+    def compact(self) -> None:
+        """Rewrite the same rows into one folder of well-sized files."""
+        self.revise(self.read().hint("rebalance"))
+
+    def append(
+        self, rows: DataFrame, schema: DocumentSchema | None = None, notes: Notes = None
+    ) -> None:
+        """Add rows, whose ``schema`` may have grown from the table's. No rows change nothing."""
         if not self.exists():
-            self.rewrite(rows, schema, **notes)
+            self.rewrite(rows, schema, notes=notes)
             return
         self._fold_patch()
         schema = schema or self.schema
-        part, n_rows = self._write(rows, schema)
-        if n_rows == 0:
+        part = self._write(rows, schema)
+        if not any(part.folders.values()):
             return
         *earlier, last = self._parts
         if last.n_sightings == part.n_sightings and not self._day_column:
-            parts = [*earlier, Part(last.folders + part.folders, part.n_sightings)]
+            folders = self._combine_full_tier(last.folders | part.folders)
+            self._publish(schema, [*earlier, Part(folders, part.n_sightings)], notes=notes)
         else:
-            parts = [*earlier, last, part]
-        self._publish(schema, parts, None, notes)
+            self._publish(schema, [*earlier, last, part], notes=notes)
 
     def append_unseen(
-        self, rows: DataFrame, span: Span, schema: DocumentSchema | None = None, **notes: Any
+        self, rows: DataFrame, span: Span, schema: DocumentSchema | None = None, notes: Notes = None
     ) -> None:
         """Append, once each, the rows of a feed whose position is not in the table yet.
 
@@ -134,7 +161,7 @@ class IncrementalTable:
             known = self.read().select(span.column)
             nearby = known.where(F.col(span.column).between(span.low, span.high))
             fresh = fresh.join(nearby, span.column, "left_anti")
-        self.append(fresh, schema, **notes)
+        self.append(fresh, schema, notes)
 
     def replace_days(
         self, rows: DataFrame, days: Collection[int | None], schema: DocumentSchema | None = None
@@ -148,15 +175,20 @@ class IncrementalTable:
             dataclasses.replace(part, days=[day for day in part.days or [] if day not in days])
             for part in self._parts
         )
-        parts = [part for part in remaining if part.days] + [self._write(rows, schema)[0]]
-        self._publish(schema, parts, None, {})
+        staying = [part for part in remaining if part.days]
+        self._publish(schema, [*staying, self._write(rows, schema)])
 
     def merge(
-        self, rows: DataFrame, keys: DataFrame, schema: DocumentSchema | None = None, **notes: Any
+        self,
+        rows: DataFrame,
+        keys: DataFrame,
+        schema: DocumentSchema | None = None,
+        notes: Notes = None,
     ) -> None:
         """Remove the stored rows that have one of the ``keys``, and put ``rows`` in their place.
 
-        ``keys`` has one column, named like the table's, and includes the keys of ``rows``.
+        ``keys`` has one column, named like the table's, and includes the keys of ``rows``. Cache or
+        store them first: if Spark can see that they are few, it does not shuffle the table.
         """
         schema, (key,) = schema or self.schema, keys.columns
 
@@ -165,29 +197,33 @@ class IncrementalTable:
             return staying.selectExpr(*schema.widening(self.schema)).unionByName(rows)
 
         if self._is_due_for_rewrite():
-            self.rewrite(merged(self.read()), schema, self._day_column, **notes)
+            self.rewrite(merged(self.read()), schema, self._day_column, notes)
             return
         if self._patch:
-            rows = merged(self._read_folder(self._patch.rows))
-            keys = keys.union(self._read_folder(self._patch.keys))
+            rows = merged(self._read_folders(self._patch.rows))
+            keys = keys.union(self._read_folders(self._patch.keys))
         patch = Patch(key, self.table.write(keys.distinct()), self.table.write(rows))
         self._publish(schema, self._parts, patch, notes)
 
-    def revise(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, and keep its schema, division and notes."""
-        self.rewrite(rows, self.schema, self._day_column)
-
-    def compact(self) -> None:
-        """Rewrite the same rows into one folder of well-sized files."""
-        self.revise(self.read().hint("rebalance"))
-
-    def _read_folder(self, folder: str) -> DataFrame:
-        return self.table.spark.sql(f"SELECT * FROM {self.table.relation(folder)}")
+    def _read_folders(self, *folders: str) -> DataFrame:
+        return self.table.spark.sql(f"SELECT * FROM {self.table.relation(*folders)}")
 
     def _fold_patch(self) -> None:
         if self._patch:
             self.compact()
 
+    def _combine_full_tier(self, folders: dict[str, int]) -> dict[str, int]:
+        """Replace the smallest folders by one, if enough of them have about as many rows."""
+        by_size = sorted(folders, key=folders.get)
+        for start in range(len(by_size) - FOLDERS_PER_TIER + 1):
+            tier = by_size[start : start + FOLDERS_PER_TIER]
+            n_rows = sum(folders[name] for name in tier)
+            if folders[tier[-1]] <= n_rows / 2:
+                combined = self.table.write(self._read_folders(*tier).hint("rebalance"))
+                others = {name: n for name, n in folders.items() if name not in tier}
+                return others | {combined: n_rows}
+        return folders
+
     def _is_due_for_rewrite(self) -> bool:
         def size(folder: str) -> int:
             return files.size(self.table.spark, self.table.path("data", folder))
@@ -196,26 +232,31 @@ class IncrementalTable:
         patch = size(self._patch.keys) + size(self._patch.rows) if self._patch else 0
         return base < REWRITE_BELOW_BYTES or patch > MAX_PATCH_SHARE * base
 
-    def _write(self, rows: DataFrame, schema: DocumentSchema) -> tuple[Part, int]:
+    def _write(self, rows: DataFrame, schema: DocumentSchema) -> Part:
         observation, measures = Observation(), [F.expr("count(*) AS n_rows")]
         if self._day_column:
-            # Rebalancing gives a day few files, and still splits a day that is too large for a task.
+            # Rebalancing gives a day few files, and still splits a day too large for one task.
             rows = rows.hint("rebalance", self._day_column)
             measures.append(F.expr(f"collect_set(array({self._day_number()})) AS days"))
         folder = self.table.write(rows.observe(observation, *measures), self._day_column)
-        days = [day for (day,) in observation.get.get("days", [])] or None
+        measured = observation.get
+        days = [day for (day,) in measured.get("days", [])] or None
         if self._day_column and not days:
             # A divided write without rows leaves no file, and so no schema for the view.
             folder = self.table.write(rows.limit(0))
-        return Part([folder], len(schema.sightings), days), observation.get["n_rows"]
+        return Part({folder: measured["n_rows"]}, len(schema.sightings), days)
 
     def _publish(
-        self, schema: DocumentSchema, parts: list[Part], patch: Patch | None, notes: dict[str, Any]
+        self,
+        schema: DocumentSchema,
+        parts: list[Part],
+        patch: Patch | None = None,
+        notes: Notes = None,
     ) -> None:
-        self.schema, self._parts, self._patch = schema, parts, patch
-        self.notes = {**self.notes, **notes}
+        self.schema, self._parts, self._patch, self._rows = schema, parts, patch, None
+        self.notes |= notes.get if isinstance(notes, Observation) else notes or {}
         state = {
-            **schema_state(schema),
+            **schema.to_state(),
             "notes": self.notes,
             "parts": [dataclasses.asdict(part) for part in parts],
             "day_column": self._day_column,
@@ -228,10 +269,11 @@ class IncrementalTable:
         if not self._patch:
             return base
         key, columns = quote_name(self._patch.key), ", ".join(self.schema.widening(self.schema))
+        hidden, added = map(self.table.relation, (self._patch.keys, self._patch.rows))
         return (
             f"SELECT {columns} FROM ({base}) base"
-            f" ANTI JOIN {self.table.relation(self._patch.keys)} hidden ON base.{key} = hidden.{key}"
-            f" UNION ALL SELECT {columns} FROM {self.table.relation(self._patch.rows)}"
+            f" ANTI JOIN {hidden} hidden ON base.{key} = hidden.{key}"
+            f" UNION ALL SELECT {columns} FROM {added}"
         )
 
     def _part_query(self, part: Part) -> str:
@@ -249,14 +291,9 @@ class IncrementalTable:
         return f"unix_date(CAST({quote_name(self._day_column)} AS DATE))"
 
 
-def schema_state(schema: DocumentSchema | None) -> dict[str, Any]:
-    """The table state from which :func:`read_fields` learns how documents were stored."""
-    return {"schema": dataclasses.asdict(schema)} if schema else {}
-
-
 def stored_schema(table: FolderTable) -> DocumentSchema:
     """The schema under which a table of documents was last published."""
-    return DocumentSchema.from_state(table.state()["schema"])
+    return DocumentSchema.from_state(table.state())
 
 
 def read_fields(table: FolderTable, fields: Fields, keep: Sequence[str] = ()) -> DataFrame:

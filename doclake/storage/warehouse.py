@@ -107,7 +107,7 @@ class Warehouse:
         ]
 
     def _folders(self, *parents: str) -> list[str]:
-        names = files.list_names(self.spark, files.join(self.root, *parents), folders=True)
+        names = files.list_folders(self.spark, files.join(self.root, *parents))
         return list(filter(is_valid_name, names))
 
     def _unprefixed(self, listing: DataFrame) -> DataFrame:
@@ -262,7 +262,7 @@ class FolderTable(Table):
         and no job is writing the table.
         """
         query = self.definition()
-        folders = files.list_names(self.spark, self.path("data"), folders=True)
+        folders = files.list_folders(self.spark, self.path("data"))
         return [self.path("data", folder) for folder in folders if folder not in query]
 
     def _register(self, query: str) -> None:
@@ -273,7 +273,7 @@ class FolderTable(Table):
         return self.path("versions", f"{number:010d}.json")
 
     def _current_number(self) -> int:
-        # Versions count from 1 without gaps, so doubling and halving finds the last without listing.
+        # Versions count from 1 without gaps, so doubling and halving finds the last one quickly.
         def saved(number: int) -> bool:
             return files.exists(self.spark, self._version_path(number))
 

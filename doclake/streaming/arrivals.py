@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doclake.storage.scratch import scratch_path
+from doclake.storage.updates import Span
 from doclake.storage.warehouse import Table
 
 LINE_FEED_SCHEMA = "line_id bigint, tenant_id bigint, received_at timestamp_ltz, doc string"
@@ -53,12 +55,12 @@ def replay(
     The feed arrives as files in equal spans of ``received_at``. After each delivery the job is
     started from its saved progress and runs until it has caught up.
     """
-    spark, arrival = feed.sparkSession, F.unix_micros("received_at")
+    spark, received = feed.sparkSession, F.col("received_at")
     inbox = scratch_path(spark, "inbox")
-    first, last = feed.agg(F.min(arrival), F.max(arrival)).first()
-    span = ((last or 0) - (first or 0)) // deliveries + 1
-    for delivery in range(deliveries):
-        since, until = (F.timestamp_micros(F.lit((first or 0) + n * span)) for n in (delivery, delivery + 1))
-        due = feed.where((F.col("received_at") >= since) & (F.col("received_at") < until))
-        due.write.mode("append").parquet(inbox)
+    span = Span.of(feed.select(F.unix_micros(received).alias("micros")), "micros")
+    first, last = span.low or 0, span.high or 0
+    step = (last - first) // deliveries + 1
+    cuts = [F.timestamp_micros(F.lit(first + n * step)) for n in range(deliveries + 1)]
+    for since, until in pairwise(cuts):
+        feed.where((received >= since) & (received < until)).write.parquet(inbox, mode="append")
         start(read_arrivals(spark, inbox, schema)).awaitTermination()

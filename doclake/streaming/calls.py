@@ -12,7 +12,8 @@ from doclake.analytics.fields import CALL, pick
 from doclake.functions.times import utc_hour
 from doclake.operators.documents import read_documents
 from doclake.operators.sessions import condense, merge_spans
-from doclake.storage.updates import IncrementalTable, Span
+from doclake.storage.scratch import cached
+from doclake.storage.updates import IncrementalTable, Notes, Span
 from doclake.storage.warehouse import Table
 from doclake.streaming.arrivals import follow
 
@@ -27,7 +28,7 @@ def hourly_usage(stream: DataFrame, table: Table, interval: str | None = None) -
 
     def add(batch: DataFrame) -> None:
         totals = IncrementalTable(table)
-        records, loads = _pending_records(batch, totals, "model", "status", "usage.output_tokens")
+        records, notes = _pending_records(batch, totals, "model", "status", "usage.output_tokens")
         rows = records.selectExpr(
             f"{utc_hour('started_at')} AS hour_start",
             "model",
@@ -38,7 +39,7 @@ def hourly_usage(stream: DataFrame, table: Table, interval: str | None = None) -
         if totals.exists():
             rows = rows.unionByName(totals.read())
         sums = (F.sum(name).alias(name) for name in ("n_records", "n_failed", "output_tokens"))
-        totals.rewrite(rows.groupBy("hour_start", "model").agg(*sums), loads=loads)
+        totals.rewrite(rows.groupBy("hour_start", "model").agg(*sums), notes=notes)
 
     return follow(stream, table, add, interval)
 
@@ -56,21 +57,24 @@ def call_sessions(
 
     def add(batch: DataFrame) -> None:
         sessions = IncrementalTable(table)
-        records, loads = _pending_records(batch, sessions, "conversation_id")
+        records, notes = _pending_records(batch, sessions, "conversation_id")
         records = records.where("conversation_id IS NOT NULL")
         spans = condense(records, "conversation_id", "started_at", pause, "n_records")
-        if sessions.exists():
-            keys = records.select("conversation_id").distinct()
+        if not sessions.exists():
+            sessions.rewrite(sessions_of(spans), notes=notes)
+            return
+        keys = records.select("conversation_id").distinct()
+        with cached(keys):
             known = sessions.read().join(keys, "conversation_id", "left_semi")
-            sessions.merge(sessions_of(spans.unionByName(known)), keys, loads=loads)
-        else:
-            sessions.rewrite(sessions_of(spans), loads=loads)
+            sessions.merge(sessions_of(spans.unionByName(known)), keys, notes=notes)
 
     return follow(stream, table, add, interval)
 
 
-def _pending_records(batch: DataFrame, target: IncrementalTable, *paths: str) -> tuple[DataFrame, int]:
-    """The timed calls that ``target`` has not counted yet, and the ``loads`` to note once it has.
+def _pending_records(
+    batch: DataFrame, target: IncrementalTable, *paths: str
+) -> tuple[DataFrame, Notes]:
+    """The timed calls that ``target`` has not counted yet, and what to note once it has.
 
     Each new ``line_id`` enters the ledger ``<table>_records`` under a load number. The target notes
     the last load it holds in the same step as its rows. So a line counts exactly once, however
@@ -80,5 +84,5 @@ def _pending_records(batch: DataFrame, target: IncrementalTable, *paths: str) ->
     load = ledger.notes.get("loads", 0) + 1
     records = read_documents(batch, pick(CALL, "started_at", *paths), ["line_id"])
     numbered = records.where("started_at IS NOT NULL").withColumn("load", F.lit(load))
-    ledger.append_unseen(numbered, Span.of(batch, "line_id"), loads=load)
-    return ledger.read().where(F.col("load") > target.notes.get("loads", 0)), ledger.notes["loads"]
+    ledger.append_unseen(numbered, Span.of(batch, "line_id"), notes={"loads": load})
+    return ledger.read().where(F.col("load") > target.notes.get("loads", 0)), ledger.notes

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from doclake.functions.contents import tally_fields
 from doclake.functions.fields import Fields
 from doclake.jobs.change_feed import apply_changes
-from doclake.operators.documents import read_documents, read_lines
-from doclake.operators.profiling import field_occurrences
+from doclake.operators.documents import line_columns, read_documents, read_lines
 from doclake.storage.updates import IncrementalTable, Span
 from doclake.storage.warehouse import Table
 from doclake.streaming.arrivals import follow
@@ -23,22 +23,24 @@ def ingest_stream(
 
     Damaged lines go to ``<table>_damaged`` with their text. Both tables stay readable throughout.
     """
-    carried = [name for name in stream.columns if name != "doc"]
 
     def append(batch: DataFrame) -> None:
-        documents, aside = IncrementalTable(table), IncrementalTable(table.sibling("damaged"))
-        damaged = read_lines(batch, {}, batch.columns).where("doc IS NOT NULL AND NOT is_document")
+        documents = read_documents(batch, fields, line_columns(batch))
+        flagged = read_lines(batch.where("doc IS NOT NULL"), {}, batch.columns)
+        damaged = flagged.where("NOT is_document").drop("is_document")
         span = Span.of(batch, "line_id")
         side_by_side(
             table.spark,
-            lambda: documents.append_unseen(read_documents(batch, fields, carried), span),
-            lambda: aside.append_unseen(damaged.drop("is_document"), span),
+            lambda: IncrementalTable(table).append_unseen(documents, span),
+            lambda: IncrementalTable(table.sibling("damaged")).append_unseen(damaged, span),
         )
 
     return follow(stream, table, append, interval)
 
 
-def apply_change_stream(stream: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
+def apply_change_stream(
+    stream: DataFrame, table: Table, interval: str | None = None
+) -> StreamingQuery:
     """Merge a change feed into its starting table as it arrives; see :func:`apply_changes`."""
     return follow(stream, table, lambda batch: apply_changes(batch, table), interval)
 
@@ -51,16 +53,21 @@ def watch_fields(stream: DataFrame, table: Table, interval: str | None = None) -
 
     def register(batch: DataFrame) -> None:
         stored = IncrementalTable(table)
-        seen = field_occurrences(batch, ["line_id", "received_at"]).selectExpr(
-            "path", "kind", "received_at AS first_seen", "received_at AS last_seen", "line_id"
+        tallies = tally_fields(batch, ranges=["unix_micros(received_at)", "line_id"])
+        seen = tallies.where("path IS NOT NULL").selectExpr(
+            "path",
+            "kind",
+            "timestamp_micros(lowest[0]) AS first_seen",
+            "timestamp_micros(highest[0]) AS last_seen",
+            "lowest[1] AS first_line_id",
         )
         if stored.exists():
-            seen = seen.union(stored.read())
+            seen = seen.unionByName(stored.read())
         stored.rewrite(
             seen.groupBy("path", "kind").agg(
                 F.min("first_seen").alias("first_seen"),
                 F.max("last_seen").alias("last_seen"),
-                F.min("line_id").alias("first_line_id"),
+                F.min("first_line_id").alias("first_line_id"),
             )
         )
 
