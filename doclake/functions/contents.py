@@ -6,7 +6,6 @@ documents become columns in the JVM; see :mod:`doclake.functions.fields`.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -19,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
-from doclake.functions.values import NUMBER_KINDS, TAG_KINDS
-from doclake.functions.walk import Found, decode, kind_of, parse, path_text, walk
+from doclake.functions.values import MALFORMED, NUMBER_KINDS, TAG_KINDS
+from doclake.functions.walk import Found, decode, kind_of, parse, path_text, spellings, walk
 
 # The functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,10 +28,17 @@ cloudpickle.register_pickle_by_value(sys.modules[walk.__module__])
 # Few enough parsed documents to stay in the processor's cache.
 _DOCUMENTS_AT_ONCE = 400
 
+_SIGHTING_TALLY = pa.struct(
+    {
+        "steps": pa.list_(pa.string()),
+        **dict.fromkeys(["kind", "form", "too_long_for"], pa.string()),
+        "n": pa.int64(),
+    }
+)
 _FIELD_TALLY = pa.struct(
     {
         "steps": pa.list_(pa.string()),
-        **dict.fromkeys(["path", "kind", "too_long_for"], pa.string()),
+        **dict.fromkeys(["path", "kind"], pa.string()),
         **dict.fromkeys(["n_values", "n_documents", "n_holders"], pa.int64()),
         **dict.fromkeys(["lowest", "highest"], pa.list_(pa.int64())),
     }
@@ -41,8 +47,28 @@ _SCALAR_TALLY = pa.struct(
     {"path": pa.string(), "kind": pa.string(), "n": pa.int64(), "texts": pa.list_(pa.string())}
 )
 
-# A number without an exponent and with at most 15 digits fits every numeric column type.
-_LONG_NUMBER = re.compile(r"[\d.]{16}|[eE]")
+# A number without an exponent and with at most this many digits fits every numeric column type.
+_SAFE_DIGITS = 15
+
+
+def tally_sightings(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Partial counts ``n`` by the ``by`` columns and all that schema inference asks about values.
+
+    That is their ``steps``, ``kind`` and ``form``, and the column type that a number is
+    ``too_long_for``. Whole lines have no steps, and the kind ``document`` or ``damaged``.
+    """
+
+    def tally(texts: Sequence[str]) -> Iterator[tuple]:
+        documents = list(map(parse, texts))
+        n_damaged = documents.count(None)
+        yield (), "damaged", None, None, n_damaged
+        yield (), "document", None, None, len(documents) - n_damaged
+        for found in walk(documents):
+            for form, contents in spellings(found).items():
+                limit = None if form == MALFORMED else _too_long_for(found, contents)
+                yield found.steps, found.kind, form, limit, len(contents)
+
+    return _map_groups(lines, by, ["doc"], tally, _SIGHTING_TALLY)
 
 
 def tally_fields(
@@ -52,24 +78,16 @@ def tally_fields(
 
     ``n_values`` counts values and ``n_documents`` their documents. ``n_holders`` counts a document
     under only one of its kinds at a path. The arrays ``lowest`` and ``highest`` bound the non-null
-    BIGINT expressions in ``ranges`` over those documents. ``too_long_for`` names a column type that
-    cannot hold all the numbers.
+    BIGINT expressions in ``ranges`` over those documents.
 
     Whole lines have no steps and a null path. Their kind is ``document`` or ``damaged``, and with
     ``check_tags``, documents that have a ``bad_tag`` are counted as that too.
     """
 
-    def tally(*columns: list) -> Iterator[tuple]:
-        groups = defaultdict(list)
-        for row in zip(*columns):
-            groups[row[: len(by)]].append(row[len(by) :])
-        for group, rows in groups.items():
-            texts, *numbers = zip(*rows)
-            yield from ((*group, *counts) for counts in _count_fields(texts, numbers, check_tags))
+    def tally(texts: Sequence[str], *numbers: Sequence[int]) -> Iterator[tuple]:
+        return _count_fields(texts, numbers, check_tags)
 
-    inputs = lines.where("doc IS NOT NULL").selectExpr(*by, "doc", *ranges)
-    grouping = list(to_arrow_schema(inputs.schema))[: len(by)]
-    return _map_rows(inputs, tally, pa.struct([*grouping, *_FIELD_TALLY]))
+    return _map_groups(lines, by, ["doc", *ranges], tally, _FIELD_TALLY)
 
 
 def tally_scalars(lines: DataFrame) -> DataFrame:
@@ -78,14 +96,14 @@ def tally_scalars(lines: DataFrame) -> DataFrame:
     There is a row per ``path`` and ``kind``. Equal values have one text, whatever their tag form.
     """
 
-    def tally(texts: list) -> Iterator[tuple]:
+    def tally(texts: Sequence[str]) -> Iterator[tuple]:
         for steps, kind, values, _ in walk(map(parse, texts)):
             if kind not in ("null", "array", "object"):
                 counts = Counter([decode(kind, value) for value in values])
                 counts.pop(None, None)
                 yield path_text(steps), kind, counts.total(), list(map(_value_text, counts))
 
-    return _map_rows(lines.select("doc"), tally, _SCALAR_TALLY)
+    return _map_groups(lines, (), ["doc"], tally, _SCALAR_TALLY)
 
 
 def has_bad_tag(text: Column | str) -> Column:
@@ -130,12 +148,26 @@ def changed_fields(before: Column | str, after: Column | str) -> Column:
     return _map_values(compare, pa.list_(pa.string()), before, after)
 
 
-def _map_rows(lines: DataFrame, function: Callable, output: pa.StructType) -> DataFrame:
+def _map_groups(
+    lines: DataFrame, by: Sequence[str], inputs: Sequence[str], tally: Callable, rows: pa.StructType
+) -> DataFrame:
+    """Call ``tally`` on the ``inputs`` of a few non-null lines at a time, all of one ``by`` group."""
+    selected = lines.where("doc IS NOT NULL").selectExpr(*by, *inputs)
+    output = pa.struct([*list(to_arrow_schema(selected.schema))[: len(by)], *rows])
+
+    def tally_groups(*columns: list) -> Iterator[tuple]:
+        groups = defaultdict(list)
+        for row in zip(*columns):
+            groups[row[: len(by)]].append(row[len(by) :])
+        for group, members in groups.items():
+            yield from ((*group, *counts) for counts in tally(*zip(*members)))
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_struct_array(_in_slices(function, batch.columns, output))
+            counts = _in_slices(tally_groups if by else tally, batch.columns, output)
+            yield pa.RecordBatch.from_struct_array(counts)
 
-    return lines.mapInArrow(apply, from_arrow_type(output))
+    return selected.mapInArrow(apply, from_arrow_type(output))
 
 
 def _map_values(function: Callable, output: pa.DataType, *texts: Column | str) -> Column:
@@ -153,7 +185,9 @@ def _in_slices(function: Callable, columns: Sequence[pa.Array], output: pa.DataT
     return pa.array(results, output)
 
 
-def _count_fields(texts: Sequence[str], numbers: list[tuple], check_tags: bool) -> Iterator[tuple]:
+def _count_fields(
+    texts: Sequence[str], numbers: Sequence[Sequence[int]], check_tags: bool
+) -> Iterator[tuple]:
     documents = list(map(parse, texts))
     contents = list(walk(documents))
     whole_lines = {
@@ -175,15 +209,15 @@ def _count_fields(texts: Sequence[str], numbers: list[tuple], check_tags: bool)
         counts = len(found.owners), count_new((path, found.kind), owners), count_new(path, owners)
         ranged = [[column[owner] for owner in owners] for column in numbers]
         bounds = list(map(min, ranged)), list(map(max, ranged))
-        yield found.steps, path, found.kind, _too_long_for(found), *counts, *bounds
+        yield found.steps, path, found.kind, *counts, *bounds
 
 
-def _too_long_for(found: Found) -> str | None:
+def _too_long_for(found: Found, contents: list) -> str | None:
     """``decimal`` if a number has over 20 whole digits, else ``double`` if that loses a digit."""
     if found.kind not in ("integer", "decimal"):
         return None
-    spelled = [str(c) for v in found.values for c in (v.values() if type(v) is dict else (v,))]
-    if not _LONG_NUMBER.search(" ".join(spelled)):
+    spelled = list(map(str, set(contents)))
+    if max(map(len, spelled)) <= _SAFE_DIGITS and "e" not in "".join(spelled).lower():
         return None
     numbers = list(filter(None, (decode(found.kind, value) for value in found.values)))
     if any(abs(number) >= 10**20 for number in numbers):

@@ -27,9 +27,27 @@ from typing import NamedTuple
 
 from doclake.functions import values
 from doclake.functions.rendering import base64_text
-from doclake.functions.sql_text import let, named_struct, quote_name, quote_text, unless_null
+from doclake.functions.sql_text import (
+    coalesce,
+    let,
+    named_struct,
+    quote_name,
+    quote_text,
+    unless_null,
+)
 
-Field = str | list["Field"] | dict[str, "Field"]
+
+class Inferred(NamedTuple):
+    """A field's name in a declaration, when all its values are known to fit and to have ``forms``.
+
+    The JSON parser can then often build the column by itself, with no VARIANT between.
+    """
+
+    name: str
+    forms: tuple[str, ...]
+
+
+Field = str | Inferred | list["Field"] | dict[str, "Field"]
 Fields = dict[str, Field]
 
 
@@ -80,66 +98,63 @@ def column_names(fields: Collection[str], taken: Iterable[str] = ()) -> dict[str
     return dict(zip(fields, distinct_names(fields, taken)))
 
 
-def parsed_type(field: Field, *, trusted: bool, renamed: bool = False) -> str:
-    """The type to parse a field into before :func:`decode`.
-
-    ``trusted`` says that every value is known to fit the declaration, as after inference, so that
-    strings and booleans need no check. Otherwise strings pass through BINARY, which only a VARIANT
-    string can be cast to.
-    """
+def parsed_type(field: Field, renamed: bool = False) -> str:
+    """The type to parse a field into before :func:`decode`."""
     if isinstance(field, list):
-        return f"ARRAY<{parsed_type(field[0], trusted=trusted, renamed=renamed)}>"
+        return f"ARRAY<{parsed_type(field[0], renamed)}>"
     if isinstance(field, dict):
         names = column_names(field).values() if renamed else field
-        types = (parsed_type(member, trusted=trusted, renamed=renamed) for member in field.values())
+        types = (parsed_type(member, renamed) for member in field.values())
         members = (f"{quote_name(name)}: {sql_type}" for name, sql_type in zip(names, types))
         return f"STRUCT<{', '.join(members)}>"
-    if field == "string":
-        return "STRING" if trusted else "BINARY"
-    return "BOOLEAN" if field == "boolean" and trusted else "VARIANT"
+    if _is_always_plain(field):
+        return SCALARS[field.name].sql_type
+    if tags := _only_tags(field):
+        return f"STRUCT<{', '.join(tag.member_type('STRING') for tag in tags)}>"
+    return values.ONLY_STRINGS if field == "string" else "VARIANT"
 
 
-def with_column_names(parsed: str, field: Field, *, trusted: bool) -> str:
+def with_column_names(parsed: str, field: Field) -> str:
     """Rename the members of a freshly parsed value, at every depth, by :func:`column_names`."""
-    renamed = parsed_type(field, trusted=trusted, renamed=True)
-    if renamed == parsed_type(field, trusted=trusted):
-        return parsed
-    return f"CAST({parsed} AS {renamed})"
+    renamed = parsed_type(field, renamed=True)
+    return parsed if renamed == parsed_type(field) else f"CAST({parsed} AS {renamed})"
 
 
-def decode(parsed: str, field: Field, *, trusted: bool, depth: int = 0) -> str:
+def decode(parsed: str, field: Field, depth: int = 0) -> str:
     """Decode the tags in a value of :func:`parsed_type` that bears its column names."""
     if isinstance(field, dict):
-        return unless_null(parsed, _decode_members(parsed, field, trusted, depth))
+        return _decode_members(parsed, field, depth)
     if isinstance(field, list):
         element = f"_element{depth}"
-        decoded = decode(element, field[0], trusted=trusted, depth=depth + 1)
+        decoded = decode(element, field[0], depth + 1)
         return parsed if decoded == element else f"transform({parsed}, {element} -> {decoded})"
-    if field == "value" or (trusted and field in ("string", "boolean")):
+    if field == "value" or _is_always_plain(field):
         return parsed
     if field == "string":
         return f"CAST({parsed} AS STRING)"
-    if field == "null":
+
+    name, forms = field if isinstance(field, Inferred) else (field, None)
+    if name == "null":
         return "CAST(NULL AS STRING)"
-    if field == "id":
-        return values.id_text(parsed)
-    if field == "json":
-        return values.json_text(parsed)
-    sql_type, kinds = SCALARS[field]
-    return values.read_scalar(parsed, kinds, sql_type, trusted=trusted)
+    if name == "id":
+        return values.id_text(parsed, forms)
+    if name == "json":
+        return values.json_text(parsed, forms)
+    sql_type, kinds = SCALARS[name]
+    if tags := _only_tags(field):
+        return coalesce([f"try_cast({tag.read_parsed(parsed)} AS {sql_type})" for tag in tags])
+    return values.read_scalar(parsed, kinds, sql_type, forms)
 
 
 def read_value(value: str, field: Field) -> str:
     """Read a VARIANT as declared. Whatever does not fit is null and spoils nothing around it."""
-    sql_type = parsed_type(field, trusted=False)
-    if sql_type == "VARIANT":
-        return decode(value, field, trusted=False)
-    parsed = f"try_variant_get({value}, '$', {quote_text(sql_type)})"
-    parsed = with_column_names(parsed, field, trusted=False)
+    if parsed_type(field) == "VARIANT":
+        return decode(value, field)
+    parsed = with_column_names(values.cast(value, parsed_type(field)), field)
     if not isinstance(field, dict):
-        return decode(parsed, field, trusted=False)
+        return decode(parsed, field)
     untagged = f"IF({values.tag_kind(value)} IS NULL, {parsed}, NULL)"
-    return let("_object", untagged, decode("_object", field, trusted=False))
+    return let("_object", untagged, decode("_object", field))
 
 
 def convert(column: str, stored: Field, wanted: Field, depth: int = 0) -> str:
@@ -211,23 +226,36 @@ def column_type(field: Field) -> str:
     return "VARIANT" if field == "value" else "STRING"
 
 
-def _decode_members(parsed: str, fields: Fields, trusted: bool, depth: int) -> str:
+def _is_always_plain(field: Field) -> bool:
+    return isinstance(field, Inferred) and field.name in SCALARS and field.forms == (values.PLAIN,)
+
+
+def _only_tags(field: Field) -> list[values.Tag]:
+    """The tags of a field that holds nothing else, if each of them starts with another name."""
+    if not (isinstance(field, Inferred) and field.name in SCALARS):
+        return []
+    tags = values.tags_among(field.forms)
+    return tags if len({tag.route.split(".")[0] for tag in tags}) == len(field.forms) else []
+
+
+def _decode_members(parsed: str, fields: Fields, depth: int) -> str:
     sources, members, alike = {}, {}, defaultdict(list)
     for name, column in column_names(fields).items():
         sources[column] = f"{parsed}.{quote_name(column)}"
-        members[column] = decode(sources[column], fields[name], trusted=trusted, depth=depth + 1)
-        if parsed_type(fields[name], trusted=trusted) == "VARIANT":
+        members[column] = decode(sources[column], fields[name], depth + 1)
+        if members[column] != sources[column] and isinstance(fields[name], (str, Inferred)):
             alike[fields[name]].append(column)
+    if members == sources:
+        return parsed
 
     loops, looped = {}, f"_looped{depth}"
-    for scalar, columns in alike.items():
+    for field, columns in alike.items():
         if len(columns) >= _LOOP_FROM:
-            raw = ", ".join(sources[column] for column in columns)
-            body = decode("_member", scalar, trusted=trusted)
-            loops[scalar] = f"transform(array({raw}), _member -> {body})"
-            members.update({name: f"{looped}.`{scalar}`[{n}]" for n, name in enumerate(columns)})
+            loop, raw = f"loop{len(loops)}", ", ".join(sources[column] for column in columns)
+            loops[loop] = f"transform(array({raw}), _member -> {decode('_member', field)})"
+            members.update({name: f"{looped}.{loop}[{n}]" for n, name in enumerate(columns)})
     struct = named_struct(members)
-    return let(looped, named_struct(loops), struct) if loops else struct
+    return unless_null(parsed, let(looped, named_struct(loops), struct) if loops else struct)
 
 
 def _same_layout(one: Field, other: Field) -> bool:

@@ -3,15 +3,24 @@
 JSON has no dates, decimals, object ids or bytes, so exports write them as *tags*: objects with a
 single ``$`` member, as in Extended JSON. A tag whose content spells no such value is a *bad tag*;
 it keeps its kind and reads as null. Nothing is ever coerced: the string ``"12"`` is no number.
+
+A value's *form* is how it is written: :data:`PLAIN`, the route of a tag, or :data:`MALFORMED`. If
+inference has told which ``forms`` a field has, the functions here leave out the tests for others.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from doclake.functions.sql_text import coalesce, quote_text, text_array, text_list
+from doclake.functions.sql_text import (
+    coalesce,
+    quote_name,
+    quote_text,
+    text_array,
+    text_list,
+    unless_null,
+)
 
 
 class Tag(NamedTuple):
@@ -26,12 +35,21 @@ class Tag(NamedTuple):
     spelling: str
     conversion: str
 
-    def read(self, value: str) -> str:
-        """What a VARIANT spells at this tag's route, or null."""
+    def member_type(self, content_type: str) -> str:
+        """The tag as a member of a struct type."""
+        outer, *inner = map(quote_name, self.route.split("."))
+        return f"{outer}: " + (f"STRUCT<{inner[0]}: {content_type}>" if inner else content_type)
+
+    def read_parsed(self, struct: str) -> str:
+        """What a struct with this :meth:`member_type` spells, or null."""
+        content = f"CAST({struct}.{quote_name(*self.route.split('.'))} AS STRING)"
         whole = quote_text(rf"\A(?:{self.spelling})\z")
-        content = _string_at(value, f"$.{self.route}")
         return self.conversion.format(f"get(regexp_extract_all({content}, {whole}, 0), 0)")
 
+    def read(self, value: str) -> str:
+        """What a VARIANT spells at this tag's route, or null."""
+        return self.read_parsed(cast(value, f"STRUCT<{self.member_type(ONLY_STRINGS)}>"))
+
 
 _INTEGER = r"[+-]?\d{1,38}"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?"
@@ -57,6 +75,15 @@ TAG_KINDS = {tag.route.split(".")[0]: tag.kind for tag in TAGS}
 
 NUMBER_KINDS = ("integer", "double", "decimal")
 
+# The forms of an untagged value and of a tag that has no string at the end of its route.
+PLAIN = "plain"
+MALFORMED = "malformed"
+
+# Every VARIANT can be cast to STRING, but only a string can be cast to this type.
+ONLY_STRINGS = "BINARY"
+
+Forms = Collection[str] | None
+
 # The kinds of untagged values, by the first letters of their VARIANT type. A fraction is DECIMAL
 # or DOUBLE there.
 _PLAIN_KINDS = {
@@ -71,11 +98,18 @@ _PLAIN_KINDS = {
 }
 
 
-def member(value: str, name: str) -> str:
-    """The member ``name`` of an object, again as a VARIANT; null if there is none."""
-    if re.fullmatch(r"\w+", name):
-        return f"try_variant_get({value}, '$.{name}')"
-    return f"try_variant_get({value}, '$', 'MAP<STRING, VARIANT>')[{quote_text(name)}]"
+def cast(value: str, sql_type: str) -> str:
+    """A VARIANT as ``sql_type``, with null for each part that does not fit.
+
+    Members are reached by casting too: Spark handles a path that leads nowhere with an exception,
+    which costs several times as much as reading the value.
+    """
+    return f"try_variant_get({value}, '$', {quote_text(sql_type)})"
+
+
+def members(value: str) -> str:
+    """The members of an object as a map of VARIANTs; null for tags and all other values."""
+    return f"IF({tag_kind(value)} IS NULL, {cast(value, 'MAP<STRING, VARIANT>')}, NULL)"
 
 
 def tag_kind(value: str) -> str:
@@ -90,48 +124,46 @@ def kind_of(value: str) -> str:
     return f"coalesce({tag_kind(value)}, map({kinds})[{_type_start(value)}])"
 
 
-def read_scalar(value: str, kinds: Sequence[str], sql_type: str, *, trusted: bool = False) -> str:
-    """The value as ``sql_type`` if it has one of ``kinds``, tagged or not; otherwise null.
-
-    ``trusted`` says that no other kind occurs, as after inference, which saves testing for them.
-    """
-    tagged = [f"try_cast({tag.read(value)} AS {sql_type})" for tag in TAGS if tag.kind in kinds]
-    if tagged and not trusted:
-        tagged = [f"IF(array_size({_member_names(value)}) = 1, {coalesce(tagged)}, NULL)"]
-
+def read_scalar(value: str, kinds: Sequence[str], sql_type: str, forms: Forms = None) -> str:
+    """The value as ``sql_type`` if it has one of ``kinds``, tagged or not; otherwise null."""
+    tags = [tag for tag in tags_among(forms) if tag.kind in kinds]
     starts = [start for start, kind in _PLAIN_KINDS.items() if kind in kinds]
-    plain = f"try_cast({value} AS {sql_type})"
+    readings = []
+    if tags:
+        tagged = coalesce([f"try_cast({tag.read(value)} AS {sql_type})" for tag in tags])
+        readings.append(f"WHEN array_size({_member_names(value)}) = 1 THEN {tagged}")
     if starts == ["STRI"]:
-        plain = _string_at(value, "$")
-    elif not trusted:
-        plain = f"IF({_type_start(value)} IN ({text_list(starts)}), {plain}, NULL)"
-    return coalesce([*tagged, plain] if starts else tagged)
+        readings.append(f"WHEN true THEN CAST({cast(value, ONLY_STRINGS)} AS STRING)")
+    elif starts and (forms is None or PLAIN in forms):
+        is_plain = f"{_type_start(value)} IN ({text_list(starts)})"
+        readings.append(f"WHEN {is_plain} THEN {cast(value, sql_type)}")
+    return f"CASE {' '.join(readings)} END" if readings else f"CAST(NULL AS {sql_type})"
 
 
-def id_text(value: str) -> str:
+def id_text(value: str, forms: Forms = None) -> str:
     """The string form of a key, under which keys and references of any kind can be joined.
 
     An object id gives its digits, a string itself, an integer its decimal digits, and anything
     else compact JSON with members in name order. Nulls and bad tags give null.
     """
     scalar_kinds = ("objectid", "string", "integer")
-    scalar = read_scalar(value, scalar_kinds, "STRING")
-    return coalesce([scalar, _remaining_json(value, scalar_kinds)])
+    scalar = read_scalar(value, scalar_kinds, "STRING", forms)
+    return unless_null(value, coalesce([scalar, _remaining_json(value, scalar_kinds, forms)]))
 
 
-def json_text(value: str) -> str:
+def json_text(value: str, forms: Forms = None) -> str:
     """The value as JSON text that still shows its kind, for columns that mix kinds.
 
     Strings keep their quotes and numbers lose the tags they can do without. Nulls and bad tags
     give null.
     """
-    (tag,) = (tag for tag in TAGS if tag.kind == "double")
-    forms = [
-        read_scalar(value, ["integer"], "STRING"),
-        double_json(f"IF(array_size({_member_names(value)}) = 1, {tag.read(value)}, NULL)"),
-        _remaining_json(value, ["integer", "double"]),
+    routes = [tag.route for tag in tags_among(forms)]
+    texts = [
+        read_scalar(value, ["integer"], "STRING", routes),
+        double_json(read_scalar(value, ["double"], "DOUBLE", routes)),
+        _remaining_json(value, ["integer", "double"], forms),
     ]
-    return f"IF({value} IS NULL, NULL, {coalesce(forms)})"
+    return unless_null(value, coalesce(texts))
 
 
 def double_json(number: str) -> str:
@@ -140,25 +172,28 @@ def double_json(number: str) -> str:
     return f"regexp_replace(CAST({number} AS STRING), '^(NaN|-?Infinity)$', {tagged})"
 
 
-def _string_at(value: str, path: str) -> str:
-    # Every VARIANT can be cast to STRING, but only a string can be cast to BINARY.
-    return f"CAST(try_variant_get({value}, '{path}', 'BINARY') AS STRING)"
+def tags_among(forms: Forms) -> list[Tag]:
+    """The tags that a field with these forms may hold."""
+    return [tag for tag in TAGS if forms is None or tag.route in forms]
 
 
 def _member_names(value: str) -> str:
     # Empty structs keep Spark from building the members' values.
-    return f"map_keys(try_variant_get({value}, '$', 'MAP<STRING, STRUCT<>>'))"
+    return f"map_keys({cast(value, 'MAP<STRING, STRUCT<>>')})"
 
 
 def _type_start(value: str) -> str:
     return f"substring(schema_of_variant({value}), 1, 4)"
 
 
-def _remaining_json(value: str, already_read: Sequence[str]) -> str:
+def _remaining_json(value: str, already_read: Sequence[str], forms: Forms) -> str:
     """Compact JSON, or null for nulls, bad tags and tags of a kind that was ``already_read``."""
-    unreadable = (f"{tag.read(value)} IS NULL" for tag in TAGS if tag.kind not in already_read)
-    is_bad_tag = " AND ".join([f"{tag_kind(value)} IS NOT NULL", *unreadable])
+    is_lost = f"is_variant_null({value})"
+    if forms is None or set(forms) - {PLAIN}:
+        tags = (tag for tag in tags_among(forms) if tag.kind not in already_read)
+        unreadable = (f"{tag.read(value)} IS NULL" for tag in tags)
+        is_lost += " OR " + " AND ".join([f"{tag_kind(value)} IS NOT NULL", *unreadable])
     # Spark prints 4.0 as 4, which would read back as an integer.
     whole_fraction = quote_text(r"^DECIMAL\((\d|1[0-8]),0\)")
     point = f"IF(schema_of_variant({value}) RLIKE {whole_fraction}, '.0', '')"
-    return f"IF(is_variant_null({value}) OR {is_bad_tag}, NULL, concat(to_json({value}), {point}))"
+    return f"IF({is_lost}, NULL, concat(to_json({value}), {point}))"

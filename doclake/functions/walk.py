@@ -16,14 +16,15 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
-from itertools import chain
+from itertools import chain, repeat
 from typing import Any, NamedTuple
 
-from doclake.functions.values import TAG_KINDS, TAGS
+from doclake.functions.values import MALFORMED, PLAIN, TAG_KINDS, TAGS
 
 Steps = tuple[str | None, ...]
 
 _KINDS = {type(None): "null", bool: "boolean", str: "string", float: "double", list: "array"}
+_KINDS_BY_NAMES = {(name,): kind for name, kind in TAG_KINDS.items()}
 _SPELLINGS = {tag.route: re.compile(tag.spelling, re.ASCII) for tag in TAGS}
 _CONVERSIONS = {"objectid": str, "double": float, "decimal": Decimal, "binary": base64.b64decode}
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -68,15 +69,40 @@ def kind_of(value: Any) -> str:
     return _KINDS.get(type(value)) or ("integer" if -(2**63) <= value < 2**63 else "double")
 
 
+def spelling(value: Any) -> tuple[str, Any]:
+    """A value's form, and the string inside if it is a tag that has one, or else itself."""
+    if type(value) is not dict or kind_of(value) == "object":
+        return PLAIN, value
+    ((route, content),) = value.items()
+    if type(content) is dict:
+        inner = "base64" if route == "$binary" else "$numberLong"
+        route, content = f"{route}.{inner}", content.get(inner)
+    return (route, content) if route in _SPELLINGS and type(content) is str else (MALFORMED, value)
+
+
+def spellings(found: Found) -> dict[str, list]:
+    """The :func:`spelling` of all found values, by form."""
+    if found.kind == "object" or dict not in set(map(type, found.values)):
+        return {PLAIN: found.values}
+    by_form = defaultdict(list)
+    for value in found.values:
+        form, content = next(iter(value.items())) if type(value) is dict else (PLAIN, value)
+        if type(content) is not str or form not in _SPELLINGS:
+            form, content = spelling(value)
+        by_form[form].append(content)
+    return by_form
+
+
 def decode(kind: str, value: Any) -> Any:
     """What a scalar stands for, with dates as the time since 1970; None for a bad tag."""
     if type(value) is not dict:
         return float(str(value)) if kind == "double" and type(value) is int else value
-    ((route, content),) = value.items()
-    if type(content) is dict:
-        inner = "base64" if kind == "binary" else "$numberLong"
-        route, content = f"{route}.{inner}", content.get(inner)
-    if not (route in _SPELLINGS and type(content) is str and _SPELLINGS[route].fullmatch(content)):
+    return untag(kind, *spelling(value))
+
+
+def untag(kind: str, route: str, content: Any) -> Any:
+    """Like :func:`decode`, for the :func:`spelling` of a tag."""
+    if route == MALFORMED or not _SPELLINGS[route].fullmatch(content):
         return None
     if kind == "integer":
         return number if kind_of(number := int(content)) == "integer" else None
@@ -86,37 +112,50 @@ def decode(kind: str, value: Any) -> Any:
 
 
 def walk(documents: Iterable[dict | None]) -> Iterator[Found]:
-    """Everything in the documents, one field after another, which is faster than one by one."""
-    pending = _members((), ((owner, doc) for owner, doc in enumerate(documents) if doc))
+    """Everything in the documents, one field after another.
+
+    Working on whole fields leaves most loops to built-ins, unlike a visit to each value would.
+    """
+    numbered = {owner: document for owner, document in enumerate(documents) if document}
+    pending = _members((), list(numbered.values()), list(numbered))
     while pending:
         steps, mixed, mixed_owners = pending.pop()
-        for kind, values, owners in _by_kind(mixed, mixed_owners):
+        for kind, values, owners in _grouped(_kinds_of(mixed), mixed, mixed_owners):
             yield Found(steps, kind, values, owners)
             if kind == "object":
-                pending += _members(steps, zip(owners, values))
+                pending += _members(steps, values, owners)
             elif kind == "array" and any(values):
-                repeated = [owner for owner, array in zip(owners, values) for _ in array]
-                pending.append(((*steps, None), list(chain.from_iterable(values)), repeated))
+                repeated = chain.from_iterable(map(repeat, owners, map(len, values)))
+                pending.append(((*steps, None), list(chain.from_iterable(values)), list(repeated)))
 
 
-def _members(steps: Steps, objects: Iterable[tuple[int, dict]]) -> list[tuple[Steps, list, list]]:
-    columns = defaultdict(list)
-    for owner, members in objects:
-        for name, value in members.items():
-            columns[name].extend((value, owner))
-    return [((*steps, name), pairs[::2], pairs[1::2]) for name, pairs in columns.items()]
+def _members(steps: Steps, objects: list[dict], owners: list[int]) -> list[tuple]:
+    """The steps, values and owners of each member name."""
+    fields = defaultdict(lambda: ([], []))
+    for names, alike, their_owners in _grouped(list(map(tuple, objects)), objects, owners):
+        for name, values in zip(names, zip(*map(dict.values, alike))):
+            all_values, all_owners = fields[name]
+            all_values += values
+            all_owners += their_owners
+    return [((*steps, name), *field) for name, field in fields.items()]
 
 
-def _by_kind(values: list, owners: list[int]) -> list[tuple[str, list, list[int]]]:
+def _kinds_of(values: list) -> list[str]:
     types = set(map(type, values))
-    are_alike = len(types) == 1 and types <= _KINDS.keys()
-    kinds = list(map(kind_of, values[:1] if are_alike else values))
-    if len(set(kinds)) == 1:
-        return [(kinds[0], values, owners)]
-    columns = defaultdict(list)
-    for kind, pair in zip(kinds, zip(values, owners)):
-        columns[kind].extend(pair)
-    return [(kind, pairs[::2], pairs[1::2]) for kind, pairs in columns.items()]
+    if types == {dict}:
+        return list(map(_KINDS_BY_NAMES.get, map(tuple, values), repeat("object")))
+    if len(types) == 1 and (int not in types or max(map(abs, values)) < 2**63):
+        return [kind_of(values[0])] * len(values)
+    return list(map(kind_of, values))
+
+
+def _grouped(keys: list, values: list, owners: list[int]) -> list[tuple[Any, list, list[int]]]:
+    if keys and keys.count(keys[0]) == len(keys):
+        return [(keys[0], values, owners)]
+    pairs = defaultdict(list)
+    for key, pair in zip(keys, zip(values, owners)):
+        pairs[key] += pair
+    return [(key, flat[::2], flat[1::2]) for key, flat in pairs.items()]
 
 
 def _iso_instant(text: str) -> timedelta | None:

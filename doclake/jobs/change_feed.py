@@ -54,7 +54,7 @@ def apply_changes(changes: DataFrame, table: Table) -> None:
         )
         touched = stored.read().join(keys, "_id", "left_semi")
         widened = touched.selectExpr(*schema.widening(stored.schema))
-        net = net_changes(relevant, schema.fields, trusted=True)
+        net = net_changes(relevant, schema.inferred_fields, inferred=True)
         stored.merge(_changed_rows(widened, net, schema), keys, schema, {"has_log": True})
 
 

@@ -22,7 +22,7 @@ from doclake.storage.scratch import materialize
 BODY = "CASE WHEN op IN ('insert', 'replace') THEN doc WHEN op = 'update' THEN set_fields END"
 
 
-def read_changes(changes: DataFrame, fields: Fields, *, trusted: bool = False) -> DataFrame:
+def read_changes(changes: DataFrame, fields: Fields, *, inferred: bool = False) -> DataFrame:
     """Add whether each change is ``usable``, and what it writes to the n-th field as ``write_n``.
 
     A write is a struct of the new ``value``, which may be null. The struct itself is null if the
@@ -30,7 +30,7 @@ def read_changes(changes: DataFrame, fields: Fields, *, trusted: bool = False) -
     """
     bodies = changes.selectExpr("*", f"{BODY} AS body")
     values = [f"value_{n}" for n in range(len(fields))]
-    read = read_lines(bodies, fields, bodies.columns, text="body", trusted=trusted)
+    read = read_lines(bodies, fields, bodies.columns, text="body", inferred=inferred)
 
     writes = []
     for n, name in enumerate(map(quote_text, fields)):
@@ -46,7 +46,7 @@ def read_changes(changes: DataFrame, fields: Fields, *, trusted: bool = False) -
     )
 
 
-def net_changes(changes: DataFrame, fields: Fields, *, trusted: bool = False) -> DataFrame:
+def net_changes(changes: DataFrame, fields: Fields, *, inferred: bool = False) -> DataFrame:
     """What all usable changes of each ``doc_id`` add up to, in whatever order they arrive.
 
     The result has ``last_change_id``, the ``op`` and ``tenant_id`` of the ``last_reset`` if there
@@ -59,7 +59,7 @@ def net_changes(changes: DataFrame, fields: Fields, *, trusted: bool = False) ->
     )
     last_reset = "max_by(struct(op, tenant_id), IF(op = 'update', NULL, change_id)) AS last_reset"
     return (
-        read_changes(changes, fields, trusted=trusted)
+        read_changes(changes, fields, inferred=inferred)
         .where("usable")
         .groupBy("doc_id")
         .agg(F.max("change_id").alias("last_change_id"), F.expr(last_reset), *last_writes)

@@ -9,9 +9,16 @@ from pyspark.sql import DataFrame
 from doclake.functions.fields import Fields, column_names, read_value
 from doclake.functions.sql_text import quote_name, quote_text, text_array
 from doclake.functions.text import joined_names
-from doclake.functions.values import kind_of, tag_kind
+from doclake.functions.values import kind_of, members
 from doclake.operators.documents import read_members
 
+_VALUE_COLUMNS = {
+    "text_value": "text",
+    "number_value": "number",
+    "flag_value": "boolean",
+    "time_value": "date",
+}
+
 
 def scan_with_misfits(lines: DataFrame, fields: Fields, keep: Sequence[str] = ()) -> DataFrame:
     """One row per document with its declared ``fields``, and two lists of top-level names.
@@ -46,13 +53,10 @@ def members_to_rows(rows: DataFrame, column: str) -> DataFrame:
     names the documents invent. A value that is not an object gives no row.
     """
     others = [quote_name(name) for name in rows.columns if name != column]
-    members = f"try_variant_get({column}, '$', 'MAP<STRING, VARIANT>')"
-    slots = {"text_value": "text", "number_value": "number", "flag_value": "boolean", "time_value": "date"}
-    return rows.selectExpr(
-        *others, f"explode(IF({tag_kind(column)} IS NULL, {members}, NULL)) AS (name, member)"
-    ).selectExpr(
+    exploded = rows.selectExpr(*others, f"explode({members(column)}) AS (name, member)")
+    return exploded.selectExpr(
         *others,
         "name",
         f"{kind_of('member')} AS kind",
-        *(f"{read_value('member', field)} AS {slot}" for slot, field in slots.items()),
+        *(f"{read_value('member', field)} AS {slot}" for slot, field in _VALUE_COLUMNS.items()),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from doclake.functions.fields import (
     Fields,
+    Inferred,
     column_names,
     decode,
     parsed_type,
@@ -20,11 +21,14 @@ from doclake.functions.fields import (
     with_column_names,
 )
 from doclake.functions.sql_text import evaluate_once, named_struct, quote_name, quote_text
+from doclake.functions.values import PLAIN
 
 # Spark's JSON parser stops after the first value and ignores what follows. So a line is parsed as
 # the first element of a list, and it is a document only if this marker comes back as the second.
 _END_MARKER = "end_of_line_5d1c9a7e40b3"
 
+_ANY_TEXT = Inferred("string", (PLAIN,))
+
 _DOCUMENT = (
     f"IF(_parsed.unparsed IS NULL AND get(_parsed.items, 1).{_END_MARKER} IS NOT NULL, "
     "get(_parsed.items, 0), NULL)"
@@ -32,7 +36,7 @@ _DOCUMENT = (
 
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'unparsed')"
+    f"'maxStringLen', '{2**31 - 1}', 'columnNameOfCorruptRecord', 'unparsed')"
 )
 
 
@@ -47,22 +51,22 @@ def read_lines(
     keep: Sequence[str] = (),
     *,
     text: str = "doc",
-    trusted: bool = False,
+    inferred: bool = False,
     flag: str = "is_document",
 ) -> DataFrame:
     """Read ``fields`` from every line, damaged and null ones too.
 
     The result has the ``keep`` columns of ``lines``, the boolean ``flag`` that tells documents
     from other lines, and one column per field. A value that is absent, null, a bad tag or of
-    another kind than declared is null. ``trusted`` skips checks that inference has already made.
+    another kind than declared is null. If the fields were ``inferred`` from these very lines,
+    all values are known to fit, and the parser builds nested fields directly.
     """
-    top_level = fields if trusted else dict.fromkeys(fields, "value")
-    envelope = {"items": [{**top_level, _END_MARKER: "boolean"}], "unparsed": "string"}
-    parsed = _parse(text, parsed_type(envelope, trusted=True))
-    parsed = with_column_names(parsed, envelope, trusted=True)
+    top_level = fields if inferred else dict.fromkeys(fields, "value")
+    envelope = {"items": [{**top_level, _END_MARKER: _ANY_TEXT}], "unparsed": _ANY_TEXT}
+    parsed = with_column_names(_parse(text, parsed_type(envelope)), envelope)
 
-    if trusted:
-        decoded = decode("_document", fields, trusted=True)
+    if inferred:
+        decoded = decode("_document", fields)
     else:
         decoded = named_struct(
             {
@@ -88,10 +92,10 @@ def read_documents(
     keep: Sequence[str] = (),
     *,
     text: str = "doc",
-    trusted: bool = False,
+    inferred: bool = False,
 ) -> DataFrame:
     """One row per document, with the ``keep`` columns and ``fields``; see :func:`read_lines`."""
-    rows = read_lines(lines, fields, keep, text=text, trusted=trusted, flag=_END_MARKER)
+    rows = read_lines(lines, fields, keep, text=text, inferred=inferred, flag=_END_MARKER)
     return rows.where(_END_MARKER).drop(_END_MARKER)
 
 
@@ -130,5 +134,5 @@ def read_last_copies(lines: DataFrame, fields: Fields, keep: Sequence[str] = ())
 
 
 def _parse(text: str, envelope_type: str) -> str:
-    wrapped = f"""concat('{{"items":[', {quote_name(text)}, ',{{"{_END_MARKER}":true}}]}}')"""
+    wrapped = f"""concat('{{"items":[', {quote_name(text)}, ',{{"{_END_MARKER}":""}}]}}')"""
     return f"from_json({wrapped}, {quote_text(envelope_type)}, {_STRICT_JSON})"

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclake.functions.contents import tally_fields
+from doclake.functions.contents import tally_fields, tally_sightings
 from doclake.functions.fields import SCALARS
 from doclake.functions.sql_text import text_array
 from doclake.functions.text import path_of
+from doclake.functions.values import PLAIN
 from doclake.operators.schemas import MAX_MEMBERS, DocumentSchema, Sighting
 from doclake.storage.scratch import materialize
 
@@ -41,11 +42,7 @@ class Census:
 
 def take_census(lines: DataFrame) -> Census:
     """Count documents and damaged lines and find every path and kind, in one pass."""
-    counts = (
-        tally_fields(lines)
-        .groupBy("steps", "kind", "too_long_for")
-        .agg(F.sum("n_values").alias("n"))
-    )
+    counts = tally_sightings(lines).groupBy(*Sighting._fields).agg(F.sum("n").alias("n"))
     rows = counts.take(MAX_SIGHTINGS + 1)
     if len(rows) > MAX_SIGHTINGS:
         rows = _fold_crowded_objects(materialize(counts)).take(MAX_SIGHTINGS + 1)
@@ -53,10 +50,7 @@ def take_census(lines: DataFrame) -> Census:
         raise SchemaTooWideError(f"more than {MAX_SIGHTINGS} fields; read them by declaration")
 
     totals = {row.kind: row.n for row in rows if not row.steps}
-    sightings = {Sighting(tuple(row.steps), row.kind) for row in rows if row.steps}
-    for row in rows:
-        if row.too_long_for:
-            sightings.add(Sighting(tuple(row.steps), f"no {row.too_long_for}"))
+    sightings = (Sighting(tuple(steps), *rest) for steps, *rest, _ in rows if steps)
     ordered = tuple(sorted(sightings, key=_key_first_then_by_name))
     return Census(totals.get("document", 0), totals.get("damaged", 0), ordered)
 
@@ -136,7 +130,7 @@ def _fold_crowded_objects(counts: DataFrame) -> DataFrame:
         .agg(F.expr("count(DISTINCT element_at(steps, -1)) AS names"))
         .where(f"names > {MAX_MEMBERS}")
     )
-    noted = counts.union(crowded.selectExpr("ancestor", "'object'", "'struct'", "0"))
+    noted = counts.union(crowded.select("ancestor", *map(F.lit, ("object", PLAIN, "struct", 0))))
     prefixes = "explode(transform(steps, (step, n) -> slice(steps, 1, n))) AS ancestor"
     buried = noted.selectExpr("steps", prefixes).join(crowded, "ancestor", "left_semi")
     return noted.join(buried, "steps", "left_anti")
@@ -144,4 +138,4 @@ def _fold_crowded_objects(counts: DataFrame) -> DataFrame:
 
 def _key_first_then_by_name(sighting: Sighting) -> tuple:
     names = [(step is None, step or "") for step in sighting.steps]
-    return sighting.steps[0] != "_id", names, sighting.kind
+    return sighting.steps[0] != "_id", names, [text or "" for text in sighting[1:]]

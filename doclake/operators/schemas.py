@@ -14,8 +14,9 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from doclake.functions.fields import SCALARS, Field, Fields, column_names, convert
+from doclake.functions.fields import SCALARS, Field, Fields, Inferred, column_names, convert
 from doclake.functions.sql_text import quote_name
+from doclake.functions.values import PLAIN
 from doclake.functions.walk import Steps
 from doclake.operators.documents import read_documents
 
@@ -24,19 +25,21 @@ from doclake.operators.documents import read_documents
 MAX_MEMBERS = 500
 MAX_DEPTH = 24
 
-# Noted among a field's kinds when it holds something that the named column types cannot.
+# The declarations that are out of the question once a value was too long for some column type.
 _RULED_OUT = {
-    "no double": ("double", "number"),
-    "no decimal": ("decimal", "double", "number"),
-    "no struct": (),
+    "double": ("double", "number"),
+    "decimal": ("decimal", "double", "number"),
+    "struct": (),
 }
 
 
 class Sighting(NamedTuple):
-    """A kind of value that occurs at the end of some steps."""
+    """A kind of value that occurs at the end of some steps, and the form it is written in."""
 
     steps: Steps
     kind: str
+    form: str = PLAIN
+    too_long_for: str | None = None
 
 
 @dataclass
@@ -44,14 +47,15 @@ class Node:
     """Everything sighted at one place in the documents and below it."""
 
     kinds: set[str] = dataclasses.field(default_factory=set)
-    limits: set[str] = dataclasses.field(default_factory=set)
+    forms: set[str] = dataclasses.field(default_factory=set)
+    too_long_for: set[str] = dataclasses.field(default_factory=set)
     members: dict[str, Node] = dataclasses.field(default_factory=dict)
     element: Node | None = None
 
     @property
     def is_crowded(self) -> bool:
         """Whether this object has too many names to give each a column."""
-        return len(self.members) > MAX_MEMBERS or "no struct" in self.limits
+        return len(self.members) > MAX_MEMBERS or "struct" in self.too_long_for
 
     def add(self, sighting: Sighting) -> None:
         """Note a sighting whose steps start here."""
@@ -63,7 +67,10 @@ class Node:
             else:
                 node = node.members.setdefault(step, Node())
         if sighting.kind != "null":
-            (node.limits if sighting.kind in _RULED_OUT else node.kinds).add(sighting.kind)
+            node.kinds.add(sighting.kind)
+            node.forms.add(sighting.form)
+        if sighting.too_long_for:
+            node.too_long_for.add(sighting.too_long_for)
 
     def declaration(self, expected: Field | None = None, depth: int = 0) -> Field:
         """The narrowest declaration under which no value sighted here is lost."""
@@ -90,10 +97,26 @@ class Node:
         is_read_as_scalar = isinstance(expected, str) and expected in SCALARS
         if is_read_as_scalar and len(kinds) > 1 and not kinds <= set(SCALARS[expected].kinds):
             return "json"
-        ruled_out = {name for limit in self.limits for name in _RULED_OUT[limit]}
+        ruled_out = {name for limit in self.too_long_for for name in _RULED_OUT[limit]}
         fitting = (name for name, scalar in SCALARS.items() if kinds <= set(scalar.kinds))
         return next((name for name in fitting if name not in ruled_out), "json")
 
+    def with_forms(self, field: Field, mixed_forms: set[str] = frozenset()) -> Field:
+        """The node's declaration, with the forms that were sighted at each of its leaves.
+
+        The mixed members of an object pool their forms, so that one loop can decode them all.
+        """
+        if isinstance(field, list):
+            return [(self.element or Node()).with_forms(field[0])]
+        if isinstance(field, dict):
+            mixed = (self.members[name].forms for name in field if field[name] == "json")
+            pooled = set().union(*mixed)
+            return {name: self.members[name].with_forms(field[name], pooled) for name in field}
+        if field == "id" and self.kinds <= set(SCALARS["text"].kinds):
+            field = "text"
+        forms = self.forms | mixed_forms if field == "json" else self.forms
+        return Inferred(field, tuple(sorted(forms)))
+
 
 @dataclass(frozen=True)
 class DocumentSchema:
@@ -118,7 +141,7 @@ class DocumentSchema:
     def from_state(cls, state: dict[str, Any]) -> DocumentSchema:
         """Restore the schema in a table's state; see :meth:`to_state`."""
         saved = state["schema"]
-        sightings = tuple(Sighting(tuple(steps), kind) for steps, kind in saved["sightings"])
+        sightings = tuple(Sighting(tuple(steps), *rest) for steps, *rest in saved["sightings"])
         return cls(sightings, tuple(saved["carried"]), saved["expected"])
 
     def to_state(self) -> dict[str, Any]:
@@ -138,6 +161,11 @@ class DocumentSchema:
         """The declaration of every top-level field."""
         return self.tree.member_declarations({**self.expected, "_id": "id"})
 
+    @cached_property
+    def inferred_fields(self) -> Fields:
+        """:attr:`fields` for the fast reading of those lines that the schema was inferred from."""
+        return self.tree.with_forms(self.fields)
+
     @cached_property
     def columns(self) -> dict[str, str]:
         """The column that holds each top-level field."""
@@ -160,7 +188,7 @@ class DocumentSchema:
         The schema must have been inferred from these lines.
         """
         carried = [name for name in self.carried if name in lines.columns]
-        rows = read_documents(lines, self.fields, carried, trusted=True)
+        rows = read_documents(lines, self.inferred_fields, carried, inferred=True)
         return rows.toDF(*carried, *self.columns.values())
 
     def read_field(self, name: str, wanted: Field) -> str:
