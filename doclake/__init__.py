@@ -7,7 +7,7 @@ from doclake.jobs.sql import run_sql
 from doclake.operators.documents import read_documents
 from doclake.operators.inference import infer_schema
 from doclake.sources.collections import ConnectorSource, JsonLinesSource, scan_collection
-from doclake.storage.updates import read_fields
+from doclake.storage.documents import read_fields
 from doclake.storage.warehouse import Warehouse
 
 __all__ = [

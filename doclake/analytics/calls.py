@@ -13,8 +13,10 @@ from doclake.storage.scratch import materialize
 
 LATE_AFTER_MS = 3_600_000
 
+_TOKENS = ("usage.input_tokens", "usage.output_tokens")
+
 # What a call must have to be loaded, as quarantine reasons over the fields they need.
-REQUIRED_FIELDS = pick(CALL, "_id", "started_at", "model", "usage.input_tokens", "usage.output_tokens")
+REQUIRED_FIELDS = pick(CALL, "_id", "started_at", "model", *_TOKENS)
 QUARANTINE_RULES = {
     "missing_field": "_id IS NULL OR started_at IS NULL OR model IS NULL",
     "negative_tokens": "usage.input_tokens < 0 OR usage.output_tokens < 0",
@@ -51,7 +53,7 @@ def usage_cost_rollup(lines: DataFrame) -> DataFrame:
     ``level`` counts the columns a row is grouped by, which tells a null group from a subtotal. The
     subtotals are rolled up from the finest totals rather than from the calls.
     """
-    fields = pick(CALL, "started_at", "model", "cost", "usage.input_tokens", "usage.output_tokens")
+    fields = pick(CALL, "started_at", "model", "cost", *_TOKENS)
     groups = ["call_month", "tenant_id", "model"]
     measures = ["n_calls", "input_tokens", "output_tokens", "cost"]
     sums = [F.sum(name).alias(name) for name in measures]

@@ -23,7 +23,7 @@ SITTING_PAUSE = timedelta(minutes=30)
 
 # Measures of a ``messages`` column: its elements, and the code points in their texts.
 N_MESSAGES = "CAST(coalesce(array_size(messages), 0) AS BIGINT) AS n_messages"
-N_CHARS = "coalesce(aggregate(messages, 0L, (n, m) -> n + coalesce(length(m.text), 0)), 0) AS n_chars"
+N_CHARS = "CAST(length(concat_ws('', messages.text)) AS BIGINT) AS n_chars"
 
 
 def read_conversations(lines: DataFrame, paths: Sequence[str], *columns: str) -> DataFrame:
@@ -32,14 +32,15 @@ def read_conversations(lines: DataFrame, paths: Sequence[str], *columns: str) ->
     The columns are worked out before copies are compared, so only they go through the shuffle.
     """
     documents = read_documents(lines, pick(CONVERSATION, "_id", *paths), ["line_id", "tenant_id"])
-    return last_copies(documents.selectExpr("_id", "line_id", "tenant_id", *columns)).drop("line_id")
+    narrowed = documents.selectExpr("_id", "line_id", "tenant_id", *columns)
+    return last_copies(narrowed).drop("line_id")
 
 
 def flatten_messages(lines: DataFrame) -> DataFrame:
     """One row per message, at its ``position`` in its conversation, for engines without arrays."""
-    paths = [f"messages.{name}" for name in ("role", "text", "sent_at", "tokens", "attachments.name")]
+    names = ("role", "text", "sent_at", "tokens", "attachments.name")
     return (
-        read_conversations(lines, paths, "messages")
+        read_conversations(lines, [f"messages.{name}" for name in names], "messages")
         .selectExpr("_id", "tenant_id", "posexplode(messages) AS (position, message)")
         .selectExpr(
             "_id AS conversation_id",
@@ -55,14 +56,20 @@ def flatten_messages(lines: DataFrame) -> DataFrame:
 
 
 def conversation_overview(
-    conversations: DataFrame, users: DataFrame, calls: DataFrame, tickets: DataFrame, tenants: DataFrame
+    conversations: DataFrame,
+    users: DataFrame,
+    calls: DataFrame,
+    tickets: DataFrame,
+    tenants: DataFrame,
 ) -> DataFrame:
     """Each conversation with its user's name, its tenant's plan, and totals of calls and tickets.
 
     Calls and tickets are added up before they are joined, so they cannot multiply each other and a
     hot conversation arrives as one row. The join to users is salted against shared accounts.
     """
-    names = read_last_copies(users, pick(USER, "name")).selectExpr("_id AS user_id", "name AS user_name")
+    names = read_last_copies(users, pick(USER, "name")).selectExpr(
+        "_id AS user_id", "name AS user_name"
+    )
     call_totals = (
         read_last_copies(calls, pick(CALL, "conversation_id", "cost"))
         .groupBy("conversation_id")
@@ -119,14 +126,14 @@ def reply_time_percentiles(lines: DataFrame) -> DataFrame:
     is_reply = "m.role IN ('assistant', 'agent') AND get(messages, n - 1).role = 'user'"
     waits = f"transform(messages, (m, n) -> struct(m.role, IF({is_reply}, {wait}, NULL) AS wait))"
     replies = f"filter({waits}, reply -> reply.wait >= 0) AS replies"
-    histogram = (
+    histogram = materialize(
         read_conversations(lines, ["messages.role", "messages.sent_at"], replies)
         .selectExpr("tenant_id", "inline(replies)")
         .groupBy("tenant_id", "role", "wait")
         .agg(F.count("*").alias("n_replies"))
     )
     return exact_percentiles(
-        materialize(histogram), ["tenant_id", "role"], "wait", "n_replies", p50_ms=50, p95_ms=95, max_ms=100
+        histogram, ["tenant_id", "role"], "wait", "n_replies", p50_ms=50, p95_ms=95, max_ms=100
     )
 
 
@@ -172,7 +179,7 @@ def top_tags_per_tenant(lines: DataFrame, n: int = 5) -> DataFrame:
 
 
 def sample_per_tenant(lines: DataFrame, n: int = 10) -> DataFrame:
-    """Each tenant's ``n`` conversations whose ids have the smallest SHA-256, as any engine finds."""
+    """A sample that any engine can repeat: each tenant's ``n`` ids with the smallest SHA-256."""
     conversations = read_conversations(lines, ["status", "created_at"], "status", "created_at")
     drawn = top_rows(conversations, n, "sha2(_id, 256), _id", per=["tenant_id"])
     return drawn.select("tenant_id", "position", "_id", "status", "created_at")
@@ -180,7 +187,7 @@ def sample_per_tenant(lines: DataFrame, n: int = 10) -> DataFrame:
 
 def thread_roots(lines: DataFrame) -> DataFrame:
     """The first conversation of each one's thread and the steps to it, unless it is ``in_loop``."""
-    links = read_conversations(lines, ["parent_id"], "parent_id AS parent").withColumnRenamed("_id", "id")
-    return follow_to_roots(links).selectExpr(
+    links = read_conversations(lines, ["parent_id"], "parent_id AS parent")
+    return follow_to_roots(links.withColumnRenamed("_id", "id")).selectExpr(
         "id AS _id", "root AS root_id", "depth", "root IS NULL AS in_loop"
     )

@@ -77,4 +77,6 @@ def pick(field: Field, *paths: str) -> Field:
     for path in paths:
         name, _, rest = path.partition(".")
         below[name].append(rest)
-    return {name: pick(field[name], *rest) if all(rest) else field[name] for name, rest in below.items()}
+    return {
+        name: pick(field[name], *rest) if all(rest) else field[name] for name, rest in below.items()
+    }

@@ -27,12 +27,13 @@ def weekly_retention(users: DataFrame, conversations: DataFrame) -> DataFrame:
     week = f"{utc_week('created_at')} AS week"
     active = read_conversations(conversations, ["user_id", "created_at"], "user_id", week)
     sizes = cohorts.groupBy("cohort_week").agg(F.count("*").alias("cohort_users"))
+    offset = (F.datediff("week", "cohort_week") / 7).cast("int")
     return (
         active.select("user_id", "week")
         .distinct()
         .join(cohorts, "user_id")
         .where("week >= cohort_week")
-        .groupBy("cohort_week", F.expr("CAST(datediff(week, cohort_week) DIV 7 AS INT) AS week_offset"))
+        .groupBy("cohort_week", offset.alias("week_offset"))
         .agg(F.count("*").alias("active_users"))
         .join(sizes, "cohort_week")
         .selectExpr("*", "active_users / cohort_users AS share")
@@ -45,7 +46,7 @@ def link_accounts(users: DataFrame) -> DataFrame:
     Emails are compared without case and padding, devices exactly, and never one with the other.
     """
     email = f"array(concat('email ', {clean_label('email')}))"
-    devices = "transform(coalesce(devices, array()), device -> concat('device ', nullif(device, '')))"
+    devices = "transform(coalesce(devices, array()), name -> concat('device ', nullif(name, '')))"
     members = read_last_copies(users, pick(USER, "email", "devices")).selectExpr(
         "_id AS id", f"array_compact(concat({email}, {devices})) AS values"
     )

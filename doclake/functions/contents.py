@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
-from doclake.functions.values import MALFORMED, NUMBER_KINDS, TAG_KINDS
+from doclake.functions.values import MALFORMED, NUMBER_KINDS, TAG_KINDS, may_hold_bad_tag
 from doclake.functions.walk import Found, decode, kind_of, parse, path_text, spellings, walk
 
 # The functions travel with their tasks, so executors need not have this package installed.
@@ -43,6 +43,7 @@ _FIELD_TALLY = pa.struct(
         **dict.fromkeys(["lowest", "highest"], pa.list_(pa.int64())),
     }
 )
+_VALUE_TALLY = pa.struct({"steps": pa.list_(pa.string()), "n": pa.int64(), "n_bad": pa.int64()})
 _SCALAR_TALLY = pa.struct(
     {"path": pa.string(), "kind": pa.string(), "n": pa.int64(), "texts": pa.list_(pa.string())}
 )
@@ -90,6 +91,17 @@ def tally_fields(
     return _map_groups(lines, by, ["doc", *ranges], tally, _FIELD_TALLY)
 
 
+def tally_values(lines: DataFrame) -> DataFrame:
+    """Partial counts by ``steps``: ``n`` non-null values, of which ``n_bad`` are bad tags."""
+
+    def tally(texts: Sequence[str]) -> Iterator[tuple]:
+        for steps, kind, values, _ in walk(map(parse, texts)):
+            if kind != "null":
+                yield steps, len(values), sum(decode(kind, value) is None for value in values)
+
+    return _map_groups(lines, (), ["doc"], tally, _VALUE_TALLY)
+
+
 def tally_scalars(lines: DataFrame) -> DataFrame:
     """Partial counts ``n`` of the readable scalars, with their different ``texts``.
 
@@ -106,14 +118,14 @@ def tally_scalars(lines: DataFrame) -> DataFrame:
     return _map_groups(lines, (), ["doc"], tally, _SCALAR_TALLY)
 
 
-def has_bad_tag(text: Column | str) -> Column:
-    """Whether the line is a document with a bad tag at any depth."""
+def has_bad_tag(text: str) -> Column:
+    """Whether the line is a document with a bad tag at any depth. Only suspects leave the JVM."""
 
     def check(texts: list) -> list[bool]:
         faulty = _bad_tag_owners(walk(map(parse, texts)))
         return [owner in faulty for owner in range(len(texts))]
 
-    return _map_values(check, pa.bool_(), text)
+    return _map_values(check, pa.bool_(), F.when(F.expr(may_hold_bad_tag(text)), F.col(text)))
 
 
 def longest_values(text: Column | str) -> Column:
@@ -151,7 +163,7 @@ def changed_fields(before: Column | str, after: Column | str) -> Column:
 def _map_groups(
     lines: DataFrame, by: Sequence[str], inputs: Sequence[str], tally: Callable, rows: pa.StructType
 ) -> DataFrame:
-    """Call ``tally`` on the ``inputs`` of a few non-null lines at a time, all of one ``by`` group."""
+    """Call ``tally`` on the ``inputs`` of a few non-null lines of one ``by`` group at a time."""
     selected = lines.where("doc IS NOT NULL").selectExpr(*by, *inputs)
     output = pa.struct([*list(to_arrow_schema(selected.schema))[: len(by)], *rows])
 

@@ -98,6 +98,11 @@ def column_names(fields: Collection[str], taken: Iterable[str] = ()) -> dict[str
     return dict(zip(fields, distinct_names(fields, taken)))
 
 
+def members_of(struct: str, fields: Fields) -> dict[str, str]:
+    """SQL for each field of a struct that bears their column names."""
+    return {name: f"{struct}.{quote_name(column)}" for name, column in column_names(fields).items()}
+
+
 def parsed_type(field: Field, renamed: bool = False) -> str:
     """The type to parse a field into before :func:`decode`."""
     if isinstance(field, list):
@@ -171,7 +176,7 @@ def convert(column: str, stored: Field, wanted: Field, depth: int = 0) -> str:
         converted = convert(element, stored[0], wanted[0], depth + 1)
         return f"transform({column}, {element} -> {converted})"
     if isinstance(stored, dict) and isinstance(wanted, dict):
-        sources = {name: f"{column}.{quote_name(old)}" for name, old in column_names(stored).items()}
+        sources = members_of(column, stored)
         members = {
             new: convert(sources.get(name, "NULL"), stored.get(name, "null"), wanted[name], depth)
             for name, new in column_names(wanted).items()

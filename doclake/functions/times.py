@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-_MILLIS_PER_HOUR = 3_600_000
-_MILLIS_PER_DAY = 24 * _MILLIS_PER_HOUR
+MILLIS_PER_HOUR = 3_600_000
+MILLIS_PER_DAY = 24 * MILLIS_PER_HOUR
 
 
 def floor_divide(number: str, divisor: int) -> str:
@@ -13,13 +13,13 @@ def floor_divide(number: str, divisor: int) -> str:
 
 def utc_hour(instant: str) -> str:
     """The instant at which the UTC hour starts."""
-    hours = floor_divide(f"unix_millis({instant})", _MILLIS_PER_HOUR)
-    return f"timestamp_millis(({hours}) * {_MILLIS_PER_HOUR})"
+    hours = floor_divide(f"unix_millis({instant})", MILLIS_PER_HOUR)
+    return f"timestamp_millis(({hours}) * {MILLIS_PER_HOUR})"
 
 
 def utc_day(instant: str) -> str:
     """The UTC day, as a date."""
-    days = floor_divide(f"unix_millis({instant})", _MILLIS_PER_DAY)
+    days = floor_divide(f"unix_millis({instant})", MILLIS_PER_DAY)
     return f"date_from_unix_date(CAST({days} AS INT))"
 
 

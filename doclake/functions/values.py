@@ -10,6 +10,7 @@ inference has told which ``forms`` a field has, the functions here leave out the
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
@@ -54,10 +55,14 @@ class Tag(NamedTuple):
 _INTEGER = r"[+-]?\d{1,38}"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?"
 _OFFSET = r"Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?"
-_INSTANT = rf"(?!0000)\d\d\d\d-\d\d-\d\dT(?!24)\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})"
+_DAY = r"(?!0000)\d\d\d\d-(?:0[1-9]|1[0-2])-(?:[12]\d|0[1-9]|3[01])"
+_INSTANT = rf"{_DAY}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?(?:{_OFFSET})"
 _EPOCH_MILLIS = r"[+-]?\d{1,15}"
 _BASE64 = r"(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
 
+# How a content starts that may be well spelled and still too large, or not in the calendar.
+_DOUBTFUL = r"[+-]?\d{19}|\d{4}-(?:02-29|02-3|(?:0[469]|11)-31)"
+
 # The Extended JSON tags. A decimal stays text here because its column type decides how many digits
 # it may have.
 TAGS = (
@@ -74,6 +79,7 @@ TAGS = (
 TAG_KINDS = {tag.route.split(".")[0]: tag.kind for tag in TAGS}
 
 NUMBER_KINDS = ("integer", "double", "decimal")
+KEY_KINDS = ("objectid", "string", "integer")
 
 # The forms of an untagged value and of a tag that has no string at the end of its route.
 PLAIN = "plain"
@@ -128,16 +134,15 @@ def read_scalar(value: str, kinds: Sequence[str], sql_type: str, forms: Forms =
     """The value as ``sql_type`` if it has one of ``kinds``, tagged or not; otherwise null."""
     tags = [tag for tag in tags_among(forms) if tag.kind in kinds]
     starts = [start for start, kind in _PLAIN_KINDS.items() if kind in kinds]
-    readings = []
-    if tags:
-        tagged = coalesce([f"try_cast({tag.read(value)} AS {sql_type})" for tag in tags])
-        readings.append(f"WHEN array_size({_member_names(value)}) = 1 THEN {tagged}")
+    plain = f"CAST(NULL AS {sql_type})"
     if starts == ["STRI"]:
-        readings.append(f"WHEN true THEN CAST({cast(value, ONLY_STRINGS)} AS STRING)")
+        plain = f"CAST({cast(value, ONLY_STRINGS)} AS STRING)"
     elif starts and (forms is None or PLAIN in forms):
-        is_plain = f"{_type_start(value)} IN ({text_list(starts)})"
-        readings.append(f"WHEN {is_plain} THEN {cast(value, sql_type)}")
-    return f"CASE {' '.join(readings)} END" if readings else f"CAST(NULL AS {sql_type})"
+        plain = f"IF({_type_start(value)} IN ({text_list(starts)}), {cast(value, sql_type)}, NULL)"
+    if not tags:
+        return plain
+    tagged = coalesce([f"try_cast({tag.read(value)} AS {sql_type})" for tag in tags])
+    return f"IF(array_size({_member_names(value)}) = 1, {tagged}, {plain})"
 
 
 def id_text(value: str, forms: Forms = None) -> str:
@@ -146,9 +151,8 @@ def id_text(value: str, forms: Forms = None) -> str:
     An object id gives its digits, a string itself, an integer its decimal digits, and anything
     else compact JSON with members in name order. Nulls and bad tags give null.
     """
-    scalar_kinds = ("objectid", "string", "integer")
-    scalar = read_scalar(value, scalar_kinds, "STRING", forms)
-    return unless_null(value, coalesce([scalar, _remaining_json(value, scalar_kinds, forms)]))
+    scalar = read_scalar(value, KEY_KINDS, "STRING", forms)
+    return unless_null(value, coalesce([scalar, _remaining_json(value, KEY_KINDS, forms)]))
 
 
 def json_text(value: str, forms: Forms = None) -> str:
@@ -172,6 +176,16 @@ def double_json(number: str) -> str:
     return f"regexp_replace(CAST({number} AS STRING), '^(NaN|-?Infinity)$', {tagged})"
 
 
+def may_hold_bad_tag(text: str) -> str:
+    """A quick test of a JSON text. It is false only if every ``$`` name starts a good tag."""
+    good = []
+    for tag in TAGS:
+        names = re.escape(tag.route[1:].replace(".", '":{"'))
+        good.append(f'{names}":"(?!{_DOUBTFUL})(?:{tag.spelling})"')
+    other_name = quote_text(rf'"\$(?!{"|".join(good)})')
+    return f"{text} RLIKE {other_name} OR contains({text}, {quote_text(r'$')})"
+
+
 def tags_among(forms: Forms) -> list[Tag]:
     """The tags that a field with these forms may hold."""
     return [tag for tag in TAGS if forms is None or tag.route in forms]

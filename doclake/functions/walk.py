@@ -71,7 +71,7 @@ def kind_of(value: Any) -> str:
 
 def spelling(value: Any) -> tuple[str, Any]:
     """A value's form, and the string inside if it is a tag that has one, or else itself."""
-    if type(value) is not dict or kind_of(value) == "object":
+    if type(value) is not dict or tuple(value) not in _KINDS_BY_NAMES:
         return PLAIN, value
     ((route, content),) = value.items()
     if type(content) is dict:
@@ -94,14 +94,10 @@ def spellings(found: Found) -> dict[str, list]:
 
 
 def decode(kind: str, value: Any) -> Any:
-    """What a scalar stands for, with dates as the time since 1970; None for a bad tag."""
-    if type(value) is not dict:
+    """What a value stands for, with dates as the time since 1970; None for a bad tag."""
+    route, content = spelling(value)
+    if route == PLAIN:
         return float(str(value)) if kind == "double" and type(value) is int else value
-    return untag(kind, *spelling(value))
-
-
-def untag(kind: str, route: str, content: Any) -> Any:
-    """Like :func:`decode`, for the :func:`spelling` of a tag."""
     if route == MALFORMED or not _SPELLINGS[route].fullmatch(content):
         return None
     if kind == "integer":

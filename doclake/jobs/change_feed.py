@@ -32,8 +32,7 @@ def apply_changes(changes: DataFrame, table: Table) -> None:
     A new starting table begins a new log, since its export already holds the earlier changes.
     """
     stored = IncrementalTable(table)
-    if not stored.exists():
-        raise ValueError(f"publish the starting table {table.identifier} first")
+    stored.require_published()
     log = IncrementalTable(table.sibling("changes"))
     aside = IncrementalTable(table.sibling("unusable_changes"))
     continues_log = stored.notes.get("has_log", False)

@@ -35,7 +35,7 @@ class Check:
 
 @dataclass(frozen=True)
 class CheckResult:
-    """A check's statement with its ``rows`` or its ``error``, which is ``Timeout`` for an overrun."""
+    """A check's statement with its ``rows`` or its ``error``: ``Timeout`` for an overrun."""
 
     position: int
     name: str
@@ -47,6 +47,11 @@ class CheckResult:
     def success(self) -> bool:
         return self.error is None
 
+    @property
+    def row_count(self) -> int | None:
+        """What a successful count found; None for every other check."""
+        return self.rows[0].row_count if self.name == "count_rows" and self.success else None
+
 
 @dataclass(frozen=True)
 class CheckReport:

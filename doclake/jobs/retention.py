@@ -1,4 +1,8 @@
-"""Deleting conversations that are past their tenant's retention time, with their calls."""
+"""Deleting conversations together with their calls: when they expire, or when their user leaves.
+
+Both tables are rewritten rather than patched, so the deleted rows are in no file that the tables
+still use. :meth:`FolderTable.unused_folders` names the superseded files, for their removal.
+"""
 
 from __future__ import annotations
 
@@ -7,30 +11,49 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doclake.functions.times import MILLIS_PER_DAY
+from doclake.storage.scratch import materialize, materialize_measured
 from doclake.storage.updates import IncrementalTable
 from doclake.storage.warehouse import Table
 
-_MILLIS_PER_DAY = 86_400_000
-
 
-def purge_expired(conversations: Table, calls: Table, tenants: DataFrame, now: datetime) -> None:
-    """Rewrite both tables without what had expired at ``now``.
+def purge_expired(conversations: Table, calls: Table, tenants: DataFrame, now: datetime) -> int:
+    """Delete the conversations that had expired at ``now``, and return how many.
 
-    A conversation expires ``retention_days`` after its ``updated_at``, and never if it lacks either.
-    Calls go first, while the conversations still say which ones. So a run that stopped between the
-    two tables ends in the same state when it is repeated. The superseded files stay in storage
-    until they are removed; see :meth:`FolderTable.unused_folders`.
+    One expires its tenant's ``retention_days`` after its ``updated_at``, and never without either.
     """
-    parents, children = IncrementalTable(conversations), IncrementalTable(calls)
-    limits = tenants.selectExpr(
-        "tenant_id AS _limited_tenant",
-        f"{int(now.timestamp() * 1000)} - retention_days * {_MILLIS_PER_DAY}L AS _keep_from",
+    stored = IncrementalTable(conversations)
+    updated = F.unix_millis(F.expr(stored.read_field("updated_at", "date")))
+    kept_for = F.col("retention_days").cast("bigint") * MILLIS_PER_DAY
+    expired = (
+        stored.read()
+        .select("_id", "tenant_id", updated.alias("updated"))
+        .join(tenants.select("tenant_id", "retention_days"), "tenant_id")
+        .where(F.col("updated") < F.unix_millis(F.lit(now)) - kept_for)
     )
-    updated = f"unix_millis({parents.schema.read_field('updated_at', 'date')})"
-    has_expired = F.expr(f"tenant_id = _limited_tenant AND {updated} < _keep_from")
-    stored = parents.read()
-
-    expired = stored.join(limits, has_expired, "left_semi").selectExpr("_id AS _expired_id")
-    belongs = F.expr(f"{children.schema.read_field('conversation_id', 'id')} = _expired_id")
-    children.revise(children.read().join(expired, belongs, "left_anti"))
-    parents.revise(stored.join(limits, has_expired, "left_anti"))
+    return _delete_with_calls(stored, IncrementalTable(calls), expired)
+
+
+def erase_users(conversations: Table, calls: Table, users: DataFrame) -> int:
+    """Delete the conversations of the users with these ``_id`` values, and return how many."""
+    stored = IncrementalTable(conversations)
+    owners = stored.read().selectExpr("_id", f"{stored.read_field('user_id', 'id')} AS user_id")
+    leaving = materialize(users.selectExpr("_id AS user_id"))
+    theirs = owners.join(leaving, "user_id", "left_semi")
+    return _delete_with_calls(stored, IncrementalTable(calls), theirs)
+
+
+def _delete_with_calls(
+    conversations: IncrementalTable, calls: IncrementalTable, doomed: DataFrame
+) -> int:
+    """Delete calls first, so that a run that stopped between the two tables can be repeated.
+
+    The ids are stored before the joins. Spark then broadcasts them if they are few, and otherwise
+    is free to split the partition of a conversation that has a large share of all calls.
+    """
+    ids, measured = materialize_measured(doomed.selectExpr("_id AS _doomed_id"), n="count(*)")
+    if measured["n"]:
+        for table, key in ((calls, "conversation_id"), (conversations, "_id")):
+            is_doomed = F.expr(table.read_field(key, "id")) == ids["_doomed_id"]
+            table.revise(table.read().join(ids, is_doomed, "left_anti"))
+    return measured["n"]

@@ -9,22 +9,23 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doclake.analytics.conversations import read_conversations
-from doclake.functions.sql_text import quote_text
+from doclake.functions.sql_text import quote_text, text_list
 from doclake.functions.text import clean_label
-from doclake.learning.words import fit_vocabulary, one_task_per_core, words_in
+from doclake.learning.words import ALL_TEXT, fit_vocabulary, one_task_per_core, words_in
 from doclake.storage.scratch import materialize_measured
 
 # Words in fewer training conversations than this are noise to the model.
 _SEGMENT_MIN_CONVERSATIONS = 5
 _ESCALATION_MIN_CONVERSATIONS = 20
 
-# In every bag of words, so that a vocabulary is never empty.
-_CONSTANT_WORD = "array('')"
+_ESCALATED = """
+    CASE WHEN status = 'escalated' THEN true
+         WHEN status IN ('resolved', 'abandoned') THEN false END AS escalated"""
 
 
 def classify_segments(lines: DataFrame, train_before: datetime) -> DataFrame:
@@ -32,23 +33,15 @@ def classify_segments(lines: DataFrame, train_before: datetime) -> DataFrame:
 
     Complement naive Bayes needs one pass of counting and copes with labels of unequal frequency.
     """
-    words = words_in("array_join(messages.text, ' ')")
-    conversations, n_train = _with_training_count(
-        read_conversations(
-            lines,
-            ["segment", "created_at", "messages.text"],
-            "segment",
-            _split("segment", train_before),
-            f"array_union({words}, {_CONSTANT_WORD}) AS words",
-        )
-    )
+    paths, words = ["segment", "created_at", "messages.text"], _word_set(words_in(ALL_TEXT))
+    conversations = read_conversations(lines, paths, "segment", "created_at", words)
+    conversations, n_train = _split(conversations, "segment", train_before)
     if n_train == 0:
-        return conversations.selectExpr("_id", "segment", "split", "CAST(NULL AS STRING) predicted")
+        return conversations.selectExpr("_id", "segment", "split", "string(NULL) AS predicted")
 
-    train = one_task_per_core(conversations.where("split = 'train'"))
+    train, vocabulary = _training_set(conversations, min(_SEGMENT_MIN_CONVERSATIONS, n_train))
     labels = StringIndexer(inputCol="segment", outputCol="label").fit(train)
-    vocabulary = fit_vocabulary(train, binary=True, minDF=min(_SEGMENT_MIN_CONVERSATIONS, n_train))
-    model = NaiveBayes(modelType="complement").fit(labels.transform(vocabulary.transform(train)))
+    model = NaiveBayes(modelType="complement").fit(labels.transform(train))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
     predicted = names.transform(model.transform(vocabulary.transform(conversations)))
     return predicted.select("_id", "segment", "split", "predicted")
@@ -60,49 +53,59 @@ def predict_escalation(lines: DataFrame, train_before: datetime) -> DataFrame:
     A logistic regression sees channel, language and the words of the first user message. Few words
     matter, so half of its penalty is the kind that sets the others to zero.
     """
-    escalated = (
-        "CASE WHEN status = 'escalated' THEN true WHEN status IN ('resolved', 'abandoned') THEN false END"
-    )
+    paths = ["status", "created_at", "channel", "lang", "messages.role", "messages.text"]
     opening = words_in("get(filter(messages, m -> m.role = 'user'), 0).text")
     context = ", ".join(f"concat('{name}=', {clean_label(name)})" for name in ("channel", "lang"))
-    conversations, n_train = _with_training_count(
-        read_conversations(
-            lines,
-            ["status", "created_at", "channel", "lang", "messages.role", "messages.text"],
-            f"{escalated} AS escalated",
-            _split(escalated, train_before),
-            f"array_union(concat({opening}, array_compact(array({context}))), {_CONSTANT_WORD}) words",
-        )
-    )
+    words = _word_set(f"concat({opening}, array_compact(array({context})))")
+    conversations = read_conversations(lines, paths, _ESCALATED, "created_at", words)
+    conversations, n_train = _split(conversations, "escalated", train_before)
     if n_train == 0:
-        return conversations.selectExpr("_id", "escalated", "split", "0.5D AS risk")
+        return conversations.select("_id", "escalated", "split", F.lit(0.5).alias("risk"))
 
-    train = one_task_per_core(conversations.where("split = 'train'"))
-    vocabulary = fit_vocabulary(train, binary=True, minDF=min(_ESCALATION_MIN_CONVERSATIONS, n_train))
-    regression = LogisticRegression(family="binomial", regParam=0.02, elasticNetParam=0.5, maxIter=15)
-    model = regression.fit(vocabulary.transform(train).withColumn("label", F.expr("double(escalated)")))
-    weights = dict(zip(vocabulary.vocabulary, model.coefficients.toArray().tolist()))
-    risk = _logistic({word: weight for word, weight in weights.items() if weight}, model.intercept)
+    train, vocabulary = _training_set(conversations, min(_ESCALATION_MIN_CONVERSATIONS, n_train))
+    learner = LogisticRegression(family="binomial", regParam=0.02, elasticNetParam=0.5, maxIter=15)
+    model = learner.fit(train.withColumn("label", F.col("escalated").cast("double")))
+    weights = zip(vocabulary.vocabulary, model.coefficients.toArray().tolist())
+    risk = _logistic({word: weight for word, weight in weights if weight}, model.intercept)
     return conversations.selectExpr("_id", "escalated", "split", f"{risk} AS risk")
 
 
 def _logistic(weights: dict[str, float], intercept: float) -> str:
-    """A sparse model as SQL over ``words``, so that scoring needs neither vectors nor a UDF."""
+    """A sparse logistic model as SQL over ``words``.
+
+    The model's own ``transform`` cannot be used: its training summary refers to the session, which
+    Spark 4.1 fails to serialise once the session has had an ``Observation``.
+    """
     score = f"double('{intercept!r}')"
     if weights:
-        known = ", ".join(map(quote_text, weights))
-        weight = f"map_from_arrays(array({known}), array({', '.join(f'{w!r}D' for w in weights.values())}))"
-        score = f"aggregate(filter(words, w -> w IN ({known})), {score}, (sum, w) -> sum + {weight}[w])"
+        pairs = ", ".join(f"{quote_text(word)}, {weight!r}D" for word, weight in weights.items())
+        known = f"filter(words, word -> word IN ({text_list(weights)}))"
+        score = f"aggregate({known}, {score}, (sum, word) -> sum + map({pairs})[word])"
     return f"1 / (1 + exp(-{score}))"
 
 
-def _split(label: str, train_before: datetime) -> str:
-    return f"""
-        CASE WHEN {label} IS NULL THEN 'unlabelled'
-             WHEN created_at < TIMESTAMP_LTZ '{train_before.isoformat()}' THEN 'train'
-             ELSE 'test' END AS split"""
+def _word_set(words: str) -> str:
+    # The empty word is in every set, so that a vocabulary is never empty.
+    return f"array_union({words}, array('')) AS words"
 
 
-def _with_training_count(conversations: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = materialize_measured(conversations, n_train="count_if(split = 'train')")
+def _split(conversations: DataFrame, label: str, train_before: datetime) -> tuple[DataFrame, int]:
+    """Store the conversations with their ``split``, and count those to train on."""
+    split = (
+        F.when(F.col(label).isNull(), "unlabelled")
+        .when(F.col("created_at") < train_before, "train")
+        .otherwise("test")
+    )
+    stored, measured = materialize_measured(
+        conversations.withColumn("split", split), n_train="count_if(split = 'train')"
+    )
     return stored, measured["n_train"]
+
+
+def _training_set(
+    conversations: DataFrame, min_conversations: int
+) -> tuple[DataFrame, CountVectorizerModel]:
+    """The training rows with their ``features``, and the vocabulary learned from them alone."""
+    train = one_task_per_core(conversations.where("split = 'train'"))
+    vocabulary = fit_vocabulary(train, binary=True, minDF=min_conversations)
+    return vocabulary.transform(train), vocabulary

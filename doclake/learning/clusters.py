@@ -35,12 +35,12 @@ def cluster_users(lines: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
     moments = {name: f"array(avg(log1p({name})), stddev_pop(log1p({name})))" for name in _HABITS}
     users, measured = materialize_measured(user_habits(lines), **moments)
     standardised = [
-        f"(log1p({name}) - {mean!r}D) / {deviation!r}D"
+        (F.log1p(name) - mean) / deviation
         for name, (mean, deviation) in measured.items()
         if deviation
     ]
     if not standardised:
         return users.withColumn("cluster", F.lit(0))
-    points = users.withColumn("features", array_to_vector(F.expr(f"array({', '.join(standardised)})")))
+    points = users.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=k, seed=seed, maxIter=30, tol=0.01, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

@@ -1,54 +1,93 @@
-"""Topics of conversations, found without labels."""
+"""Topics of conversations, found without labels by latent semantic analysis.
+
+What sets texts apart most is their language, and a model left to itself returns the languages as
+its topics. So each language's average wording is taken out first. What remains are words that occur
+together in conversations of any language.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclake.analytics.conversations import read_conversations
-from doclake.functions.sql_text import text_array
-from doclake.learning.words import fit_vocabulary, one_task_per_core, words_in
-from doclake.storage.scratch import materialize_measured
+from doclake.learning.spectral import SPARE_DIRECTIONS, main_directions, projection
+from doclake.learning.words import ALL_TEXT, fit_vocabulary, one_task_per_core, words_in
+from doclake.storage.scratch import materialize, materialize_measured
 
-# A word says something about a topic if it is neither very rare nor in a large share of all
-# conversations. The upper bound stands in for stop-word lists, in any language.
+# Words in fewer conversations than this say nothing about a topic.
 _MIN_CONVERSATIONS = 5
-_MAX_SHARE = 0.1
+
+# The rarer languages beyond these are averaged together.
+_MAX_LANGUAGES = 32
 
 _TOP_WORDS = 8
 
 
-def discover_topics(lines: DataFrame, k: int = 8, passes: int = 20, seed: int = 0) -> DataFrame:
-    """One row per conversation and ``topic``, with the topic's ``share`` of it and its ``top_words``.
+def discover_topics(lines: DataFrame, k: int = 6, passes: int = 5, seed: int = 0) -> DataFrame:
+    """One row per conversation and ``topic``, with the topic's ``share`` of it and ``top_words``.
 
-    The model is latent Dirichlet allocation, fitted by variational Bayes. A conversation's shares
-    add up to 1; one without a telling word has equal shares.
+    A conversation's shares add up to 1, and are equal if it has no telling word. Texts with too few
+    different words for ``k`` topics get a single one.
     """
-    words = words_in("array_join(messages.text, ' ')")
-    conversations, measured = materialize_measured(
-        read_conversations(lines, ["messages.text"], f"{words} AS words"), n="count(*)"
-    )
-    corpus = one_task_per_core(conversations)
-    most = max(_MIN_CONVERSATIONS, _MAX_SHARE * measured["n"])
-    vocabulary = fit_vocabulary(corpus, minDF=_MIN_CONVERSATIONS, maxDF=most)
-    terms, equal = vocabulary.vocabulary, F.array_repeat(F.lit(1 / k), k)
-    if not terms:
-        return _topic_rows(conversations.withColumn("shares", equal), [""] * k)
-
-    lda = LDA(k=k, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    model = lda.fit(vocabulary.transform(corpus))
-    described = sorted(model.describeTopics(_TOP_WORDS).collect())
-    labels = [" ".join(terms[n] for n in topic.termIndices) for topic in described]
-    mixes = model.transform(vocabulary.transform(conversations)).select(
-        "_id", vector_to_array("topicDistribution").alias("mix")
-    )
-    shares = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(equal)
-    return _topic_rows(mixes.withColumn("shares", shares), labels)
+    words = f"{words_in(ALL_TEXT)} AS words"
+    texts = materialize(read_conversations(lines, ["lang", "messages.text"], "lang", words))
+    vocabulary = fit_vocabulary(texts, minDF=_MIN_CONVERSATIONS)
+    terms = vocabulary.vocabulary
+    if len(terms) < k + SPARE_DIRECTIONS:
+        return _topic_rows(texts, [F.lit(1.0)], [" ".join(terms[:_TOP_WORDS])])
+
+    weighted, measured = materialize_measured(_tf_idf(vocabulary.transform(texts)), n="count(*)")
+    languages = _language_means(weighted, measured["n"], len(terms))
+    # It takes one direction fewer than there are topics to tell them apart.
+    directions = main_directions(one_task_per_core(weighted), k - 1, languages, passes, seed)
+
+    place = projection(lines.sparkSession, directions)
+    points = materialize(weighted.select("_id", place.alias("place")))
+    k_means = KMeans(k=k, tol=0.02, seed=seed)
+    centres = k_means.fit(points.withColumn("features", array_to_vector("place"))).clusterCenters()
+    ranked = (np.argsort(-directions @ centre)[:_TOP_WORDS] for centre in centres)
+    labels = [" ".join(terms[n] for n in best) for best in ranked]
+    return _topic_rows(points, list(map(_affinity, centres)), labels)
+
+
+def _tf_idf(counted: DataFrame) -> DataFrame:
+    """Word counts as sparse rows of length 1, in which rare words weigh more."""
+    weighted = IDF(inputCol="features", outputCol="weights").fit(counted).transform(counted)
+    scaled = Normalizer(inputCol="weights", outputCol="row").transform(weighted)
+    row = F.unwrap_udt("row")
+    return scaled.select("_id", "lang", *(row[name].alias(name) for name in ("indices", "values")))
+
+
+def _language_means(weighted: DataFrame, n_rows: int, n_terms: int) -> np.ndarray:
+    """As columns, each language's mean row times the root of its number of rows."""
+    counts = weighted.where("lang IS NOT NULL").groupBy("lang").count()
+    sizes = dict(counts.orderBy(F.desc("count"), "lang").take(_MAX_LANGUAGES))
+    common = F.lit(list(sizes)).cast("array<string>")
+    slot = F.coalesce(F.array_position(common, F.col("lang")), F.lit(0))
+    entries = weighted.select(slot.alias("slot"), F.inline(F.arrays_zip("indices", "values")))
+    sums = entries.groupBy("indices", "slot").sum("values").toArrow()
+    terms, slots, totals = (column.to_numpy() for column in sums.columns)
+    matrix = np.zeros((n_terms, len(sizes) + 1))
+    matrix[terms, slots] = totals
+    return matrix / np.sqrt([max(n_rows - sum(sizes.values()), 1), *sizes.values()])
+
+
+def _affinity(centre: np.ndarray) -> Column:
+    """How much of a conversation points towards a topic's centre; never quite nothing."""
+    towards = sum(F.col("place")[n] * weight for n, weight in enumerate(centre.tolist()))
+    return F.greatest(towards, F.lit(0.01)) ** 2
 
 
-def _topic_rows(conversations: DataFrame, labels: list[str]) -> DataFrame:
-    return conversations.selectExpr("_id", "posexplode(shares) AS (topic, share)").selectExpr(
-        "*", f"{text_array(labels)}[topic] AS top_words"
+def _topic_rows(rows: DataFrame, weights: Sequence[Column], labels: list[str]) -> DataFrame:
+    return (
+        rows.select("_id", sum(weights).alias("total"), F.posexplode(F.array(*weights)))
+        .selectExpr("_id", "pos AS topic", "col / total AS share")
+        .withColumn("top_words", F.lit(labels)[F.col("topic")])
     )

@@ -10,6 +10,9 @@ from doclake.functions.sql_text import quote_text
 # The vocabulary, and with it every model, stays this small whatever the size of the corpus.
 VOCABULARY_SIZE = 2**16
 
+# SQL for the texts of all messages of a conversation.
+ALL_TEXT = "array_join(messages.text, ' ')"
+
 _WORD = r"[\p{L}\p{M}\p{N}]+|[!?]"
 
 

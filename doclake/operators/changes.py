@@ -38,10 +38,11 @@ def read_changes(changes: DataFrame, fields: Fields, *, inferred: bool = False)
         is_written = f"op != 'update' OR array_contains(set_names, {name}) OR {is_unset}"
         value = f"named_struct('value', IF({is_unset}, NULL, value_{n}))"
         writes.append(f"IF({is_written}, {value}, NULL) AS write_{n}")
+    set_names = "IF(op = 'update' AND has_body, json_object_keys(body), NULL) AS set_names"
     usable = "doc_id IS NOT NULL AND (op IN ('update', 'delete') OR has_body) AS usable"
     return (
         read.toDF(*bodies.columns, "has_body", *values)
-        .selectExpr("*", "IF(op = 'update' AND has_body, json_object_keys(body), NULL) AS set_names")
+        .selectExpr("*", set_names)
         .selectExpr(*changes.columns, usable, *writes)
     )
 
@@ -66,14 +67,16 @@ def net_changes(changes: DataFrame, fields: Fields, *, inferred: bool = False) -
     )
 
 
-def field_history(export: DataFrame, changes: DataFrame, name: str, kind: str = "string") -> DataFrame:
+def field_history(
+    export: DataFrame, changes: DataFrame, name: str, kind: str = "string"
+) -> DataFrame:
     """Every value that a top-level field of each document has had, as numbered versions.
 
     A version lasts from ``valid_from`` (null if it was exported) until the next value or a delete
     at ``valid_to`` (null if it is current). Null is a value like any other.
     """
     exported = read_last_copies(export, {name: kind}).toDF("_id", "line_id", "value")
-    starts = exported.selectExpr("_id", "NULL AS change_id", "NULL AS op_time", "'insert' AS op", "value")
+    starts = exported.selectExpr("_id", "'insert' AS op", "value")
     writes = (
         read_changes(changes, {name: kind})
         .where("usable AND write_0 IS NOT NULL")
@@ -81,16 +84,17 @@ def field_history(export: DataFrame, changes: DataFrame, name: str, kind: str =
         .distinct()
     )
     scanned = scan_groups(
-        materialize(starts.union(writes)),
+        materialize(starts.unionByName(writes, allowMissingColumns=True)),
         ["_id"],
         "change_id",
         reset=Running("max", "IF(op = 'update', NULL, struct(change_id, op))"),
         previous=Running("max", "struct(change_id, value)"),
     )
     # While a document exists, every write since its last reset has taken effect.
+    differs = "op = 'delete' OR NOT value <=> previous.value"
     turns = (
         scanned.selectExpr("*", "coalesce(reset.op != 'delete', false) AS ends")
-        .where("IF(ends, op = 'delete' OR NOT value <=> previous.value, op IN ('insert', 'replace'))")
+        .where(f"IF(ends, {differs}, op IN ('insert', 'replace'))")
         .selectExpr("_id", "change_id", "op_time", "value", "ends", "op != 'delete' AS begins")
     )
     numbered = scan_groups(

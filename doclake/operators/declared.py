@@ -28,6 +28,7 @@ def scan_with_misfits(lines: DataFrame, fields: Fields, keep: Sequence[str] = ()
     """
     columns = {name: quote_name(column) for name, column in column_names(fields, keep).items()}
     raw = {name: f"members[{quote_text(name)}]" for name in fields}
+    read = (f"{read_value(raw[name], fields[name])} AS {columns[name]}" for name in fields)
     misfits = ", ".join(
         f"IF({column} IS NULL AND {raw[name]} IS NOT NULL AND NOT is_variant_null({raw[name]}), "
         f"{quote_text(name)}, NULL)"
@@ -36,7 +37,7 @@ def scan_with_misfits(lines: DataFrame, fields: Fields, keep: Sequence[str] = ()
     unknown = f"array_except(map_keys(members), {text_array(fields)})"
     return (
         read_members(lines, keep)
-        .selectExpr("*", *(f"{read_value(raw[name], fields[name])} AS {columns[name]}" for name in fields))
+        .selectExpr("*", *read)
         .selectExpr(
             *keep,
             *columns.values(),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from doclake.functions.contents import tally_fields, tally_scalars
 from doclake.functions.sql_text import evaluate_once
 from doclake.functions.text import joined_names
-from doclake.functions.values import read_scalar
+from doclake.functions.values import KEY_KINDS, read_scalar
 from doclake.operators.documents import read_documents, read_members
 from doclake.storage.scratch import materialize_measured
 
@@ -55,7 +55,7 @@ def field_cardinality(lines: DataFrame) -> DataFrame:
 def document_sizes(
     lines: DataFrame, by: Sequence[str], percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Per ``by`` group, the exact documents and bytes, and approximate percentiles of their size."""
+    """Per ``by`` group, the exact documents and bytes, and approximate percentiles of size."""
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
     sized = lines.selectExpr(*by, "doc", "CAST(octet_length(doc) AS BIGINT) AS n_bytes")
     return (
@@ -79,7 +79,7 @@ def frequent_values(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     Every value in ``min_share`` of all documents is found, and none in less than half as many. A
     frequent-items sketch per field overcounts by less than a fifth of ``min_share``.
     """
-    key = read_scalar("member", ("objectid", "string", "integer"), "STRING")
+    key = read_scalar("member", KEY_KINDS, "STRING")
     # A nameless member of every document counts the documents in the same pass.
     nameless = "array(struct(CAST(NULL AS STRING) key, CAST('' AS VARIANT) value))"
     leaders = f"approx_top_k(field_value, {round(2 / min_share)}, {round(20 / min_share)})"

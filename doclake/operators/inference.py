@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclake.functions.contents import tally_fields, tally_sightings
+from doclake.functions.contents import tally_sightings
 from doclake.functions.fields import SCALARS
 from doclake.functions.sql_text import text_array
 from doclake.functions.text import path_of
@@ -78,11 +78,11 @@ def describe_schemas(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     ancestors = f"transform(steps, (step, n) -> IF(n > 0, {path_of('slice(steps, 1, n)')}, NULL))"
     counts = materialize(
-        tally_fields(lines, by)
-        .where("path IS NOT NULL")
-        .groupBy(*by, "steps", "path", "kind")
-        .agg(F.sum("n_values").alias("n"))
-        .selectExpr(*by, "path", f"{ancestors} AS above", "kind", "n")
+        tally_sightings(lines, by)
+        .where("size(steps) > 0")
+        .groupBy(*by, "steps", "kind")
+        .agg(F.sum("n").alias("n"))
+        .selectExpr(*by, f"{path_of('steps')} AS path", f"{ancestors} AS above", "kind", "n")
     )
     itself = counts.selectExpr(*by, "path", "nullif(kind, 'null') AS kind", "n", "false AS parent")
     parents = counts.where("size(above) > 1").selectExpr(

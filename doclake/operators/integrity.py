@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclake.functions.values import id_text, kind_of
-from doclake.operators.documents import read_documents
+from doclake.functions.sql_text import evaluate_once
+from doclake.functions.values import KEY_KINDS, id_text, kind_of, read_scalar
+from doclake.operators.documents import read_documents, read_members
+from doclake.storage.scratch import materialize
 
 
 def normalize_ids(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
@@ -25,7 +27,7 @@ def id_collisions(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ids that several documents of a ``by`` group have, and the ``cause``.
 
     It is ``cast`` if their keys only became equal as text, ``repeat`` if the documents are the same
-    text, and ``versions`` otherwise. Texts are compared by 128 bits of hash and stay in their tasks.
+    text, and ``versions`` otherwise. Texts are not shuffled, but compared by 128 bits of hash.
     """
     hashed = lines.selectExpr("*", "xxhash64(doc) AS hash_a", "xxhash64(1, doc) AS hash_b")
 
@@ -59,3 +61,32 @@ def dangling_references(rows: DataFrame, column: str, targets: DataFrame) -> Dat
         .agg(F.count("*").alias("n_rows"), F.min("_id").alias("first_id"))
         .join(targets.selectExpr("_id AS missing_id"), "missing_id", "left_anti")
     )
+
+
+def discover_references(
+    lines: DataFrame, min_share: float = 0.8, min_values: int = 10
+) -> DataFrame:
+    """The top-level fields of each ``collection`` that seem to refer to the ids of a ``target``.
+
+    Documents declare no foreign keys, so this tells how their tables join. A field is reported if
+    it has ``min_values`` different values, and ``min_share`` of them are ids of the target. Values
+    are made distinct before the join, so each meets at most one id per collection.
+    """
+    values = materialize(
+        read_members(lines, ["collection"])
+        .selectExpr("collection", "explode(members) AS (field_name, member)")
+        .selectExpr("*", evaluate_once(read_scalar("member", KEY_KINDS, "STRING"), "value"))
+        .where("value IS NOT NULL")
+        .select("collection", "field_name", "value")
+        .distinct()
+    )
+    field, candidates = ["collection", "field_name"], values.where("field_name != '_id'")
+    ids = values.where("field_name = '_id'").selectExpr("collection AS target", "value")
+    matched = candidates.join(ids, "value").groupBy(*field, "target").count()
+    return (
+        candidates.groupBy(*field)
+        .agg(F.count("*").alias("n_values"))
+        .join(matched, field)
+        .selectExpr(*field, "target", "n_values", "count AS n_matched", "count / n_values AS share")
+        .where((F.col("n_values") >= min_values) & (F.col("share") >= min_share))
+    )

@@ -21,7 +21,11 @@ ROWS_PER_PIECE = 200_000
 _MAX_PIECES = 50_000
 
 # How two partial results of a function make one.
-_COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
+_COMBINE = {
+    "sum": "coalesce({0} + {1}, {0}, {1})",
+    "min": "least({0}, {1})",
+    "max": "greatest({0}, {1})",
+}
 
 
 class Running(NamedTuple):

@@ -75,7 +75,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def report_frame(spark: SparkSession, rows: Iterable[tuple], schema: str | T.StructType) -> DataFrame:
+def report_frame(
+    spark: SparkSession, rows: Iterable[tuple], schema: str | T.StructType
+) -> DataFrame:
     """A job's few report rows as a DataFrame. Going through Arrow spares it any Spark task."""
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     values = pa.array([tuple(row) for row in rows], pa.struct(to_arrow_schema(struct)))

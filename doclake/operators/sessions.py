@@ -18,11 +18,8 @@ def condense(events: DataFrame, key: str, time: str, pause: timedelta, count_as:
     row per slot of the calendar to :func:`merge_spans`.
     """
     slot = floor_divide(f"unix_micros({time})", _micros(pause))
-    return (
-        events.groupBy(key, F.expr(f"{slot} AS _slot"))
-        .agg(F.min(time).alias("first_at"), F.max(time).alias("last_at"), F.count("*").alias(count_as))
-        .drop("_slot")
-    )
+    span = F.min(time).alias("first_at"), F.max(time).alias("last_at"), F.count("*").alias(count_as)
+    return events.groupBy(key, F.expr(f"{slot} AS _slot")).agg(*span).drop("_slot")
 
 
 def merge_spans(spans: DataFrame, key: str, pause: timedelta, sums: Sequence[str]) -> DataFrame:

@@ -22,8 +22,10 @@ from doclake.storage import files
 from doclake.storage.scratch import scratch_path
 from doclake.storage.warehouse import FolderTable, Warehouse
 from doclake.streaming.arrivals import CHANGE_FEED_SCHEMA, LINE_FEED_SCHEMA
+from doclake.threads import in_parallel
 
 DATABASE = "chat"
+USER_EXPORTS = ("user_export_old", "user_export_new")
 
 # The columns of the tables that hold JSON texts.
 _LINE_SCHEMAS = {
@@ -57,6 +59,11 @@ def land(spark: SparkSession, data_dir: str, name: str, collection: str) -> Json
     return land_collection(load_lines(spark, data_dir, name), root, DATABASE, collection)
 
 
+def land_users(spark: SparkSession, data_dir: str) -> list[JsonLinesSource]:
+    """The old and the new export of ``users``, each as JSON Lines files."""
+    return in_parallel(spark, lambda name: land(spark, data_dir, name, "users"), USER_EXPORTS)
+
+
 def land_server(spark: SparkSession, data_dir: str) -> JsonLinesSource:
     """The server's dump as one JSON Lines folder per collection."""
     return land_dump(load_table(spark, data_dir, "server_dump"), scratch_path(spark, "landing"))

@@ -8,10 +8,18 @@ from doclake.operators import diff, estimates, integrity, profiling
 from doclake.operators.documents import read_documents, read_last_copies
 from doclake.operators.inference import describe_schemas
 from doclake.operators.rows import union_all
-from doclake.plans.dataset import load_lines, load_table
+from doclake.plans.dataset import USER_EXPORTS, load_lines, load_table
 from doclake.sources.collections import COLLECTION_COLUMNS
 from doclake.storage.scratch import materialize
 
+# SQL for the name of the collection that a table's line belongs to.
+_COLLECTION_NAMES = {
+    "server_dump": "concat(db_name, '.', collection_name)",
+    "conversation_export": "'conversations'",
+    "user_export_new": "'users'",
+    "call_feed": "'calls'",
+}
+
 
 def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that inference gives every path of every collection on the server."""
@@ -45,7 +53,8 @@ def document_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The server's fields that a case-insensitive table would confuse."""
-    return profiling.field_name_clashes(load_lines(spark, data_dir, "server_dump"), COLLECTION_COLUMNS)
+    dump = load_lines(spark, data_dir, "server_dump")
+    return profiling.field_name_clashes(dump, COLLECTION_COLUMNS)
 
 
 def largest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +69,8 @@ def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_document_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the size of conversations per tenant."""
-    return estimates.document_sizes(load_lines(spark, data_dir, "conversation_export"), ["tenant_id"])
+    export = load_lines(spark, data_dir, "conversation_export")
+    return estimates.document_sizes(export, ["tenant_id"])
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,24 +80,21 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that occur more than once in any collection, and why."""
-    collections = {
-        "server_dump": "concat(db_name, '.', collection_name)",
-        "conversation_export": "'conversations'",
-        "user_export_new": "'users'",
-    }
-    lines = (
-        load_lines(spark, data_dir, table).selectExpr(f"{name} AS collection", "line_id", "doc")
-        for table, name in collections.items()
-    )
-    return integrity.id_collisions(union_all(lines), ["collection"])
+    lines = _collections(spark, data_dir, "server_dump", "conversation_export", "user_export_new")
+    return integrity.id_collisions(lines, ["collection"])
+
+
+def discover_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of any collection whose values are mostly the ids of some collection."""
+    return integrity.discover_references(_collections(spark, data_dir, *_COLLECTION_NAMES))
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The references from conversations, calls and tickets that lead to no document."""
-    export, feed = (load_lines(spark, data_dir, name) for name in ("conversation_export", "call_feed"))
+    export = load_lines(spark, data_dir, "conversation_export")
     conversations = materialize(read_last_copies(export, {"user_id": "id", "parent_id": "id"}))
     users = read_documents(load_lines(spark, data_dir, "user_export_new"), {"_id": "id"})
-    calls = read_last_copies(feed, {"conversation_id": "id"})
+    calls = read_last_copies(load_lines(spark, data_dir, "call_feed"), {"conversation_id": "id"})
     tickets = load_table(spark, data_dir, "staged_tickets")
     links = {
         "conversation_user": (conversations, "user_id", users),
@@ -103,4 +110,13 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _user_exports(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [load_lines(spark, data_dir, name) for name in ("user_export_old", "user_export_new")]
+    return [load_lines(spark, data_dir, name) for name in USER_EXPORTS]
+
+
+def _collections(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
+    return union_all(
+        load_lines(spark, data_dir, table).selectExpr(
+            f"{_COLLECTION_NAMES[table]} AS collection", "line_id", "doc"
+        )
+        for table in tables
+    )

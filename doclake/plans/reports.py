@@ -80,7 +80,8 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each signup week's users who hold a conversation in later weeks."""
-    return users.weekly_retention(load_lines(spark, data_dir, "user_export_new"), _export(spark, data_dir))
+    accounts = load_lines(spark, data_dir, "user_export_new")
+    return users.weekly_retention(accounts, _export(spark, data_dir))
 
 
 def link_user_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from doclake.operators.declared import scan_with_misfits
 from doclake.operators.documents import read_documents
 from doclake.plans.dataset import (
     DATABASE,
+    USER_EXPORTS,
     land,
     land_server,
     load_lines,
@@ -34,14 +35,14 @@ def scan_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the new user export by declaration, and list per user what did not fit or was unknown."""
+    """Read the new user export by declaration, and list what did not fit or was unknown."""
     fields = pick(USER, "_id", "email", "level", "credit", "born_at", "address.city")
     users = scan_with_misfits(load_lines(spark, data_dir, "user_export_new"), fields, ["line_id"])
     return users.select(*("address.city" if name == "address" else name for name in users.columns))
 
 
 def decode_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the tags of every call with no declaration to go by, and show one field of each type."""
+    """Decode the tags of every call with no declaration to go by, and show a field of each type."""
     decoded = collections.decode_types(load_lines(spark, data_dir, "call_feed"))
     fields = pick(CALL, "_id", "started_at", "score", "cost", "streamed", "usage.output_tokens")
     return decoded.schema.read(decoded.rows, fields).selectExpr("* EXCEPT (usage)", "usage.*")
@@ -59,8 +60,8 @@ def normalize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key of every user as a string, from rows in which it still has its own type."""
-    users = read_documents(load_lines(spark, data_dir, "user_export_new"), {"_id": "value"}, ["line_id"])
-    return rows.normalize_id(users)
+    export = load_lines(spark, data_dir, "user_export_new")
+    return rows.normalize_id(read_documents(export, {"_id": "value"}, ["line_id"]))
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def is_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     scanned = _scan_server(spark, data_dir)
     return rows.report_frame(
         spark,
-        [(*names, collection.documents, collection.is_empty()) for names, collection in scanned.items()],
+        [(*names, found.documents, found.is_empty()) for names, found in scanned.items()],
         "db_name string, collection_name string, source_rows bigint, is_empty boolean",
     )
 
@@ -92,15 +93,16 @@ def write_empty_marker(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the old user export, overwrite that copy from the new one, and read it back."""
     path = new_table(spark, "users").staging_path
-    for export in ("user_export_old", "user_export_new"):
-        outputs.stage_parquet(read_documents(load_lines(spark, data_dir, export), _USER_SCALARS), path)
+    for export in USER_EXPORTS:
+        users = read_documents(load_lines(spark, data_dir, export), _USER_SCALARS)
+        outputs.stage_parquet(users, path)
     return scan_parquet(spark, path)
 
 
 def ensure_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the namespace of every usable collection, and count the collections that need each."""
-    warehouse = new_warehouse(spark)
-    found = load_table(spark, data_dir, "server_dump").select(*collections.COLLECTION_COLUMNS).distinct().collect()
+    warehouse, dump = new_warehouse(spark), load_table(spark, data_dir, "server_dump")
+    found = dump.select(*collections.COLLECTION_COLUMNS).distinct().collect()
     usable = [names for names in found if all(map(is_valid_name, names))]
     for names in usable:
         warehouse.table(*names).ensure_namespace()
@@ -119,7 +121,9 @@ def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish_keys(spark, data_dir).list_tables()
 
 
-def _scan_server(spark: SparkSession, data_dir: str) -> dict[tuple[str, str], collections.Collection]:
+def _scan_server(
+    spark: SparkSession, data_dir: str
+) -> dict[tuple[str, str], collections.Collection]:
     source = land_server(spark, data_dir)
     names = source.list_collections(spark)
     return dict(zip(names, in_parallel(spark, lambda pair: source.scan(spark, *pair), names)))

@@ -12,7 +12,7 @@ from doclake.analytics.fields import CALL
 from doclake.jobs.change_feed import publish_starting_table
 from doclake.plans.dataset import load_lines, new_table
 from doclake.plans.loads import CONVERSATION_STATE
-from doclake.storage.updates import read_fields
+from doclake.storage.documents import read_fields
 from doclake.storage.warehouse import Table
 from doclake.streaming import calls, documents
 from doclake.streaming.arrivals import CHANGE_FEED_SCHEMA, LINE_FEED_SCHEMA, replay
@@ -42,7 +42,8 @@ def stream_call_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep ``conversations`` current as changes arrive, and read back those that are left."""
     table = new_table(spark, "conversations")
-    publish_starting_table(load_lines(spark, data_dir, "conversation_export"), table, CONVERSATION_STATE)
+    export = load_lines(spark, data_dir, "conversation_export")
+    publish_starting_table(export, table, CONVERSATION_STATE)
     feed = load_lines(spark, data_dir, "conversation_changes")
     replay(feed, CHANGE_FEED_SCHEMA, lambda stream: documents.apply_change_stream(stream, table))
     rows = read_fields(table, CONVERSATION_STATE, ["_id", "last_change_id"])
@@ -52,6 +53,6 @@ def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_calls(
     spark: SparkSession, data_dir: str, name: str, job: Callable[[DataFrame, Table], StreamingQuery]
 ) -> DataFrame:
-    table = new_table(spark, name)
-    replay(load_lines(spark, data_dir, "call_feed"), LINE_FEED_SCHEMA, lambda stream: job(stream, table))
+    table, feed = new_table(spark, name), load_lines(spark, data_dir, "call_feed")
+    replay(feed, LINE_FEED_SCHEMA, lambda stream: job(stream, table))
     return table.read()

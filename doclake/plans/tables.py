@@ -84,10 +84,9 @@ def run_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     results = []
     for target in (tickets, tickets.warehouse.table(DATABASE, "missing")):
         report = checks.run_table_checks(target)
-        totals = (report.successful, report.failed)
         for check in report.results:
-            count = check.rows[0].row_count if check.name == "count_rows" and check.success else None
-            results.append((target.name, check.position, check.success, count, check.error, *totals))
+            outcome = (check.position, check.success, check.row_count, check.error)
+            results.append((target.name, *outcome, report.successful, report.failed))
     return rows.report_frame(
         spark,
         results,
@@ -164,15 +163,9 @@ def export_tagged_json(spark: SparkSession, data_dir: str) -> DataFrame:
         "digest_text": "$.digest.$binary.base64",
         "first_change_text": "$.history[0].changed_at.$date.$numberLong",
     }
-    return (
-        spark.read.text(path)
-        .selectExpr("value AS doc", "parse_json(value) AS parsed")
-        .select(
-            F.variant_get("parsed", "$._id", "string").alias("_id"),
-            "doc",
-            *(F.variant_get("parsed", place, "string").alias(name) for name, place in contents.items()),
-        )
-    )
+    texts = (F.variant_get("line", place, "string").alias(name) for name, place in contents.items())
+    lines = spark.read.text(path).selectExpr("value AS doc", "parse_json(value) AS line")
+    return lines.select(F.variant_get("line", "$._id", "string").alias("_id"), "doc", *texts)
 
 
 def table_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:

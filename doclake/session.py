@@ -10,11 +10,16 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The standard type, which other engines read and whose statistics let scans skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Plans that follow a document's schema are large: compile them once and describe them briefly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, storage and catalogs come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    """The running session, or a new one. Master, storage and catalogs come from spark-submit."""
+    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from doclake.functions.fields import Fields
+from doclake.functions.fields import Field
 from doclake.functions.sql_text import quote_name
 from doclake.operators.schemas import DocumentSchema
 from doclake.storage import files
@@ -96,14 +96,23 @@ class IncrementalTable:
             raise ValueError(f"{self.table.identifier} is refreshed whole, not kept up in steps")
         return self.schema is not None
 
+    def require_published(self) -> None:
+        """Raise an error unless the table :meth:`exists`."""
+        if not self.exists():
+            raise ValueError(f"{self.table.identifier} has not been published yet")
+
     def read(self) -> DataFrame:
         """The rows as last published, whether or not this session has registered the table."""
         if self._rows is None:
-            if not self.exists():
-                raise ValueError(f"{self.table.identifier} has not been published yet")
+            self.require_published()
             self._rows = self.table.spark.sql(self._query())
         return self._rows
 
+    def read_field(self, name: str, wanted: Field) -> str:
+        """SQL that reads a top-level field from the table's rows as ``wanted`` declares it."""
+        self.require_published()
+        return self.schema.read_field(name, wanted)
+
     def is_in_days(self, days: Collection[int | None]) -> str:
         """The SQL condition that selects some days, and lets Spark skip the folders of the rest."""
         numbers = ", ".join(str(day) for day in days if day is not None) or "NULL"
@@ -289,20 +298,3 @@ class IncrementalTable:
 
     def _day_number(self) -> str:
         return f"unix_date(CAST({quote_name(self._day_column)} AS DATE))"
-
-
-def stored_schema(table: FolderTable) -> DocumentSchema:
-    """The schema under which a table of documents was last published."""
-    return DocumentSchema.from_state(table.state())
-
-
-def read_fields(table: FolderTable, fields: Fields, keep: Sequence[str] = ()) -> DataFrame:
-    """Read declared fields from a published table of documents, by name.
-
-    The result is the same whether a field became a typed column, a mixed one or none at all, so a
-    report keeps working when a refresh changes the table's schema. A collection that has only ever
-    been empty has a marker instead of a table, and gives no rows.
-    """
-    if not table.definition() and files.exists(table.spark, table.marker_path):
-        return DocumentSchema().read(table.spark.range(0), fields)
-    return stored_schema(table).read(table.read(), fields, keep)

@@ -33,6 +33,8 @@ from doclake.threads import in_parallel
 # Stands for the table's data folder in saved definitions, so that a warehouse can be moved.
 _DATA_FOLDER = "<data>"
 
+_STATE_PROPERTY = "doclake.state"
+
 
 class InvalidNameError(ValueError):
     """A database or collection has a name that cannot be a namespace or table."""
@@ -79,15 +81,23 @@ class Warehouse:
                 self.spark.conf.set(key.replace(stem, f"{stem}__{name}", 1), value)
         return Warehouse(self.spark, root, self.prefix, f"{self.catalog}__{name}")
 
+    def tables(self) -> list[Table]:
+        """Every table that has a folder below the root, whether or not it has been published."""
+        return [
+            self.table(namespace, name)
+            for namespace in self._folders()
+            for name in self._folders(namespace)
+        ]
+
     def attach_all(self) -> list[Table]:
         """Register every published table below the root, and return them. No data is copied."""
-        tables = self._tables()
+        tables = self.tables()
         attached = in_parallel(self.spark, lambda table: table.attach(), tables)
         return [table for table, found in zip(tables, attached) if found]
 
     def detach_all(self) -> None:
         """Forget the names of the tables below the root. Their files stay."""
-        for table in self._tables():
+        for table in self.tables():
             table.detach()
 
     def list_namespaces(self) -> DataFrame:
@@ -99,13 +109,6 @@ class Warehouse:
         namespaces = None if namespace is None else [self.prefix + namespace]
         return self._unprefixed(list_tables(self.spark, namespaces, self.catalog, self.prefix))
 
-    def _tables(self) -> list[Table]:
-        return [
-            self.table(namespace, name)
-            for namespace in self._folders()
-            for name in self._folders(namespace)
-        ]
-
     def _folders(self, *parents: str) -> list[str]:
         names = files.list_folders(self.spark, files.join(self.root, *parents))
         return list(filter(is_valid_name, names))
@@ -182,6 +185,10 @@ class Table(ABC):
         ``state`` is saved with the rows, for later jobs.
         """
 
+    @abstractmethod
+    def state(self) -> dict[str, Any]:
+        """What the last publisher saved with the rows."""
+
     @abstractmethod
     def attach(self) -> bool:
         """Create or update the table's registration. False if it has never been published."""
@@ -200,7 +207,13 @@ class CatalogTable(Table):
     def replace(self, rows: DataFrame, state: dict[str, Any] | None = None) -> None:
         self.ensure_namespace()
         writer = rows.writeTo(self.identifier)
-        writer.tableProperty("doclake.state", json.dumps(state or {})).createOrReplace()
+        writer.tableProperty(_STATE_PROPERTY, json.dumps(state or {})).createOrReplace()
+
+    def state(self) -> dict[str, Any]:
+        if not self.is_registered():
+            return {}
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
+        return json.loads(properties.get(_STATE_PROPERTY, "{}"))
 
     def attach(self) -> bool:
         return self.is_registered()
@@ -252,7 +265,6 @@ class FolderTable(Table):
         return self._current_version().get("query", "").replace(_DATA_FOLDER, self.path("data"))
 
     def state(self) -> dict[str, Any]:
-        """What the last publisher saved for its next run."""
         return self._current_version().get("state", {})
 
     def unused_folders(self) -> list[str]:
