@@ -63,6 +63,8 @@ _BASE64 = r"(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
 # How a content starts that may be well spelled and still too large, or not in the calendar.
 _DOUBTFUL = r"[+-]?\d{19}|\d{4}-(?:02-29|02-3|(?:0[469]|11)-31)"
 
+_ESCAPED_DOLLAR = r"\u0024"
+
 # The Extended JSON tags. A decimal stays text here because its column type decides how many digits
 # it may have.
 TAGS = (
@@ -183,7 +185,7 @@ def may_hold_bad_tag(text: str) -> str:
         names = re.escape(tag.route[1:].replace(".", '":{"'))
         good.append(f'{names}":"(?!{_DOUBTFUL})(?:{tag.spelling})"')
     other_name = quote_text(rf'"\$(?!{"|".join(good)})')
-    return f"{text} RLIKE {other_name} OR contains({text}, {quote_text(r'$')})"
+    return f"{text} RLIKE {other_name} OR contains({text}, {quote_text(_ESCAPED_DOLLAR)})"
 
 
 def tags_among(forms: Forms) -> list[Tag]:

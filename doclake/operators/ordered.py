@@ -18,7 +18,8 @@ from doclake.storage.scratch import materialize
 # Groups up to this size are left whole.
 ROWS_PER_PIECE = 200_000
 
-_MAX_PIECES = 50_000
+# At most two rows per piece are broadcast, so this also bounds the broadcast.
+MAX_PIECES = 50_000
 
 # How two partial results of a function make one.
 _COMBINE = {
@@ -47,7 +48,7 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: str, **totals: Runn
     if (largest or 0) <= ROWS_PER_PIECE:
         return rows.selectExpr("*", *_windows(keys, order, totals))
 
-    n_pieces = min(math.ceil(n_rows / ROWS_PER_PIECE), _MAX_PIECES)
+    n_pieces = min(math.ceil(n_rows / ROWS_PER_PIECE), MAX_PIECES)
     ranged = rows.repartitionByRange(n_pieces, *keys, order)
     pieces = materialize(ranged.withColumn("_piece", F.spark_partition_id()))
     piece_keys = [*keys, "_piece"]

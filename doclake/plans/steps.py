@@ -87,7 +87,9 @@ def write_empty_marker(spark: SparkSession, data_dir: str) -> DataFrame:
             path = warehouse.table(*names).marker_path
             outputs.write_empty_marker(spark, path)
             markers.append((*names, outputs.read_marker(spark, path).first().status))
-    return rows.report_frame(spark, markers, "db_name string, collection_name string, status string")
+    return rows.report_frame(
+        spark, markers, "db_name string, collection_name string, status string"
+    )
 
 
 def stage_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

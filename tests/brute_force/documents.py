@@ -70,7 +70,8 @@ def _untag(tag_kind: str, content: object) -> object:
     if tag_kind == "binary":
         return base64.b64decode(content["base64"], validate=True)
     if tag_kind == "date" and isinstance(content, dict):
-        return EPOCH + timedelta(milliseconds=int(content["$numberLong"]))
+        digits = content["$numberLong"]
+        return EPOCH + timedelta(milliseconds=int(digits)) if isinstance(digits, str) else None
     if not isinstance(content, str):
         return None
     if tag_kind == "date":

@@ -59,7 +59,9 @@ def replay(data_dir):
             after = None if change.op == "delete" else change.document
         elif _is_usable(change) and before is not None:
             merged = {**before, **(parse(change.set_fields) or {})}
-            after = {name: v for name, v in merged.items() if name not in (change.unset_fields or [])}
+            after = {
+                name: v for name, v in merged.items() if name not in (change.unset_fields or [])
+            }
         table[change.doc_id] = after
         steps.append((change, before, after))
     return steps, {key: document for key, document in table.items() if document is not None}
@@ -67,7 +69,9 @@ def replay(data_dir):
 
 def apply_change_feed(data_dir):
     steps, table = replay(data_dir)
-    last = {change.doc_id: change.change_id for change, before, after in steps if before is not after}
+    last = {
+        change.doc_id: change.change_id for change, before, after in steps if before is not after
+    }
     for key, document in table.items():
         yield key, *fields(document, **_STATE), len(read(document, "tags", "array")), last.get(key)
 
@@ -81,7 +85,9 @@ def status_history(data_dir):
     for key, row in last_copies(data_dir, "conversation_export").items():
         versions[key].append([read(row.document, "status", "string"), None, None])
     for change, before, after in replay(data_dir)[0]:
-        was, now = (None if doc is None else [read(doc, "status", "string")] for doc in (before, after))
+        was, now = (
+            None if doc is None else [read(doc, "status", "string")] for doc in (before, after)
+        )
         if was != now and was:
             versions[change.doc_id][-1][2] = change.op_time
         if was != now and now:
@@ -126,7 +132,9 @@ def reload_late_days(data_dir):
 
 def append_with_schema_growth(data_dir):
     calls, known = once_each(documents(data_dir, "call_feed")), set()
-    for month, batch in sorted(grouped(calls, lambda row: row.received_at.date().replace(day=1)).items()):
+    for month, batch in sorted(
+        grouped(calls, lambda row: row.received_at.date().replace(day=1)).items()
+    ):
         counts = filled(batch)
         known |= set(counts)
         yield from ((month, name, name in known, counts.get(name, 0)) for name in filled(calls))
@@ -134,15 +142,30 @@ def append_with_schema_growth(data_dir):
 
 def purge_expired_conversations(data_dir):
     days = {tenant.tenant_id: tenant.retention_days for tenant in rows(data_dir, "tenants")}
-    counts, expired = defaultdict(lambda: [0, 0, 0, 0]), set()
-    for key, row in last_copies(data_dir, "conversation_export").items():
+
+    def has_expired(row):
         updated, limit = read(row.document, "updated_at", "date"), days.get(row.tenant_id)
-        if updated and limit is not None:
-            if (datetime(2025, 5, 30, tzinfo=UTC) - updated) / timedelta(days=1) > limit:
-                expired.add(key)
-        counts[row.tenant_id][0 if key in expired else 1] += 1
+        if updated is None or limit is None:
+            return False
+        return (datetime(2025, 5, 30, tzinfo=UTC) - updated) / timedelta(days=1) > limit
+
+    return _deletions(data_dir, has_expired)
+
+
+def erase_deleted_users(data_dir):
+    old, new = (last_copies(data_dir, f"user_export_{age}").keys() for age in ("old", "new"))
+    return _deletions(data_dir, lambda row: read(row.document, "user_id", "id") in old - new)
+
+
+def _deletions(data_dir, is_doomed):
+    conversations = last_copies(data_dir, "conversation_export")
+    doomed = {key for key, row in conversations.items() if is_doomed(row)}
+    counts = defaultdict(lambda: [0, 0, 0, 0])
+    for key, row in conversations.items():
+        counts[row.tenant_id][0 if key in doomed else 1] += 1
     for row in last_copies(data_dir, "call_feed").values():
-        counts[row.tenant_id][2 if read(row.document, "conversation_id", "id") in expired else 3] += 1
+        key = read(row.document, "conversation_id", "id")
+        counts[row.tenant_id][2 if key in doomed else 3] += 1
     return [(tenant, *numbers) for tenant, numbers in counts.items()]
 
 
@@ -167,7 +190,9 @@ def stream_ingest_calls(data_dir):
 def stream_hourly_usage(data_dir):
     totals = defaultdict(lambda: [0, 0, 0])
     for row in once_each(documents(data_dir, "call_feed")):
-        started, model, status = fields(row.document, started_at="date", model="string", status="string")
+        started, model, status = fields(
+            row.document, started_at="date", model="string", status="string"
+        )
         if started:
             numbers = totals[started.replace(minute=0, second=0, microsecond=0), model]
             numbers[0] += 1

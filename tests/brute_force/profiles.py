@@ -105,7 +105,9 @@ def field_name_clashes(data_dir):
         for folded, paths in grouped(counts, fold).items():
             _, commonest = min((-counts[path], path) for path in paths)
             if len(paths) > 1:
-                yield from ((*names, path, folded, counts[path], path == commonest) for path in paths)
+                yield from (
+                    (*names, path, folded, counts[path], path == commonest) for path in paths
+                )
 
 
 def largest_documents(data_dir):
@@ -119,11 +121,29 @@ def largest_documents(data_dir):
         yield position, row.line_id, row.id, len(row.doc.encode()), *longest
 
 
-def id_collisions(data_dir):
+def _named_collections(data_dir):
     everything = {".".join(names): lines for names, lines in collections(data_dir).items()}
     everything["conversations"] = rows(data_dir, "conversation_export")
     everything["users"] = rows(data_dir, "user_export_new")
+    return everything
+
+
+def discover_references(data_dir):
+    everything = {**_named_collections(data_dir), "calls": rows(data_dir, "call_feed")}
+    found = defaultdict(set)
     for collection, lines in everything.items():
+        for name, value in (member for row in lines for member in (row.document or {}).items()):
+            if kind(value) in ("objectid", "string", "integer") and decoded(value) is not None:
+                found[collection, name].add(read(value, "", "id"))
+    for (collection, name), texts in found.items():
+        for target in everything if name != "_id" and len(texts) >= 10 else ():
+            matched = len(texts & found.get((target, "_id"), set()))
+            if matched / len(texts) >= 0.8:
+                yield collection, name, target, len(texts), matched, matched / len(texts)
+
+
+def id_collisions(data_dir):
+    for collection, lines in _named_collections(data_dir).items():
         for key, copies in grouped(lines, lambda row: row.id).items():
             if key is not None and len(copies) > 1:
                 cause = "repeat" if len({row.doc for row in copies}) == 1 else "versions"
@@ -140,7 +160,9 @@ def dangling_references(data_dir):
     tickets = [(row._id, row.conversation_id) for row in rows(data_dir, "staged_tickets")]
     calls = pointers(last_copies(data_dir, "call_feed"), "conversation_id")
     links = {
-        "conversation_user": (pointers(conversations, "user_id"), last_copies(data_dir, "user_export_new")),
+        "conversation_user": (
+            pointers(conversations, "user_id"), last_copies(data_dir, "user_export_new")
+        ),
         "conversation_parent": (pointers(conversations, "parent_id"), conversations),
         "call_conversation": (calls, conversations),
         "ticket_conversation": (tickets, conversations),

@@ -9,6 +9,7 @@ from tests.brute_force.documents import (
     documents,
     fields,
     fold,
+    grouped,
     has_bad_tag,
     has_fields,
     has_usable_names,
@@ -62,7 +63,9 @@ def refresh_attach_check(data_dir):
         outcomes = [*((name, True, 1) for name in listings), ("count_rows", True, len(export))]
     else:
         failing = (listings[2], "count_rows", "first_rows")
-        outcomes = [(name, True, 0) for name in listings[:2]] + [(name, False, None) for name in failing]
+        outcomes = [(name, True, 0) for name in listings[:2]] + [
+            (name, False, None) for name in failing
+        ]
     return [(position, *outcome) for position, outcome in enumerate(outcomes, start=1)]
 
 
@@ -74,7 +77,8 @@ def ingest_all_collections(data_dir):
             columns = {name for document in found for name in document}
             yield *names, "direct", *counts, len(found), min(len(found), 100), len(columns)
         else:
-            yield *names, "empty" if has_usable_names(names) else "rejected", *counts, None, None, None
+            route = "empty" if has_usable_names(names) else "rejected"
+            yield *names, route, *counts, None, None, None
 
 
 def attach_and_list_catalog(data_dir):
@@ -113,7 +117,9 @@ def ingest_with_quarantine(data_dir):
             "lost": row.doc is None,
             "damaged": row.document is None,
             "bad_tag": has_bad_tag(row),
-            "missing_field": None in (row.id, *fields(row.document, started_at="date", model="string")),
+            "missing_field": None in (
+                row.id, *fields(row.document, started_at="date", model="string")
+            ),
             "negative_tokens": min(tokens, default=0) < 0,
         }
         yield row.line_id, next(filter(faults.get, faults), "accepted"), row.id
@@ -129,7 +135,9 @@ scan_collection = stage_parquet
 
 
 def scan_declared_schema(data_dir):
-    declared = {"_id": "id", "email": "string", "level": "integer", "credit": "double", "born_at": "date"}
+    declared = {
+        "_id": "id", "email": "string", "level": "integer", "credit": "double", "born_at": "date"
+    }
     for row in documents(data_dir, "user_export_new"):
         user = row.document
         misfits = [
@@ -145,7 +153,9 @@ def scan_declared_schema(data_dir):
 def decode_types(data_dir):
     kinds = {"started_at": "date", "score": "double", "cost": "decimal", "streamed": "boolean"}
     for row in documents(data_dir, "call_feed"):
-        yield row.id, *fields(row.document, **kinds), read(row.document, "usage.output_tokens", "integer")
+        yield row.id, *fields(row.document, **kinds), read(
+            row.document, "usage.output_tokens", "integer"
+        )
 
 
 def decode_tagged_types(data_dir):
@@ -185,7 +195,9 @@ def is_empty(data_dir):
 
 
 def write_empty_marker(data_dir):
-    return [(*row[:2], "job_ran") for row in is_empty(data_dir) if row[3] and has_usable_names(row[:2])]
+    return [
+        (*row[:2], "job_ran") for row in is_empty(data_dir) if row[3] and has_usable_names(row[:2])
+    ]
 
 
 def list_tables(data_dir):
@@ -198,3 +210,15 @@ def ensure_namespace(data_dir):
 
 def list_namespaces(data_dir):
     return {(database,) for database, _ in list_tables(data_dir)}
+
+
+def reconcile_fields(data_dir):
+    found = [value for row in documents(data_dir, "call_feed") for value in values(row.document)]
+    by_path = grouped(found, lambda value: value[0])
+    kinds = {path: {kind(v) for _, v, _ in group} - {"null"} for path, group in by_path.items()}
+    for path, group in by_path.items():
+        above = group[0][2]
+        if "_id" not in above and all(kinds[outer] in ({"array"}, {"object"}) for outer in above):
+            filled = present(value for _, value, _ in group)
+            n_bad = sum(map(is_bad, filled))
+            yield path, len(filled), n_bad, len(filled) - n_bad, True

@@ -57,8 +57,11 @@ def dynamic_keys_to_rows(data_dir):
     slots = (("string", "objectid"), ("integer", "double", "decimal"), ("boolean",), ("date",))
     for row in _conversations(data_dir):
         for name, value in (read(row.document, "attrs", "object") or {}).items():
-            text, number, flag, time = (decoded(value) if kind(value) in slot else None for slot in slots)
-            yield row.id, name, kind(value), text, None if number is None else float(number), flag, time
+            text, number, flag, time = (
+                decoded(value) if kind(value) in slot else None for slot in slots
+            )
+            number = None if number is None else float(number)
+            yield row.id, name, kind(value), text, number, flag, time
 
 
 def conversation_overview(data_dir):
@@ -130,7 +133,9 @@ def sample_per_tenant(data_dir):
     for tenant, found in grouped(_conversations(data_dir), lambda row: row.tenant_id).items():
         ranked = sorted(found, key=lambda row: hashlib.sha256(row.id.encode()).hexdigest())
         for position, row in enumerate(ranked[:10], start=1):
-            yield tenant, position, row.id, *fields(row.document, status="string", created_at="date")
+            yield tenant, position, row.id, *fields(
+                row.document, status="string", created_at="date"
+            )
 
 
 def conversation_thread_roots(data_dir):
@@ -154,11 +159,15 @@ def usage_cost_rollup(data_dir):
             sum(present(read(call, f"usage.{name}", "integer") for call in calls))
             for name in ("input_tokens", "output_tokens")
         )
-        yield *group, len(calls), *tokens, total(read(call, "cost", "decimal") for call in calls) or 0
+        yield *group, len(calls), *tokens, total(
+            read(call, "cost", "decimal") for call in calls
+        ) or 0
 
 
 def feed_freshness(data_dir):
-    for day, arrived in grouped(rows(data_dir, "call_feed"), lambda row: row.received_at.date()).items():
+    for day, arrived in grouped(
+        rows(data_dir, "call_feed"), lambda row: row.received_at.date()
+    ).items():
         lines = once_each(arrived)
         starts = ((row.received_at, read(row.document, "started_at", "date")) for row in lines)
         lags = [millis(received - started) for received, started in starts if started]

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from doclake.operators.rows import report_frame
+from doclake.sources.collections import JsonLinesSource
+from doclake.storage.warehouse import FolderTable, Table
 
 
 def text_of(document: object) -> str | None:
@@ -35,9 +41,48 @@ def comparable(value: object) -> object:
     return value
 
 
-def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
-    """Assert the same rows, as often each, in any order."""
+def assert_rows(
+    actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], expected_in_utc: bool = False
+) -> None:
+    """Assert the same rows, as often each, in any order.
+
+    Times without a zone are local, as Spark gives them, unless they are ``expected_in_utc``.
+    """
+    if expected_in_utc:
+        expected = ([_as_utc(value) for value in row] for row in expected)
     found = Counter(map(comparable, actual.collect() if isinstance(actual, DataFrame) else actual))
     wanted = Counter(map(comparable, expected))
-    surplus, missing = (sorted(rows.elements(), key=repr)[:5] for rows in (found - wanted, wanted - found))
+    surplus = sorted((found - wanted).elements(), key=repr)[:5]
+    missing = sorted((wanted - found).elements(), key=repr)[:5]
     assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"
+
+
+def export_of(root: Path, *documents: object, folder: str = "shop/orders") -> JsonLinesSource:
+    """Write the documents as a collection's JSON Lines file, in place of any earlier one."""
+    (root / folder).mkdir(parents=True, exist_ok=True)
+    text = "".join(f"{text_of(document)}\n" for document in documents)
+    (root / folder / "part-0.jsonl").write_text(text, encoding="utf-8")
+    return JsonLinesSource(str(root))
+
+
+def fail_next(monkeypatch: pytest.MonkeyPatch, table: Table, times: int = 1) -> None:
+    """Make the table's next publications fail, each after its data has been written."""
+    publish, failures = FolderTable.publish, [OSError("made-up failure")] * times
+
+    def publish_or_fail(self: FolderTable, *arguments: object) -> None:
+        if failures and self.path() == table.path():
+            raise failures.pop()
+        publish(self, *arguments)
+
+    monkeypatch.setattr(FolderTable, "publish", publish_or_fail)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def _as_utc(value: object) -> object:
+    return value.replace(tzinfo=UTC) if isinstance(value, datetime) else value

@@ -37,7 +37,12 @@ SCHEMAS = {
         }
     ),
     "call_feed": pa.schema(
-        {"line_id": pa.int64(), "tenant_id": pa.int64(), "received_at": _INSTANT, "doc": pa.string()}
+        {
+            "line_id": pa.int64(),
+            "tenant_id": pa.int64(),
+            "received_at": _INSTANT,
+            "doc": pa.string(),
+        }
     ),
     "user_export_old": _EXPORT,
     "user_export_new": _EXPORT,
@@ -173,7 +178,10 @@ class _Maker(random.Random):
         return self.choice([n, {"$numberInt": str(n)}, {"$numberLong": str(n)}])
 
     def some(self, make, most: int = 3) -> list:
-        return [self.choice(STRAYS) if self.random() < 0.1 else make() for _ in range(self.randint(0, most))]
+        return [
+            self.choice(STRAYS) if self.random() < 0.1 else make()
+            for _ in range(self.randint(0, most))
+        ]
 
     def spoil(self, document: dict, share: float = 0.2) -> dict:
         """Drop some members and give others a stray value."""
@@ -185,7 +193,9 @@ class _Maker(random.Random):
         return spoiled
 
     def message(self) -> dict:
-        attachment = {"name": "a.png", "bytes": 1, "digest": {"$binary": {"base64": "", "subType": "00"}}}
+        attachment = {
+            "name": "a.png", "bytes": 1, "digest": {"$binary": {"base64": "", "subType": "00"}}
+        }
         return self.spoil(
             {
                 "role": self.choice(["user", "user", "assistant", "agent", "tool", "User"]),
@@ -220,11 +230,15 @@ class _Maker(random.Random):
 
     def call(self) -> dict:
         def tool() -> dict:
-            return self.spoil({"name": "search", "ms": self.integer(0, 99), "ended_at": self.date()})
+            return self.spoil(
+                {"name": "search", "ms": self.integer(0, 99), "ended_at": self.date()}
+            )
 
         costs = ["0.10", "-2", "1E-3", "0.0000000000000000005", "123456789012345678901.5"]
         tokens = {name: self.integer(-1, 9) for name in ("input_tokens", "output_tokens")}
-        started = self.choice([self.time(days=0.2), self.time(), datetime(1969, 12, 31, 23, tzinfo=UTC)])
+        started = self.choice(
+            [self.time(days=0.2), self.time(), datetime(1969, 12, 31, 23, tzinfo=UTC)]
+        )
         return self.spoil(
             {
                 "_id": self.choice(IDS),
@@ -233,7 +247,9 @@ class _Maker(random.Random):
                 "model": self.choice(["small", "Small", ""]),
                 "status": self.choice(["ok", "error", "timeout"]),
                 "latency_ms": self.choice([self.integer(0, 9), 0.1, 1e30]),
-                "score": {"$numberDouble": self.choice(["0.5", "0.50", "5E-1", "NaN", "-Infinity"])},
+                "score": {
+                    "$numberDouble": self.choice(["0.5", "0.50", "5E-1", "NaN", "-Infinity"])
+                },
                 "cost": {"$numberDecimal": self.choice(costs)},
                 "trace": {"$binary": {"subType": "00", "base64": "q83v" * 30}},
                 "streamed": False,
@@ -288,16 +304,28 @@ _COLLECTIONS = {
     ("app", "no_documents"): [None],
     ("app", "no_fields"): [{}, {}, None],
     ("app", "only_damaged"): DAMAGED_LINES[:3],
-    ("app", "keys"): [{"_id": key} for key in [*IDS[38:], *STRAYS, 12345678901234567890]] + [{"_ID": 1}],
+    ("app", "keys"): [
+        {"_id": key} for key in [*IDS[38:], *STRAYS, 12345678901234567890]
+    ] + [{"_ID": 1}],
     ("app", "names"): [
         {"a": 1, "A": "x", "a_2": 2, "": 3, "o": {"k": 1, "K": [{"z": 1, "Z": 2}]}},
-        {"full name": "x", "utm.source": {"id": 1}, "utm": "y", "`it's` ${env:HOME}": 1, "ä": 1, "Ä": 2},
+        {
+            "full name": "x",
+            "utm.source": {"id": 1},
+            "utm": "y",
+            "`it's` ${env:HOME}": 1,
+            "ä": 1,
+            "Ä": 2,
+        },
         '{"half \\ud83d": 1}',
     ],
     ("app", "kinds"): [
         {"n": 1, "d": 1, "s": "x", "m": {"x": 1}, "e": [], "o": {}, "z": None, "g": [[1], []]},
         {"n": 2.5, "d": {"$numberDecimal": "2.5"}, "s": IDS[0], "m": [1], "g": [[None, 2.5]]},
-        {"n": {"$numberDecimal": "3"}, "rare": {"deep": [{"er": [{"$date": "2025-01-01T00:00:00Z"}]}]}},
+        {
+            "n": {"$numberDecimal": "3"},
+            "rare": {"deep": [{"er": [{"$date": "2025-01-01T00:00:00Z"}]}]},
+        },
     ],
     ("other", "kinds"): [{"_id": 1}, {"_id": 1}, None],
     ("other", "bad_tags"): [{"fine": 1}, {"l": [{"o": BAD_TAGS[0]}]}, {"t": BAD_TAGS[5]}],
@@ -315,14 +343,22 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     export = make.texts([make.conversation() for _ in range(90)] + chain)
 
     users = [make.user() for _ in range(50)]
-    edited = [{**make.user(), "updated_at": make.date(make.time(days=14)), "Name": 1} for _ in range(30)]
+    edited = [
+        {**make.user(), "updated_at": make.date(make.time(days=14)), "Name": 1} for _ in range(30)
+    ]
     order = make.sample(range(30), 30)
-    linked = [{"_id": f"link{n}", "devices": [f"c{at}", f"c{at + 1}"]} for at, n in enumerate(order)]
-    before, after = ([{"_id": f"e{n}", **pair[side]} for n, pair in enumerate(_EDITS)] for side in (0, 1))
+    linked = [
+        {"_id": f"link{n}", "devices": [f"c{at}", f"c{at + 1}"]} for at, n in enumerate(order)
+    ]
+    before, after = (
+        [{"_id": f"e{n}", **pair[side]} for n, pair in enumerate(_EDITS)] for side in (0, 1)
+    )
 
     calls = [*make.texts([make.call() for _ in range(140)]), None]
     feed = [(n, make.choice(TENANTS), make.time(), text) for n, text in enumerate(calls)]
-    feed.append((-1, 1, START - timedelta(days=40), text_of({"_id": 7, "cost": 1, "usage": {"n": [1]}})))
+    feed.append(
+        (-1, 1, START - timedelta(days=40), text_of({"_id": 7, "cost": 1, "usage": {"n": [1]}}))
+    )
 
     dump = [(*names, text_of(doc)) for names, docs in _COLLECTIONS.items() for doc in docs]
     return {
@@ -333,7 +369,9 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "user_export_new": list(enumerate(make.texts(users[10:] + edited + linked + after))),
         "server_dump": [(n, *row) for n, row in enumerate(dump)],
         "staged_tickets": [_ticket(make, n) for n in range(110)],
-        "tenants": [(1, "A", "free", 30), (2, "A", None, 0), (3, None, "Free", None), (4, "", "", 2**31 - 1)],
+        "tenants": [
+            (1, "A", "free", 30), (2, "A", None, 0), (3, None, "Free", None), (4, "", "", 2**31 - 1)
+        ],
     }
 
 
@@ -360,7 +398,9 @@ def _changes(make: _Maker) -> list[tuple]:
                 make.time(days=1),
                 make.choice(ids),
                 text_of(make.choice([whole] * 4 + [None, make.choice(DAMAGED_LINES)])),
-                text_of(make.choice([part] * 4 + [{"Status": 1, "op": 2}, None, '{"status":"x"} y'])),
+                text_of(
+                    make.choice([part] * 4 + [{"Status": 1, "op": 2}, None, '{"status":"x"} y'])
+                ),
                 make.choice([None, [], [None], ["status"], ["rating", None, "never_set"], ["_id"]]),
             )
         )

@@ -1,37 +1,66 @@
-"""Every plan with one right answer, against a row-by-row version of it."""
+"""Every plan with one right answer, against a row-by-row version of it and against DuckDB."""
 
 from __future__ import annotations
 
+from functools import cache
+
+import duckdb
 import pytest
+from pyspark.sql import Row, SparkSession
 
-from doclake.plans import loads, profiles, refresh, reports, steps, streams
-from tests.brute_force import loads as expected_loads
-from tests.brute_force import profiles as expected_profiles
-from tests.brute_force import refresh as expected_refresh
-from tests.brute_force import reports as expected_reports
+from doclake.plans.index import all_plans
+from doclake.plans.sql import plan_statements
+from tests import odd_data
+from tests.brute_force import loads, profiles, refresh, reports, tables
 from tests.helpers import assert_rows
 
-_MODULES = {
-    refresh: expected_refresh,
-    steps: expected_refresh,
-    profiles: expected_profiles,
-    loads: expected_loads,
-    streams: expected_loads,
-    reports: expected_reports,
+BRUTE_FORCE = {
+    name: getattr(module, name)
+    for module in (refresh, tables, profiles, loads, reports)
+    for name in all_plans()
+    if hasattr(module, name)
+}
+
+# Estimates, models, and results with free wording have tests of their own.
+TESTED_ELSEWHERE = {
+    "approx_document_sizes",
+    "approx_field_cardinality",
+    "approx_frequent_values",
+    "classify_conversation_segments",
+    "cluster_users",
+    "discover_conversation_topics",
+    "export_json_lines",
+    "export_tagged_json",
+    "infer_schema_sampled",
+    "predict_escalation",
+    "run_table_checks",
+    "to_json_rows",
 }
 
-CASES = [
-    pytest.param(plan, getattr(expected, name), id=name)
-    for module, expected in _MODULES.items()
-    for name, plan in vars(module).items()
-    if getattr(plan, "__module__", None) == module.__name__
-    and not name.startswith("_")
-    and hasattr(expected, name)
-]
-
-
-@pytest.mark.parametrize(("plan", "expected"), CASES)
-def test_plan_matches_brute_force(spark, data_dir, plan, expected):
-    rows = list(expected(data_dir))
-    assert rows
-    assert_rows(plan(spark, data_dir), rows)
+
+@cache
+def result_of(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
+    return all_plans()[name](spark, data_dir).collect()
+
+
+def test_no_plan_goes_untested():
+    assert all_plans().keys() == BRUTE_FORCE.keys() | TESTED_ELSEWHERE
+
+
+@pytest.mark.parametrize("name", BRUTE_FORCE)
+def test_plan_matches_brute_force(spark, data_dir, name):
+    expected = list(BRUTE_FORCE[name](data_dir))
+    assert expected
+    assert_rows(result_of(spark, data_dir, name), expected)
+
+
+@pytest.mark.parametrize("name", plan_statements())
+def test_plan_matches_its_sql(spark, data_root, name):
+    data_dir = str(data_root / "sf0.01")
+    with duckdb.connect() as connection:
+        for table in odd_data.SCHEMAS:
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        expected = connection.sql(plan_statements()[name])
+        actual = result_of(spark, data_dir, name)
+        assert list(actual[0].asDict()) == expected.columns
+        assert_rows(actual, expected.fetchall(), expected_in_utc=True)
