@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from doclake.functions.fields import Fields
 from doclake.functions.sql_text import named_struct, quote_name
 from doclake.jobs.incremental import publish_last_copies
 from doclake.operators.changes import BODY, net_changes, read_changes
 from doclake.operators.inference import grow_schema
+from doclake.operators.joins import having_key_in
 from doclake.operators.schemas import DocumentSchema
 from doclake.storage.scratch import cached
 from doclake.storage.updates import IncrementalTable, Span
@@ -25,9 +27,9 @@ def apply_changes(changes: DataFrame, table: Table) -> None:
     """Merge a batch of changes into the table, for all fields, as if they came in their true order.
 
     Usable changes are logged in ``<table>_changes`` and the others are set aside in
-    ``<table>_unusable_changes``. The documents that the batch names are then brought in line with
-    their whole log. So a batch may be late, repeated or cut anywhere, an old change never revives a
-    deleted row, and a failed merge leaves the table as it was and can simply be run again.
+    ``<table>_unusable_changes``. The batch is applied together with the logged changes of its
+    documents that have overtaken it. So a batch may be late, repeated or cut anywhere, an old
+    change never revives a deleted row, and a failed merge leaves the table as it was.
 
     A new starting table begins a new log, since its export already holds the earlier changes.
     """
@@ -43,8 +45,9 @@ def apply_changes(changes: DataFrame, table: Table) -> None:
     with cached(marked, keys):
         span, relevant = Span.of(marked, "change_id"), usable
         if continues_log:
-            logged = log.read().join(keys.toDF("doc_id"), "doc_id", "left_semi")
-            relevant = usable.unionByName(logged)
+            # Earlier changes are in the table already, and Parquet statistics skip their files.
+            later = log.read().where(F.col("change_id") > span.low)
+            relevant = usable.unionByName(having_key_in(later, keys, "doc_id"))
         schema, *_ = side_by_side(
             table.spark,
             lambda: grow_schema(stored.schema, relevant.selectExpr(f"{BODY} AS doc")),

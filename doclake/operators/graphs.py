@@ -28,13 +28,17 @@ def follow_to_roots(nodes: DataFrame) -> DataFrame:
     looked up in stored tables, which lets adaptive execution split a join on a hot one.
     """
     nodes = materialize(nodes.select("id", "parent"))
-    parents = nodes.selectExpr("id AS parent", "true AS has_parent")
+    # A node without a parent looks itself up, which keeps the many nulls out of one partition.
+    asking = nodes.withColumn("asked", F.coalesce("parent", "id"))
+    known = nodes.selectExpr("id AS asked", "true AS is_known")
     reached, n_open = _store(
-        nodes.join(parents, "parent", "left").selectExpr(
+        asking.join(known, "asked", "left")
+        .withColumn("is_root", F.expr("parent IS NULL OR is_known IS NULL"))
+        .selectExpr(
             "id",
-            "IF(has_parent, parent, id) AS ancestor",
-            "IF(has_parent, 1L, 0L) AS depth",
-            "has_parent IS NULL AS resolved",
+            "IF(is_root, id, parent) AS ancestor",
+            "IF(is_root, 0L, 1L) AS depth",
+            "is_root AS resolved",
         )
     )
     settled, pending = reached.where("resolved"), reached.where("NOT resolved")

@@ -53,13 +53,13 @@ def id_collisions(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def dangling_references(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     """The values of ``column`` that are no ``_id`` of ``targets``, with the rows that hold them.
 
-    The rows are counted per value before the join, so a hot value meets it as one row.
+    Both sides are reduced to one row per value before the join, so no hot value can stall it.
     """
     return (
         rows.where(F.col(column).isNotNull())
         .groupBy(F.col(column).alias("missing_id"))
         .agg(F.count("*").alias("n_rows"), F.min("_id").alias("first_id"))
-        .join(targets.selectExpr("_id AS missing_id"), "missing_id", "left_anti")
+        .join(targets.selectExpr("_id AS missing_id").distinct(), "missing_id", "left_anti")
     )
 
 

@@ -1,4 +1,4 @@
-"""A many-to-one join that a hot key cannot stall."""
+"""Joins that a hot key cannot stall."""
 
 from __future__ import annotations
 
@@ -16,3 +16,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) ->
     salted = facts.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
     copies = dimension.join(salted.select(key, "_salt").distinct(), key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def having_key_in(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``facts`` whose ``key`` is among ``keys``, a single column of distinct values.
+
+    Rebalancing makes Spark forget how the keys were partitioned. It would otherwise build on that
+    partitioning, and could then not split the partition of a hot key.
+    """
+    return facts.join(keys.toDF(key).hint("rebalance"), key, "left_semi")
