@@ -19,7 +19,9 @@ from doclake.plans.index import all_plans
 from doclake.session import create_session
 from doclake.sources.collections import ConnectorSource, JsonLinesSource, Source
 from doclake.sources.parquet import scan_lines
+from doclake.storage import files
 from doclake.storage.catalog import SESSION_CATALOG
+from doclake.storage.updates import IncrementalTable
 from doclake.storage.warehouse import FolderTable, Table, Warehouse
 
 _LOADS = {
@@ -73,6 +75,13 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     _print(table_rows=table.count())
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """rewrite a table that is kept up in steps into one folder of well-sized files"""
+    table = _table(spark, options)
+    IncrementalTable(table).compact()
+    _print(table_rows=table.count())
+
+
 def _check(spark: SparkSession, options: Namespace) -> int:
     """smoke-check a published table"""
     table = _table(spark, options)
@@ -127,6 +136,7 @@ def _parser() -> ArgumentParser:
     load = add("load", _load, table, warehouse)
     load.add_argument("mode", choices=_LOADS)
     load.add_argument("--input", required=True)
+    add("compact", _compact, table, warehouse)
     check = add("check", _check, table, warehouse)
     check.add_argument("--timeout", type=float, default=CHECK_TIMEOUT_SECONDS, help="per check")
     add("tables", _tables, warehouse)
@@ -147,7 +157,7 @@ def _source(options: Namespace) -> Source:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    warehouse = Warehouse(spark, options.warehouse, catalog=options.catalog)
+    warehouse = Warehouse(spark, files.absolute(spark, options.warehouse), catalog=options.catalog)
     return warehouse.branch(options.branch) if options.branch else warehouse
 
 

@@ -72,6 +72,13 @@ class Node:
         if sighting.too_long_for:
             node.too_long_for.add(sighting.too_long_for)
 
+    def hides(self, steps: Steps) -> bool:
+        """Whether the steps lead into an object that is stored whole."""
+        if len(steps) < 2:
+            return False
+        below = self.element if steps[0] is None else self.members.get(steps[0])
+        return below is not None and (below.is_crowded or below.hides(steps[1:]))
+
     def declaration(self, expected: Field | None = None, depth: int = 0) -> Field:
         """The narrowest declaration under which no value sighted here is lost."""
         if expected == "id":
@@ -174,8 +181,13 @@ class DocumentSchema:
         return {name: names[name] for name in self.fields}
 
     def grown(self, sightings: Iterable[Sighting]) -> DocumentSchema:
-        """This schema, widened to hold the documents behind ``sightings`` too."""
-        merged = tuple(dict.fromkeys([*self.sightings, *sightings]))
+        """This schema, widened to hold the documents behind ``sightings`` too.
+
+        What lies inside an object that is already stored whole is not noted, or a feed that keeps
+        inventing names would make the schema grow without end.
+        """
+        telling = (sighting for sighting in sightings if not self.tree.hides(sighting.steps))
+        merged = tuple(dict.fromkeys([*self.sightings, *telling]))
         return dataclasses.replace(self, sightings=merged)
 
     def earlier(self, n_sightings: int) -> DocumentSchema:

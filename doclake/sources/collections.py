@@ -15,7 +15,9 @@ from doclake.operators.documents import read_documents
 from doclake.operators.inference import take_census
 from doclake.operators.rows import is_empty, normalize_id
 from doclake.operators.schemas import DocumentSchema
+from doclake.sources.parquet import scan_lines
 from doclake.storage import files
+from doclake.storage.scratch import scratch_path
 from doclake.threads import side_by_side
 
 # The columns of a server's dump that name a collection.
@@ -107,9 +109,12 @@ class ConnectorSource:
             in_database = value.replace("{database}", database)
             options[name] = in_database.replace("{collection}", collection)
         rows = spark.read.format(self.format).options(**options).load()
-        if self.text_column:
-            return decode_types(rows.select(rows[self.text_column].cast("string")).toDF("doc"))
-        return Collection(normalize_id(rows))
+        if not self.text_column:
+            return Collection(normalize_id(rows))
+        # Inference and decoding must see the same texts, and a live source may change between them.
+        snapshot = scratch_path(spark, "snapshot")
+        rows.select(rows[self.text_column].cast("string").alias("doc")).write.parquet(snapshot)
+        return decode_types(scan_lines(spark, snapshot, "doc string"))
 
 
 def scan_collection(

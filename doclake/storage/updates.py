@@ -30,6 +30,9 @@ MAX_PATCH_SHARE = 0.25
 # that runs for years then has a few dozen folders, and has rewritten each row only a few times.
 FOLDERS_PER_TIER = 16
 
+# Every change of schema or of days adds a branch to the view. With this many, it is rewritten.
+MAX_PARTS = 64
+
 # A job's progress: values, or the observation of the rows that are being written.
 Notes = Mapping[str, Any] | Observation | None
 
@@ -146,13 +149,13 @@ class IncrementalTable:
         if not self.exists():
             self.rewrite(rows, schema, notes=notes)
             return
-        self._fold_patch()
+        self._make_room()
         schema = schema or self.schema
         part = self._write(rows, schema)
         if not any(part.folders.values()):
             return
         *earlier, last = self._parts
-        if last.n_sightings == part.n_sightings and not self._day_column:
+        if schema.earlier(last.n_sightings).fields == schema.fields and not self._day_column:
             folders = self._combine_full_tier(last.folders | part.folders)
             self._publish(schema, [*earlier, Part(folders, part.n_sightings)], notes=notes)
         else:
@@ -178,7 +181,7 @@ class IncrementalTable:
         """Make ``rows`` the whole content of ``days``. The files of other days are not touched."""
         if not self._day_column:
             raise ValueError(f"{self.table.identifier} is not divided by day")
-        self._fold_patch()
+        self._make_room()
         schema = schema or self.schema
         remaining = (
             dataclasses.replace(part, days=[day for day in part.days or [] if day not in days])
@@ -217,8 +220,9 @@ class IncrementalTable:
     def _read_folders(self, *folders: str) -> DataFrame:
         return self.table.spark.sql(f"SELECT * FROM {self.table.relation(*folders)}")
 
-    def _fold_patch(self) -> None:
-        if self._patch:
+    def _make_room(self) -> None:
+        """Leave the table in a shape that another part can be added to."""
+        if self._patch or len(self._parts) >= MAX_PARTS:
             self.compact()
 
     def _combine_full_tier(self, folders: dict[str, int]) -> dict[str, int]:

@@ -43,6 +43,7 @@ def test_load_and_publish_parquet(spark, run, tmp_path):
     lines_of(spark, {"_id": 1}, {"_id": 1}, {"_id": 2}).write.parquet(str(tmp_path / "lines"))
     shared = ("--input", tmp_path / "lines", "--database", "loads", "--collection")
     assert run("load", "last-copies", *shared, "users") == (0, [{"table_rows": 2}])
+    assert run("compact", *shared[2:], "users") == (0, [{"table_rows": 2}])
     assert run("publish", *shared, "lines", "--branch", "raw") == (0, [{"table_rows": 3}])
 
 

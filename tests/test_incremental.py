@@ -86,6 +86,14 @@ def test_appends_widen_the_schema_without_rewriting(spark, table):
     assert base < files_of(table)
 
 
+def test_a_schema_that_keeps_changing_does_not_keep_growing_the_view(spark, monkeypatch, table):
+    monkeypatch.setattr(updates, "MAX_PARTS", 2)
+    for n, document in enumerate([{"a": 1}, {"a": {"$numberInt": "2"}}, {"b": 3}, {"c": 4}]):
+        incremental.append_documents(lines_of(spark, document, first_line=n), table)
+        assert table.definition().count("UNION ALL") == (n > 1)
+    assert_rows(table.read().selectExpr("coalesce(a, b, c)"), [(1,), (2,), (3,), (4,)])
+
+
 def test_only_the_days_that_change_are_rewritten(spark, table):
     def load(lines):
         incremental.load_by_day(lines, table, "at", "day")

@@ -73,6 +73,7 @@ def test_an_object_that_uses_data_as_names_is_kept_as_text(spark, monkeypatch, m
     schema = infer_schema(lines)
     assert schema.fields == {"seen": "json"}
     assert [json.loads(row.seen) for row in schema.decode(lines).collect()] == seen
+    assert grow_schema(schema, lines_of(spark, {"seen": {"yet another": 1}})) == schema
 
 
 def test_too_many_top_level_fields_are_refused(spark, monkeypatch):

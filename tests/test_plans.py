@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -47,6 +48,11 @@ def test_no_plan_goes_untested():
     assert all_plans().keys() == BRUTE_FORCE.keys() | TESTED_ELSEWHERE
 
 
+def test_no_plan_goes_undocumented():
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert [name for name in all_plans() if f"`{name}`" not in guide] == []
+
+
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 def test_plan_matches_brute_force(spark, data_dir, name):
     expected = list(BRUTE_FORCE[name](data_dir))

@@ -148,6 +148,14 @@ def test_a_connector_feeds_a_branch_that_nobody_else_sees(exports, warehouse, ta
     assert not warehouse.attach_all() and table.count() is None
 
 
+def test_a_source_that_changes_meanwhile_is_decoded_as_it_was_first_read(spark, exports):
+    export_of(exports, {"n": 1})
+    source = ConnectorSource("text", {"path": f"{exports}/shop/orders"}, text_column="value")
+    scanned = source.scan(spark, "shop", "orders")
+    export_of(exports, {"n": [2]})
+    assert_rows(scanned.rows, [(1,)])
+
+
 def test_the_scheduled_run_retries_a_task_once(monkeypatch, exports, warehouse, table):
     source, reader = export_of(exports, {"a": 1}), new_reader(warehouse)
     fail_next(monkeypatch, table, times=4)
