@@ -8,7 +8,7 @@ with; the view widens their columns as the table's schema grows.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,8 +21,8 @@ from doclake.operators.schemas import DocumentSchema
 from doclake.storage import files
 from doclake.storage.warehouse import FolderTable, Table
 
-# A merge simply rewrites a table smaller than this. A larger one gets a patch that readers lay
-# over it, and is rewritten only once the patch has outgrown this share of it.
+# A merge simply rewrites a table or patch smaller than this. A larger table gets patches that
+# readers lay over it, and is rewritten only once they have outgrown this share of it.
 REWRITE_BELOW_BYTES = 256 * 2**20
 MAX_PATCH_SHARE = 0.25
 
@@ -56,7 +56,8 @@ class Span:
 class Part:
     """Folders written under one schema, with their numbers of rows.
 
-    If the table is divided by day, ``days`` are those still read from here.
+    ``n_sightings`` says which schema; see :meth:`DocumentSchema.earlier`. If the table is divided
+    by day, ``days`` are those still read from here.
     """
 
     folders: dict[str, int]
@@ -66,11 +67,12 @@ class Part:
 
 @dataclass(frozen=True)
 class Patch:
-    """All merges since the last rewrite: the folders of the keys they hide and rows they add."""
+    """Some merges in a row: the folders of the keys that they hide and the rows that they add."""
 
     key: str
     keys: str
     rows: str
+    n_sightings: int
 
 
 class IncrementalTable:
@@ -90,7 +92,7 @@ class IncrementalTable:
         self.notes: dict[str, Any] = state.get("notes", {})
         self._parts = [Part(**part) for part in state.get("parts", [])]
         self._day_column: str | None = state.get("day_column")
-        self._patch = Patch(**state["patch"]) if state.get("patch") else None
+        self._patches = [Patch(**patch) for patch in state.get("patches", [])]
         self._rows: DataFrame | None = None
 
     def exists(self) -> bool:
@@ -204,25 +206,29 @@ class IncrementalTable:
         """
         schema, (key,) = schema or self.schema, keys.columns
 
-        def merged(older: DataFrame) -> DataFrame:
+        def laid_over(older: DataFrame, older_schema: DocumentSchema) -> DataFrame:
             staying = older.join(keys, key, "left_anti")
-            return staying.selectExpr(*schema.widening(self.schema)).unionByName(rows)
+            return staying.selectExpr(*schema.widening(older_schema)).unionByName(rows)
 
-        if self._is_due_for_rewrite():
-            self.rewrite(merged(self.read()), schema, self._day_column, notes)
+        base = self._size(*(folder for part in self._parts for folder in part.folders))
+        sizes = [self._size(patch.keys, patch.rows) for patch in self._patches]
+        if base < REWRITE_BELOW_BYTES or sum(sizes) > MAX_PATCH_SHARE * base:
+            self.rewrite(laid_over(self.read(), self.schema), schema, self._day_column, notes)
             return
-        if self._patch:
-            rows = merged(self._read_folders(self._patch.rows))
-            keys = keys.union(self._read_folders(self._patch.keys))
-        patch = Patch(key, self.table.write(keys.distinct()), self.table.write(rows))
-        self._publish(schema, self._parts, patch, notes)
+        n_kept = _patches_to_keep(sizes)
+        for patch in reversed(self._patches[n_kept:]):
+            rows = laid_over(self._read_folders(patch.rows), schema.earlier(patch.n_sightings))
+            keys = keys.union(self._read_folders(patch.keys))
+        folders = self.table.write(keys.distinct()), self.table.write(rows)
+        patches = [*self._patches[:n_kept], Patch(key, *folders, len(schema.sightings))]
+        self._publish(schema, self._parts, patches, notes)
 
     def _read_folders(self, *folders: str) -> DataFrame:
         return self.table.spark.sql(f"SELECT * FROM {self.table.relation(*folders)}")
 
     def _make_room(self) -> None:
         """Leave the table in a shape that another part can be added to."""
-        if self._patch or len(self._parts) >= MAX_PARTS:
+        if self._patches or len(self._parts) >= MAX_PARTS:
             self.compact()
 
     def _combine_full_tier(self, folders: dict[str, int]) -> dict[str, int]:
@@ -237,13 +243,8 @@ class IncrementalTable:
                 return others | {combined: n_rows}
         return folders
 
-    def _is_due_for_rewrite(self) -> bool:
-        def size(folder: str) -> int:
-            return files.size(self.table.spark, self.table.path("data", folder))
-
-        base = sum(size(folder) for part in self._parts for folder in part.folders)
-        patch = size(self._patch.keys) + size(self._patch.rows) if self._patch else 0
-        return base < REWRITE_BELOW_BYTES or patch > MAX_PATCH_SHARE * base
+    def _size(self, *folders: str) -> int:
+        return sum(files.size(self.table.spark, self.table.path("data", name)) for name in folders)
 
     def _write(self, rows: DataFrame, schema: DocumentSchema) -> Part:
         observation, measures = Observation(), [F.expr("count(*) AS n_rows")]
@@ -263,31 +264,30 @@ class IncrementalTable:
         self,
         schema: DocumentSchema,
         parts: list[Part],
-        patch: Patch | None = None,
+        patches: Sequence[Patch] = (),
         notes: Notes = None,
     ) -> None:
-        self.schema, self._parts, self._patch, self._rows = schema, parts, patch, None
+        self.schema, self._parts, self._patches, self._rows = schema, parts, patches, None
         self.notes |= notes.get if isinstance(notes, Observation) else notes or {}
         state = {
             **schema.to_state(),
             "notes": self.notes,
             "parts": [dataclasses.asdict(part) for part in parts],
             "day_column": self._day_column,
-            "patch": dataclasses.asdict(patch) if patch else None,
+            "patches": [dataclasses.asdict(patch) for patch in patches],
         }
         self.table.publish(self._query(), state)
 
     def _query(self) -> str:
-        base = " UNION ALL ".join(map(self._part_query, self._parts))
-        if not self._patch:
-            return base
-        key, columns = quote_name(self._patch.key), ", ".join(self.schema.widening(self.schema))
-        hidden, added = map(self.table.relation, (self._patch.keys, self._patch.rows))
-        return (
-            f"SELECT {columns} FROM ({base}) base"
-            f" ANTI JOIN {hidden} hidden ON base.{key} = hidden.{key}"
-            f" UNION ALL SELECT {columns} FROM {added}"
-        )
+        query = " UNION ALL ".join(map(self._part_query, self._parts))
+        for patch in self._patches:
+            key, hidden = quote_name(patch.key), self.table.relation(patch.keys)
+            query = (
+                f"SELECT * FROM ({query}) older ANTI JOIN {hidden} hidden"
+                f" ON older.{key} = hidden.{key}"
+                f" UNION ALL {self._widened(self.table.relation(patch.rows), patch.n_sightings)}"
+            )
+        return query
 
     def _part_query(self, part: Part) -> str:
         relation = self.table.relation(*part.folders)
@@ -297,8 +297,23 @@ class IncrementalTable:
                 f"(SELECT * EXCEPT ({day}), CAST({day} AS DATE) AS {day} FROM {relation}"
                 f" WHERE {self.is_in_days(part.days)})"
             )
-        columns = self.schema.widening(self.schema.earlier(part.n_sightings))
+        return self._widened(relation, part.n_sightings)
+
+    def _widened(self, relation: str, n_sightings: int) -> str:
+        columns = self.schema.widening(self.schema.earlier(n_sightings))
         return f"SELECT {', '.join(columns)} FROM {relation}"
 
     def _day_number(self) -> str:
         return f"unix_date(CAST({quote_name(self._day_column)} AS DATE))"
+
+
+def _patches_to_keep(sizes: Sequence[int]) -> int:
+    """How many patches, oldest first, are large and larger than all later ones together.
+
+    The others are folded into the next patch. So there are only ever a few, and a small merge
+    seldom has to rewrite a large one.
+    """
+    for n, size in enumerate(sizes):
+        if size <= max(REWRITE_BELOW_BYTES, sum(sizes[n + 1 :])):
+            return n
+    return len(sizes)

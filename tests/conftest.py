@@ -11,8 +11,12 @@ from doclake.plans.dataset import new_warehouse
 from doclake.storage.warehouse import Table, Warehouse
 from tests import odd_data
 
-# Java 17 can report a full heap by mistake while native code decompresses, unless it retries more.
-_JAVA_OPTIONS = "-XX:+UnlockDiagnosticVMOptions -XX:GCLockerRetryAllocationCount=100"
+_JAVA_OPTIONS = (
+    # Short queries are over before the optimising compiler pays off.
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    # With fewer retries, Java 17 can report a full heap by mistake while native code decompresses.
+    "-XX:+UnlockDiagnosticVMOptions -XX:GCLockerRetryAllocationCount=100"
+)
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -61,6 +62,19 @@ def test_merges_patch_a_large_table_until_the_patch_is_large(
     assert "Join" not in physical_plan(table.read())
 
 
+def test_many_merges_end_up_in_few_patches(spark, table, as_if_large):
+    chance, expected = random.Random(0), dict.fromkeys(range(12), -1)
+    IncrementalTable(table).rewrite(report_frame(spark, expected.items(), "id int, step int"))
+    for step in range(7):
+        deleted, *written = keys = chance.sample(range(12), 4)
+        rows = report_frame(spark, [(key, step) for key in written], "id int, step int")
+        IncrementalTable(table).merge(rows, report_frame(spark, zip(keys), "id int"))
+        expected |= dict.fromkeys(written, step)
+        expected.pop(deleted, None)
+    assert_rows(table.read(), expected.items())
+    assert 1 <= table.definition().count("ANTI JOIN") <= 4
+
+
 def test_many_appends_end_up_in_few_folders(spark, monkeypatch, table):
     monkeypatch.setattr(updates, "FOLDERS_PER_TIER", 3)
     for n in range(10):

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import Row, SparkSession
 
 from doclake.plans.index import all_plans
 from doclake.plans.sql import plan_statements
@@ -39,9 +39,24 @@ TESTED_ELSEWHERE = {
 }
 
 
-@cache
-def result_of(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
-    return all_plans()[name](spark, data_dir).collect()
+@pytest.fixture(scope="session")
+def result_of(spark, request):
+    """Give a plan's rows. The plans that this run will ask for are computed a few at a time."""
+    wanted = dict.fromkeys(
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "result_of" in item.fixturenames
+    )
+
+    @cache
+    def results_in(data_dir):
+        def rows(name):
+            return all_plans()[name](spark, data_dir).collect()
+
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(rows, name) for name in wanted}
+
+    return lambda data_dir, name: results_in(data_dir)[name].result()
 
 
 def test_no_plan_goes_untested():
@@ -54,19 +69,19 @@ def test_no_plan_goes_undocumented():
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_plan_matches_brute_force(spark, data_dir, name):
+def test_plan_matches_brute_force(result_of, data_dir, name):
     expected = list(BRUTE_FORCE[name](data_dir))
     assert expected
-    assert_rows(result_of(spark, data_dir, name), expected)
+    assert_rows(result_of(data_dir, name), expected)
 
 
 @pytest.mark.parametrize("name", plan_statements())
-def test_plan_matches_its_sql(spark, data_root, name):
+def test_plan_matches_its_sql(result_of, data_root, name):
     data_dir = str(data_root / "sf0.01")
     with duckdb.connect() as connection:
         for table in odd_data.SCHEMAS:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         expected = connection.sql(plan_statements()[name])
-        actual = result_of(spark, data_dir, name)
+        actual = result_of(data_dir, name)
         assert list(actual[0].asDict()) == expected.columns
         assert_rows(actual, expected.fetchall(), expected_in_utc=True)
