@@ -10,9 +10,8 @@ from doclake.functions.sql_text import named_struct, quote_name
 from doclake.jobs.incremental import publish_last_copies
 from doclake.operators.changes import BODY, net_changes, read_changes
 from doclake.operators.inference import grow_schema
-from doclake.operators.joins import having_key_in
 from doclake.operators.schemas import DocumentSchema
-from doclake.storage.scratch import cached
+from doclake.storage.scratch import materialized
 from doclake.storage.updates import IncrementalTable, Span
 from doclake.storage.warehouse import Table
 from doclake.threads import side_by_side
@@ -35,38 +34,28 @@ def apply_changes(changes: DataFrame, table: Table) -> None:
     """
     stored = IncrementalTable(table)
     stored.require_published()
-    log = IncrementalTable(table.sibling("changes"))
+    log = IncrementalTable(table.sibling("changes"), afresh=not stored.notes.get("has_log"))
     aside = IncrementalTable(table.sibling("unusable_changes"))
-    continues_log = stored.notes.get("has_log", False)
 
-    marked = read_changes(changes, {})
+    marked, span = read_changes(changes, {}), Span.of(changes, "change_id")
     usable, unusable = (marked.where(test).drop("usable") for test in ("usable", "NOT usable"))
-    keys = usable.selectExpr("doc_id AS _id").distinct()
-    with cached(marked, keys):
-        span, relevant = Span.of(marked, "change_id"), usable
-        if continues_log:
-            # Earlier changes are in the table already, and Parquet statistics skip their files.
-            later = log.read().where(F.col("change_id") > span.low)
-            relevant = usable.unionByName(having_key_in(later, keys, "doc_id"))
-        schema, *_ = side_by_side(
-            table.spark,
-            lambda: grow_schema(stored.schema, relevant.selectExpr(f"{BODY} AS doc")),
-            lambda: _log_changes(usable, span, log, continues_log),
-            lambda: aside.append_unseen(unusable, span),
-        )
+    side_by_side(
+        table.spark,
+        lambda: log.append_unseen(usable, span),
+        lambda: aside.append_unseen(unusable, span),
+    )
+    with materialized(usable.selectExpr("doc_id AS _id").distinct()) as keys:
+        # Earlier changes are in the table already, and Parquet statistics skip their files.
+        recent = log.read().where(F.col("change_id") >= span.low)
+        relevant = recent.join(keys.toDF("doc_id"), "doc_id", "left_semi")
+        schema = grow_schema(stored.schema, relevant.selectExpr(f"{BODY} AS doc"))
+        net = net_changes(relevant, schema.inferred_fields, inferred=True)
+
         touched = stored.read().join(keys, "_id", "left_semi")
         widened = touched.selectExpr(*schema.widening(stored.schema))
-        net = net_changes(relevant, schema.inferred_fields, inferred=True)
         stored.merge(_changed_rows(widened, net, schema), keys, schema, {"has_log": True})
 
 
-def _log_changes(changes: DataFrame, span: Span, log: IncrementalTable, continues: bool) -> None:
-    if continues:
-        log.append_unseen(changes, span)
-    else:
-        log.rewrite(changes.dropDuplicates([span.column]))
-
-
 def _changed_rows(stored: DataFrame, net: DataFrame, schema: DocumentSchema) -> DataFrame:
     """The documents left of ``stored`` and ``net``, with every written field at its last value."""
     columns = {}

@@ -31,10 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path for data that is needed only until the application ends."""
-    shared = shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = files.make_temporary_folder(spark, shared, "doclake")
-    return files.join(_own_folders[shared], f"{label}-{uuid.uuid4().hex[:12]}")
+    return files.join(_own_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,9 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Later plans know the table's real size, which Spark checks before it broadcasts anything.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -55,21 +50,11 @@ def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
 
 
 @contextmanager
-def cached(*steps: DataFrame) -> Iterator[None]:
-    """Keep the ``steps`` of one computation on the executors while the block runs.
-
-    Unlike a scratch table, this leaves nothing behind, which suits the batches of a stream. The
-    last step is computed at once, so that Spark knows its size when it plans a join. The lineage
-    stays, so a lost executor only costs time.
-    """
-    for rows in steps:
-        rows.persist()
-    try:
-        steps[-1].count()
-        yield
-    finally:
-        for rows in reversed(steps):
-            rows.unpersist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for one block, so that a stream leaves nothing behind."""
+    spark = rows.sparkSession
+    with files.short_lived_folder(spark, _own_folder(spark)) as folder:
+        yield _stored_at(rows, files.join(folder, "rows"))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -78,3 +63,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
     return rows.checkpoint()
+
+
+def _own_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = files.make_temporary_folder(spark, shared, "doclake")
+    return _own_folders[shared]
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

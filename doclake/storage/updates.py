@@ -87,6 +87,8 @@ class IncrementalTable:
         if not isinstance(table, FolderTable):
             raise TypeError(f"{table.identifier} belongs to a catalog; use its MERGE and INSERT")
         state = {} if afresh else table.state()
+        if not afresh and "parts" not in state and table.definition():
+            raise ValueError(f"{table.identifier} is refreshed whole, not kept up in steps")
         self.table = table
         self.schema = DocumentSchema.from_state(state) if "parts" in state else None
         self.notes: dict[str, Any] = state.get("notes", {})
@@ -97,8 +99,6 @@ class IncrementalTable:
 
     def exists(self) -> bool:
         """Whether there are earlier steps to build on."""
-        if self.schema is None and self.table.definition():
-            raise ValueError(f"{self.table.identifier} is refreshed whole, not kept up in steps")
         return self.schema is not None
 
     def require_published(self) -> None:
@@ -201,8 +201,8 @@ class IncrementalTable:
     ) -> None:
         """Remove the stored rows that have one of the ``keys``, and put ``rows`` in their place.
 
-        ``keys`` has one column, named like the table's, and includes the keys of ``rows``. Cache or
-        store them first: if Spark can see that they are few, it does not shuffle the table.
+        ``keys`` has one column, named like the table's, and includes the keys of ``rows``. Store
+        them first: if Spark can see that they are few, it does not shuffle the table.
         """
         schema, (key,) = schema or self.schema, keys.columns
 

@@ -12,7 +12,7 @@ from doclake.analytics.fields import CALL, pick
 from doclake.functions.times import utc_hour
 from doclake.operators.documents import read_documents
 from doclake.operators.sessions import condense, merge_spans
-from doclake.storage.scratch import cached
+from doclake.storage.scratch import materialized
 from doclake.storage.updates import IncrementalTable, Notes, Span
 from doclake.storage.warehouse import Table
 from doclake.streaming.arrivals import follow
@@ -63,8 +63,7 @@ def call_sessions(
         if not sessions.exists():
             sessions.rewrite(sessions_of(spans), notes=notes)
             return
-        keys = records.select("conversation_id").distinct()
-        with cached(keys):
+        with materialized(records.select("conversation_id").distinct()) as keys:
             known = sessions.read().join(keys, "conversation_id", "left_semi")
             sessions.merge(sessions_of(spans.unionByName(known)), keys, notes=notes)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from doclake.storage import files
-from doclake.storage.scratch import materialize, shared_folder
+from doclake.storage.scratch import materialize, materialized, shared_folder
 from doclake.storage.warehouse import Warehouse
 from tests.helpers import assert_rows, physical_plan
 
@@ -87,6 +87,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert stored and all(shared_folder(spark).removeprefix("file:") in file for file in stored)
 
 
+def test_a_short_lived_table_takes_only_its_own_files_with_it(spark):
+    lasting = materialize(spark.range(3))
+    with materialized(lasting) as rows:
+        assert rows.count() == 3
+    assert not any(files.exists(spark, file) for file in rows.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     spark = MagicMock()
     spark.conf.get.return_value = spark.sparkContext.getCheckpointDir.return_value = None
