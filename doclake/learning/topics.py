@@ -36,8 +36,8 @@ def discover_topics(lines: DataFrame, k: int = 6, passes: int = 5, seed: int = 0
     A conversation's shares add up to 1, and are equal if it has no telling word. Texts with too few
     different words for ``k`` topics get a single one.
     """
-    words = f"{words_in(ALL_TEXT)} AS words"
-    texts = materialize(read_conversations(lines, ["lang", "messages.text"], "lang", words))
+    whole = read_conversations(lines, ["lang", "messages.text"], "lang", f"{ALL_TEXT} AS text")
+    texts = materialize(whole.selectExpr("_id", "lang", f"{words_in('text')} AS words"))
     vocabulary = fit_vocabulary(texts, minDF=_MIN_CONVERSATIONS)
     terms = vocabulary.vocabulary
     if len(terms) < k + SPARE_DIRECTIONS:
