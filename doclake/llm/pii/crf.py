@@ -7,26 +7,34 @@ evident at one place becomes likely at its other mentions.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from doclake.llm.pii.graph import N_FEATURES, Graph
+from doclake.llm.pii.graph import Graph
 
 LABELS = ("harmless", "name", "phone", "number", "secret")
 
 # Evidence travels one edge per round, and a fixed number keeps each text's result its own.
 MESSAGE_ROUNDS = 8
 
-_STEPS = 60
-_LEARNING_RATE = 0.25
-_MOMENTUM, _SCALE_MEMORY = 0.8, 0.9
-_PENALTY = 0.05
+_STEPS = 400
+_LEARNING_RATE = 0.2
+_MOMENTUM, _SCALE_MEMORY = 0.7, 0.98
+_PENALTY = 0.01
 
 
 class Weights(NamedTuple):
-    """Log potentials: of each label and feature, and of two labels at the ends of an edge."""
+    """Log potentials: of each label and feature, and of two labels at the ends of an edge.
 
+    ``features`` has a column for each hash in ``vocabulary``, and one of zeros for all others.
+    """
+
+    vocabulary: np.ndarray
     features: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
@@ -34,35 +42,43 @@ class Weights(NamedTuple):
 
 def marginals(graph: Graph, weights: Weights) -> np.ndarray:
     """The probability of each label (rows) for each variable (columns)."""
-    beliefs, _ = _propagate(graph, weights)
+    beliefs, _ = _propagate(_numbered(graph, weights.vocabulary), weights)
     return beliefs
 
 
-def fit(graph: Graph, labels: np.ndarray) -> Weights:
-    """Maximise the penalised conditional likelihood of ``labels``, one index into LABELS each.
+def fit(batches: Sequence[tuple[Graph, np.ndarray]]) -> Weights:
+    """Maximise the penalised conditional likelihood of graphs and their indices into LABELS.
 
-    The gradient is the observed counts less those expected under the propagated beliefs.
+    The gradient is the observed counts less those expected under the propagated beliefs, and each
+    step follows it for one batch. Features that most batches lack are noise, and get no weight.
     """
     n_labels = len(LABELS)
-    used, renumbered = np.unique(graph.features, return_inverse=True)
-    graph = graph._replace(features=renumbered.reshape(graph.features.shape))
-    truth = np.eye(n_labels, dtype=np.float32)[:, labels]
-    weights = Weights(*(np.zeros((n_labels, n), np.float32) for n in (len(used), *[n_labels] * 2)))
-    velocities, scales = ([np.zeros_like(table) for table in weights] for _ in range(2))
-    for _ in range(_STEPS):
+    present = np.concatenate([np.unique(graph.features) for graph, _ in batches])
+    hashes, n_batches = np.unique(present, return_counts=True)
+    vocabulary, one_hot = hashes[2 * n_batches >= len(batches)], np.eye(n_labels, dtype=np.float32)
+    lessons = [(_numbered(graph, vocabulary), one_hot[:, labels]) for graph, labels in batches]
+
+    widths = len(vocabulary) + 1, n_labels, n_labels
+    tables = [np.zeros((n_labels, width), np.float32) for width in widths]
+    velocities, scales = ([np.zeros_like(table) for table in tables] for _ in range(2))
+    weights, rates = Weights(vocabulary, *tables), np.linspace(_LEARNING_RATE, 0, _STEPS)
+    for rate, (graph, truth) in zip(rates, itertools.cycle(lessons)):
         gradients = _gradients(graph, weights, truth)
-        for table, gradient, velocity, scale in zip(weights, gradients, velocities, scales):
+        for table, gradient, velocity, scale in zip(tables, gradients, velocities, scales):
             gradient -= _PENALTY * table
             velocity += (1 - _MOMENTUM) * (gradient - velocity)
             scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
-            table += _LEARNING_RATE * velocity / (np.sqrt(scale) + 0.1)
+            table += rate * velocity / (np.sqrt(scale) + 0.1)
+    return weights
+
 
-    features = np.zeros((n_labels, N_FEATURES), np.float32)
-    features[:, used] = weights.features
-    return weights._replace(features=features)
+def _numbered(graph: Graph, vocabulary: np.ndarray) -> Graph:
+    """The graph with its features as columns of the weights."""
+    columns = pc.index_in(graph.features.ravel(), pa.array(vocabulary)).fill_null(len(vocabulary))
+    return graph._replace(features=columns.to_numpy().reshape(graph.features.shape))
 
 
-def _gradients(graph: Graph, weights: Weights, truth: np.ndarray) -> Weights:
+def _gradients(graph: Graph, weights: Weights, truth: np.ndarray) -> list[np.ndarray]:
     beliefs, cavities = _propagate(graph, weights)
     n_kinds, n_used = len(graph.features), weights.features.shape[1]
     features = [
@@ -73,11 +89,13 @@ def _gradients(graph: Graph, weights: Weights, truth: np.ndarray) -> Weights:
     def of_edges(edges: np.ndarray, table: np.ndarray, earlier: np.ndarray, later: np.ndarray):
         potentials = np.exp(table)
         totals = (earlier * (potentials @ later)).sum(axis=0)
-        return truth[:, edges[0]] @ truth[:, edges[1]].T - potentials * ((earlier / totals) @ later.T)
+        expected = potentials * ((earlier / totals) @ later.T)
+        return truth[:, edges[0]] @ truth[:, edges[1]].T - expected
 
     chain = of_edges(graph.chain, weights.chain, *cavities[:2])
     skip = of_edges(graph.skip, weights.skip, *cavities[2:])
-    return Weights(np.array(features, np.float32), chain, (skip + skip.T) / 2)
+    is_known = np.arange(n_used) < len(weights.vocabulary)
+    return [np.array(features, np.float32) * is_known, chain, (skip + skip.T) / 2]
 
 
 def _propagate(graph: Graph, weights: Weights) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -6,6 +6,7 @@ what only context gives away: names, local phone numbers, account numbers and se
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 from doclake.llm.batches import batch_function, whole_text, with_fields
 from doclake.llm.pii import crf
 from doclake.llm.pii.examples import planted_examples
-from doclake.llm.pii.graph import build_graph, kinds_at
+from doclake.llm.pii.graph import Graph, build_graph, kinds_at
 from doclake.llm.pii.patterns import Span, pattern_spans
 
 N_EXAMPLES = 1500
 MIN_PROBABILITY = 0.7
 
 _EXCERPT_CHARS = 500
+_EXAMPLES_PER_BATCH = 100
 _SPANS = pa.list_(
     pa.struct(
         {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
@@ -32,10 +34,12 @@ _SPANS = pa.list_(
 
 def train_on_examples(examples: Sequence[tuple[str, Sequence[Span]]]) -> crf.Weights:
     """Fit the field to texts and their spans of the kinds in ``crf.LABELS``, held in memory."""
-    texts = [text for text, _ in examples]
-    graph = build_graph(texts, [pattern_spans(text) for text in texts])
-    spans = [own for _, own in examples]
-    return crf.fit(graph, kinds_at(graph.starts, graph.text_offsets, spans, crf.LABELS))
+    batches = []
+    for batch in itertools.batched(examples, _EXAMPLES_PER_BATCH):
+        texts, spans = zip(*batch)
+        graph = build_graph(texts, [pattern_spans(text) for text in texts])
+        batches.append((graph, kinds_at(graph.starts, graph.text_offsets, spans, crf.LABELS)))
+    return crf.fit(batches)
 
 
 def train_on_corpus(docs: DataFrame, n_examples: int = N_EXAMPLES) -> crf.Weights:
@@ -56,12 +60,11 @@ def find_personal_data(
 
     A span has the fields of :class:`Span`. Those of the patterns always stay, and the field only
     adds others between them. A null or empty text has none. Rows are searched on their own, without
-    a shuffle; the weights that are broadcast have a fixed size of 5 MB.
+    a shuffle.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(weights))
 
     def find(texts: pa.Array) -> list:
-        return [detect(texts.to_pylist(), crf.Weights(*shared.value), min_probability)]
+        return [detect(texts.to_pylist(), weights, min_probability)]
 
     return with_fields(docs, batch_function(find, pa.struct({"spans": _SPANS}))(whole_text()))
 
@@ -73,11 +76,10 @@ def mask_personal_data(
 
     Spans that overlap get one mark. A text without spans stays as it is, also if it is null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(weights))
 
     def mask(texts: pa.Array) -> list:
         strings = texts.to_pylist()
-        found = detect(strings, crf.Weights(*shared.value), min_probability)
+        found = detect(strings, weights, min_probability)
         return [[_masked(text, spans) if spans else None for text, spans in zip(strings, found)]]
 
     masked = batch_function(mask, pa.struct({"text": pa.string()}))(whole_text())
@@ -91,8 +93,9 @@ def detect(
     found = [pattern_spans(text) for text in texts]
     graph = build_graph(texts, found)
     beliefs = crf.marginals(graph, weights)
-    is_personal = (1 - beliefs[0] >= min_probability) & ~graph.known
-    labels = (beliefs[1:].argmax(axis=0) + 1) * is_personal
+    alone = crf.marginals(graph._replace(chain=graph.chain[:, :0], skip=graph.skip[:, :0]), weights)
+    is_personal = _anchored(graph, *(1 - own[0] >= min_probability for own in (beliefs, alone)))
+    labels = (beliefs[1:].argmax(axis=0) + 1) * (is_personal & ~graph.known)
 
     joined = graph.chain[:, labels[graph.chain[0]] == labels[graph.chain[1]]]
     firsts, lasts = (np.setdiff1d(np.flatnonzero(labels), inner) for inner in joined[::-1])
@@ -103,6 +106,19 @@ def detect(
     return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 
+def _anchored(graph: Graph, is_likely: np.ndarray, is_evident: np.ndarray) -> np.ndarray:
+    """Those likely tokens that edges between likely ones connect to a token evident by itself.
+
+    The mentions of a frequent word could otherwise talk each other into being a name.
+    """
+    edges = np.hstack([graph.chain, graph.skip])
+    edges = edges[:, is_likely[edges].all(axis=0)]
+    reached = is_likely & is_evident
+    while (is_open := reached[edges[0]] != reached[edges[1]]).any():
+        reached[edges[:, is_open]] = True
+    return reached
+
+
 def _masked(text: str, spans: Sequence[Span]) -> str:
     parts, done = [], 0
     for span in spans:

@@ -111,7 +111,8 @@ def _mentions(kind: str, chance: random.Random) -> list[_Mention]:
         n_words = chance.choice([1, 2, 2] if kind == "name" else [1, 1, 2, 2, 3, 4, 8])
         words = [_invent_word(chance).capitalize() for _ in range(n_words)]
         value = " ".join(words)
-        repeats = chance.choices([value, value.upper(), *words * 3], k=chance.choice([0, 1, 2, 3, 7]))
+        spellings = [value, value.upper(), *words * 3]
+        repeats = chance.choices(spellings, k=chance.choice([0, 1, 2, 3, 7]))
     else:
         is_evident = kind in _EVIDENT_FORMS and chance.random() < 0.3
         form = chance.choice((_EVIDENT_FORMS if is_evident else _FORMS)[kind].split("|"))
@@ -122,7 +123,8 @@ def _mentions(kind: str, chance: random.Random) -> list[_Mention]:
         return chance.choice(["", "", ",", "."])
 
     before, after = cue.split("{}")
-    return [(before, value, after or stop(), kind), *(("", again, stop(), kind) for again in repeats)]
+    introduced = before, value, after or stop(), kind
+    return [introduced, *(("", again, stop(), kind) for again in repeats)]
 
 
 def _invent_word(chance: random.Random) -> str:

@@ -1,9 +1,9 @@
 """Texts as the graph of a skip-chain conditional random field.
 
 A token is a run of letters and digits. Tokens with a capital or a digit are the field's variables;
-all others are fixed as harmless and only serve as context. *Chain* edges join neighbouring tokens of
-a line. *Skip* edges join each token to its next mention anywhere in the same document, whatever its
-case or a closing "s".
+all others are fixed as harmless and only serve as context. *Chain* edges join neighbouring tokens
+of a line. *Skip* edges join each token to its next mention anywhere in the same document, whatever
+its case or a closing "s".
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ import numpy as np
 from doclake.llm.batches import code_points, map_characters, offsets_of, owners_of, scramble
 from doclake.llm.pii.patterns import PATTERN_KINDS, Span
 
-N_FEATURES = 2**18
-
 _LOWER, _UPPER, _DIGIT = 1, 2, 4
 
 # Tokens further apart than this many characters are not neighbours.
@@ -37,9 +35,9 @@ _PLACE_WEIGHTS = scramble(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 class Graph(NamedTuple):
     """The variables of some texts, with places in those texts laid end to end.
 
-    ``features`` has a row per kind of feature and a column per variable. ``chain`` and ``skip`` have
-    the earlier ends of the edges in one row and the later ends in the other. ``known`` marks the
-    variables that a pattern has claimed.
+    ``features`` holds hashes, in a row per kind and a column per variable. ``chain`` and ``skip``
+    have the earlier ends of the edges in one row and the later ends in the other. ``known`` marks
+    the variables that a pattern has claimed.
     """
 
     text_offsets: np.ndarray
@@ -64,7 +62,7 @@ class _Runs(NamedTuple):
 
 
 def build_graph(texts: Sequence[str], by_pattern: Sequence[Sequence[Span]]) -> Graph:
-    """The graph of ``texts``, given the spans that the patterns found in each. None joins two texts."""
+    """The graph of ``texts``, given the spans that the patterns found in each."""
     text_offsets = offsets_of([len(text) for text in texts])
     runs = _split_runs(code_points("".join(texts)), text_offsets)
     kinds = kinds_at(runs.starts, text_offsets, by_pattern, ("", *PATTERN_KINDS))
@@ -151,8 +149,7 @@ def _describe(character: str) -> int:
 
 def _feature(number: int, parts: list[np.ndarray]) -> np.ndarray:
     seed = _PLACE_WEIGHTS[number]
-    hashes = reduce(lambda so_far, part: scramble(so_far + part.astype(np.uint64)), parts, seed)
-    return hashes.view(np.int64) & (N_FEATURES - 1)
+    return reduce(lambda so_far, part: scramble(so_far + part.astype(np.uint64)), parts, seed)
 
 
 def _next_mentions(nodes: np.ndarray, owners: np.ndarray, stems: np.ndarray) -> np.ndarray:

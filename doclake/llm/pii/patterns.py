@@ -32,8 +32,8 @@ class Span(NamedTuple):
 def pattern_spans(text: str) -> list[Span]:
     """E-mail and IPv4 addresses, card numbers and international phone numbers, by start.
 
-    The matches of one kind are leftmost and do not overlap. A match that fails its check is dropped,
-    and no part of it is tried again.
+    The matches of one kind are leftmost and do not overlap. A match that fails its check is
+    dropped, and no part of it is tried again.
     """
     spans = [Span("email", *span, True) for span in _emails(text)]
     if any(digit in text for digit in string.digits):
