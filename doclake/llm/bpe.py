@@ -120,7 +120,7 @@ def merge_tables(tokenizer: dict) -> Merges:
         parts=parts,
         merged=merged,
         special={token["content"]: rank for rank, token in enumerate(added, len(names))},
-        ids=np.array([*map(model["vocab"].get, names), *(token["id"] for token in added)], np.int32),
+        ids=np.int32([*map(model["vocab"].get, names), *(token["id"] for token in added)]),
     )
 
 
@@ -228,7 +228,7 @@ def _compatible(left: int, right: int, parts: list, merged: dict, limit: float =
 
 
 def _byte_alphabet() -> dict[int, int]:
-    """The code point that stands for each byte in a vocabulary, mapped to that byte, in its order."""
+    """The bytes in order, each under the code point that stands for it in a vocabulary."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     spare = iter(range(_N_BYTES, 2 * _N_BYTES))
     return {byte if byte in visible else next(spare): byte for byte in range(_N_BYTES)}

@@ -124,7 +124,7 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 def _chunk_texts(texts: pa.Array, min_bytes: int, radius: int) -> tuple[pa.Array]:
     found = [_chunks(text, min_bytes, radius) for text in texts.cast(pa.binary()).to_pylist()]
-    fields = [pa.array(np.concatenate(parts), kind.type) for parts, kind in zip(zip(*found), _CHUNK)]
+    fields = [pa.array(np.concatenate(own), kind.type) for own, kind in zip(zip(*found), _CHUNK)]
     offsets = offsets_of([len(starts) for starts, *_ in found])
     return (pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, type=_CHUNK)),)
 

@@ -36,7 +36,7 @@ def row_key() -> Column:
 
 
 def long_array(values: Iterable[int]) -> Column:
-    """Whole numbers as a single array constant, which keeps the plan small however many they are."""
+    """Whole numbers as one array constant, which keeps the plan small however many they are."""
     return F.from_json(F.lit(json.dumps([int(value) for value in values])), "array<bigint>")
 
 

@@ -121,8 +121,9 @@ def _describe_sets(texts: pa.Array, n_unique: pa.Array, width: int, percent: int
 def _families(distinct: DataFrame, percent: int) -> DataFrame:
     """The sets that can still link: ``id``, ``size``, ``family`` and their shared ``shingles``.
 
-    A set that needs ``k`` shingles in common with another shares one outside its ``k - 1`` commonest.
-    Each of those rarer shingles ties the set to that shingle's first holder, never to all holders.
+    A set that needs ``k`` shingles in common with another shares one outside its ``k - 1``
+    commonest. Each of those rarer shingles ties the set to that shingle's first holder, never to
+    all holders.
     """
     held = distinct.select("number", "id", "size", F.explode("shingles").alias("shingle"))
     counts = held.groupBy("shingle").agg(F.expr("count(*) AS n"), F.expr("min(number) AS holder"))

@@ -24,7 +24,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
     # Zeros follow every text, to fill up the shingle of a short one.
     padded = np.zeros(len(words) + width * len(texts), np.uint64)
-    padded[np.arange(len(words)) + width * owners_of(offsets)] = word_hashes[coded.indices.to_numpy()]
+    places = np.arange(len(words)) + width * owners_of(offsets)
+    padded[places] = word_hashes[coded.indices.to_numpy()]
     hashes = scramble(padded)
     for ahead in range(1, width):
         hashes = scramble(hashes[:-1] + padded[ahead:])

@@ -42,6 +42,7 @@ _MAX_CELLS = 2**21
 _HASH_SHIFTS = (0, 21, 42)
 _CELLS_PER_NGRAM = 8
 
+_ABOVE_CODE_POINTS = np.uint64(0x110001)
 _TRAINING_SLICE_BYTES = 2**20
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
@@ -73,7 +74,8 @@ def train_language_filters(
     boilerplate. More than ``MAX_LANGUAGES`` labels are an error.
     """
     labelled = labelled.select(F.col("lang").cast("string"), "text").dropna()
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").head(MAX_LANGUAGES + 1)
+    commonest_first = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = commonest_first.head(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     languages = tuple(name for name, _ in sizes)
@@ -125,7 +127,7 @@ def ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     is_letter = letters > 0
     hashes, inside = letters, is_letter[:-1] | is_letter[1:]
     for length in range(2, LONGEST_NGRAM + 1):
-        hashes = scramble((hashes[:-1] + np.uint64(1)) * np.uint64(0x110001) + letters[length - 1 :])
+        hashes = scramble((hashes[:-1] + np.uint64(1)) * _ABOVE_CODE_POINTS + letters[length - 1 :])
         yield hashes[inside], owners[: len(inside)][inside]
         inside = inside[:-1] & is_letter[length - 1 : -1]
 

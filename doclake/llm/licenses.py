@@ -70,9 +70,9 @@ def scan_licenses(
     """Add ``n_words``, the ``licenses`` that each whole ``text`` matches, and a ``score``.
 
     ``templates`` maps a label to its wordings. A match has the fields of :class:`Match`, counting
-    words from 0 with an exclusive end; of the matches of a label at one start, the longest is given.
-    The score grows from 0 towards 1 with the fixed words of the best match. A null or empty text has
-    no words, no matches and score 0. Rows are scanned on their own, without a shuffle.
+    words from 0 with an exclusive end; of the matches of a label at one start, the longest is
+    given. The score grows from 0 towards 1 with the fixed words of the best match. A null or empty
+    text has no words, no matches and score 0. Rows are scanned on their own, without a shuffle.
     """
     automaton = Automaton(default_templates() if templates is None else templates)
     scan = batch_function(partial(_scan, automaton=automaton), _SCAN)
@@ -122,7 +122,7 @@ class Automaton:
         The automaton only runs from places where the first two words of a template stand.
         """
         unknown = len(self._numbers)
-        numbers = pc.index_in(words, self._vocabulary).fill_null(unknown).to_numpy().astype(np.int64)
+        numbers = np.array(pc.index_in(words, self._vocabulary).fill_null(unknown), np.int64)
         known = np.flatnonzero(numbers != unknown)
         pairs = numbers[known] << 32 | np.append(numbers, unknown)[known + 1]
         opens = np.isin(pairs, self._opening_pairs) | np.isin(numbers[known], self._lone_openers)
@@ -135,7 +135,7 @@ class Automaton:
         longest: dict[tuple[int, str], Match] = {}
         place = 0
         for entry in entries:
-            # Each active state has the start of the earliest run that is in it, and its fixed words.
+            # Each active state has the start of the earliest run in it, and its fixed words.
             active: dict[int, tuple[int, int]] = {}
             place = max(place, entry)
             while place < len(words) and (active or place == entry):

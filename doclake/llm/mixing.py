@@ -25,7 +25,7 @@ _ADDED = ("epoch", "block", "token_offset", "position", "weight", "exponent")
 
 @dataclass(frozen=True)
 class MixTarget:
-    """How far to flatten a mix: until it reaches ``entropy`` or ``max_repeats``, whichever is first.
+    """How far to flatten a mix: until it reaches either ``entropy`` or ``max_repeats``.
 
     ``entropy`` is that of the weights as a share of the highest possible, from 0 to 1.
     ``max_repeats`` is how many epochs any source may be read for. ``token_budget`` is the size of
@@ -97,7 +97,7 @@ def mix_sources(
 
 
 def source_weights(sources: DataFrame, target: MixTarget) -> DataFrame:
-    """Add ``exponent``, ``weight`` and the token ``quota`` to one row per source with ``tokens``."""
+    """Add ``exponent``, ``weight`` and a token ``quota`` to one row per source with ``tokens``."""
     n_sources, corpus = sources.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(1))).first()
     share = F.col("tokens") / corpus
     budget = target.budget(corpus)

@@ -39,9 +39,10 @@ class Forest:
     """The shape of the search.
 
     A pair at exactly ``min_cosine`` is found with the probability ``recall``, and closer pairs more
-    surely. Trees grow until a leaf holds about ``leaf_size`` vectors. ``spill`` is the half-width of
-    the overlap, in standard deviations of a projection. A leaf that splits cannot shrink, such as a
-    crowd of near copies, is compared in blocks of about ``block_size``, each pair of blocks apart.
+    surely. Trees grow until a leaf holds about ``leaf_size`` vectors. ``spill`` is the half-width
+    of the overlap, in standard deviations of a projection. A leaf that splits cannot shrink, such
+    as a crowd of near copies, is compared in blocks of about ``block_size``, each pair of blocks
+    apart.
     """
 
     min_cosine: float = 0.93
@@ -74,8 +75,8 @@ class Forest:
 def link_near_embeddings(embeddings: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Link rows of equal ``label`` whose ``embedding``s reach the cosine, in double precision.
 
-    Returns per row ``vec_id``, ``n_links`` (rows linked directly), ``component_id`` (the smallest id
-    that links reach) and ``kept``. No pair below the cosine is ever linked.
+    Returns per row ``vec_id``, ``n_links`` (rows linked directly), ``component_id`` (the smallest
+    id that links reach) and ``kept``. No pair below the cosine is ever linked.
 
     A row links with nothing if its id, label or vector is null, or the vector is zero or has a null
     or non-finite component. Vectors of different lengths never link. Rows with the same id count as
@@ -119,7 +120,8 @@ def link_near_embeddings(embeddings: DataFrame, forest: Forest = Forest()) -> Da
 def _search(vectors: DataFrame, forest: Forest) -> DataFrame:
     """Per vector and leaf, the links first found there and the smallest id they connect it to."""
     levels = F.log(forest.leaf_size / F.count("*")) / math.log(forest.child_share)
-    depths = store(vectors.groupBy(*_SPACE).agg(F.greatest(F.ceil(levels), F.lit(0)).alias("depth")))
+    depth = F.greatest(F.ceil(levels), F.lit(0))
+    depths = store(vectors.groupBy(*_SPACE).agg(depth.alias("depth")))
     n_trees = forest.n_trees(depths.agg(F.max("depth")).first()[0] or 0)
     rooted = vectors.drop("digest").join(depths, _SPACE)
     passes = (

@@ -62,7 +62,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     if files.exists(spark, folder):
         raise FileExistsError(folder)
     tokenizer = read_tokenizer(spark, tokenizer_path)
-    token_sizes = np.diff(utf8(offset_table(tokenizer))[1])[:-1]
+    token_sizes = token_sizes_of(tokenizer)
     dtype = "<u2" if max(len(token_sizes) - 1, end_id) < 2**16 else "<u4"
     shared = spark.sparkContext.broadcast(Tokenizer.from_str(json.dumps(tokenizer)))
     location = files.absolute(spark, folder)
@@ -71,7 +71,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = partial(_encode_pieces, tokenizer=shared.value, token_sizes=token_sizes)
+        encode = partial(encode_pieces, tokenizer=shared.value, token_sizes=token_sizes)
         encoded = (
             (batch["doc_id"][rows], encode_by_pieces(batch["text"][rows], encode))
             for batch in batches
@@ -105,8 +105,8 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Per document, ``doc_id``, its ``start`` in the whole stream, ``n_tokens`` and ``ids``.
 
-    ``ids`` is an array, or with ``packed`` a binary value of little-endian ``uint32``. Tasks map the
-    shards into memory, or read them range by range from an object store.
+    ``ids`` is an array, or with ``packed`` a binary value of little-endian ``uint32``. Tasks map
+    the shards into memory, or read them range by range from an object store.
     """
     manifest = read_manifest(spark, folder)
     location = files.absolute(spark, folder)
@@ -121,8 +121,13 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, schema)
 
 
-def _encode_pieces(pieces: pa.Array, tokenizer: Tokenizer, token_sizes: np.ndarray) -> pa.ListArray:
-    """Encode pieces joined up wherever that changes no id, and part the ids again by their bytes."""
+def token_sizes_of(tokenizer: dict) -> np.ndarray:
+    """The number of bytes that each id stands for."""
+    return np.diff(utf8(offset_table(tokenizer))[1])[:-1]
+
+
+def encode_pieces(pieces: pa.Array, tokenizer: Tokenizer, token_sizes: np.ndarray) -> pa.ListArray:
+    """Encode pieces joined up wherever that changes no id, and part the ids by their bytes."""
     ids = [np.zeros(0, np.int32)]
     for rows in slices(pieces):
         data, offsets = utf8(pieces[rows])
