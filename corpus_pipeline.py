@@ -47,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by marks like ``[EMAIL]``, and count ``n_chars`` anew. All rows stay."""
+    """Replace personal data by marks like ``[EMAIL]``, and update ``n_chars``. All rows stay."""
     masked = mask_personal_data(docs, train_on_corpus(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
