@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from doclake.llm.batches import batch_function, offsets_of, slices, utf8, whole_text, with_fields
+from doclake.llm.batches import batch_function, slices, utf8, whole_text, with_fields
 from doclake.llm.pieces import ENCODING_SLICE_BYTES, encode_by_pieces, read_tokenizer
 
 # The words of a byte-level tokenizer, within which it merges.
