@@ -6,44 +6,48 @@ ones are held out (``test``), so their score says how the model does on what it
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
+from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclake.analytics.conversations import read_conversations
-from doclake.functions.sql_text import quote_text, text_list
 from doclake.functions.text import clean_label
-from doclake.learning.words import ALL_TEXT, fit_vocabulary, one_task_per_core, words_in
+from doclake.learning.words import ALL_TEXT, fit_vocabulary, one_task_per_core, terms_of, words_in
 from doclake.storage.scratch import materialize_measured
 
-# Words in fewer training conversations than this are noise to the model.
-_SEGMENT_MIN_CONVERSATIONS = 5
-_ESCALATION_MIN_CONVERSATIONS = 20
+# The segment model takes up to 2 MB for each label, and is built on the driver.
+MAX_LABELS = 200
 
 _ESCALATED = """
     CASE WHEN status = 'escalated' THEN true
          WHEN status IN ('resolved', 'abandoned') THEN false END AS escalated"""
 
 
-def classify_segments(lines: DataFrame, train_before: datetime) -> DataFrame:
+def classify_segments(
+    lines: DataFrame, train_before: datetime, max_labels: int = MAX_LABELS
+) -> DataFrame:
     """Label every conversation, as ``predicted``, from the words of all its messages.
 
     Complement naive Bayes needs one pass of counting and copes with labels of unequal frequency.
+    More than ``max_labels`` different labels are an error.
     """
-    paths, words = ["segment", "created_at", "messages.text"], _word_set(words_in(ALL_TEXT))
-    conversations = read_conversations(lines, paths, "segment", "created_at", words)
+    paths, terms = ["segment", "created_at", "messages.text"], terms_of(words_in(ALL_TEXT))
+    conversations = read_conversations(lines, paths, "segment", "created_at", f"{terms} AS terms")
     conversations, n_train = _split(conversations, "segment", train_before)
     if n_train == 0:
         return conversations.selectExpr("_id", "segment", "split", "string(NULL) AS predicted")
 
-    train, vocabulary = _training_set(conversations, min(_SEGMENT_MIN_CONVERSATIONS, n_train))
+    counted, train = _with_features(conversations)
     labels = StringIndexer(inputCol="segment", outputCol="label").fit(train)
+    if len(labels.labels) > max_labels:
+        raise ValueError(f"{len(labels.labels)} segments are more than max_labels allows")
     model = NaiveBayes(modelType="complement").fit(labels.transform(train))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
-    predicted = names.transform(model.transform(vocabulary.transform(conversations)))
+    predicted = names.transform(model.transform(counted))
     return predicted.select("_id", "segment", "split", "predicted")
 
 
@@ -56,37 +60,32 @@ def predict_escalation(lines: DataFrame, train_before: datetime) -> DataFrame:
     paths = ["status", "created_at", "channel", "lang", "messages.role", "messages.text"]
     opening = words_in("get(filter(messages, m -> m.role = 'user'), 0).text")
     context = ", ".join(f"concat('{name}=', {clean_label(name)})" for name in ("channel", "lang"))
-    words = _word_set(f"concat({opening}, array_compact(array({context})))")
-    conversations = read_conversations(lines, paths, _ESCALATED, "created_at", words)
+    terms = terms_of(f"concat({opening}, array_compact(array({context})))")
+    conversations = read_conversations(lines, paths, _ESCALATED, "created_at", f"{terms} AS terms")
     conversations, n_train = _split(conversations, "escalated", train_before)
     if n_train == 0:
         return conversations.select("_id", "escalated", "split", F.lit(0.5).alias("risk"))
 
-    train, vocabulary = _training_set(conversations, min(_ESCALATION_MIN_CONVERSATIONS, n_train))
-    learner = LogisticRegression(family="binomial", regParam=0.02, elasticNetParam=0.5, maxIter=15)
+    counted, train = _with_features(conversations)
+    # Standardising would let a word of a single conversation off nearly all of its penalty.
+    learner = LogisticRegression(
+        family="binomial", regParam=0.004, elasticNetParam=0.5, standardization=False, maxIter=25
+    )
     model = learner.fit(train.withColumn("label", F.col("escalated").cast("double")))
-    weights = zip(vocabulary.vocabulary, model.coefficients.toArray().tolist())
-    risk = _logistic({word: weight for word, weight in weights if weight}, model.intercept)
-    return conversations.selectExpr("_id", "escalated", "split", f"{risk} AS risk")
+    return counted.select("_id", "escalated", "split", _logistic(model).alias("risk"))
 
 
-def _logistic(weights: dict[str, float], intercept: float) -> str:
-    """A sparse logistic model as SQL over ``words``.
+def _logistic(model: LogisticRegressionModel) -> Column:
+    """The model over binary ``features``, which index its weights in a single array constant.
 
-    The model's own ``transform`` cannot be used: its training summary refers to the session, which
-    Spark 4.1 fails to serialise once the session has had an ``Observation``.
+    Its own ``transform`` cannot be used: its training summary refers to the session, which Spark
+    4.1 fails to serialise once the session has had an ``Observation``.
     """
-    score = f"double('{intercept!r}')"
-    if weights:
-        pairs = ", ".join(f"{quote_text(word)}, {weight!r}D" for word, weight in weights.items())
-        known = f"filter(words, word -> word IN ({text_list(weights)}))"
-        score = f"aggregate({known}, {score}, (sum, word) -> sum + map({pairs})[word])"
-    return f"1 / (1 + exp(-{score}))"
-
-
-def _word_set(words: str) -> str:
-    # The empty word is in every set, so that a vocabulary is never empty.
-    return f"array_union({words}, array('')) AS words"
+    listed = json.dumps([weight or 0 for weight in model.coefficients.toArray().tolist()])
+    weights = F.from_json(F.lit(listed), "array<double>")
+    features, intercept = F.unwrap_udt("features")["indices"], F.lit(model.intercept)
+    score = F.reduce(features, intercept, lambda total, feature: total + F.get(weights, feature))
+    return 1 / (1 + F.exp(-score))
 
 
 def _split(conversations: DataFrame, label: str, train_before: datetime) -> tuple[DataFrame, int]:
@@ -102,10 +101,8 @@ def _split(conversations: DataFrame, label: str, train_before: datetime) -> tupl
     return stored, measured["n_train"]
 
 
-def _training_set(
-    conversations: DataFrame, min_conversations: int
-) -> tuple[DataFrame, CountVectorizerModel]:
-    """The training rows with their ``features``, and the vocabulary learned from them alone."""
+def _with_features(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All conversations, and those to train on, with the ``features`` that the latter have."""
     train = one_task_per_core(conversations.where("split = 'train'"))
-    vocabulary = fit_vocabulary(train, binary=True, minDF=min_conversations)
-    return vocabulary.transform(train), vocabulary
+    vocabulary = fit_vocabulary(train, binary=True)
+    return vocabulary.transform(conversations), vocabulary.transform(train)

@@ -24,35 +24,30 @@ SPARE_DIRECTIONS = 10
 
 
 def main_directions(
-    rows: DataFrame, n: int, group_means: np.ndarray, passes: int, seed: int = 0
+    rows: DataFrame, n_columns: int, n: int, passes: int, seed: int = 0
 ) -> np.ndarray:
     """As columns, the ``n`` directions in which the rows' entries most vary together.
 
-    They are at right angles to the columns of ``group_means``, each a group's mean row times the
-    root of its size, so they say nothing about the group. The method is subspace iteration, as in
-    Halko et al., "Finding Structure with Randomness" (2011), on the covariances between columns.
+    Each row counts ``weight`` times. A group is centred by adding its mean row with minus its size.
+    The method is subspace iteration, as in Halko et al., "Finding Structure with Randomness"
+    (2011), on the covariances between columns.
     """
-    shape = (len(group_means), n + SPARE_DIRECTIONS)
-    product = np.random.default_rng(seed).normal(size=shape)
-    of_groups, _ = np.linalg.qr(group_means[:, group_means.any(axis=0)])
-    # The diagonal as it would be if no column varied on its own.
-    diagonal = np.square(group_means).sum(axis=1, keepdims=True)
+    product = np.random.default_rng(seed).normal(size=(n_columns, n + SPARE_DIRECTIONS))
     for _ in range(passes):
-        basis, _ = np.linalg.qr(product - of_groups @ (of_groups.T @ product))
-        product = _times_co_occurrence(rows, basis) + diagonal * basis
+        basis, _ = np.linalg.qr(product)
+        product = _times_co_occurrence(rows, basis)
     _, weakest_first = np.linalg.eigh(basis.T @ product)
     return basis @ weakest_first[:, -n:]
 
 
 def projection(spark: SparkSession, directions: np.ndarray) -> Column:
-    """A row's coordinates along the directions, as an array of length 1, or of zeros."""
+    """A row's coordinates along the directions, as an array."""
     shared = spark.sparkContext.broadcast(directions)
 
     def project(indices: pa.Array, values: pa.Array) -> pa.Array:
         row, column, value = _entries(indices, values)
         along = [np.bincount(row, value * axis[column], len(indices)) for axis in shared.value.T]
-        lengths = np.linalg.norm(along, axis=0)
-        return pa.array(list((along / np.where(lengths > 0, lengths, 1)).T), pa.list_(pa.float64()))
+        return pa.array(list(np.array(along, float).T), pa.list_(pa.float64()))
 
     return F.arrow_udf(project, "array<double>")("indices", "values")
 
@@ -66,15 +61,16 @@ def _times_co_occurrence(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
         axes = np.ascontiguousarray(shared.value.T)
         sums = np.zeros_like(axes)
         for batch in batches:
-            row, column, value = _entries(*batch.columns)
+            row, column, value = _entries(batch["indices"], batch["values"])
+            scaled = value * batch["weight"].to_numpy()[row]
             for axis, total in zip(axes, sums):
                 own = value * axis[column]
-                total += np.bincount(column, value * (np.bincount(row, own)[row] - own), len(axis))
+                total += np.bincount(column, scaled * (np.bincount(row, own)[row] - own), len(axis))
         (touched,) = np.nonzero(sums.any(axis=0))
         yield pa.record_batch([touched, *sums[:, touched]], ["column", *names])
 
     schema = ", ".join(["column bigint", *(f"{name} double" for name in names)])
-    partial = rows.select("indices", "values").mapInArrow(multiply, schema)
+    partial = rows.select("indices", "values", "weight").mapInArrow(multiply, schema)
     touched, *sums = partial.groupBy("column").sum(*names).toArrow().columns
     shared.unpersist()
     product = np.zeros_like(basis)

@@ -1,14 +1,12 @@
 """Topics of conversations, found without labels by latent semantic analysis.
 
 What sets texts apart most is their language, and a model left to itself returns the languages as
-its topics. So each language's average wording is taken out first. What remains are words that occur
-together in conversations of any language.
+its topics. So each language's average wording is taken out first, however many languages there are.
+What remains are words that occur together in conversations of any language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, Normalizer
@@ -17,66 +15,92 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclake.analytics.conversations import read_conversations
-from doclake.learning.spectral import SPARE_DIRECTIONS, main_directions, projection
-from doclake.learning.words import ALL_TEXT, fit_vocabulary, one_task_per_core, words_in
+from doclake.learning.spectral import main_directions, projection
+from doclake.learning.words import ALL_TEXT, fit_vocabulary, one_task_per_core, terms_of, words_in
+from doclake.operators.joins import lookup
+from doclake.operators.rows import top_rows
 from doclake.storage.scratch import materialize, materialize_measured
 
-# Words in fewer conversations than this say nothing about a topic.
-_MIN_CONVERSATIONS = 5
-
-# The rarer languages beyond these are averaged together.
-_MAX_LANGUAGES = 32
-
 _TOP_WORDS = 8
 
 
 def discover_topics(lines: DataFrame, k: int = 6, passes: int = 5, seed: int = 0) -> DataFrame:
     """One row per conversation and ``topic``, with the topic's ``share`` of it and ``top_words``.
 
-    A conversation's shares add up to 1, and are equal if it has no telling word. Texts with too few
-    different words for ``k`` topics get a single one.
+    There are always ``k`` topics; one that leads in no conversation has no words. A conversation's
+    shares add up to 1, and are equal if it has no telling word.
     """
     whole = read_conversations(lines, ["lang", "messages.text"], "lang", f"{ALL_TEXT} AS text")
-    texts = materialize(whole.selectExpr("_id", "lang", f"{words_in('text')} AS words"))
-    vocabulary = fit_vocabulary(texts, minDF=_MIN_CONVERSATIONS)
-    terms = vocabulary.vocabulary
-    if len(terms) < k + SPARE_DIRECTIONS:
-        return _topic_rows(texts, [F.lit(1.0)], [" ".join(terms[:_TOP_WORDS])])
-
-    weighted, measured = materialize_measured(_tf_idf(vocabulary.transform(texts)), n="count(*)")
-    languages = _language_means(weighted, measured["n"], len(terms))
+    # Inside a struct, a null language equals null in a join.
+    columns = "_id", "struct(lang) AS language", f"{words_in('text')} AS words"
+    texts, measured = materialize_measured(whole.selectExpr(*columns), n="count(*)")
+    points, centres = texts.withColumn("place", F.lit([0.0] * k)), []
+    if measured["n"] and k > 1:
+        places = _places(texts, k, passes, seed)
+        points, measured = materialize_measured(places, differ="min(place) != max(place)")
+        if measured["differ"]:
+            features = points.select(array_to_vector("place").alias("features"))
+            centres = KMeans(k=k, tol=0.02, seed=seed).fit(features).clusterCenters()
+
+    affinities = [_affinity(centre) for centre in [*centres, *[np.zeros(1)] * (k - len(centres))]]
+    mixes = points.select("_id", "words", F.array(*affinities).alias("affinities"))
+    labels = _top_words(mixes)
+    return (
+        mixes.selectExpr("_id", "affinities", "posexplode(affinities) AS (topic, affinity)")
+        .selectExpr("_id", "topic", "affinity / reduce(affinities, 0D, (a, b) -> a + b) AS share")
+        .withColumn("top_words", F.lit([labels.get(n, "") for n in range(k)])[F.col("topic")])
+    )
+
+
+def _places(texts: DataFrame, k: int, passes: int, seed: int) -> DataFrame:
+    """Each conversation's ``place``: the direction in which it departs from its language."""
+    termed = texts.withColumn("terms", F.expr(terms_of("words")))
+    vocabulary = fit_vocabulary(termed)
+    weighted = materialize(_tf_idf(vocabulary.transform(termed)))
+    means = materialize(_language_means(weighted.where("mass > 0")))
+    rows = weighted.selectExpr("indices", "values", "1D AS weight")
+    centred = one_task_per_core(rows.union(means.selectExpr("indices", "values", "-weight")))
     # It takes one direction fewer than there are topics to tell them apart.
-    directions = main_directions(one_task_per_core(weighted), k - 1, languages, passes, seed)
+    directions = main_directions(centred, len(vocabulary.vocabulary), k - 1, passes, seed)
 
-    place = projection(lines.sparkSession, directions)
-    points = materialize(weighted.select("_id", place.alias("place")))
-    k_means = KMeans(k=k, tol=0.02, seed=seed)
-    centres = k_means.fit(points.withColumn("features", array_to_vector("place"))).clusterCenters()
-    ranked = (np.argsort(-directions @ centre)[:_TOP_WORDS] for centre in centres)
-    labels = [" ".join(terms[n] for n in best) for best in ranked]
-    return _topic_rows(points, list(map(_affinity, centres)), labels)
+    along = projection(texts.sparkSession, directions)
+    placed = materialize(weighted.select(*texts.columns, "mass", along.alias("own")))
+    offset = "zip_with(own, coalesce(usual, own), (a, b) -> a - mass * b)"
+    place = "transform(offset, x -> IF(length > 1e-9, x / length, 0))"
+    return (
+        lookup(placed, means.select("language", along.alias("usual")), "language", "_id")
+        .withColumn("offset", F.expr(offset))
+        .withColumn("length", F.expr("sqrt(reduce(offset, 0D, (sum, x) -> sum + x * x))"))
+        .selectExpr("_id", "words", f"{place} AS place")
+    )
 
 
 def _tf_idf(counted: DataFrame) -> DataFrame:
-    """Word counts as sparse rows of length 1, in which rare words weigh more."""
+    """Word counts as sparse rows of length 1, in which rare words weigh more, with their sum."""
     weighted = IDF(inputCol="features", outputCol="weights").fit(counted).transform(counted)
     scaled = Normalizer(inputCol="weights", outputCol="row").transform(weighted)
-    row = F.unwrap_udt("row")
-    return scaled.select("_id", "lang", *(row[name].alias(name) for name in ("indices", "values")))
+    entries = (F.unwrap_udt("row")[name].alias(name) for name in ("indices", "values"))
+    rows = scaled.select("_id", "language", "words", *entries)
+    return rows.withColumn("mass", F.expr("reduce(values, 0D, (sum, x) -> sum + x)"))
 
 
-def _language_means(weighted: DataFrame, n_rows: int, n_terms: int) -> np.ndarray:
-    """As columns, each language's mean row times the root of its number of rows."""
-    counts = weighted.where("lang IS NOT NULL").groupBy("lang").count()
-    sizes = dict(counts.orderBy(F.desc("count"), "lang").take(_MAX_LANGUAGES))
-    common = F.lit(list(sizes)).cast("array<string>")
-    slot = F.coalesce(F.array_position(common, F.col("lang")), F.lit(0))
-    entries = weighted.select(slot.alias("slot"), F.inline(F.arrays_zip("indices", "values")))
-    sums = entries.groupBy("indices", "slot").sum("values").toArrow()
-    terms, slots, totals = (column.to_numpy() for column in sums.columns)
-    matrix = np.zeros((n_terms, len(sizes) + 1))
-    matrix[terms, slots] = totals
-    return matrix / np.sqrt([max(n_rows - sum(sizes.values()), 1), *sizes.values()])
+def _language_means(weighted: DataFrame) -> DataFrame:
+    """Per ``language``, its usual row for a ``mass`` of 1, by least squares, and the fit's weight.
+
+    A longer text has more of its language's common words. A plain mean would leave that behind as
+    the strongest topic.
+    """
+    weights = weighted.groupBy("language").agg(F.expr("sum(mass * mass) AS weight"))
+    return (
+        weighted.select("language", "mass", F.inline(F.arrays_zip("indices", "values")))
+        .groupBy("language", "indices")
+        .agg(F.expr("sum(mass * values) AS total"))
+        .groupBy("language")
+        .agg(F.expr("collect_list(struct(indices, total)) AS sums"))
+        .join(weights, "language")
+        .withColumn("values", F.expr("transform(sums.total, total -> total / weight)"))
+        .select("language", "weight", "sums.indices", "values")
+    )
 
 
 def _affinity(centre: np.ndarray) -> Column:
@@ -85,9 +109,15 @@ def _affinity(centre: np.ndarray) -> Column:
     return F.greatest(towards, F.lit(0.01)) ** 2
 
 
-def _topic_rows(rows: DataFrame, weights: Sequence[Column], labels: list[str]) -> DataFrame:
-    return (
-        rows.select("_id", sum(weights).alias("total"), F.posexplode(F.array(*weights)))
-        .selectExpr("_id", "pos AS topic", "col / total AS share")
-        .withColumn("top_words", F.lit(labels)[F.col("topic")])
+def _top_words(mixes: DataFrame) -> dict[int, str]:
+    """Per topic, the words that are common where it leads and rare where it does not."""
+    leading = "int(array_position(affinities, array_max(affinities))) - 1 AS topic"
+    scored = (
+        mixes.selectExpr(leading, "explode(array_distinct(words)) AS word")
+        .groupBy("topic", "word")
+        .agg(F.count("*").alias("n"))
+        .withColumn("score", F.expr("n * pow(n / sum(n) OVER (PARTITION BY word), 4)"))
     )
+    best = sorted(top_rows(scored, _TOP_WORDS, "score DESC, word", per=["topic"]).collect())
+    topics = {row.topic for row in best}
+    return {topic: " ".join(row.word for row in best if row.topic == topic) for topic in topics}

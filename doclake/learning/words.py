@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from doclake.functions.sql_text import quote_text
 
-# The vocabulary, and with it every model, stays this small whatever the size of the corpus.
-VOCABULARY_SIZE = 2**16
+# Words are hashed into this many terms, so every word counts and a model's size is still bounded.
+N_TERMS = 2**18
 
 # SQL for the texts of all messages of a conversation.
 ALL_TEXT = "array_join(messages.text, ' ')"
@@ -26,7 +26,12 @@ def one_task_per_core(rows: DataFrame) -> DataFrame:
     return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def fit_vocabulary(rows: DataFrame, **options: object) -> CountVectorizerModel:
-    """Learn to turn the column ``words`` into ``features``; ``options`` are CountVectorizer's."""
-    columns = {"inputCol": "words", "outputCol": "features"}
-    return CountVectorizer(**columns, **{"vocabSize": VOCABULARY_SIZE, **options}).fit(rows)
+def terms_of(words: str) -> str:
+    """SQL for the term of each word, and an empty one so that no vocabulary is ever empty."""
+    return f"array_append(transform({words}, word -> string(pmod(hash(word), {N_TERMS}))), '')"
+
+
+def fit_vocabulary(rows: DataFrame, binary: bool = False) -> CountVectorizerModel:
+    """Learn to turn ``terms`` into ``features``, one for every term that occurs in ``rows``."""
+    columns = {"inputCol": "terms", "outputCol": "features"}
+    return CountVectorizer(**columns, vocabSize=N_TERMS + 1, binary=binary).fit(rows)

@@ -86,7 +86,30 @@ def test_every_conversation_gets_an_answer_without_training_rows(spark):
     assert_rows(classifiers.classify_segments(lines, cutoff), [("a", None, "unlabelled", None)])
     assert_rows(classifiers.predict_escalation(lines, cutoff), [("a", None, "unlabelled", 0.5)])
     assert_rows(clusters.cluster_users(lines), [("1", 1, 1.0, 5.0, 0)])
-    assert_rows(topics.discover_topics(lines), [("a", 0, 1.0, "")])
+    equal_shares = [("a", topic, 1 / 6, "" if topic else "hello") for topic in range(6)]
+    assert_rows(topics.discover_topics(lines), equal_shares)
+
+
+def test_words_of_a_single_conversation_count(spark):
+    filler = " ".join(f"common{n}" for n in range(70_000))
+    rare = [f"rare{n} seldom{n} once{n}" for n in range(4)]
+    train = [_chat(n, f"{filler} {rare[n]}", segment="ab"[n % 2]) for n in range(4)]
+    lines = _export(spark, *train, _chat("even", rare[2], 6), _chat("odd", rare[3], 6))
+    labelled = classifiers.classify_segments(lines, reports.TRAIN_BEFORE).where("segment IS NULL")
+    assert_rows(labelled.select("_id", "predicted"), [("even", "a"), ("odd", "b")])
+    with pytest.raises(ValueError, match="max_labels"):
+        classifiers.classify_segments(lines, reports.TRAIN_BEFORE, max_labels=1)
+
+
+def test_topics_are_found_across_any_number_of_languages(spark):
+    def chat(n):
+        grammar = " ".join(f"lang{n // 4}word{place}" for place in range(12))
+        return _chat(n, f"{grammar} {('refund invoice', 'crash error')[n % 2]}", lang=str(n // 4))
+
+    found = topics.discover_topics(_export(spark, *map(chat, range(240))), k=2).where("share > 0.9")
+    expected = [(0, "invoice refund", 120), (1, "crash error", 120)]
+    named = found.selectExpr("int(_id) % 2 AS n", "substring_index(top_words, ' ', 2) AS words")
+    assert_rows(named.groupBy("n", "words").count(), expected)
 
 
 @pytest.mark.parametrize(
