@@ -1,4 +1,4 @@
-"""Reports and models over the service's conversations, calls and users."""
+"""Reports and models over the service's conversations, calls, tickets and users."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doclake.analytics import calls, conversations, users
+from doclake.analytics import calls, conversations, tickets, users
 from doclake.learning import classifiers, clusters, topics
 from doclake.operators.declared import members_to_rows
 from doclake.plans.dataset import load_lines, load_table, published
@@ -43,6 +43,11 @@ def daily_tenant_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.daily_tenant_activity(_export(spark, data_dir))
 
 
+def daily_ticket_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tenant, state and day, the tickets that entered, left and remained, and for how long."""
+    return tickets.daily_backlog(load_table(spark, data_dir, "staged_tickets"))
+
+
 def reply_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each tenant's users wait for the assistant or an agent."""
     return conversations.reply_time_percentiles(_export(spark, data_dir))

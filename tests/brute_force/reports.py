@@ -211,3 +211,20 @@ def user_habits(data_dir):
         lengths = [len(read(m, "text", "string") or "") for row in found for m in _messages(row)]
         if user is not None:
             yield user, len(found), len(lengths) / len(found), fmean(lengths or [0])
+
+
+def daily_ticket_backlog(data_dir):
+    stays = defaultdict(list)
+    for ticket in rows(data_dir, "staged_tickets"):
+        usable = [step for step in present(ticket.history or []) if None not in step.values()]
+        usable.sort(key=lambda step: step["changed_at"])
+        times = [step["changed_at"] for step in usable]
+        for step, began, ended in zip(usable, times, [*times[1:], None]):
+            stays[ticket.tenant_id, step["state"]].append((began, ended))
+    for key, own in stays.items():
+        for day in {time.date() for stay in own for time in present(stay)}:
+            n_entered = sum(began.date() == day for began, _ in own)
+            lengths = [(b - a).total_seconds() for a, b in own if b and b.date() == day]
+            left = [a for a, b in own if a.date() <= day and (b is None or b.date() > day)]
+            oldest, mean = min(left, default=None), fmean(lengths) if lengths else None
+            yield *key, day, n_entered, len(lengths), len(left), oldest, mean
