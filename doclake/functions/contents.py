@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
-from doclake.functions.values import MALFORMED, NUMBER_KINDS, TAG_KINDS, may_hold_bad_tag
+from doclake.functions.values import NUMBER_KINDS, TAG_KINDS, may_hold_bad_tag
 from doclake.functions.walk import Found, decode, kind_of, parse, path_text, spellings, walk
 
 # The functions travel with their tasks, so executors need not have this package installed.
@@ -31,7 +31,7 @@ _DOCUMENTS_AT_ONCE = 400
 _SIGHTING_TALLY = pa.struct(
     {
         "steps": pa.list_(pa.string()),
-        **dict.fromkeys(["kind", "form", "too_long_for"], pa.string()),
+        **dict.fromkeys(["kind", "form", "needs"], pa.string()),
         "n": pa.int64(),
     }
 )
@@ -48,15 +48,15 @@ _SCALAR_TALLY = pa.struct(
     {"path": pa.string(), "kind": pa.string(), "n": pa.int64(), "texts": pa.list_(pa.string())}
 )
 
-# A number without an exponent and with at most this many digits fits every numeric column type.
-_SAFE_DIGITS = 15
+# The digits that a decimal column holds before and after its point.
+_WHOLE_DIGITS, _PLACES = 20, 18
 
 
 def tally_sightings(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Partial counts ``n`` by the ``by`` columns and all that schema inference asks about values.
 
-    That is their ``steps``, ``kind`` and ``form``, and the column type that a number is
-    ``too_long_for``. Whole lines have no steps, and the kind ``document`` or ``damaged``.
+    That is their ``steps``, ``kind`` and ``form``, and the declaration that a long decimal
+    ``needs``. Whole lines have no steps, and the kind ``document`` or ``damaged``.
     """
 
     def tally(texts: Sequence[str]) -> Iterator[tuple]:
@@ -66,8 +66,8 @@ def tally_sightings(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         yield (), "document", None, None, len(documents) - n_damaged
         for found in walk(documents):
             for form, contents in spellings(found).items():
-                limit = None if form == MALFORMED else _too_long_for(found, contents)
-                yield found.steps, found.kind, form, limit, len(contents)
+                is_long = form == "$numberDecimal" and not all(map(_fits_column, set(contents)))
+                yield found.steps, found.kind, form, "digits" if is_long else None, len(contents)
 
     return _map_groups(lines, by, ["doc"], tally, _SIGHTING_TALLY)
 
@@ -224,17 +224,12 @@ def _count_fields(
         yield found.steps, path, found.kind, *counts, *bounds
 
 
-def _too_long_for(found: Found, contents: list) -> str | None:
-    """``decimal`` if a number has over 20 whole digits, else ``double`` if that loses a digit."""
-    if found.kind not in ("integer", "decimal"):
-        return None
-    spelled = list(map(str, set(contents)))
-    if max(map(len, spelled)) <= _SAFE_DIGITS and "e" not in "".join(spelled).lower():
-        return None
-    numbers = list(filter(None, (decode(found.kind, value) for value in found.values)))
-    if any(abs(number) >= 10**20 for number in numbers):
-        return "decimal"
-    return "double" if any(Decimal(repr(float(number))) != number for number in numbers) else None
+def _fits_column(digits: str) -> bool:
+    """Whether a decimal column holds what a tag spells without rounding it."""
+    if len(digits) <= _PLACES and "e" not in digits.lower():
+        return True
+    number = Context(MAX_PREC).normalize(decode("decimal", {"$numberDecimal": digits}) or 0)
+    return number.adjusted() < _WHOLE_DIGITS and number.as_tuple().exponent >= -_PLACES
 
 
 def _bad_tag_owners(contents: Iterable[Found]) -> set[int]:

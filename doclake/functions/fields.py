@@ -1,16 +1,17 @@
 """Field declarations, and the SQL that turns documents into the columns they describe.
 
 A declaration is written like the document it describes: a dict for an object, a one-element list
-for an array, and a name for anything else::
+for an array, :class:`Mixed` for a field of several kinds, and a name for anything else::
 
     {"_id": "id", "rating": "integer", "messages": [{"text": "string", "sent_at": "date"}]}
 
-The names are those of :data:`SCALARS` and these four:
+The names are those of :data:`SCALARS` and these:
 
 ``id``
     the string form of a key or reference of any kind
-``json``
-    JSON text, for a field whose kinds no single type holds
+``object``, ``array``
+    a container of any shape, as a map from the paths inside it to their decoded values; see
+    :mod:`doclake.functions.paths` and :data:`ANY_SCALAR`
 ``null``
     a field that has never had a value
 ``value``
@@ -20,25 +21,24 @@ The names are those of :data:`SCALARS` and these four:
 from __future__ import annotations
 
 import itertools
-import json
 from collections import defaultdict
 from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from doclake.functions import values
-from doclake.functions.rendering import base64_text
+from doclake.functions import paths, values
 from doclake.functions.sql_text import (
     coalesce,
     let,
     named_struct,
     quote_name,
-    quote_text,
+    text_list,
     unless_null,
 )
 
 
 class Inferred(NamedTuple):
-    """A field's name in a declaration, when all its values are known to fit and to have ``forms``.
+    """A field's name in a declaration, when its values are known to have only these ``forms``.
 
     The JSON parser can then often build the column by itself, with no VARIANT between.
     """
@@ -47,7 +47,22 @@ class Inferred(NamedTuple):
     forms: tuple[str, ...]
 
 
-Field = str | Inferred | list["Field"] | dict[str, "Field"]
+@dataclass(frozen=True)
+class Mixed:
+    """A field of several ``kinds``: a struct with a member for each, of which a value fills one.
+
+    ``readings`` are further members that read the value whatever its kind, such as its ``id`` text.
+    """
+
+    kinds: dict[str, Field]
+    readings: dict[str, Field]
+
+    @property
+    def members(self) -> dict[str, Field]:
+        return self.kinds | self.readings
+
+
+Field = str | Inferred | Mixed | list["Field"] | dict[str, "Field"]
 Fields = dict[str, Field]
 
 
@@ -58,20 +73,30 @@ class Scalar(NamedTuple):
     kinds: tuple[str, ...]
 
 
-# Narrow types come first: inference takes the first one that holds all of a field's kinds.
+# Narrow types come first. ``digits`` keeps as text the decimals that a DECIMAL would round.
 SCALARS = {
     "boolean": Scalar("BOOLEAN", ("boolean",)),
     "string": Scalar("STRING", ("string",)),
     "objectid": Scalar("STRING", ("objectid",)),
-    "text": Scalar("STRING", ("objectid", "string")),
+    "text": Scalar("STRING", ("string", "objectid")),
     "integer": Scalar("BIGINT", ("integer",)),
     "decimal": Scalar("DECIMAL(38,18)", ("decimal", "integer")),
+    "digits": Scalar("STRING", ("decimal",)),
     "double": Scalar("DOUBLE", ("double", "integer")),
     "number": Scalar("DOUBLE", ("double", "integer", "decimal")),
     "date": Scalar("TIMESTAMP_LTZ", ("date",)),
     "binary": Scalar("BINARY", ("binary",)),
 }
 
+CONTAINERS = ("object", "array")
+
+# A value in the map of an ``object`` or ``array`` has these members, and for a container also
+# ``object`` or ``array`` with the number of its own entries.
+ANY_SCALAR = Mixed(
+    {kind: "digits" if kind == "decimal" else kind for kind in values.SCALAR_KINDS},
+    {"number": "number"},
+)
+
 # From this many members of one type on, an object decodes them in a loop. That keeps the plan of a
 # wide object small.
 _LOOP_FROM = 4
@@ -103,6 +128,24 @@ def members_of(struct: str, fields: Fields) -> dict[str, str]:
     return {name: f"{struct}.{quote_name(column)}" for name, column in column_names(fields).items()}
 
 
+def column_type(field: Field) -> str:
+    """The SQL type of the column that a field is decoded into."""
+    if isinstance(field, Mixed):
+        return column_type(field.members)
+    if isinstance(field, list):
+        return f"ARRAY<{column_type(field[0])}>"
+    if isinstance(field, dict):
+        names = column_names(field)
+        members = (f"{quote_name(names[name])}: {column_type(field[name])}" for name in field)
+        return f"STRUCT<{', '.join(members)}>"
+    if field in CONTAINERS:
+        entry = ANY_SCALAR.members | dict.fromkeys(CONTAINERS, "integer")
+        return f"MAP<STRING, {column_type(entry)}>"
+    if field in SCALARS:
+        return SCALARS[field].sql_type
+    return "VARIANT" if field == "value" else "STRING"
+
+
 def parsed_type(field: Field, renamed: bool = False) -> str:
     """The type to parse a field into before :func:`decode`."""
     if isinstance(field, list):
@@ -133,26 +176,24 @@ def decode(parsed: str, field: Field, depth: int = 0) -> str:
         element = f"_element{depth}"
         decoded = decode(element, field[0], depth + 1)
         return parsed if decoded == element else f"transform({parsed}, {element} -> {decoded})"
+    if isinstance(field, Mixed):
+        return _decode_mixed(parsed, field, {})
+    if field in CONTAINERS:
+        return paths.flatten(parsed, field, _decode_entry)
     if field == "value" or _is_always_plain(field):
         return parsed
     if field == "string":
         return f"CAST({parsed} AS STRING)"
-
-    name, forms = field if isinstance(field, Inferred) else (field, None)
-    if name == "null":
-        return "CAST(NULL AS STRING)"
-    if name == "id":
-        return values.id_text(parsed, forms)
-    if name == "json":
-        return values.json_text(parsed, forms)
-    sql_type, kinds = SCALARS[name]
     if tags := _only_tags(field):
+        sql_type = SCALARS[field.name].sql_type
         return coalesce([f"try_cast({tag.read_parsed(parsed)} AS {sql_type})" for tag in tags])
-    return values.read_scalar(parsed, kinds, sql_type, forms)
+    return _read_single(parsed, field)
 
 
 def read_value(value: str, field: Field) -> str:
     """Read a VARIANT as declared. Whatever does not fit is null and spoils nothing around it."""
+    if isinstance(field, Inferred):
+        return _read_single(value, field)
     if parsed_type(field) == "VARIANT":
         return decode(value, field)
     parsed = with_column_names(values.cast(value, parsed_type(field)), field)
@@ -162,73 +203,39 @@ def read_value(value: str, field: Field) -> str:
     return let("_object", untagged, decode("_object", field))
 
 
-def convert(column: str, stored: Field, wanted: Field, depth: int = 0) -> str:
-    """Read a column that was decoded as ``stored`` as if its documents had been read as ``wanted``.
+def _read_single(value: str, field: str | Inferred) -> str:
+    name, forms = field if isinstance(field, Inferred) else (field, None)
+    if name == "null":
+        return "CAST(NULL AS STRING)"
+    if name == "id":
+        return values.id_text(value, forms)
+    sql_type, kinds = SCALARS[name]
+    return values.read_scalar(value, kinds, sql_type, forms)
+
 
-    This widens old rows when a table's schema grows, and picks one kind out of a mixed column.
-    """
-    if _same_layout(stored, wanted):
-        return column
-    if stored == "null":
-        return f"CAST(NULL AS {column_type(wanted)})"
-    if isinstance(stored, list) and isinstance(wanted, list):
-        element = f"_stored{depth}"
-        converted = convert(element, stored[0], wanted[0], depth + 1)
-        return f"transform({column}, {element} -> {converted})"
-    if isinstance(stored, dict) and isinstance(wanted, dict):
-        sources = members_of(column, stored)
-        members = {
-            new: convert(sources.get(name, "NULL"), stored.get(name, "null"), wanted[name], depth)
-            for name, new in column_names(wanted).items()
-        }
-        return unless_null(column, f"CAST({named_struct(members)} AS {column_type(wanted)})")
-    if _widens(stored, wanted):
-        return f"CAST({column} AS {column_type(wanted)})"
-    text = as_json(column, stored, depth)
-    if wanted == "json":
-        return text
-    return let("_value", f"parse_json({text})", read_value("_value", wanted))
-
-
-def as_json(column: str, field: Field, depth: int = 0) -> str:
-    """A decoded column as the JSON text of a ``json`` field. Null members are left out."""
-    if isinstance(field, list):
-        element = f"_stored{depth}"
-        texts = f"transform({column}, {element} -> {as_json(element, field[0], depth + 1)})"
-        return f"concat('[', array_join({texts}, ',', 'null'), ']')"
-    if isinstance(field, dict):
-        members = []
-        for name, member in sorted(column_names(field).items()):
-            label = quote_text(json.dumps(name, ensure_ascii=False) + ":")
-            text = as_json(f"{column}.{quote_name(member)}", field[name], depth)
-            members.append(f"concat({label}, {text})")
-        return unless_null(column, f"concat('{{', concat_ws(',', {', '.join(members)}), '}}')")
-    if field in ("string", "text", "id"):
-        return f"to_json(CAST({column} AS VARIANT))"
-    if field in ("double", "number"):
-        return values.double_json(column)
-    if field == "objectid":
-        return _wrap('{"$oid":"%s"}', column)
-    if field == "decimal":
-        return _wrap('{"$numberDecimal":"%s"}', f"to_json(CAST({column} AS VARIANT))")
-    if field == "binary":
-        return _wrap('{"$binary":{"base64":"%s","subType":"00"}}', base64_text(column))
-    if field == "date":
-        return _date_json(column)
-    return f"CAST({column} AS STRING)"
+def _decode_entry(value: str) -> str:
+    """Any VARIANT as a value of the map of an ``object`` or ``array``."""
+    sizes = {
+        "object": f"bigint(array_size(map_keys({values.members(value)})))",
+        "array": f"bigint(array_size({values.elements(value)}))",
+    }
+    return _decode_mixed(value, ANY_SCALAR, sizes)
 
 
-def column_type(field: Field) -> str:
-    """The SQL type of the column that a field is decoded into."""
-    if isinstance(field, list):
-        return f"ARRAY<{column_type(field[0])}>"
-    if isinstance(field, dict):
-        names = column_names(field)
-        members = (f"{quote_name(names[name])}: {column_type(field[name])}" for name in field)
-        return f"STRUCT<{', '.join(members)}>"
-    if field in SCALARS:
-        return SCALARS[field].sql_type
-    return "VARIANT" if field == "value" else "STRING"
+def _decode_mixed(value: str, field: Mixed, other_kinds: dict[str, str]) -> str:
+    """The value's kind is found once, so that only the members that take it are evaluated."""
+
+    def if_kind(kinds: Iterable[str], sql: str) -> str:
+        return f"IF(_kind IN ({text_list(kinds)}), {sql}, NULL)"
+
+    members = {kind: if_kind([kind], read_value(value, own)) for kind, own in field.kinds.items()}
+    for name, reading in field.readings.items():
+        kinds = SCALARS[name].kinds if name in SCALARS else field.kinds
+        members[name] = if_kind(kinds, read_value(value, reading))
+    members |= {kind: if_kind([kind], sql) for kind, sql in other_kinds.items()}
+    is_empty = " AND ".join(f"_struct.{quote_name(name)} IS NULL" for name in members)
+    struct = let("_struct", named_struct(members), f"IF({is_empty}, NULL, _struct)")
+    return unless_null(value, let("_kind", values.kind_of(value), struct))
 
 
 def _is_always_plain(field: Field) -> bool:
@@ -248,45 +255,20 @@ def _decode_members(parsed: str, fields: Fields, depth: int) -> str:
     for name, column in column_names(fields).items():
         sources[column] = f"{parsed}.{quote_name(column)}"
         members[column] = decode(sources[column], fields[name], depth + 1)
-        if members[column] != sources[column] and isinstance(fields[name], (str, Inferred)):
-            alike[fields[name]].append(column)
+        if members[column] != sources[column] and not isinstance(fields[name], (dict, list)):
+            alike[decode("_looping", fields[name])].append(column)
     if members == sources:
         return parsed
 
     loops, looped = {}, f"_looped{depth}"
-    for field, columns in alike.items():
+    for decoded, columns in alike.items():
         if len(columns) >= _LOOP_FROM:
             loop, raw = f"loop{len(loops)}", ", ".join(sources[column] for column in columns)
-            loops[loop] = f"transform(array({raw}), _member -> {decode('_member', field)})"
+            loops[loop] = f"transform(array({raw}), _looping -> {decoded})"
             members.update({name: f"{looped}.{loop}[{n}]" for n, name in enumerate(columns)})
     struct = named_struct(members)
     return unless_null(parsed, let(looped, named_struct(loops), struct) if loops else struct)
 
 
-def _same_layout(one: Field, other: Field) -> bool:
-    # Unlike dicts, structs differ if their members come in another order.
-    return json.dumps(one) == json.dumps(other)
-
-
-def _widens(stored: Field, wanted: Field) -> bool:
-    if not all(isinstance(field, str) and field in SCALARS for field in (stored, wanted)):
-        return False
-    return set(SCALARS[stored].kinds) <= set(SCALARS[wanted].kinds)
-
-
-def _date_json(column: str) -> str:
-    # Epoch milliseconds reach every year, but only ISO text holds microseconds.
-    epoch = _wrap('{"$date":{"$numberLong":"%s"}}', f"CAST(unix_millis({column}) AS STRING)")
-    pattern = quote_text("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    options = f"map('timeZone', 'UTC', 'timestampFormat', {pattern})"
-    iso = f"to_json({named_struct({'$date': column})}, {options})"
-    return f"IF(unix_micros({column}) % 1000 != 0, {iso}, {epoch})"
-
-
-def _wrap(template: str, text: str) -> str:
-    before, after = template.split("%s")
-    return f"concat({quote_text(before)}, {text}, {quote_text(after)})"
-
-
 def _fold_case(name: str) -> str:
     return name.upper().lower()

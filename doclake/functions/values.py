@@ -56,7 +56,7 @@ _INTEGER = r"[+-]?\d{1,38}"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?"
 _OFFSET = r"Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?"
 _DAY = r"(?!0000)\d\d\d\d-(?:0[1-9]|1[0-2])-(?:[12]\d|0[1-9]|3[01])"
-_INSTANT = rf"{_DAY}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?(?:{_OFFSET})"
+_INSTANT = rf"{_DAY}T(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?:{_OFFSET})"
 _EPOCH_MILLIS = r"[+-]?\d{1,15}"
 _BASE64 = r"(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
 
@@ -65,6 +65,9 @@ _DOUBTFUL = r"[+-]?\d{19}|\d{4}-(?:02-29|02-3|(?:0[469]|11)-31)"
 
 _ESCAPED_DOLLAR = r"\u0024"
 
+# Spark reads a time with an offset only if it has seconds, which start at the 17th character.
+_WITH_SECONDS = "regexp_replace({}, '^(?=[Z+-])', ':00', 17)"
+
 # The Extended JSON tags. A decimal stays text here because its column type decides how many digits
 # it may have.
 TAGS = (
@@ -73,16 +76,22 @@ TAGS = (
     Tag("integer", "$numberLong", _INTEGER, "try_cast({} AS BIGINT)"),
     Tag("double", "$numberDouble", f"{_NUMBER}|NaN|-?Infinity", "CAST({} AS DOUBLE)"),
     Tag("decimal", "$numberDecimal", _NUMBER, "{}"),
-    Tag("date", "$date", _INSTANT, "try_cast({} AS TIMESTAMP_LTZ)"),
+    Tag("date", "$date", _INSTANT, f"try_cast({_WITH_SECONDS} AS TIMESTAMP_LTZ)"),
     Tag("date", "$date.$numberLong", _EPOCH_MILLIS, "timestamp_millis(CAST({} AS BIGINT))"),
     Tag("binary", "$binary.base64", _BASE64, "unbase64({})"),
 )
 
 TAG_KINDS = {tag.route.split(".")[0]: tag.kind for tag in TAGS}
 
+SCALAR_KINDS = ("string", "objectid", "integer", "decimal", "double", "boolean", "date", "binary")
 NUMBER_KINDS = ("integer", "double", "decimal")
 KEY_KINDS = ("objectid", "string", "integer")
 
+# The limits of Spark's JSON parser. A line that exceeds one is damaged.
+MAX_NESTING = 998
+MAX_NUMBER_DIGITS = 1000
+MAX_NAME_LENGTH = 50_000
+
 # The forms of an untagged value and of a tag that has no string at the end of its route.
 PLAIN = "plain"
 MALFORMED = "malformed"
@@ -120,6 +129,17 @@ def members(value: str) -> str:
     return f"IF({tag_kind(value)} IS NULL, {cast(value, 'MAP<STRING, VARIANT>')}, NULL)"
 
 
+def member(value: str, name: str) -> str:
+    """One member of an object as a VARIANT; null for tags and all other values."""
+    found = members(value) if name in TAG_KINDS else cast(value, "MAP<STRING, VARIANT>")
+    return f"{found}[{quote_text(name)}]"
+
+
+def elements(value: str) -> str:
+    """The elements of an array as VARIANTs; null for all other values."""
+    return cast(value, "ARRAY<VARIANT>")
+
+
 def tag_kind(value: str) -> str:
     """The kind of a tag, good or bad; null for any other value."""
     kinds = ", ".join(f"{text_array([name])}, '{kind}'" for name, kind in TAG_KINDS.items())
@@ -154,22 +174,7 @@ def id_text(value: str, forms: Forms = None) -> str:
     else compact JSON with members in name order. Nulls and bad tags give null.
     """
     scalar = read_scalar(value, KEY_KINDS, "STRING", forms)
-    return unless_null(value, coalesce([scalar, _remaining_json(value, KEY_KINDS, forms)]))
-
-
-def json_text(value: str, forms: Forms = None) -> str:
-    """The value as JSON text that still shows its kind, for columns that mix kinds.
-
-    Strings keep their quotes and numbers lose the tags they can do without. Nulls and bad tags
-    give null.
-    """
-    routes = [tag.route for tag in tags_among(forms)]
-    texts = [
-        read_scalar(value, ["integer"], "STRING", routes),
-        double_json(read_scalar(value, ["double"], "DOUBLE", routes)),
-        _remaining_json(value, ["integer", "double"], forms),
-    ]
-    return unless_null(value, coalesce(texts))
+    return unless_null(value, coalesce([scalar, _other_key(value, forms)]))
 
 
 def double_json(number: str) -> str:
@@ -202,14 +207,24 @@ def _type_start(value: str) -> str:
     return f"substring(schema_of_variant({value}), 1, 4)"
 
 
-def _remaining_json(value: str, already_read: Sequence[str], forms: Forms) -> str:
-    """Compact JSON, or null for nulls, bad tags and tags of a kind that was ``already_read``."""
+def _other_key(value: str, forms: Forms) -> str:
+    """Compact JSON, or null for nulls, bad tags and the tags of :data:`KEY_KINDS`."""
     is_lost = f"is_variant_null({value})"
     if forms is None or set(forms) - {PLAIN}:
-        tags = (tag for tag in tags_among(forms) if tag.kind not in already_read)
+        tags = (tag for tag in tags_among(forms) if tag.kind not in KEY_KINDS)
         unreadable = (f"{tag.read(value)} IS NULL" for tag in tags)
         is_lost += " OR " + " AND ".join([f"{tag_kind(value)} IS NOT NULL", *unreadable])
-    # Spark prints 4.0 as 4, which would read back as an integer.
-    whole_fraction = quote_text(r"^DECIMAL\((\d|1[0-8]),0\)")
-    point = f"IF(schema_of_variant({value}) RLIKE {whole_fraction}, '.0', '')"
-    return f"IF({is_lost}, NULL, concat(to_json({value}), {point}))"
+    return f"IF({is_lost}, NULL, {_compact_json(value)})"
+
+
+def _compact_json(value: str) -> str:
+    """Spark prints 4.0 as 4, so the point is put back wherever the value's type shows a fraction.
+
+    Members are found by name, in the type written out after the text. Array elements have no type
+    of their own, so theirs stays lost.
+    """
+    whole_fraction = r"DECIMAL\((?:\d|1[0-8]),0\)"
+    member = rf'"([^"]*)":-?\d++(?=[,}}].*\n.*[< ]`?\1`?: {whole_fraction})'
+    number = rf"\A-?\d++(?=\n{whole_fraction})|{member}"
+    typed = rf"concat(to_json({value}), '\n', schema_of_variant({value}))"
+    return rf"substring_index(regexp_replace({typed}, {quote_text(number)}, '$0.0'), '\n', 1)"

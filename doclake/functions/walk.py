@@ -19,7 +19,15 @@ from decimal import Decimal
 from itertools import chain, repeat
 from typing import Any, NamedTuple
 
-from doclake.functions.values import MALFORMED, PLAIN, TAG_KINDS, TAGS
+from doclake.functions.values import (
+    MALFORMED,
+    MAX_NAME_LENGTH,
+    MAX_NESTING,
+    MAX_NUMBER_DIGITS,
+    PLAIN,
+    TAG_KINDS,
+    TAGS,
+)
 
 Steps = tuple[str | None, ...]
 
@@ -32,6 +40,12 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # Any escape in a JSON string. The group is half a surrogate pair, which Spark reads as "?".
 _ESCAPE = re.compile(r"\\(?:ud[89ab]..\\ud[c-f]..|((?-i:u)d[89a-f][0-9a-f]{2})|.)", re.IGNORECASE)
 
+# A token of valid JSON: a string, with a colon if it is a name, a number or a bracket.
+_TOKEN = re.compile(r'("(?:[^"\\]|\\.)*+")(\s*:)?|(\d[\d.eE+-]*)|[][{}]')
+
+# Makes all opening brackets alike, and all characters of numbers.
+_OUTLINE = bytes.maketrans(b"{123456789.eE+-", b"[" + b"0" * 14)
+
 
 class Found(NamedTuple):
     """The values of one kind at the end of some steps, and the number of each one's document."""
@@ -59,7 +73,8 @@ def parse(text: str | None) -> dict | None:
         document = json.loads(text, parse_constant=_refuse if is_suspect else None)
     except (ValueError, RecursionError):
         return None
-    return document if type(document) is dict else None
+    is_too_much = len(text) > MAX_NESTING and _exceeds_parser_limits(text)
+    return document if type(document) is dict and not is_too_much else None
 
 
 def kind_of(value: Any) -> str:
@@ -125,6 +140,23 @@ def walk(documents: Iterable[dict | None]) -> Iterator[Found]:
                 pending.append(((*steps, None), list(chain.from_iterable(values)), list(repeated)))
 
 
+def _exceeds_parser_limits(text: str) -> bool:
+    """Whether Spark's parser, which builds the rows and so decides, refuses this valid JSON."""
+    outline = text.encode().translate(_OUTLINE)
+    is_modest = len(outline) <= MAX_NAME_LENGTH and outline.count(b"[") <= MAX_NESTING
+    if is_modest and b"0" * MAX_NUMBER_DIGITS not in outline:
+        return False
+    depth = 0
+    for token in _TOKEN.finditer(text):
+        string, colon, number = token.groups("")
+        depth += (token[0] in "[{") - (token[0] in "]}")
+        name_length = len(json.loads(string).encode("utf-16-le")) // 2 if colon else 0
+        n_digits = sum(map(str.isdigit, number))
+        if depth > MAX_NESTING or name_length > MAX_NAME_LENGTH or n_digits > MAX_NUMBER_DIGITS:
+            return True
+    return False
+
+
 def _members(steps: Steps, objects: list[dict], owners: list[int]) -> list[tuple]:
     """The steps, values and owners of each member name."""
     fields = defaultdict(lambda: ([], []))

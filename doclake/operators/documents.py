@@ -22,11 +22,14 @@ from doclake.functions.fields import (
 )
 from doclake.functions.sql_text import evaluate_once, named_struct, quote_name, quote_text
 from doclake.functions.values import PLAIN
+from doclake.storage.scratch import materialize
 
 # Spark's JSON parser stops after the first value and ignores what follows. So a line is parsed as
 # the first element of a list, and it is a document only if this marker comes back as the second.
 _END_MARKER = "end_of_line_5d1c9a7e40b3"
 
+_EMPTY_OBJECT = r"\A\s*\{\s*\}"
+
 _ANY_TEXT = Inferred("string", (PLAIN,))
 
 _DOCUMENT = (
@@ -109,6 +112,17 @@ def read_members(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def count_lines(lines: DataFrame) -> DataFrame:
+    """One row: the ``documents``, the ``damaged_lines``, and whether a document ``has_fields``."""
+    has_fields = f"NOT doc RLIKE {quote_text(_EMPTY_OBJECT)} AS has_fields"
+    marked = lines.where("doc IS NOT NULL").selectExpr("doc", has_fields)
+    return read_lines(marked, {}, ["has_fields"]).selectExpr(
+        "count_if(is_document) AS documents",
+        "count_if(NOT is_document) AS damaged_lines",
+        "count_if(is_document AND has_fields) > 0 AS has_fields",
+    )
+
+
 def last_copies(documents: DataFrame, count_as: str | None = None) -> DataFrame:
     """Keep, whole, the row with the highest ``line_id`` of each non-null ``_id``.
 
@@ -128,6 +142,29 @@ def last_copies(documents: DataFrame, count_as: str | None = None) -> DataFrame:
     )
 
 
+def last_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold the last copy of their id, each with the id's ``n_copies``.
+
+    This is :func:`last_copies` for whole documents. The copies are compared by id and position
+    alone, and only the lines that are not the sole copy of an id are looked up afterwards. If those
+    are few, no text is shuffled.
+    """
+    ids = materialize(read_lines(lines, {"_id": "id"}, ["line_id"]).select("line_id", "_id"))
+    totals = ids.groupBy("_id").agg(F.max("line_id").alias("last"), F.count("*").alias("n_copies"))
+    repeated = ids.join(materialize(totals.where("n_copies > 1")), "_id")
+    verdicts = (
+        repeated.selectExpr("line_id", "IF(line_id = last, n_copies, 0) AS n_copies")
+        .union(ids.where("_id IS NULL").selectExpr("line_id", "0"))
+        .groupBy("line_id", "n_copies")
+        .agg(F.count("*").alias("_deliveries"))
+    )
+    verdicts = materialize(verdicts)
+    once = lines.join(verdicts, "line_id", "left").fillna({"n_copies": 1, "_deliveries": 1})
+    redelivered = lines.join(verdicts.where("n_copies > 0 AND _deliveries > 1"), "line_id")
+    kept = once.where("n_copies > 0 AND _deliveries = 1").union(redelivered.distinct())
+    return kept.select(*lines.columns, "n_copies")
+
+
 def read_last_copies(lines: DataFrame, fields: Fields, keep: Sequence[str] = ()) -> DataFrame:
     """The last copy of every id in ``lines``: ``_id``, ``line_id``, ``keep`` and ``fields``."""
     return last_copies(read_documents(lines, {"_id": "id", **fields}, ["line_id", *keep]))

@@ -6,10 +6,11 @@ case, and reads ``12`` and ``"12"`` as the same text once a field has both.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from doclake.functions.contents import tally_sightings
@@ -17,20 +18,21 @@ from doclake.functions.fields import SCALARS
 from doclake.functions.sql_text import text_array
 from doclake.functions.text import path_of
 from doclake.functions.values import PLAIN
-from doclake.operators.schemas import MAX_MEMBERS, DocumentSchema, Sighting
+from doclake.operators.schemas import STRUCT_COLUMNS, DocumentSchema, Sighting
 from doclake.storage.scratch import materialize
 
-# The most pairs of path and kind that a schema is built from.
-MAX_SIGHTINGS = 50_000
+# A census up to this size is fetched as it is. In a larger one, the executors first pick out the
+# objects that become maps, since a schema need not know what is inside those.
+SIGHTINGS_AT_ONCE = 20_000
+
+# An object is open-ended if it has at least so many names, of which it usually holds a small share.
+_OPEN_ENDED_NAMES = 16
+_OPEN_ENDED_SHARE = 1 / 8
 
 # What the schema report calls each SQL type.
 _TYPE_NAMES = {"DECIMAL(38,18)": "decimal", "TIMESTAMP_LTZ": "timestamp"}
 
 
-class SchemaTooWideError(ValueError):
-    """A collection has more fields than one table can have columns."""
-
-
 @dataclass(frozen=True)
 class Census:
     """What one pass over a collection's lines found."""
@@ -42,17 +44,47 @@ class Census:
 
 def take_census(lines: DataFrame) -> Census:
     """Count documents and damaged lines and find every path and kind, in one pass."""
-    counts = tally_sightings(lines).groupBy(*Sighting._fields).agg(F.sum("n").alias("n"))
-    rows = counts.take(MAX_SIGHTINGS + 1)
-    if len(rows) > MAX_SIGHTINGS:
-        rows = _fold_crowded_objects(materialize(counts)).take(MAX_SIGHTINGS + 1)
-    if len(rows) > MAX_SIGHTINGS:
-        raise SchemaTooWideError(f"more than {MAX_SIGHTINGS} fields; read them by declaration")
-
+    counts = count_sightings(lines)
+    rows = counts.take(SIGHTINGS_AT_ONCE + 1)
+    if len(rows) > SIGHTINGS_AT_ONCE:
+        rows = fold_wide_objects(materialize(counts)).collect()
     totals = {row.kind: row.n for row in rows if not row.steps}
-    sightings = (Sighting(tuple(steps), *rest) for steps, *rest, _ in rows if steps)
-    ordered = tuple(sorted(sightings, key=_key_first_then_by_name))
-    return Census(totals.get("document", 0), totals.get("damaged", 0), ordered)
+    sightings = sightings_in([*rows, *_open_ended_objects(rows)])
+    return Census(totals.get("document", 0), totals.get("damaged", 0), sightings)
+
+
+def count_sightings(lines: DataFrame) -> DataFrame:
+    """The number ``n`` of values for each :class:`Sighting`, however many there are."""
+    return tally_sightings(lines).groupBy(*Sighting._fields).agg(F.sum("n").alias("n"))
+
+
+def sightings_in(rows: Sequence[tuple]) -> tuple[Sighting, ...]:
+    """The sightings in fetched counts, in an order that does not depend on that of the lines."""
+    sightings = {Sighting(tuple(steps), *rest) for steps, *rest, _ in rows if steps}
+    return tuple(sorted(sightings, key=_key_first_then_by_name))
+
+
+def fold_wide_objects(counts: DataFrame, keep_arrays: bool = False) -> DataFrame:
+    """Replace what stored ``counts`` say about the inside of wide objects by one note on each.
+
+    An object is wide if it holds more fields than a struct should, and no object inside it is to
+    blame for that. With ``keep_arrays``, an object's inside ends at the elements of its arrays.
+    """
+    below = "slice(steps, n + 1, size(steps))"
+    is_inside = f"forall({below}, name -> name IS NOT NULL)" if keep_arrays else "step IS NOT NULL"
+    above = f"IF(n > 0 AND {is_inside}, slice(steps, 1, n), NULL)"
+    objects = f"array_compact(transform(steps, (step, n) -> {above}))"
+    while True:
+        places = counts.select("steps").distinct()
+        around = places.selectExpr("steps", f"explode({objects}) AS object")
+        wide = materialize(around.groupBy("object").count().where(f"count > {STRUCT_COLUMNS}"))
+        if wide.isEmpty():
+            return counts
+        blamed = wide.selectExpr("object AS steps").selectExpr(f"explode({objects}) AS object")
+        innermost = materialize(wide.join(blamed, "object", "left_anti"))
+        buried = around.join(innermost, "object", "left_semi")
+        notes = innermost.select("object", *map(F.lit, ("object", PLAIN, "object", 0)))
+        counts = materialize(counts.join(buried, "steps", "left_anti").union(notes))
 
 
 def infer_schema(lines: DataFrame, sampling_ratio: float = 1.0, seed: int = 0) -> DocumentSchema:
@@ -122,18 +154,19 @@ def _data_type() -> str:
              ELSE 'string' END"""
 
 
-def _fold_crowded_objects(counts: DataFrame) -> DataFrame:
-    """Replace what lies below objects with too many names by one note on each."""
-    crowded = materialize(
-        counts.where("size(steps) > 1")
-        .groupBy(F.expr("slice(steps, 1, size(steps) - 1) AS ancestor"))
-        .agg(F.expr("count(DISTINCT element_at(steps, -1)) AS names"))
-        .where(f"names > {MAX_MEMBERS}")
-    )
-    noted = counts.union(crowded.select("ancestor", *map(F.lit, ("object", PLAIN, "struct", 0))))
-    prefixes = "explode(transform(steps, (step, n) -> slice(steps, 1, n))) AS ancestor"
-    buried = noted.selectExpr("steps", prefixes).join(crowded, "ancestor", "left_semi")
-    return noted.join(buried, "steps", "left_anti")
+def _open_ended_objects(rows: Sequence[Row]) -> Iterator[tuple]:
+    """A note on each object that uses data as names, which is a map however few they still are."""
+    n_objects, n_members, names = Counter(), Counter(), defaultdict(set)
+    for row in rows:
+        steps = tuple(row.steps)
+        n_objects[steps] += row.n * (row.kind == "object")
+        if len(steps) > 1 and steps[-1] is not None:
+            n_members[steps[:-1]] += row.n
+            names[steps[:-1]].add(steps[-1])
+    for steps, own in names.items():
+        share = n_members[steps] / (len(own) * n_objects[steps])
+        if len(own) >= _OPEN_ENDED_NAMES and share <= _OPEN_ENDED_SHARE:
+            yield steps, "object", PLAIN, "object", 0
 
 
 def _key_first_then_by_name(sighting: Sighting) -> tuple:

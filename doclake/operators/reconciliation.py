@@ -2,67 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doclake.functions.contents import tally_values
-from doclake.functions.fields import Field, members_of
-from doclake.functions.sql_text import named_struct, quote_name, quote_text
+from doclake.functions.conversions import as_json
+from doclake.functions.fields import column_names
+from doclake.functions.sql_text import named_struct, quote_name
 from doclake.functions.text import path_of
-from doclake.functions.walk import Steps
 from doclake.operators.schemas import DocumentSchema
-from doclake.storage.scratch import materialize
 
 
 def reconcile_fields(lines: DataFrame, rows: DataFrame, schema: DocumentSchema) -> DataFrame:
     """Per ``path``, the non-null ``source_values``, the ``bad_tags`` and the ``table_values``.
 
-    A path ``matches`` if bad tags account for the whole difference. A field that the table keeps
-    as text counts as one value, and what lies inside it gets no row.
+    A path ``matches`` if bad tags account for the whole difference. The table's rows are written
+    out as documents again and counted like the source's, so every value counts wherever it is
+    stored: in a column of its own, among mixed kinds or in a map. A key is one value.
     """
-    stored = materialize(_count_stored(rows, schema))
-    source = (
-        tally_values(lines)
-        .groupBy("steps")
-        .agg(F.sum("n").alias("source_values"), F.sum("n_bad").alias("bad_tags"))
-        .withColumn("parent", F.slice("steps", 1, F.size("steps") - 1))
-        .join(stored.where("is_nested").selectExpr("steps AS parent"), "parent", "left_semi")
-    )
+    names = zip(column_names(schema.fields).values(), map(quote_name, schema.columns.values()))
+    stored = rows.selectExpr(f"{named_struct(dict(names))} AS document")
+    rewritten = stored.selectExpr(f"{as_json('document', schema.fields)} AS doc")
+    in_source = tally_values(lines).toDF("steps", "source_values", "bad_tags")
+    in_table = tally_values(rewritten).selectExpr("steps", "n - n_bad AS table_values")
+    keys = [name for name, field in schema.fields.items() if field == "id"]
+    counts = ("source_values", "bad_tags", "table_values")
     return (
-        source.join(stored.where("size(steps) > 0"), "steps", "full")
-        .selectExpr(f"{path_of('steps')} AS path", "source_values", "bad_tags", "table_values")
-        .fillna(0)
+        in_source.unionByName(in_table, allowMissingColumns=True)
+        .where((F.size("steps") == 1) | ~F.col("steps")[0].isin(keys))
+        .groupBy("steps")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+        .selectExpr(f"{path_of('steps')} AS path", *counts)
         .withColumn("matches", F.col("source_values") - F.col("bad_tags") == F.col("table_values"))
     )
-
-
-def _count_stored(rows: DataFrame, schema: DocumentSchema) -> DataFrame:
-    """The non-null values at the end of all ``steps`` that the schema has, from one scan."""
-    counts = [((), schema.fields, "1")]
-    for name, column in schema.columns.items():
-        counts += _counts_in_row(quote_name(column), schema.fields[name], (name,))
-
-    totals = []
-    for steps, field, count in counts:
-        names = ", ".join("NULL" if step is None else quote_text(step) for step in steps)
-        total = {
-            "steps": f"CAST(array({names}) AS ARRAY<STRING>)",
-            "is_nested": str(isinstance(field, (dict, list))),
-            "table_values": f"sum({count})",
-        }
-        totals.append(named_struct(total))
-    return rows.selectExpr(f"array({', '.join(totals)}) AS totals").select(F.inline("totals"))
-
-
-def _counts_in_row(column: str, field: Field, steps: Steps) -> Iterator[tuple[Steps, Field, str]]:
-    """For a field and each one below it, SQL that counts its non-null values in one row."""
-    yield steps, field, f"IF({column} IS NULL, 0, 1)"
-    if isinstance(field, dict):
-        for name, member in members_of(column, field).items():
-            yield from _counts_in_row(member, field[name], (*steps, name))
-    elif isinstance(field, list):
-        element = f"_element{len(steps)}"
-        for *below, count in _counts_in_row(element, field[0], (*steps, None)):
-            yield *below, f"coalesce(aggregate({column}, 0, (_n, {element}) -> _n + {count}), 0)"

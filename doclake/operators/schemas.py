@@ -7,6 +7,7 @@ This half of inference touches no data. The pass over the documents is in
 from __future__ import annotations
 
 import dataclasses
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,115 +15,114 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from doclake.functions.fields import SCALARS, Field, Fields, Inferred, column_names, convert
+from doclake.functions.conversions import convert
+from doclake.functions.fields import CONTAINERS, Field, Fields, Inferred, Mixed, column_names
 from doclake.functions.sql_text import quote_name
-from doclake.functions.values import PLAIN
+from doclake.functions.values import NUMBER_KINDS, PLAIN, SCALAR_KINDS
 from doclake.functions.walk import Steps
 from doclake.operators.documents import read_documents
 
-# An object with more names than this uses data as names, and one that lies deeper than this is a
-# tree. Either is stored whole as JSON text, because a column per path would not be a usable table.
-MAX_MEMBERS = 500
-MAX_DEPTH = 24
+# A struct with more columns inside than this, or one nested deeper, would not make a usable table.
+# Such a container is stored as a map of paths instead, which holds the same decoded values.
+STRUCT_COLUMNS = 500
+STRUCT_LEVELS = 24
 
-# The declarations that are out of the question once a value was too long for some column type.
-_RULED_OUT = {
-    "double": ("double", "number"),
-    "decimal": ("decimal", "double", "number"),
-    "struct": (),
-}
+# In the plan, a level of mixed kinds is as deep as this many plain ones.
+_LEVELS_IF_MIXED = 4
+
+_REFERENCE_NAME = re.compile(r"(?:^|_)ids?$|I[dD]s?$")
 
 
 class Sighting(NamedTuple):
-    """A kind of value that occurs at the end of some steps, and the form it is written in."""
+    """A kind of value that occurs at the end of some steps, and the form it is written in.
+
+    ``needs`` names a declaration that must replace the kind's usual one.
+    """
 
     steps: Steps
     kind: str
     form: str = PLAIN
-    too_long_for: str | None = None
+    needs: str | None = None
 
 
 @dataclass
 class Node:
     """Everything sighted at one place in the documents and below it."""
 
+    name: str = ""
     kinds: set[str] = dataclasses.field(default_factory=set)
     forms: set[str] = dataclasses.field(default_factory=set)
-    too_long_for: set[str] = dataclasses.field(default_factory=set)
+    needs: dict[str, str] = dataclasses.field(default_factory=dict)
     members: dict[str, Node] = dataclasses.field(default_factory=dict)
     element: Node | None = None
 
-    @property
-    def is_crowded(self) -> bool:
-        """Whether this object has too many names to give each a column."""
-        return len(self.members) > MAX_MEMBERS or "struct" in self.too_long_for
+    @classmethod
+    def of(cls, sightings: Iterable[Sighting]) -> Node:
+        """The sightings, arranged like the documents."""
+        root = cls()
+        for sighting in sightings:
+            root.add(sighting)
+        return root
 
     def add(self, sighting: Sighting) -> None:
         """Note a sighting whose steps start here."""
         node = self
         for step in sighting.steps:
             if step is None:
-                node.element = node.element or Node()
+                node.element = node.element or Node(node.name)
                 node = node.element
             else:
-                node = node.members.setdefault(step, Node())
+                node = node.members.setdefault(step, Node(step))
         if sighting.kind != "null":
             node.kinds.add(sighting.kind)
             node.forms.add(sighting.form)
-        if sighting.too_long_for:
-            node.too_long_for.add(sighting.too_long_for)
-
-    def hides(self, steps: Steps) -> bool:
-        """Whether the steps lead into an object that is stored whole."""
-        if len(steps) < 2:
-            return False
-        below = self.element if steps[0] is None else self.members.get(steps[0])
-        return below is not None and (below.is_crowded or below.hides(steps[1:]))
-
-    def declaration(self, expected: Field | None = None, depth: int = 0) -> Field:
-        """The narrowest declaration under which no value sighted here is lost."""
-        if expected == "id":
+        if sighting.needs:
+            node.needs[sighting.kind] = sighting.needs
+
+    def declaration(self, pinned: Field | None = None, depth: int = 0) -> Field:
+        """The declaration under which every value sighted here keeps its kind and its digits."""
+        if pinned == "id":
             return "id"
-        if not self.kinds:
-            return "null"
-        if depth < MAX_DEPTH and self.kinds == {"array"}:
-            inner = expected[0] if isinstance(expected, list) else None
-            return [(self.element or Node()).declaration(inner, depth + 1)]
-        if depth < MAX_DEPTH and self.kinds == {"object"} and self.members and not self.is_crowded:
-            return self.member_declarations(expected if isinstance(expected, dict) else {}, depth)
-        return self.scalar_declaration(self.kinds, expected)
-
-    def member_declarations(self, expected: Fields, depth: int = 0) -> Fields:
-        """The declaration of each member."""
-        return {
-            name: member.declaration(expected.get(name), depth + 1)
-            for name, member in self.members.items()
+        sighted = [kind for kind in (*SCALAR_KINDS, *CONTAINERS) if kind in self.kinds]
+        depth += _LEVELS_IF_MIXED if len(sighted) > 1 else 1
+        kinds = {kind: self._declaration_of(kind, pinned, depth) for kind in sighted}
+        if len(kinds) <= 1:
+            return next(iter(kinds.values()), "null")
+        readings = {
+            "number": len(self.kinds.intersection(NUMBER_KINDS)) > 1,
+            "id": _REFERENCE_NAME.search(self.name),
         }
+        return Mixed(kinds, {name: name for name, is_useful in readings.items() if is_useful})
 
-    def scalar_declaration(self, kinds: set[str], expected: Field | None = None) -> str:
-        """The narrowest single-valued declaration that holds these of the node's kinds."""
-        is_read_as_scalar = isinstance(expected, str) and expected in SCALARS
-        if is_read_as_scalar and len(kinds) > 1 and not kinds <= set(SCALARS[expected].kinds):
-            return "json"
-        ruled_out = {name for limit in self.too_long_for for name in _RULED_OUT[limit]}
-        fitting = (name for name, scalar in SCALARS.items() if kinds <= set(scalar.kinds))
-        return next((name for name in fitting if name not in ruled_out), "json")
-
-    def with_forms(self, field: Field, mixed_forms: set[str] = frozenset()) -> Field:
-        """The node's declaration, with the forms that were sighted at each of its leaves.
+    def member_declarations(self, pinned: Fields, depth: int = 0) -> Fields:
+        """The declaration of each member."""
+        members = self.members.items()
+        return {name: member.declaration(pinned.get(name), depth) for name, member in members}
 
-        The mixed members of an object pool their forms, so that one loop can decode them all.
-        """
+    def with_forms(self, field: Field) -> Field:
+        """The node's declaration, with the forms that were sighted at each of its leaves."""
         if isinstance(field, list):
             return [(self.element or Node()).with_forms(field[0])]
         if isinstance(field, dict):
-            mixed = (self.members[name].forms for name in field if field[name] == "json")
-            pooled = set().union(*mixed)
-            return {name: self.members[name].with_forms(field[name], pooled) for name in field}
-        if field == "id" and self.kinds <= set(SCALARS["text"].kinds):
-            field = "text"
-        forms = self.forms | mixed_forms if field == "json" else self.forms
-        return Inferred(field, tuple(sorted(forms)))
+            return {name: self.members[name].with_forms(field[name]) for name in field}
+
+        def leaf(own: Field) -> Field:
+            is_leaf = isinstance(own, str) and own not in CONTAINERS
+            return Inferred(own, tuple(sorted(self.forms))) if is_leaf else own
+
+        if isinstance(field, Mixed):
+            parts = field.kinds, field.readings
+            return Mixed(*({name: leaf(own) for name, own in part.items()} for part in parts))
+        return leaf("text" if field == "id" and self.kinds <= {"string", "objectid"} else field)
+
+    def _declaration_of(self, kind: str, pinned: Field | None, depth: int) -> Field:
+        if kind not in CONTAINERS or kind in self.needs or kind == pinned or depth > STRUCT_LEVELS:
+            return self.needs.get(kind, kind)
+        if kind == "array":
+            inner = pinned[0] if isinstance(pinned, list) else None
+            return [(self.element or Node()).declaration(inner, depth)]
+        members = self.member_declarations(pinned if isinstance(pinned, dict) else {}, depth)
+        return members if 0 < _n_columns(members) <= STRUCT_COLUMNS else kind
 
 
 @dataclass(frozen=True)
@@ -130,26 +130,27 @@ class DocumentSchema:
     """The columns of a table of documents.
 
     ``carried`` names columns that come from the lines rather than from the documents.
-    ``expected`` declares fields that jobs will read back. Kinds that such a reader must tell apart
-    are then not widened into one type, and references are stored as id text, like ``_id``.
+    ``pinned`` overrides inference for the fields that it declares as ``id``, which are stored as id
+    text like ``_id``, or as ``object``, which are always maps. ``declared`` replaces inference.
     Sightings are only ever added, so columns keep their names and order as a table grows.
     """
 
     sightings: tuple[Sighting, ...] = ()
     carried: tuple[str, ...] = ()
-    expected: Fields = dataclasses.field(default_factory=dict)
+    pinned: Fields = dataclasses.field(default_factory=dict)
+    declared: Fields | None = None
 
     @classmethod
-    def keyed(cls, carried: Sequence[str] = (), expected: Fields | None = None) -> DocumentSchema:
+    def keyed(cls, carried: Sequence[str] = (), pinned: Fields | None = None) -> DocumentSchema:
         """The schema of a table that has an ``_id`` column even before it has a document."""
-        return cls((Sighting(("_id",), "null"),), tuple(carried), expected or {})
+        return cls((Sighting(("_id",), "null"),), tuple(carried), pinned or {})
 
     @classmethod
     def from_state(cls, state: dict[str, Any]) -> DocumentSchema:
         """Restore the schema in a table's state; see :meth:`to_state`."""
         saved = state["schema"]
         sightings = tuple(Sighting(tuple(steps), *rest) for steps, *rest in saved["sightings"])
-        return cls(sightings, tuple(saved["carried"]), saved["expected"])
+        return cls(sightings, tuple(saved["carried"]), saved["pinned"], saved["declared"])
 
     def to_state(self) -> dict[str, Any]:
         """The table state from which later jobs learn how the documents were stored."""
@@ -158,15 +159,12 @@ class DocumentSchema:
     @cached_property
     def tree(self) -> Node:
         """The sightings, arranged like the documents."""
-        root = Node()
-        for sighting in self.sightings:
-            root.add(sighting)
-        return root
+        return Node.of(self.sightings)
 
     @cached_property
     def fields(self) -> Fields:
         """The declaration of every top-level field."""
-        return self.tree.member_declarations({**self.expected, "_id": "id"})
+        return self.declared or self.tree.member_declarations({**self.pinned, "_id": "id"})
 
     @cached_property
     def inferred_fields(self) -> Fields:
@@ -183,10 +181,10 @@ class DocumentSchema:
     def grown(self, sightings: Iterable[Sighting]) -> DocumentSchema:
         """This schema, widened to hold the documents behind ``sightings`` too.
 
-        What lies inside an object that is already stored whole is not noted, or a feed that keeps
-        inventing names would make the schema grow without end.
+        What lies inside a map is not noted, or a feed that keeps inventing names would make the
+        schema grow without end.
         """
-        telling = (sighting for sighting in sightings if not self.tree.hides(sighting.steps))
+        telling = (sighting for sighting in sightings if not _in_map(self.fields, sighting.steps))
         merged = tuple(dict.fromkeys([*self.sightings, *telling]))
         return dataclasses.replace(self, sightings=merged)
 
@@ -224,3 +222,22 @@ class DocumentSchema:
             for name, column in self.columns.items()
         )
         return [*map(quote_name, self.carried), *fields]
+
+
+def _n_columns(field: Field) -> int:
+    if isinstance(field, Mixed):
+        return _n_columns(field.members)
+    if isinstance(field, dict):
+        return sum(map(_n_columns, field.values()))
+    return _n_columns(field[0]) if isinstance(field, list) else 1
+
+
+def _in_map(field: Field | None, steps: Steps) -> bool:
+    """Whether the steps lead into a container that is stored as a map of paths."""
+    for step in steps:
+        kind = "array" if step is None else "object"
+        field = field.kinds.get(kind) if isinstance(field, Mixed) else field
+        if not isinstance(field, list if step is None else dict):
+            return field == kind
+        field = field[0] if step is None else field.get(step)
+    return False

@@ -10,12 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from doclake.functions.contents import has_bad_tag
-from doclake.operators.documents import last_copies, read_documents, read_lines
-from doclake.operators.inference import infer_schema, take_census
+from doclake.functions.fields import Mixed
+from doclake.operators.documents import last_copies, last_lines, read_documents, read_lines
+from doclake.operators.inference import grow_schema, infer_schema, take_census
 from doclake.operators.reconciliation import reconcile_fields
 from doclake.operators.rows import normalize_id
+from doclake.operators.schemas import DocumentSchema
+from doclake.storage.scratch import materialize
 from tests.brute_force import documents as plain
-from tests.helpers import assert_rows, lines_of
+from tests.helpers import assert_rows, lines_of, physical_plan
 from tests.odd_data import DAMAGED_LINES, IDS, STRAYS, TEXTS
 
 KINDS = ("id", "string", "boolean", "integer", "double", "decimal", "date", "binary")
@@ -33,6 +36,8 @@ EDGES = [
     {"$numberDecimal": "-0.0000000000000000005"},
     {"$numberDecimal": "1E+20"},
     {"$date": "2024-02-29T23:59:59.123456-08:00"},
+    {"$date": "2025-03-01T08:05Z"},
+    {"$date": "2025-03-01T08:05-03:30"},
     {"$date": "2025-02-29T00:00:00Z"},
     {"$date": "2025-04-31T00:00:00Z"},
     {"$date": "2025-13-01T00:00:00Z"},
@@ -59,11 +64,43 @@ def test_declared_fields_take_only_their_own_kinds(spark):
 def test_a_column_of_mixed_kinds_loses_no_value(spark):
     lines = lines_of(spark, *({"n": n, **dict.fromkeys(KINDS, v)} for n, v in enumerate(VALUES)))
     schema = infer_schema(lines)
-    assert schema.fields["date"] == "json"
+    assert isinstance(schema.fields["date"], Mixed)
     rows = schema.read(schema.decode(lines), dict(zip(KINDS, KINDS)), ["n"])
     assert_rows(rows, _expected(VALUES))
 
 
+def test_a_map_of_paths_loses_no_value(spark):
+    names = ["a", "A", "a.b", "", "[0]", "back\\slash", "line\nbreak", 'it\'s "x"']
+    declared = {name: [dict(zip(KINDS[1:], KINDS[1:]))] for name in names[2:4]}
+    inner = ([dict.fromkeys(KINDS, value), [], {}, [[None]]] for value in VALUES)
+    lines = lines_of(spark, *({"open": dict.fromkeys(names, each)} for each in inner))
+    schema = grow_schema(DocumentSchema(pinned={"open": "object"}), lines)
+    stored = materialize(schema.decode(lines))
+    assert not reconcile_fields(lines, stored, schema).where("NOT matches").collect()
+    expected = read_documents(lines, {"open": declared}).collect()
+    assert_rows(schema.read(stored, {"open": declared}), expected)
+
+
+def test_compound_keys_keep_the_points_of_their_fractions(spark):
+    keys = [{"a": 1.0}, {"a": 1}, {"a b": -2.0, "c": {"d": 3.0, "e": 3}, "f": '"a b":4}'}, 5.0]
+    rows = read_documents(lines_of(spark, *({"_id": key} for key in keys)), {"_id": "id"})
+    assert_rows(rows, [[plain.read(key, "", "id")] for key in keys])
+
+
+def test_both_parsers_draw_the_same_limits(spark):
+    def extremes(excess):
+        yield '{"number": 0.%s}' % ("1" * (999 + 2 * excess))
+        yield '{"number": -%s}' % ("1" * (1000 + excess))
+        yield '{"open": {"deep": %s}}' % ("[" * (996 + excess) + "]" * (996 + excess))
+        yield '{"open": {"%s": 1}}' % ("n" * (50_000 + excess))
+
+    lines = lines_of(spark, *extremes(0), *extremes(1))
+    flags = [row.is_document for row in read_lines(lines, {"number": "double"}).collect()]
+    assert flags == [True] * 4 + [False] * 4
+    census = take_census(lines)
+    assert (census.documents, census.damaged_lines) == (4, 4)
+
+
 def test_a_field_with_a_single_form_decodes_like_any_other(spark):
     scalars = [value for value in VALUES if plain.kind(value) in KINDS]
     document = {f"field{n}": value for n, value in enumerate(scalars)}
@@ -108,6 +145,13 @@ def test_copies_of_an_id_never_mix(spark):
     assert_rows(last_copies(rows, "n"), [("7", 1, None, 2, 2)])
 
 
+def test_last_lines_are_picked_without_sorting_any_text(spark):
+    lines = lines_of(spark, {"_id": 7}, {"_id": "7"}, {"_id": 8}, {"_id": 9}, {}, "damaged")
+    kept = last_lines(lines.union(lines.where("line_id IN (0, 2)")))
+    assert "Sort" not in physical_plan(kept)
+    assert_rows(kept.drop("doc"), [(1, 3), (2, 2), (3, 1)])
+
+
 @pytest.mark.parametrize(
     ("key", "text"),
     [
@@ -132,7 +176,7 @@ def test_reconciliation_notices_lost_rows_and_lost_fields(spark):
     schema = infer_schema(kept)
     source = lines_of(spark, {"a": [1, 2], "b": 1}, {"a": [3], "c": {"d": 4}})
     result = reconcile_fields(source, schema.decode(kept), schema).select("path", "matches")
-    assert_rows(result, [("a", False), ("a[]", False), ("b", True), ("c", False)])
+    assert_rows(result, [("a", False), ("a[]", False), ("b", True), ("c", False), ("c.d", False)])
 
 
 _NAMES = st.sampled_from(["a", "A", "b", "_id", "a.b", "", "$ref", "it's `x`"])

@@ -3,29 +3,38 @@
 from __future__ import annotations
 
 import json
+from datetime import UTC, datetime
 
 import pytest
 
-from doclake.operators import inference, schemas
-from doclake.operators.inference import SchemaTooWideError, grow_schema, infer_schema
+from doclake.functions.fields import Mixed
+from doclake.jobs.child_tables import split_arrays
+from doclake.jobs.incremental import append_documents
+from doclake.jobs.refresh import refresh_collection
+from doclake.operators.inference import grow_schema, infer_schema
 from doclake.operators.schemas import DocumentSchema
-from tests.helpers import assert_rows, lines_of
+from doclake.plans.dataset import DATABASE, land
+from doclake.storage.documents import read_fields
+from tests.brute_force import documents as plain
+from tests.helpers import assert_rows, export_of, lines_of
 
 OBJECT_ID = {"$oid": "0" * 24}
 PRICE = {"$numberDecimal": "2.50"}
+DAY, DECODED_DAY = {"$date": "2025-03-01T08:05Z"}, datetime(2025, 3, 1, 8, 5, tzinfo=UTC)
+BAD_TAG = {"$numberInt": "12ms"}
 
 # The values of a field, and the declaration that holds them all.
 CASES = [
     ([1, {"$numberLong": "2"}, None], "integer"),
-    ([1, 2.5], "double"),
-    ([1, PRICE], "decimal"),
-    ([2.5, PRICE], "number"),
-    ([2**53 + 1, 2.5], "json"),
-    ([{"$numberDecimal": "1E+30"}], "json"),
-    (["x", OBJECT_ID], "text"),
-    ([12, "12"], "json"),
-    ([[1], {"a": 1}], "json"),
-    ([{}], "json"),
+    ([1, 2.5], Mixed({"integer": "integer", "double": "double"}, {"number": "number"})),
+    ([PRICE, {"$numberDecimal": "1E-18"}, {"$numberDecimal": "none"}], "decimal"),
+    ([PRICE, {"$numberDecimal": "1E-20"}], "digits"),
+    ([{"$numberDecimal": "1E+30"}], "digits"),
+    (["x", OBJECT_ID], Mixed({"string": "string", "objectid": "objectid"}, {})),
+    ([12, "12"], Mixed({"string": "string", "integer": "integer"}, {})),
+    ([[1], {"a": 1}], Mixed({"object": {"a": "integer"}, "array": ["integer"]}, {})),
+    ([{}], "object"),
+    ([{f"name{n}": n} for n in range(20)], "object"),
     ([None], "null"),
     ([[]], ["null"]),
     ([[[True]]], [["boolean"]]),
@@ -34,6 +43,17 @@ CASES = [
 ]
 
 
+@pytest.fixture
+def refreshed(tmp_path, table):
+    """Refresh the table from some documents, and give its rows as any SQL reader gets them."""
+
+    def refresh(*documents):
+        refresh_collection(export_of(tmp_path, *documents), "shop", "orders", table.warehouse)
+        return table.read()
+
+    return refresh
+
+
 def test_each_field_gets_the_narrowest_type_that_loses_nothing(spark):
     documents = ({f"f{n}": value} for n, (values, _) in enumerate(CASES) for value in values)
     fields = infer_schema(lines_of(spark, *documents)).fields
@@ -59,38 +79,79 @@ def test_growing_keeps_the_names_and_order_of_columns(spark):
     assert DocumentSchema.from_state(json.loads(json.dumps(grown.to_state()))) == grown
 
 
-def test_kinds_that_a_reader_must_tell_apart_are_not_merged(spark):
-    lines = lines_of(spark, {"cost": PRICE}, {"cost": 0.5})
-    schema = grow_schema(DocumentSchema(expected={"cost": "decimal"}), lines)
-    assert_rows(schema.read(schema.decode(lines), {"cost": "decimal"}), [(2.5,), (None,)])
-
-
-@pytest.mark.parametrize("max_sightings", [inference.MAX_SIGHTINGS, 100])
-def test_an_object_that_uses_data_as_names_is_kept_as_text(spark, monkeypatch, max_sightings):
-    monkeypatch.setattr(inference, "MAX_SIGHTINGS", max_sightings)
-    seen = [{f"user{n}": {"at": n}} for n in range(schemas.MAX_MEMBERS + 1)]
-    lines = lines_of(spark, *({"seen": names} for names in seen))
-    schema = infer_schema(lines)
-    assert schema.fields == {"seen": "json"}
-    assert [json.loads(row.seen) for row in schema.decode(lines).collect()] == seen
-    assert grow_schema(schema, lines_of(spark, {"seen": {"yet another": 1}})) == schema
-
-
-def test_too_many_top_level_fields_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_SIGHTINGS", 20)
-    with pytest.raises(SchemaTooWideError):
-        infer_schema(lines_of(spark, {f"field{n}": n for n in range(30)}))
-
-
-def test_a_deep_tree_is_kept_whole(spark):
-    document = {"leaf": 1}
-    for _ in range(3 * schemas.MAX_DEPTH):
+def test_one_odd_value_changes_only_its_own_row(refreshed, table):
+    usual = {"cost": PRICE, "rating": 4, "status": "open", "tiny": 3}
+    odd = {"cost": 0.5, "rating": 4.5, "status": OBJECT_ID, "tiny": {"$numberDecimal": "1E-20"}}
+    rows = refreshed(usual, odd, dict.fromkeys(usual, BAD_TAG))
+    stored = rows.select("cost.decimal", "rating.number", "status.string", "tiny.decimal")
+    assert_rows(stored, [(2.5, 4.0, "open", None), (None, 4.5, None, "1E-20"), (None,) * 4])
+    assert rows.where("cost IS NULL AND status IS NULL").count() == 1
+    declared = read_fields(table, {"cost": "decimal", "rating": "integer", "status": "string"})
+    assert_rows(declared, [(2.5, 4, "open"), (None,) * 3, (None,) * 3])
+
+
+def test_plain_sql_joins_references_of_mixed_kinds(spark, warehouse, data_root):
+    data_dir, names = str(data_root / "sf0.01"), {}
+    for name, export in (("conversations", "conversation_export"), ("users", "user_export_new")):
+        refresh_collection(land(spark, data_dir, export, name), DATABASE, name, warehouse)
+        names[name] = warehouse.table(DATABASE, name).identifier
+    join = "SELECT c._id FROM {conversations} c SEMI JOIN {users} u ON c.user_id.id = u._id"
+    users = plain.last_copies(data_dir, "user_export_new")
+    conversations = plain.documents(data_dir, "conversation_export")
+    expected = [[c.id] for c in conversations if plain.read(c.document, "user_id", "id") in users]
+    assert_rows(spark.sql(join.format(**names)), expected)
+
+
+@pytest.mark.parametrize(("n_names", "n_nested"), [(100, 0), (501, 0), (60_000, 0), (200, 260)])
+def test_names_that_are_data_lose_no_value_and_no_array(spark, refreshed, table, n_names, n_nested):
+    def attrs(first):
+        names = (f"name{n}" for n in range(first, n_names, 100))
+        return {name: {f"{name}_{n}": DAY for n in range(n_nested)} or DAY for name in names}
+
+    documents = [{"_id": n, "attrs": attrs(n)} for n in range(100)]
+    documents[7]["attrs"] |= {"bad": BAD_TAG, "list": [PRICE, {"deeper": [1]}]}
+    path = "name7.name7_0" if n_nested else "name7"
+    columns = f"attrs['{path}'].date", "attrs.bad", "attrs['list[1].deeper[0]'].integer"
+    rows = refreshed(*documents)
+    assert_rows(rows.where("_id = '7'").selectExpr(*columns), [(DECODED_DAY, None, 1)])
+    n_dates = rows.selectExpr("explode(attrs)").where("value.date IS NOT NULL").count()
+    assert n_dates == n_names * (n_nested or 1)
+
+    flat = split_arrays(lines_of(spark, *documents), table)
+    counts = {part.path: part.table.count() for part in flat if not part.lists_names}
+    assert counts == {"": 100, "attrs.list[]": 2, "attrs.list[].deeper[]": 1}
+    n_flat_dates = 0
+    for rows in (part.table.read() for part in flat):
+        assert not any("<" in sql_type for _, sql_type in rows.dtypes)
+        n_flat_dates += sum(isinstance(value, datetime) for row in rows.collect() for value in row)
+    assert n_flat_dates == n_dates
+
+
+@pytest.mark.parametrize("depth", [30, 72])
+def test_a_deep_tree_is_decoded_to_its_leaves(spark, refreshed, table, depth):
+    document = {"at": DAY, "bad": BAD_TAG, "list": [1]}
+    for _ in range(depth):
         document = {"child": document}
-    lines = lines_of(spark, document)
-    stored = infer_schema(lines).decode(lines).first()
-    while not isinstance(stored, str):
-        stored, document = stored.child, document["child"]
-    assert json.loads(stored) == document
+    stored = refreshed(document).first()
+    while not isinstance(stored, dict):
+        stored = stored.child
+    leaves = {path.rpartition(".")[2]: value for path, value in stored.items()}
+    found = leaves["at"].date, leaves["bad"], leaves["list"].array
+    assert_rows([found], [(DECODED_DAY, None, 1)])
+    flat = split_arrays(lines_of(spark, {"_id": 1, **document}), table)
+    assert [part.path for part in flat] == ["", "child." * depth + "list[]"]
+
+
+def test_a_struct_that_grows_into_a_map_keeps_its_values(spark, table):
+    append_documents(lines_of(spark, {"attrs": {"a.b": [DAY], "price": PRICE}}), table)
+    invented = lines_of(spark, *({"attrs": {f"name{n}": n}} for n in range(20)), first_line=1)
+    schema = append_documents(invented, table)
+    assert grow_schema(schema, lines_of(spark, {"attrs": {"yet another": 1}})) == schema
+    stored = table.read().where("line_id = 0")
+    columns = r"attrs['a\\.b[0]'].date", "attrs.price.number"
+    assert_rows(stored.selectExpr(*columns), [(DECODED_DAY, 2.5)])
+    declared = read_fields(table, {"attrs": {"a.b": ["date"], "name3": "integer"}})
+    assert_rows(declared.select("attrs.*").dropna("all"), [([DECODED_DAY], None), (None, 3)])
 
 
 def test_a_sample_finds_the_common_fields(spark):
