@@ -78,8 +78,9 @@ def conversation_overview(
     ticket_totals = tickets.groupBy("conversation_id").agg(
         F.count("*").alias("n_tickets"), F.sum("refund").alias("refund")
     )
+    owners = materialize(read_conversations(conversations, ["user_id"], "user_id"))
     return (
-        lookup(read_conversations(conversations, ["user_id"], "user_id"), names, "user_id", "_id")
+        lookup(owners, names, "user_id", "_id")
         .join(tenants.select("tenant_id", "plan_name"), "tenant_id", "left")
         .withColumnRenamed("_id", "conversation_id")
         .join(call_totals, "conversation_id", "left")

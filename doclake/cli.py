@@ -8,20 +8,21 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from doclake.jobs import change_feed, incremental
 from doclake.jobs.checks import CHECK_TIMEOUT_SECONDS, CheckReport, run_table_checks
+from doclake.jobs.compaction import TARGET_FILE_BYTES, compact_table
+from doclake.jobs.journal import refresh_with_journal
 from doclake.jobs.refresh import RefreshReport, parquet_to_table, refresh_all, refresh_collection
 from doclake.jobs.scheduled import refresh_attach_check
 from doclake.jobs.sql import SQL_TIMEOUT_SECONDS, run_sql
 from doclake.plans.index import all_plans
 from doclake.session import create_session
 from doclake.sources.collections import ConnectorSource, JsonLinesSource, Source
-from doclake.sources.parquet import scan_lines
+from doclake.sources.parquet import scan_parquet
 from doclake.storage import files
 from doclake.storage.catalog import SESSION_CATALOG
-from doclake.storage.updates import IncrementalTable
 from doclake.storage.warehouse import FolderTable, Table, Warehouse
 
 _LOADS = {
@@ -37,13 +38,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.WARNING if options.quiet else logging.INFO)
     return options.command(create_session("doclake"), options) or 0
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """replace a table by the current documents of its collection"""
     names = (options.database, options.collection)
-    _print_refresh(refresh_collection(_source(options), *names, _warehouse(spark, options)))
+    report = refresh_collection(_source(options), *names, _warehouse(spark, options))
+    _print_refresh(report, options.samples)
 
 
 def _refresh_all(spark: SparkSession, options: Namespace) -> int:
@@ -58,7 +61,18 @@ def _run(spark: SparkSession, options: Namespace) -> int:
     """refresh a collection, register its table and smoke-check it, with one retry each"""
     names, warehouse = (options.database, options.collection), _warehouse(spark, options)
     run = refresh_attach_check(_source(options), *names, warehouse, timeout=options.timeout)
-    _print_refresh(run.refresh)
+    _print_refresh(run.refresh, options.samples)
+    return _print_checks(run.checks)
+
+
+def _journal(spark: SparkSession, options: Namespace) -> int:
+    """refresh and smoke-check a table once, and record each step in <table>_journal"""
+    run = refresh_with_journal(
+        _source(options),
+        _table(spark, options),
+        show=lambda event: _print(**event._asdict()),
+        show_sample=_print_sample if options.samples else None,
+    )
     return _print_checks(run.checks)
 
 
@@ -70,16 +84,15 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 def _load(spark: SparkSession, options: Namespace) -> None:
     """keep a table up in steps, from a Parquet folder of numbered lines or of changes"""
     table = _table(spark, options)
-    _LOADS[options.mode](scan_lines(spark, options.input), table)
+    _LOADS[options.mode](scan_parquet(spark, options.input), table)
     table.attach()
     _print(table_rows=table.count())
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """rewrite a table that is kept up in steps into one folder of well-sized files"""
-    table = _table(spark, options)
-    IncrementalTable(table).compact()
-    _print(table_rows=table.count())
+    """merge the small files of a table that is kept up in steps"""
+    for compaction in compact_table(_table(spark, options), options.file_bytes):
+        _print(**dataclasses.asdict(compaction))
 
 
 def _check(spark: SparkSession, options: Namespace) -> int:
@@ -111,16 +124,18 @@ def _parser() -> ArgumentParser:
     warehouse, table, source, output = (ArgumentParser(add_help=False) for _ in range(4))
     warehouse.add_argument("--warehouse", required=True, help="the root folder of the tables")
     warehouse.add_argument("--catalog", default=SESSION_CATALOG, help="a configured table catalog")
-    warehouse.add_argument("--branch", help="work on this branch of the warehouse")
+    warehouse.add_argument("--branch", help="work on this branch of a versioned catalog")
     table.add_argument("--database", required=True, help="also the table's namespace")
     table.add_argument("--collection", required=True, help="also the table's name")
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--source", help="JSON Lines exports, laid out as <database>/<collection>")
     either.add_argument("--connector", help="a Spark data source, such as a database's connector")
     source.add_argument("--options", type=json.loads, default={}, help="the connector's, as JSON")
+    source.add_argument("--samples", action="store_true", help="also print some published rows")
     output.add_argument("--output", help="a new Parquet folder; without it, some rows are shown")
 
     parser = ArgumentParser(prog="doclake", description="Turn document collections into tables.")
+    parser.add_argument("--quiet", action="store_true", help="log no progress")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable, *shared: ArgumentParser) -> ArgumentParser:
@@ -132,11 +147,13 @@ def _parser() -> ArgumentParser:
     add("refresh-all", _refresh_all, warehouse).add_argument("--source", required=True)
     run = add("run", _run, source, table, warehouse)
     run.add_argument("--timeout", type=float, default=CHECK_TIMEOUT_SECONDS, help="per check")
+    add("journal", _journal, source, table, warehouse)
     add("publish", _publish, table, warehouse).add_argument("--input", required=True)
     load = add("load", _load, table, warehouse)
     load.add_argument("mode", choices=_LOADS)
     load.add_argument("--input", required=True)
-    add("compact", _compact, table, warehouse)
+    compact = add("compact", _compact, table, warehouse)
+    compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target size")
     check = add("check", _check, table, warehouse)
     check.add_argument("--timeout", type=float, default=CHECK_TIMEOUT_SECONDS, help="per check")
     add("tables", _tables, warehouse)
@@ -172,17 +189,27 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(truncate=60)
 
 
-def _print_refresh(report: RefreshReport) -> None:
+def _print_refresh(report: RefreshReport, samples: bool = False) -> None:
     names = (field.name for field in dataclasses.fields(report) if field.repr)
     _print(**{name: getattr(report, name) for name in names})
+    if samples:
+        for row in (*report.sample_rows, *report.sample_json):
+            _print_sample(row)
+
+
+def _print_sample(row: Row | str) -> None:
+    if isinstance(row, Row):
+        _print(sample=row.asDict(recursive=True))
+    else:
+        _print(json_sample=row)
 
 
 def _print_checks(report: CheckReport) -> int:
     for check in report.results:
-        _print(check=check.name, statement=check.statement, error=check.error)
+        _print(**check.summary)
     _print(status=report.status, successful=report.successful, failed=report.failed)
     return int(report.failed > 0)
 
 
 def _print(**report: object) -> None:
-    print(json.dumps(report))
+    print(json.dumps(report, default=str), flush=True)

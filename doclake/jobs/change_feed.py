@@ -12,14 +12,20 @@ from doclake.operators.changes import BODY, net_changes, read_changes
 from doclake.operators.inference import grow_schema
 from doclake.operators.schemas import DocumentSchema
 from doclake.storage.scratch import materialized
-from doclake.storage.updates import IncrementalTable, Span
+from doclake.storage.updates import Division, IncrementalTable, Positions
 from doclake.storage.warehouse import Table
 from doclake.threads import side_by_side
 
 
-def publish_starting_table(export: DataFrame, table: Table, expected: Fields | None = None) -> None:
-    """Publish an export's last copies as the table that :func:`apply_changes` then maintains."""
-    publish_last_copies(export, table, expected, last_change_id="BIGINT")
+def publish_starting_table(
+    export: DataFrame, table: Table, pinned: Fields | None = None, n_buckets: int | None = None
+) -> None:
+    """Publish an export's last copies as the table that :func:`apply_changes` then maintains.
+
+    It is divided into ``n_buckets`` by id, and a batch of changes rewrites those that it touches.
+    """
+    division = Division.by_key(table, "_id", n_buckets)
+    publish_last_copies(export, table, pinned, division, last_change_id="BIGINT")
 
 
 def apply_changes(changes: DataFrame, table: Table) -> None:
@@ -37,23 +43,26 @@ def apply_changes(changes: DataFrame, table: Table) -> None:
     log = IncrementalTable(table.sibling("changes"), afresh=not stored.notes.get("has_log"))
     aside = IncrementalTable(table.sibling("unusable_changes"))
 
-    marked, span = read_changes(changes, {}), Span.of(changes, "change_id")
-    usable, unusable = (marked.where(test).drop("usable") for test in ("usable", "NOT usable"))
-    side_by_side(
-        table.spark,
-        lambda: log.append_unseen(usable, span),
-        lambda: aside.append_unseen(unusable, span),
-    )
-    with materialized(usable.selectExpr("doc_id AS _id").distinct()) as keys:
+    positions, relevant = Positions.of(changes, "change_id"), changes
+    if not positions.ranges:
+        return
+    if log.exists():
         # Earlier changes are in the table already, and Parquet statistics skip their files.
-        recent = log.read().where(F.col("change_id") >= span.low)
-        relevant = recent.join(keys.toDF("doc_id"), "doc_id", "left_semi")
-        schema = grow_schema(stored.schema, relevant.selectExpr(f"{BODY} AS doc"))
-        net = net_changes(relevant, schema.inferred_fields, inferred=True)
+        recent = log.read().where(F.col("change_id") >= positions.ranges[0][0])
+        relevant = changes.unionByName(recent.join(changes, "doc_id", "left_semi"))
+    bodies = relevant.where("doc_id IS NOT NULL").selectExpr(f"{BODY} AS doc")
+    schema = grow_schema(stored.schema, bodies)
 
-        touched = stored.read().join(keys, "_id", "left_semi")
-        widened = touched.selectExpr(*schema.widening(stored.schema))
-        stored.merge(_changed_rows(widened, net, schema), keys, schema, {"has_log": True})
+    with materialized(read_changes(relevant, schema.inferred_fields, inferred=True)) as marked:
+        usable, unusable = marked.where("usable"), marked.where("NOT usable")
+        arrived = usable.where(positions.condition)
+        side_by_side(
+            table.spark,
+            lambda: log.append_unseen(arrived.select(changes.columns), positions),
+            lambda: aside.append_unseen(unusable.select(changes.columns), positions),
+        )
+        net, keys = net_changes(usable), usable.selectExpr("doc_id AS _id")
+        stored.merge(keys, lambda held: _changed_rows(held, net, schema), schema, {"has_log": True})
 
 
 def _changed_rows(stored: DataFrame, net: DataFrame, schema: DocumentSchema) -> DataFrame:

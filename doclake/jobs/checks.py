@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import dataclasses
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row
 
 from doclake.jobs.refresh import SAMPLE_ROWS, describe_error
 from doclake.jobs.sql import within
@@ -14,22 +15,20 @@ from doclake.sources.parquet import scan_parquet
 from doclake.storage import catalog, files
 from doclake.storage.warehouse import Table
 
-CHECK_TIMEOUT_SECONDS = 30.0
+logger = logging.getLogger(__name__)
 
-# A check keeps its result for the report, so it may not return a whole table.
-MAX_RESULT_ROWS = 100_000
+CHECK_TIMEOUT_SECONDS = 30.0
 
 
 @dataclass(frozen=True)
 class Check:
-    """A smoke query. ``plan`` stands in for a ``statement`` that Spark SQL cannot run as one.
+    """A smoke query, or a function that works out several whose rows make one answer.
 
     A ``conclusive`` check proves that the table is readable, so its success ends the run.
     """
 
     name: str
-    statement: str
-    plan: Callable[[], DataFrame] | None = None
+    statement: str | Callable[[], Sequence[str]]
     conclusive: bool = False
 
 
@@ -52,6 +51,14 @@ class CheckResult:
         """What a successful count found; None for every other check."""
         return self.rows[0].row_count if self.name == "count_rows" and self.success else None
 
+    @property
+    def summary(self) -> dict[str, object]:
+        """The statement with its answer or error. A table's own rows are given only by number."""
+        answer = self.row_count
+        if self.success and answer is None:
+            answer = len(self.rows) if self.name == "first_rows" else list(map(list, self.rows))
+        return dict(check=self.name, statement=self.statement, answer=answer, error=self.error)
+
 
 @dataclass(frozen=True)
 class CheckReport:
@@ -67,6 +74,11 @@ class CheckReport:
     def failed(self) -> int:
         return len(self.results) - self.successful
 
+    @property
+    def row_count(self) -> int | None:
+        """What the count found, if it succeeded."""
+        return next((own.row_count for own in self.results if own.row_count is not None), None)
+
     @property
     def status(self) -> str:
         return "partial_success" if self.failed else "success"
@@ -88,13 +100,14 @@ class Reconciliation:
 def default_checks(table: Table) -> list[Check]:
     """List namespaces, all tables and the namespace's tables; count the table; read five rows."""
     spark, name, prefix = table.spark, table.warehouse.catalog, table.warehouse.prefix
+
+    def per_namespace() -> list[str]:
+        namespaces = catalog.namespace_names(spark, name, prefix)
+        return [catalog.tables_statement(namespace, name) for namespace in namespaces]
+
     return [
         Check("list_namespaces", catalog.namespaces_statement(name, prefix)),
-        Check(
-            "list_all_tables",
-            catalog.tables_statement("<each namespace>", name),
-            lambda: catalog.list_tables(spark, catalog=name, prefix=prefix),
-        ),
+        Check("list_all_tables", per_namespace),
         Check("list_namespace_tables", catalog.tables_statement(table.catalog_namespace, name)),
         Check("count_rows", catalog.count_statement(table.identifier), conclusive=True),
         Check("first_rows", f"SELECT * FROM {table.identifier} LIMIT {SAMPLE_ROWS}"),
@@ -106,14 +119,17 @@ def run_table_checks(
     checks: Sequence[Check] | None = None,
     timeout: float = CHECK_TIMEOUT_SECONDS,
     run_all: bool = False,
+    max_rows: int | None = None,
 ) -> CheckReport:
     """Run smoke queries in order, each within ``timeout`` seconds, and record every outcome.
 
-    A failure never stops later checks. A successful count does, unless ``run_all`` is set.
+    A failure never stops later checks. A successful count does, unless ``run_all`` is set. Every
+    result is kept for the report; with ``max_rows``, a check that returns more fails instead.
     """
     results = []
     for position, check in enumerate(default_checks(table) if checks is None else checks, start=1):
-        results.append(_run_check(table, position, check, timeout))
+        results.append(_run_check(table, position, check, timeout, max_rows))
+        logger.info("Checked %s: %s", results[-1].statement, results[-1].error or "succeeded")
         if check.conclusive and results[-1].success and not run_all:
             break
     return CheckReport(results)
@@ -126,18 +142,25 @@ def reconcile_counts(source_rows: int, table: Table) -> Reconciliation:
     return Reconciliation(source_rows, staged_rows, table.count())
 
 
-def _run_check(table: Table, position: int, check: Check, timeout: float) -> CheckResult:
+def _run_check(
+    table: Table, position: int, check: Check, timeout: float, max_rows: int | None
+) -> CheckResult:
+    statements = [] if callable(check.statement) else [check.statement]
+
     def fetch() -> list[Row]:
-        result = check.plan() if check.plan else table.spark.sql(check.statement)
-        rows = result.take(MAX_RESULT_ROWS + 1)
-        if len(rows) > MAX_RESULT_ROWS:
-            raise ValueError(f"more than {MAX_RESULT_ROWS} rows; use run_sql for large results")
+        if callable(check.statement):
+            statements.extend(check.statement())
+        rows = []
+        for result in map(table.spark.sql, statements):
+            rows += result.collect() if max_rows is None else result.take(max_rows + 1)
+        if max_rows is not None and len(rows) > max_rows:
+            raise ValueError(f"more than {max_rows} rows; use run_sql for large results")
         return rows
 
-    result = CheckResult(position, check.name, check.statement)
     try:
-        return dataclasses.replace(result, rows=within(table.spark, timeout, fetch))
+        outcome = {"rows": within(table.spark, timeout, fetch)}
     except TimeoutError:
-        return dataclasses.replace(result, error="Timeout")
+        outcome = {"error": "Timeout"}
     except Exception as error:
-        return dataclasses.replace(result, error=describe_error(error))
+        outcome = {"error": describe_error(error)}
+    return CheckResult(position, check.name, "; ".join(statements), **outcome)

@@ -3,7 +3,7 @@
 Every load infers the schema of its own lines and grows the table's by it: a new field becomes a
 column, and a field that changes its kind is widened without losing a value. The columns of the
 lines other than ``doc``, such as ``line_id`` and ``tenant_id``, are stored with their documents.
-``expected`` declares the fields that will be read back; see :class:`DocumentSchema`.
+``pinned`` fixes how some fields are stored; see :class:`DocumentSchema`.
 """
 
 from __future__ import annotations
@@ -14,57 +14,72 @@ from pyspark.sql import functions as F
 from doclake.functions.fields import Fields
 from doclake.functions.sql_text import quote_name
 from doclake.functions.times import utc_day
-from doclake.operators.documents import last_copies, line_columns, read_documents
+from doclake.operators.documents import last_copies, last_lines, line_columns, read_documents
 from doclake.operators.inference import grow_schema
 from doclake.operators.schemas import DocumentSchema
 from doclake.storage.scratch import materialize_measured
-from doclake.storage.updates import IncrementalTable, Span
+from doclake.storage.updates import Division, IncrementalTable, Positions
 from doclake.storage.warehouse import Table
 from doclake.threads import side_by_side
 
 
 def publish_last_copies(
-    lines: DataFrame, table: Table, expected: Fields | None = None, **blank_columns: str
+    lines: DataFrame,
+    table: Table,
+    pinned: Fields | None = None,
+    division: Division | None = None,
+    **blank_columns: str,
 ) -> None:
     """Create or replace a table with one row per id: its last copy, whole, and ``n_copies``.
 
     ``blank_columns`` maps the names of null columns that later jobs will fill to their SQL types.
     """
-    carried = [*line_columns(lines), "n_copies", *blank_columns]
-    schema = grow_schema(DocumentSchema.keyed(carried, expected), lines)
+    initial = DocumentSchema.keyed([*line_columns(lines), "n_copies", *blank_columns], pinned)
+    schema, kept = side_by_side(
+        table.spark, lambda: grow_schema(initial, lines), lambda: last_lines(lines)
+    )
     blanks = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in blank_columns.items())
-    rows = last_copies(schema.decode(lines), "n_copies").selectExpr("*", *blanks)
-    IncrementalTable(table, afresh=True).rewrite(rows, schema)
+    rows = schema.decode(kept).selectExpr("*", *blanks)
+    IncrementalTable(table, afresh=True).rewrite(rows, schema, division)
 
 
 def upsert_changed_documents(
-    lines: DataFrame, table: Table, time_field: str = "updated_at", expected: Fields | None = None
+    lines: DataFrame,
+    table: Table,
+    time_field: str = "updated_at",
+    pinned: Fields | None = None,
+    n_buckets: int | None = None,
 ) -> int:
     """Merge by ``_id`` the last copies dated after the table's high-water mark; return how many.
 
     The first run takes all last copies. The mark is the latest time merged so far, and is saved in
     the same step as the rows. ``merge_action`` says whether a later run ``inserted`` or ``updated``
     a row. Nothing is deleted, and edits that do not advance ``time_field`` go unseen.
+
+    The first run divides the table into ``n_buckets`` by id. A merge rewrites those that it
+    touches.
     """
     stored = IncrementalTable(table)
     if not stored.exists():
-        return _start_upserts(lines, stored, time_field, expected)
+        schema = DocumentSchema.keyed([*line_columns(lines), "merge_action"], pinned)
+        return _start_upserts(lines, stored, grow_schema(schema, lines), time_field, n_buckets)
 
     edited = _edited_after(lines, time_field, stored.notes["mark"])
-    known = stored.read().selectExpr("_id", "'updated' AS merge_action")
-    taken, measured = materialize_measured(
-        edited.join(known, "_id", "left").fillna({"merge_action": "inserted"}),
-        n_taken="count(*)",
-        mark="max(_edited)",
-    )
+    taken, measured = materialize_measured(edited, n_taken="count(*)", mark="max(_edited)")
     if measured["n_taken"]:
         schema = grow_schema(stored.schema, taken)
-        stored.merge(schema.decode(taken), taken.select("_id"), schema, notes=measured)
+
+        def overwrite(held: DataFrame) -> DataFrame:
+            known = held.selectExpr("_id", "'updated' AS merge_action")
+            marked = taken.join(known, "_id", "left").fillna({"merge_action": "inserted"})
+            return schema.decode(marked)
+
+        stored.merge(taken.select("_id"), overwrite, schema, notes=measured)
     return measured["n_taken"]
 
 
 def load_by_day(
-    lines: DataFrame, table: Table, time_field: str, day_column: str, expected: Fields | None = None
+    lines: DataFrame, table: Table, time_field: str, day_column: str, pinned: Fields | None = None
 ) -> None:
     """Keep the last copy of each id in a table divided by the UTC day of ``time_field``.
 
@@ -72,15 +87,15 @@ def load_by_day(
     Only days that gain or lose a row are rewritten, so repeating a load writes nothing.
     """
     stored = IncrementalTable(table)
-    initial = DocumentSchema.keyed([*line_columns(lines), day_column], expected)
+    initial = DocumentSchema.keyed([*line_columns(lines), day_column], pinned)
     schema = grow_schema(stored.schema or initial, lines)
     day = f"{utc_day(schema.read_field(time_field, 'date'))} AS {quote_name(day_column)}"
     arrived = last_copies(schema.decode(lines)).selectExpr("*", day)
     if not stored.exists():
-        stored.rewrite(arrived, schema, day_column)
+        stored.rewrite(arrived, schema, Division(day_column))
         return
 
-    day_number = f"unix_date({quote_name(day_column)})"
+    day_number = stored.division.of_row
     held = stored.read().selectExpr("_id", f"struct(line_id, {day_number} AS day) AS _held")
     newer, measured = materialize_measured(
         arrived.join(held, "_id", "left").where("_held IS NULL OR line_id > _held.line_id"),
@@ -89,40 +104,41 @@ def load_by_day(
     )
     days = {day for (day,) in measured["gaining"] + measured["losing"]}
     if days:
-        affected = stored.read().where(stored.is_in_days(days))
-        staying = affected.join(newer.select("_id"), "_id", "left_anti")
+        staying = stored.read(days).join(newer.select("_id"), "_id", "left_anti")
         rows = staying.selectExpr(*schema.widening(stored.schema)).unionByName(newer.drop("_held"))
-        stored.replace_days(rows, days, schema)
+        stored.replace_partitions(rows, days, schema)
 
 
 def append_documents(
-    lines: DataFrame, table: Table, expected: Fields | None = None
+    lines: DataFrame, table: Table, pinned: Fields | None = None
 ) -> DocumentSchema:
     """Append the documents whose ``line_id`` is new to the table, and return its grown schema.
 
     Earlier batches are never rewritten, no column is ever dropped, and a repeat adds nothing.
     """
     stored = IncrementalTable(table)
-    initial = DocumentSchema((), tuple(line_columns(lines)), expected or {})
-    schema, span = side_by_side(
+    initial = DocumentSchema((), tuple(line_columns(lines)), pinned or {})
+    schema, positions = side_by_side(
         table.spark,
         lambda: grow_schema(stored.schema or initial, lines),
-        lambda: Span.of(lines, "line_id"),
+        lambda: Positions.of(lines, "line_id"),
     )
-    stored.append_unseen(schema.decode(lines), span, schema)
+    stored.append_unseen(schema.decode(lines), positions, schema)
     return stored.schema
 
 
 def _start_upserts(
-    lines: DataFrame, stored: IncrementalTable, time_field: str, expected: Fields | None
+    lines: DataFrame,
+    stored: IncrementalTable,
+    schema: DocumentSchema,
+    time_field: str,
+    n_buckets: int | None,
 ) -> int:
-    carried = [*line_columns(lines), "merge_action"]
-    schema = grow_schema(DocumentSchema.keyed(carried, expected), lines)
     progress = Observation()
     mark = F.expr(f"max(unix_micros({schema.read_field(time_field, 'date')})) AS mark")
     rows = last_copies(schema.decode(lines)).selectExpr("*", "CAST(NULL AS STRING) AS merge_action")
     observed = rows.observe(progress, F.expr("count(*) AS n_taken"), mark)
-    stored.rewrite(observed, schema, notes=progress)
+    stored.rewrite(observed, schema, Division.by_key(stored.table, "_id", n_buckets), progress)
     return stored.notes["n_taken"]
 
 

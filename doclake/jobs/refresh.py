@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import dataclasses
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from doclake.operators.rows import head_rows, to_json_rows
+from doclake.operators.rows import count_while, head_rows, to_json_rows
 from doclake.sources.collections import Collection, JsonLinesSource, Source
 from doclake.sources.parquet import scan_parquet
 from doclake.storage.outputs import stage_parquet, write_csv_preview, write_empty_marker
-from doclake.storage.warehouse import InvalidNameError, Table, Warehouse
+from doclake.storage.warehouse import CountMismatchError, InvalidNameError, Table, Warehouse
 from doclake.threads import in_parallel
 
 logger = logging.getLogger(__name__)
@@ -24,10 +24,6 @@ SAMPLE_ROWS = 5
 JSON_SAMPLE_ROWS = 10
 
 
-class CountMismatchError(RuntimeError):
-    """A published table does not have as many rows as its source has documents."""
-
-
 @dataclass(frozen=True)
 class Publication:
     """How rows reached their table: by route ``direct`` or ``staged``."""
@@ -53,6 +49,7 @@ class RefreshReport:
     damaged_lines: int | None = None
     staged_rows: int | None = None
     table_rows: int | None = None
+    seconds: float | None = None
     columns: list[str] = dataclasses.field(default_factory=list)
     problems: dict[str, str] = dataclasses.field(default_factory=dict)
     sample_rows: list[Row] = dataclasses.field(default_factory=list, repr=False)
@@ -60,29 +57,51 @@ class RefreshReport:
 
 
 def refresh_collection(
-    source: Source, database: str, collection: str, warehouse: Warehouse
+    source: Source,
+    database: str,
+    collection: str,
+    warehouse: Warehouse,
+    progress: Callable[[str, int | None], None] | None = None,
 ) -> RefreshReport:
     """Replace a table's rows and schema with those of its collection.
 
     A source without rows or columns leaves a marker and keeps the table as it is, so that a broken
-    export cannot wipe it. Otherwise the table is published, counted by SQL and compared with the
-    source. Samples and the preview are taken from the table, which spares the source three reads.
+    export cannot wipe it. Otherwise the rows are written, compared in number with the source's
+    documents, and only then published and counted again by SQL. Samples and the preview are taken
+    from the table, which spares the source three reads.
+
+    ``progress`` hears how many rows were ``read`` and ``published``, or that the source is
+    ``empty``.
     """
-    table = warehouse.table(database, collection)
+    table, began = warehouse.table(database, collection), time.monotonic()
+
+    def tell(step: str, n_rows: int | None = None) -> None:
+        logger.info("%s: %s", table.identifier, step if n_rows is None else f"{step} {n_rows} rows")
+        if progress:
+            progress(step, n_rows)
+
+    logger.info("%s: refresh started", table.identifier)
     scanned = source.scan(warehouse.spark, database, collection)
-    report = RefreshReport(database, collection, "empty", scanned.documents, scanned.damaged_lines)
-    if scanned.is_empty():
+    is_empty = scanned.is_empty()
+    documents = _count_documents(scanned) if is_empty else scanned.documents
+    report = RefreshReport(database, collection, "empty", documents, scanned.damaged_lines)
+    if documents is not None:
+        tell("read", documents)
+    if is_empty:
         write_empty_marker(warehouse.spark, table.marker_path)
-        report.source_rows = _count_documents(scanned)
+        tell("empty")
         _inspect(scanned.rows, table, report)
     else:
-        publication = publish_with_fallback(scanned.rows, table, scanned.state)
-        report.route, report.staged_rows = publication.route, publication.staged_rows
-        report.source_rows = scanned.documents or publication.source_rows
+        publication = publish_with_fallback(scanned.rows, table, scanned.state, documents)
+        report = dataclasses.replace(report, **dataclasses.asdict(publication))
+        if documents is None:
+            tell("read", report.source_rows)
+        tell("published", report.source_rows)
         _inspect(table.read(), table, report)
         if report.table_rows != report.source_rows:
             raise CountMismatchError(f"the counts of source and table differ: {report}")
-    logger.info("Refreshed: %s", report)
+    report.seconds = round(time.monotonic() - began, 3)
+    logger.info("%s: refresh ended: %s", table.identifier, report)
     return report
 
 
@@ -112,24 +131,32 @@ def refresh_all(source: JsonLinesSource, warehouse: Warehouse) -> list[RefreshRe
 
 
 def publish_with_fallback(
-    rows: DataFrame, table: Table, state: dict[str, Any] | None = None
+    rows: DataFrame, table: Table, state: dict[str, Any] | None = None, n_rows: int | None = None
 ) -> Publication:
     """Replace a table; if that fails, stage the rows as Parquet and publish from there, once.
 
-    A second failure is raised and leaves the old table. The rows are counted while they are
-    written, so a live source that keeps changing is still counted exactly as it was read.
+    A second failure is raised and leaves the old table, as does any other count than ``n_rows``.
+    The rows are counted while they are written, so a live source that keeps changing is still
+    counted exactly as it was read.
     """
     try:
-        return Publication("direct", _count_written(rows, lambda rows: table.replace(rows, state)))
+        _, source_rows = count_while(rows, lambda rows: table.replace(rows, state, n_rows))
+        return Publication("direct", source_rows)
+    except CountMismatchError:
+        raise
     except Exception as error:
         logger.warning("Staging %s after: %s", table.identifier, describe_error(error))
-    source_rows = _count_written(rows, lambda rows: stage_parquet(rows, table.staging_path))
-    return Publication("staged", source_rows, parquet_to_table(table.staging_path, table, state))
+    _, source_rows = count_while(rows, lambda rows: stage_parquet(rows, table.staging_path))
+    staged_rows = parquet_to_table(table.staging_path, table, state, n_rows or source_rows)
+    return Publication("staged", source_rows, staged_rows)
 
 
-def parquet_to_table(path: str, table: Table, state: dict[str, Any] | None = None) -> int:
+def parquet_to_table(
+    path: str, table: Table, state: dict[str, Any] | None = None, n_rows: int | None = None
+) -> int:
     """Publish a copy of a Parquet folder as a table, and return how many rows the folder has."""
-    return _count_written(scan_parquet(table.spark, path), lambda rows: table.replace(rows, state))
+    staged = scan_parquet(table.spark, path)
+    return count_while(staged, lambda rows: table.replace(rows, state, n_rows))[1]
 
 
 def describe_error(error: BaseException) -> str:
@@ -138,12 +165,6 @@ def describe_error(error: BaseException) -> str:
     return f"{type(error).__name__}: {message}"
 
 
-def _count_written(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    observation = Observation()
-    write(rows.observe(observation, F.expr("count(*) AS n_rows")))
-    return observation.get["n_rows"]
-
-
 def _count_documents(scanned: Collection) -> int:
     return scanned.rows.count() if scanned.documents is None else scanned.documents
 

@@ -1,12 +1,13 @@
 """Deleting conversations together with their calls: when they expire, or when their user leaves.
 
-Both tables are rewritten rather than patched, so the deleted rows are in no file that the tables
-still use. :meth:`FolderTable.unused_folders` names the superseded files, for their removal.
+Both tables are rewritten, so the deleted rows are in no file that the tables still use. They stay
+in storage until someone removes the superseded folders that each job returns.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,17 @@ from doclake.storage.updates import IncrementalTable
 from doclake.storage.warehouse import Table
 
 
-def purge_expired(conversations: Table, calls: Table, tenants: DataFrame, now: datetime) -> int:
-    """Delete the conversations that had expired at ``now``, and return how many.
+class Deletion(NamedTuple):
+    """How many conversations went, and the folders that may still hold them and their calls."""
+
+    n_conversations: int
+    superseded_folders: list[str]
+
+
+def purge_expired(
+    conversations: Table, calls: Table, tenants: DataFrame, now: datetime
+) -> Deletion:
+    """Delete the conversations that had expired at ``now``.
 
     One expires its tenant's ``retention_days`` after its ``updated_at``, and never without either.
     """
@@ -34,8 +44,8 @@ def purge_expired(conversations: Table, calls: Table, tenants: DataFrame, now: d
     return _delete_with_calls(stored, IncrementalTable(calls), expired)
 
 
-def erase_users(conversations: Table, calls: Table, users: DataFrame) -> int:
-    """Delete the conversations of the users with these ``_id`` values, and return how many."""
+def erase_users(conversations: Table, calls: Table, users: DataFrame) -> Deletion:
+    """Delete the conversations of the users with these ``_id`` values."""
     stored = IncrementalTable(conversations)
     owners = stored.read().selectExpr("_id", f"{stored.read_field('user_id', 'id')} AS user_id")
     leaving = materialize(users.selectExpr("_id AS user_id"))
@@ -45,7 +55,7 @@ def erase_users(conversations: Table, calls: Table, users: DataFrame) -> int:
 
 def _delete_with_calls(
     conversations: IncrementalTable, calls: IncrementalTable, doomed: DataFrame
-) -> int:
+) -> Deletion:
     """Delete calls first, so that a run that stopped between the two tables can be repeated.
 
     The ids are stored before the joins. Spark then broadcasts them if they are few, and otherwise
@@ -55,5 +65,7 @@ def _delete_with_calls(
     if measured["n"]:
         for table, key in ((calls, "conversation_id"), (conversations, "_id")):
             is_doomed = F.expr(table.read_field(key, "id")) == ids["_doomed_id"]
-            table.revise(table.read().join(ids, is_doomed, "left_anti"))
-    return measured["n"]
+            staying = table.read().join(ids, is_doomed, "left_anti")
+            table.rewrite(staying, table.schema, table.division)
+    superseded = conversations.table.unused_folders() + calls.table.unused_folders()
+    return Deletion(measured["n"], superseded)

@@ -47,24 +47,21 @@ def read_changes(changes: DataFrame, fields: Fields, *, inferred: bool = False)
     )
 
 
-def net_changes(changes: DataFrame, fields: Fields, *, inferred: bool = False) -> DataFrame:
-    """What all usable changes of each ``doc_id`` add up to, in whatever order they arrive.
+def net_changes(usable: DataFrame) -> DataFrame:
+    """What the usable changes from :func:`read_changes` add up to per ``doc_id``, in any order.
 
     The result has ``last_change_id``, the ``op`` and ``tenant_id`` of the ``last_reset`` if there
-    is one, and the last write to each field; see :func:`read_changes`. Every one of these is a
-    maximum by ``change_id``, so tasks reduce a hot id before the shuffle and copies do no harm.
+    is one, and the last write to each field. Every one of these is a maximum by ``change_id``, so
+    tasks reduce a hot id before the shuffle and copies do no harm.
     """
     last_writes = (
-        F.expr(f"max_by(write_{n}, IF(write_{n} IS NULL, NULL, change_id)) AS write_{n}")
-        for n in range(len(fields))
+        F.expr(f"max_by({write}, IF({write} IS NULL, NULL, change_id)) AS {write}")
+        for write in usable.columns
+        if write.startswith("write_")
     )
     last_reset = "max_by(struct(op, tenant_id), IF(op = 'update', NULL, change_id)) AS last_reset"
-    return (
-        read_changes(changes, fields, inferred=inferred)
-        .where("usable")
-        .groupBy("doc_id")
-        .agg(F.max("change_id").alias("last_change_id"), F.expr(last_reset), *last_writes)
-    )
+    last_change = F.max("change_id").alias("last_change_id")
+    return usable.groupBy("doc_id").agg(last_change, F.expr(last_reset), *last_writes)
 
 
 def field_history(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,6 +16,8 @@ from doclake.functions.rendering import MILLISECOND_FORMAT, csv_cell, plain_json
 from doclake.functions.sql_text import let
 from doclake.functions.values import id_text
 
+Result = TypeVar("Result")
+
 
 def normalize_id(rows: DataFrame) -> DataFrame:
     """Turn a column named exactly ``_id`` into a string, in place; without one, change nothing.
@@ -44,6 +47,13 @@ def count_rows(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"))
 
 
+def count_while(rows: DataFrame, write: Callable[[DataFrame], Result]) -> tuple[Result, int]:
+    """What ``write`` returns, and how many rows it wrote. Counting them takes no further pass."""
+    observation = Observation()
+    result = write(rows.observe(observation, F.expr("count(*) AS n_rows")))
+    return result, observation.get["n_rows"]
+
+
 def head_rows(rows: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
     """Any ``n`` rows, or with ``order_by`` the first ``n``, found without sorting the table."""
     return (rows.orderBy(*order_by) if order_by else rows).limit(n)

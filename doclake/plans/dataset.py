@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from doclake.sources.collections import JsonLinesSource, land_collection, land_dump
-from doclake.sources.parquet import scan_lines, scan_parquet
+from doclake.sources.parquet import scan_parquet
 from doclake.storage import files
 from doclake.storage.scratch import scratch_path
 from doclake.storage.warehouse import FolderTable, Warehouse
@@ -49,8 +49,8 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the folder's exports or feeds, ready for parsing."""
-    return scan_lines(spark, table_path(data_dir, name), _LINE_SCHEMAS[name])
+    """One of the folder's exports or feeds, under its known schema."""
+    return scan_parquet(spark, table_path(data_dir, name), _LINE_SCHEMAS[name])
 
 
 def land(spark: SparkSession, data_dir: str, name: str, collection: str) -> JsonLinesSource:

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doclake.analytics.calls import call_records
 from doclake.analytics.fields import CALL, USER, pick
+from doclake.jobs.refresh import refresh_all
 from doclake.operators import integrity, rows
 from doclake.operators.declared import scan_with_misfits
 from doclake.operators.documents import read_documents
+from doclake.operators.inference import grow_schema
+from doclake.operators.schemas import DocumentSchema
 from doclake.plans.dataset import (
     DATABASE,
     USER_EXPORTS,
@@ -93,12 +96,13 @@ def write_empty_marker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the old user export, overwrite that copy from the new one, and read it back."""
+    """Stage the old user export whole, overwrite it by the new one, and read some fields back."""
     path = new_table(spark, "users").staging_path
     for export in USER_EXPORTS:
-        users = read_documents(load_lines(spark, data_dir, export), _USER_SCALARS)
-        outputs.stage_parquet(users, path)
-    return scan_parquet(spark, path)
+        lines = load_lines(spark, data_dir, export)
+        schema = grow_schema(DocumentSchema.keyed(), lines)
+        outputs.stage_parquet(schema.decode(lines), path)
+    return schema.read(scan_parquet(spark, path), _USER_SCALARS)
 
 
 def ensure_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,13 +118,13 @@ def ensure_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_namespaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the keys of the server's collections, and list the catalog's namespaces."""
-    return _publish_keys(spark, data_dir).list_namespaces()
+    """Refresh the server's collections, and list the catalog's namespaces."""
+    return _publish_server(spark, data_dir).list_namespaces()
 
 
 def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the keys of the server's collections, and list the tables of the whole catalog."""
-    return _publish_keys(spark, data_dir).list_tables()
+    """Refresh the server's collections, and list the tables of the whole catalog."""
+    return _publish_server(spark, data_dir).list_tables()
 
 
 def _scan_server(
@@ -131,14 +135,8 @@ def _scan_server(
     return dict(zip(names, in_parallel(spark, lambda pair: source.scan(spark, *pair), names)))
 
 
-def _publish_keys(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A warehouse with one table of ids for each collection that has a usable name."""
+def _publish_server(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse with a table for each collection that has a usable name and is not empty."""
     warehouse = new_warehouse(spark)
-    source = collections.JsonLinesSource(land_server(spark, data_dir).root, {"_id": "id"})
-
-    def publish(names: tuple[str, str]) -> None:
-        if all(map(is_valid_name, names)):
-            warehouse.table(*names).replace(collections.scan_collection(spark, source, *names))
-
-    in_parallel(spark, publish, source.list_collections(spark))
+    refresh_all(land_server(spark, data_dir), warehouse)
     return warehouse

@@ -43,7 +43,7 @@ def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep ``conversations`` current as changes arrive, and read back those that are left."""
     table = new_table(spark, "conversations")
     export = load_lines(spark, data_dir, "conversation_export")
-    publish_starting_table(export, table, CONVERSATION_STATE)
+    publish_starting_table(export, table)
     feed = load_lines(spark, data_dir, "conversation_changes")
     replay(feed, CHANGE_FEED_SCHEMA, lambda stream: documents.apply_change_stream(stream, table))
     rows = read_fields(table, CONVERSATION_STATE, ["_id", "last_change_id"])

@@ -11,11 +11,11 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from doclake.functions.fields import Fields
-from doclake.operators.documents import read_documents
+from doclake.operators.documents import count_lines, read_documents
 from doclake.operators.inference import take_census
 from doclake.operators.rows import is_empty, normalize_id
 from doclake.operators.schemas import DocumentSchema
-from doclake.sources.parquet import scan_lines
+from doclake.sources.parquet import scan_parquet
 from doclake.storage import files
 from doclake.storage.scratch import scratch_path
 from doclake.threads import side_by_side
@@ -57,14 +57,14 @@ class Source(Protocol):
 class JsonLinesSource:
     """Exports laid out as ``<root>/<database>/<collection>/``, one document per line.
 
-    With ``fields`` only those are read. Otherwise the schema is inferred from all documents, which
-    takes one more pass, and ``expected`` may guide it; see :class:`DocumentSchema`.
+    With ``fields`` only those are read. Otherwise the schema is inferred from all documents, and
+    ``pinned`` may fix parts of it; see :class:`DocumentSchema`.
     Characters that cannot be in a folder's name are percent-encoded there.
     """
 
     root: str
     fields: Fields | None = None
-    expected: Fields | None = None
+    pinned: Fields | None = None
 
     def path(self, database: str, collection: str) -> str:
         """The folder of one collection."""
@@ -84,9 +84,13 @@ class JsonLinesSource:
 
     def scan(self, spark: SparkSession, database: str, collection: str) -> Collection:
         lines = self.lines(spark, database, collection)
-        if self.fields is not None:
-            return Collection(read_documents(lines, self.fields))
-        return decode_types(lines, self.expected)
+        if self.fields is None:
+            return decode_types(lines, self.pinned)
+        counts = count_lines(lines).first()
+        # Documents without any field would become rows of nulls, so they count as an empty source.
+        schema = DocumentSchema(declared=self.fields if counts.has_fields else None)
+        rows = read_documents(lines, self.fields)
+        return Collection(rows, schema, counts.documents, counts.damaged_lines)
 
 
 @dataclass(frozen=True)
@@ -114,7 +118,7 @@ class ConnectorSource:
         # Inference and decoding must see the same texts, and a live source may change between them.
         snapshot = scratch_path(spark, "snapshot")
         rows.select(rows[self.text_column].cast("string").alias("doc")).write.parquet(snapshot)
-        return decode_types(scan_lines(spark, snapshot, "doc string"))
+        return decode_types(scan_parquet(spark, snapshot, "doc string"))
 
 
 def scan_collection(
@@ -124,10 +128,10 @@ def scan_collection(
     return source.scan(spark, database, collection).rows
 
 
-def decode_types(lines: DataFrame, expected: Fields | None = None) -> Collection:
+def decode_types(lines: DataFrame, pinned: Fields | None = None) -> Collection:
     """Infer the schema of all ``lines`` and decode them under it, tags at any depth included."""
     census = take_census(lines)
-    schema = DocumentSchema(census.sightings, expected=expected or {})
+    schema = DocumentSchema(census.sightings, pinned=pinned or {})
     return Collection(schema.decode(lines), schema, census.documents, census.damaged_lines)
 
 
@@ -146,7 +150,7 @@ def land_dump(dump: DataFrame, root: str) -> JsonLinesSource:
     """
     spark, split = dump.sparkSession, files.join(root, "split")
     source = JsonLinesSource(files.join(root, "exports"))
-    keyed = dump.selectExpr("*", "md5(to_json(array(db_name, collection_name))) AS key")
+    keyed = dump.selectExpr("*", "md5(md5(db_name) || collection_name) AS key")
     writer = keyed.where("doc IS NOT NULL").select("key", "doc").write.partitionBy("key")
     names = keyed.select(*COLLECTION_COLUMNS, "key").distinct()
     found, _ = side_by_side(spark, names.collect, lambda: writer.text(split))

@@ -4,29 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doclake.storage import files
-
-# Compressed JSON text is so dense that this much is worth a task of its own.
-_BYTES_PER_TASK = 64 * 2**10
-
-# From this size per core on, Spark's own splits keep all cores busy.
-_BYTES_PER_CORE = 3 * 2**20
-
 
 def scan_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Every row of a Parquet file or folder. Giving its ``schema`` saves the job that reads it."""
     return spark.read.load(path, "parquet", schema)
-
-
-def scan_lines(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a Parquet table of JSON texts, ready for parsing.
-
-    A small table would be parsed by one or two tasks, so it is spread out first. A large one is
-    never shuffled.
-    """
-    lines, size = scan_parquet(spark, path, schema), files.size(spark, path)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_PER_TASK)
-    if tasks > 1 and size < cores * _BYTES_PER_CORE:
-        return lines.repartition(tasks)
-    return lines

@@ -43,6 +43,11 @@ def list_namespaces(
     return spark.sql(namespaces_statement(catalog, prefix)).toDF("namespace")
 
 
+def namespace_names(spark: SparkSession, catalog: str, prefix: str) -> list[str]:
+    """:func:`list_namespaces` as plain names."""
+    return [row.namespace.strip("`") for row in list_namespaces(spark, catalog, prefix).collect()]
+
+
 def list_tables(
     spark: SparkSession,
     namespaces: Sequence[str] | None = None,
@@ -55,8 +60,7 @@ def list_tables(
     listed one by one. Temporary views are left out.
     """
     if namespaces is None:
-        listed = list_namespaces(spark, catalog, prefix).collect()
-        namespaces = [row.namespace.strip("`") for row in listed]
+        namespaces = namespace_names(spark, catalog, prefix)
     listings = [spark.sql(tables_statement(namespace, catalog)) for namespace in namespaces]
     if not listings:
         return spark.sql("SELECT '' AS namespace, '' AS table_name LIMIT 0")

@@ -27,6 +27,7 @@ def read_fields(table: Table, fields: Fields, keep: Sequence[str] = ()) -> DataF
     report keeps working when a refresh changes the table's schema. A collection that has only ever
     been empty has a marker instead of a table, and gives no rows.
     """
-    if not table.state() and files.exists(table.spark, table.marker_path):
+    is_published = table.is_registered() or table.attach()
+    if not is_published and files.exists(table.spark, table.marker_path):
         return DocumentSchema().read(table.spark.range(0), fields)
     return stored_schema(table).read(table.read(), fields, keep)

@@ -1,14 +1,15 @@
-"""Changing a table without rewriting it: appending rows, replacing days and merging by key.
+"""Changing a table without rewriting it: appending rows, and replacing some of its partitions.
 
-Each change writes a new Parquet folder and publishes a view that combines it with the folders
-already there, so it takes effect whole or not at all. Old folders keep the schema they were written
-with; the view widens their columns as the table's schema grows.
+Each change writes a new Parquet folder and publishes a view that is the union of the folders still
+in use, so it takes effect whole or not at all. A merge by key is a replacement of the partitions
+that hold those keys. Nothing is ever rewritten unasked; see :mod:`doclake.jobs.compaction`. Old
+folders keep the schema they were written with, and the view widens them as the schema grows.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,68 +19,97 @@ from pyspark.sql import functions as F
 from doclake.functions.fields import Field
 from doclake.functions.sql_text import quote_name
 from doclake.operators.schemas import DocumentSchema
-from doclake.storage import files
+from doclake.storage.scratch import materialized
 from doclake.storage.warehouse import FolderTable, Table
 
-# A merge simply rewrites a table or patch smaller than this. A larger table gets patches that
-# readers lay over it, and is rewritten only once they have outgrown this share of it.
-REWRITE_BELOW_BYTES = 256 * 2**20
-MAX_PATCH_SHARE = 0.25
+# Names the folders of a table that is divided by key. Readers never see it.
+_BUCKET = "bucket_5d1c9a7e"
 
-# When appends have left this many folders of similar size, they are combined into one. A stream
-# that runs for years then has a few dozen folders, and has rewritten each row only a few times.
-FOLDERS_PER_TIER = 16
-
-# Every change of schema or of days adds a branch to the view. With this many, it is rewritten.
-MAX_PARTS = 64
+# A batch's positions are looked up in at most this many ranges.
+_RANGES = 32
 
 # A job's progress: values, or the observation of the rows that are being written.
 Notes = Mapping[str, Any] | Observation | None
 
+# A bucket, or a day counted from 1970. None is the null day, and all of an undivided table.
+Partition = int | None
+
 
 @dataclass(frozen=True)
-class Span:
-    """The range of a batch's positions in its feed. Rows with the same position are copies."""
+class Division:
+    """Partitions by the date in ``column``, or with ``n_buckets`` by a hash of the key in it."""
 
     column: str
-    low: int | None
-    high: int | None
+    n_buckets: int | None = None
 
     @classmethod
-    def of(cls, batch: DataFrame, column: str) -> Span:
-        """Measure a batch, which reads only that one column."""
-        (bounds,) = batch.agg(F.min(column), F.max(column)).collect()
-        return cls(column, *bounds)
+    def by_key(cls, table: Table, key: str, n_buckets: int | None = None) -> Division:
+        """By default one bucket per core, so that a full load keeps the cluster busy."""
+        return cls(key, n_buckets or table.spark.sparkContext.defaultParallelism)
+
+    @property
+    def of_row(self) -> str:
+        """SQL for the partition that a row belongs to."""
+        column = quote_name(self.column)
+        if self.n_buckets:
+            return f"int(pmod(xxhash64({column}), {self.n_buckets}))"
+        return f"unix_date(CAST({column} AS DATE))"
+
+    @property
+    def of_folder(self) -> str:
+        """SQL for the same from the name of a stored row's folder, by which Spark can skip it."""
+        return _BUCKET if self.n_buckets else self.of_row
+
+    @property
+    def folder_column(self) -> str:
+        return _BUCKET if self.n_buckets else self.column
 
 
 @dataclass(frozen=True)
-class Part:
-    """Folders written under one schema, with their numbers of rows.
+class Positions:
+    """The ranges that a batch covers in its feed. Rows with the same position are copies."""
 
-    ``n_sightings`` says which schema; see :meth:`DocumentSchema.earlier`. If the table is divided
-    by day, ``days`` are those still read from here.
-    """
+    column: str
+    ranges: list[tuple[int, int]]
 
-    folders: dict[str, int]
-    n_sightings: int
-    days: list[int | None] | None = None
+    @classmethod
+    def of(cls, batch: DataFrame, column: str) -> Positions:
+        """Measure a batch, which reads only that one column.
+
+        Its span is cut into blocks, and empty ones are left out. So an old row that is delivered
+        again does not bring along all that lies between it and the new ones.
+        """
+        bounds = F.min(column), F.max(column)
+        low, high = batch.agg(*bounds).first()
+        if low is None:
+            return cls(column, [])
+        block = F.expr(f"{quote_name(column)} DIV {(high - low) // (_RANGES - 1) + 1}")
+        return cls(column, sorted(row[1:] for row in batch.groupBy(block).agg(*bounds).collect()))
+
+    @property
+    def condition(self) -> str:
+        """SQL that selects the ranges, and lets Parquet statistics skip the rest."""
+        tests = (f"{quote_name(self.column)} BETWEEN {low} AND {high}" for low, high in self.ranges)
+        return " OR ".join(tests) or "false"
 
 
 @dataclass(frozen=True)
-class Patch:
-    """Some merges in a row: the folders of the keys that they hide and the rows that they add."""
+class Part:
+    """Folders written under one schema; ``n_sightings`` says which, see :class:`DocumentSchema`.
 
-    key: str
-    keys: str
-    rows: str
+    If the table is divided, ``partitions`` are those still read from here.
+    """
+
+    folders: list[str]
     n_sightings: int
+    partitions: list[Partition] | None = None
 
 
 class IncrementalTable:
     """A warehouse table that is kept up to date in steps. Open it anew for each run of a job.
 
     ``notes`` hold a job's progress. They are saved together with the rows they speak of, so the
-    two cannot disagree after a failure. Days are counted from 1970, and None is the null day.
+    two cannot disagree after a failure.
     """
 
     def __init__(self, table: Table, afresh: bool = False):
@@ -91,11 +121,9 @@ class IncrementalTable:
             raise ValueError(f"{table.identifier} is refreshed whole, not kept up in steps")
         self.table = table
         self.schema = DocumentSchema.from_state(state) if "parts" in state else None
+        self.division = Division(**state["division"]) if state.get("division") else None
         self.notes: dict[str, Any] = state.get("notes", {})
         self._parts = [Part(**part) for part in state.get("parts", [])]
-        self._day_column: str | None = state.get("day_column")
-        self._patches = [Patch(**patch) for patch in state.get("patches", [])]
-        self._rows: DataFrame | None = None
 
     def exists(self) -> bool:
         """Whether there are earlier steps to build on."""
@@ -106,43 +134,46 @@ class IncrementalTable:
         if not self.exists():
             raise ValueError(f"{self.table.identifier} has not been published yet")
 
-    def read(self) -> DataFrame:
-        """The rows as last published, whether or not this session has registered the table."""
-        if self._rows is None:
-            self.require_published()
-            self._rows = self.table.spark.sql(self._query())
-        return self._rows
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """All rows as last published, or those of some ``partitions``, registered or not."""
+        self.require_published()
+        if partitions is None or not self.division:
+            return self.table.spark.sql(self._query(self._parts))
+        parts = self._narrowed(set(partitions).__contains__)
+        return self.table.spark.sql(self._query(parts)) if parts else self.read().limit(0)
 
     def read_field(self, name: str, wanted: Field) -> str:
         """SQL that reads a top-level field from the table's rows as ``wanted`` declares it."""
         self.require_published()
         return self.schema.read_field(name, wanted)
 
-    def is_in_days(self, days: Collection[int | None]) -> str:
-        """The SQL condition that selects some days, and lets Spark skip the folders of the rest."""
-        numbers = ", ".join(str(day) for day in days if day is not None) or "NULL"
-        or_null = f" OR {self._day_number()} IS NULL" if None in days else ""
-        return f"{self._day_number()} IN ({numbers}){or_null}"
+    def data_files(self) -> DataFrame:
+        """The ``partition``, ``file_path`` and ``file_size`` of every file that holds a row."""
+        self.require_published()
+        listings = (
+            f"SELECT {self.division.of_folder if part.partitions else 'int(NULL)'} AS partition,"
+            f" _metadata.file_path, _metadata.file_size FROM {self._rows_of(part)}"
+            for part in self._parts
+        )
+        return self.table.spark.sql(" UNION ALL ".join(listings)).distinct()
 
     def rewrite(
         self,
         rows: DataFrame,
         schema: DocumentSchema | None = None,
-        day_column: str | None = None,
+        division: Division | None = None,
         notes: Notes = None,
+        rebalance: bool = True,
     ) -> None:
-        """Make ``rows`` the whole table, divided by the date in ``day_column`` if one is named."""
-        schema = schema or DocumentSchema(carried=tuple(rows.columns))
-        self._day_column = day_column
-        self._publish(schema, [self._write(rows, schema)], notes=notes)
+        """Make ``rows`` the whole table.
 
-    def revise(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, and keep its schema, division and notes."""
-        self.rewrite(rows, self.schema, self._day_column)
-
-    def compact(self) -> None:
-        """Rewrite the same rows into one folder of well-sized files."""
-        self.revise(self.read().hint("rebalance"))
+        Rebalancing gives a partition few files, and still splits one that is too large for a task.
+        Without it, every task writes a file for each partition that it has rows of.
+        """
+        schema = schema or DocumentSchema(carried=tuple(rows.columns))
+        self.division = division
+        part, _ = self._write(rows, schema, rebalance)
+        self._publish(schema, [part], notes)
 
     def append(
         self, rows: DataFrame, schema: DocumentSchema | None = None, notes: Notes = None
@@ -151,169 +182,116 @@ class IncrementalTable:
         if not self.exists():
             self.rewrite(rows, schema, notes=notes)
             return
-        self._make_room()
         schema = schema or self.schema
-        part = self._write(rows, schema)
-        if not any(part.folders.values()):
-            return
+        part, n_rows = self._write(rows, schema)
         *earlier, last = self._parts
-        if schema.earlier(last.n_sightings).fields == schema.fields and not self._day_column:
-            folders = self._combine_full_tier(last.folders | part.folders)
-            self._publish(schema, [*earlier, Part(folders, part.n_sightings)], notes=notes)
-        else:
-            self._publish(schema, [*earlier, last, part], notes=notes)
+        parts = [*self._parts, part]
+        if schema.earlier(last.n_sightings).fields == schema.fields and not self.division:
+            parts = [*earlier, Part(last.folders + part.folders, part.n_sightings)]
+        if n_rows:
+            self._publish(schema, parts, notes)
 
     def append_unseen(
-        self, rows: DataFrame, span: Span, schema: DocumentSchema | None = None, notes: Notes = None
+        self,
+        rows: DataFrame,
+        positions: Positions,
+        schema: DocumentSchema | None = None,
+        notes: Notes = None,
     ) -> None:
-        """Append, once each, the rows of a feed whose position is not in the table yet.
-
-        Only the ``span`` that they lie in is looked up, so Parquet statistics skip the rest.
-        """
-        fresh = rows.dropDuplicates([span.column])
+        """Append, once each, the rows of a feed whose position is not in the table yet."""
+        fresh = rows.dropDuplicates([positions.column])
         if self.exists():
-            known = self.read().select(span.column)
-            nearby = known.where(F.col(span.column).between(span.low, span.high))
-            fresh = fresh.join(nearby, span.column, "left_anti")
+            nearby = self.read().where(positions.condition).select(positions.column)
+            fresh = fresh.join(nearby, positions.column, "left_anti")
         self.append(fresh, schema, notes)
 
-    def replace_days(
-        self, rows: DataFrame, days: Collection[int | None], schema: DocumentSchema | None = None
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition],
+        schema: DocumentSchema | None = None,
+        notes: Notes = None,
+        rebalance: bool = True,
     ) -> None:
-        """Make ``rows`` the whole content of ``days``. The files of other days are not touched."""
-        if not self._day_column:
-            raise ValueError(f"{self.table.identifier} is not divided by day")
-        self._make_room()
-        schema = schema or self.schema
-        remaining = (
-            dataclasses.replace(part, days=[day for day in part.days or [] if day not in days])
-            for part in self._parts
-        )
-        staying = [part for part in remaining if part.days]
-        self._publish(schema, [*staying, self._write(rows, schema)])
+        """Make ``rows`` the whole content of ``partitions``. No other file is touched."""
+        schema, replaced = schema or self.schema, set(partitions)
+        part, _ = self._write(rows, schema, rebalance)
+        self._publish(schema, [*self._narrowed(lambda own: own not in replaced), part], notes)
 
     def merge(
         self,
-        rows: DataFrame,
         keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
         schema: DocumentSchema | None = None,
         notes: Notes = None,
     ) -> None:
-        """Remove the stored rows that have one of the ``keys``, and put ``rows`` in their place.
+        """Replace the stored rows that have one of the ``keys`` by what ``change`` makes of them.
 
-        ``keys`` has one column, named like the table's, and includes the keys of ``rows``. Store
-        them first: if Spark can see that they are few, it does not shuffle the table.
+        ``keys`` has the column by which the table is divided, and covers the rows that ``change``
+        adds. Only their partitions are read and rewritten.
         """
         schema, (key,) = schema or self.schema, keys.columns
+        if not self.division or self.division.column != key:
+            raise ValueError(f"{self.table.identifier} is not divided by {key}")
+        # Once the keys are stored, Spark sees how many they are before it picks the joins.
+        with materialized(keys.distinct()) as keys:
+            touched = keys.selectExpr(f"collect_set({self.division.of_row})").first()[0]
+            held = self.read(touched).selectExpr(*schema.widening(self.schema))
+            changed = change(held.join(keys, key, "left_semi"))
+            rows = held.join(keys, key, "left_anti").unionByName(changed)
+            self.replace_partitions(rows, touched, schema, notes)
+
+    def _narrowed(self, is_wanted: Callable[[Partition], bool]) -> list[Part]:
+        parts = (
+            dataclasses.replace(part, partitions=list(filter(is_wanted, part.partitions or [])))
+            for part in self._parts
+        )
+        return [part for part in parts if part.partitions]
 
-        def laid_over(older: DataFrame, older_schema: DocumentSchema) -> DataFrame:
-            staying = older.join(keys, key, "left_anti")
-            return staying.selectExpr(*schema.widening(older_schema)).unionByName(rows)
-
-        base = self._size(*(folder for part in self._parts for folder in part.folders))
-        sizes = [self._size(patch.keys, patch.rows) for patch in self._patches]
-        if base < REWRITE_BELOW_BYTES or sum(sizes) > MAX_PATCH_SHARE * base:
-            self.rewrite(laid_over(self.read(), self.schema), schema, self._day_column, notes)
-            return
-        n_kept = _patches_to_keep(sizes)
-        for patch in reversed(self._patches[n_kept:]):
-            rows = laid_over(self._read_folders(patch.rows), schema.earlier(patch.n_sightings))
-            keys = keys.union(self._read_folders(patch.keys))
-        folders = self.table.write(keys.distinct()), self.table.write(rows)
-        patches = [*self._patches[:n_kept], Patch(key, *folders, len(schema.sightings))]
-        self._publish(schema, self._parts, patches, notes)
-
-    def _read_folders(self, *folders: str) -> DataFrame:
-        return self.table.spark.sql(f"SELECT * FROM {self.table.relation(*folders)}")
-
-    def _make_room(self) -> None:
-        """Leave the table in a shape that another part can be added to."""
-        if self._patches or len(self._parts) >= MAX_PARTS:
-            self.compact()
-
-    def _combine_full_tier(self, folders: dict[str, int]) -> dict[str, int]:
-        """Replace the smallest folders by one, if enough of them have about as many rows."""
-        by_size = sorted(folders, key=folders.get)
-        for start in range(len(by_size) - FOLDERS_PER_TIER + 1):
-            tier = by_size[start : start + FOLDERS_PER_TIER]
-            n_rows = sum(folders[name] for name in tier)
-            if folders[tier[-1]] <= n_rows / 2:
-                combined = self.table.write(self._read_folders(*tier).hint("rebalance"))
-                others = {name: n for name, n in folders.items() if name not in tier}
-                return others | {combined: n_rows}
-        return folders
-
-    def _size(self, *folders: str) -> int:
-        return sum(files.size(self.table.spark, self.table.path("data", name)) for name in folders)
-
-    def _write(self, rows: DataFrame, schema: DocumentSchema) -> Part:
+    def _write(
+        self, rows: DataFrame, schema: DocumentSchema, rebalance: bool = True
+    ) -> tuple[Part, int]:
         observation, measures = Observation(), [F.expr("count(*) AS n_rows")]
-        if self._day_column:
-            # Rebalancing gives a day few files, and still splits a day too large for one task.
-            rows = rows.hint("rebalance", self._day_column)
-            measures.append(F.expr(f"collect_set(array({self._day_number()})) AS days"))
-        folder = self.table.write(rows.observe(observation, *measures), self._day_column)
+        divided, column = rows, self.division and self.division.folder_column
+        if self.division:
+            if self.division.n_buckets:
+                divided = rows.withColumn(column, F.expr(self.division.of_row))
+            divided = divided.hint("rebalance", column) if rebalance else divided
+            measures.append(F.expr(f"collect_set(array({self.division.of_folder})) AS partitions"))
+        folder = self.table.write(divided.observe(observation, *measures), column)
         measured = observation.get
-        days = [day for (day,) in measured.get("days", [])] or None
-        if self._day_column and not days:
+        partitions = [number for (number,) in measured.get("partitions", [])] or None
+        if self.division and not partitions:
             # A divided write without rows leaves no file, and so no schema for the view.
             folder = self.table.write(rows.limit(0))
-        return Part({folder: measured["n_rows"]}, len(schema.sightings), days)
+        return Part([folder], len(schema.sightings), partitions), measured["n_rows"]
 
-    def _publish(
-        self,
-        schema: DocumentSchema,
-        parts: list[Part],
-        patches: Sequence[Patch] = (),
-        notes: Notes = None,
-    ) -> None:
-        self.schema, self._parts, self._patches, self._rows = schema, parts, patches, None
+    def _publish(self, schema: DocumentSchema, parts: list[Part], notes: Notes) -> None:
+        self.schema, self._parts = schema, parts
         self.notes |= notes.get if isinstance(notes, Observation) else notes or {}
         state = {
             **schema.to_state(),
             "notes": self.notes,
             "parts": [dataclasses.asdict(part) for part in parts],
-            "day_column": self._day_column,
-            "patches": [dataclasses.asdict(patch) for patch in patches],
+            "division": self.division and dataclasses.asdict(self.division),
         }
-        self.table.publish(self._query(), state)
-
-    def _query(self) -> str:
-        query = " UNION ALL ".join(map(self._part_query, self._parts))
-        for patch in self._patches:
-            key, hidden = quote_name(patch.key), self.table.relation(patch.keys)
-            query = (
-                f"SELECT * FROM ({query}) older ANTI JOIN {hidden} hidden"
-                f" ON older.{key} = hidden.{key}"
-                f" UNION ALL {self._widened(self.table.relation(patch.rows), patch.n_sightings)}"
-            )
-        return query
+        self.table.publish(self._query(parts), state)
+
+    def _query(self, parts: list[Part]) -> str:
+        return " UNION ALL ".join(map(self._part_query, parts))
 
     def _part_query(self, part: Part) -> str:
+        columns = self.schema.widening(self.schema.earlier(part.n_sightings))
+        if self.division and not self.division.n_buckets:
+            # A folder that holds only the null day does not tell the column's type.
+            day = quote_name(self.division.column)
+            columns[columns.index(day)] = f"CAST({day} AS DATE) AS {day}"
+        return f"SELECT {', '.join(columns)} FROM {self._rows_of(part)}"
+
+    def _rows_of(self, part: Part) -> str:
         relation = self.table.relation(*part.folders)
-        if part.days:
-            day = quote_name(self._day_column)
-            relation = (
-                f"(SELECT * EXCEPT ({day}), CAST({day} AS DATE) AS {day} FROM {relation}"
-                f" WHERE {self.is_in_days(part.days)})"
-            )
-        return self._widened(relation, part.n_sightings)
-
-    def _widened(self, relation: str, n_sightings: int) -> str:
-        columns = self.schema.widening(self.schema.earlier(n_sightings))
-        return f"SELECT {', '.join(columns)} FROM {relation}"
-
-    def _day_number(self) -> str:
-        return f"unix_date(CAST({quote_name(self._day_column)} AS DATE))"
-
-
-def _patches_to_keep(sizes: Sequence[int]) -> int:
-    """How many patches, oldest first, are large and larger than all later ones together.
-
-    The others are folded into the next patch. So there are only ever a few, and a small merge
-    seldom has to rewrite a large one.
-    """
-    for n, size in enumerate(sizes):
-        if size <= max(REWRITE_BELOW_BYTES, sum(sizes[n + 1 :])):
-            return n
-    return len(sizes)
+        if not part.partitions:
+            return relation
+        numbers = ", ".join(str(number) for number in part.partitions if number is not None)
+        or_null = f" OR {self.division.of_folder} IS NULL" if None in part.partitions else ""
+        return f"{relation} WHERE {self.division.of_folder} IN ({numbers or 'NULL'}){or_null}"

@@ -19,6 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from doclake.functions.sql_text import quote_name
+from doclake.operators.rows import count_while
 from doclake.storage import files
 from doclake.storage.catalog import (
     SESSION_CATALOG,
@@ -40,6 +41,10 @@ class InvalidNameError(ValueError):
     """A database or collection has a name that cannot be a namespace or table."""
 
 
+class CountMismatchError(RuntimeError):
+    """A table would not, or does not, have as many rows as its source has documents."""
+
+
 def is_valid_name(name: str) -> bool:
     """Whether every catalog and file system takes ``name`` as it is."""
     return re.fullmatch("[a-z0-9_]+", name) is not None
@@ -68,13 +73,13 @@ class Warehouse:
     def branch(self, name: str) -> Warehouse:
         """The warehouse of one branch. What is published there does not show anywhere else.
 
-        A versioned catalog is pinned to the branch through its ``ref`` setting, in a copy of its
-        configuration. Folders get a root and a prefix of their own, and the branch starts empty.
+        The versioned catalog is pinned to the branch through its ``ref`` setting, in a copy of its
+        configuration. Plain folders have no branches.
         """
         _require_valid(name)
         root = files.join(self.root, f"branch-{name}")
         if self.catalog == SESSION_CATALOG:
-            return Warehouse(self.spark, root, f"{name}__{self.prefix}")
+            raise ValueError("a branch needs a versioned catalog")
         stem = f"spark.sql.catalog.{self.catalog}"
         for key, value in {**self.spark.conf.getAll, f"{stem}.ref": name}.items():
             if key == stem or key.startswith(f"{stem}."):
@@ -179,10 +184,13 @@ class Table(ABC):
         """Create the table's namespace unless it exists."""
 
     @abstractmethod
-    def replace(self, rows: DataFrame, state: dict[str, Any] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, state: dict[str, Any] | None = None, n_rows: int | None = None
+    ) -> None:
         """Create the table, or replace its rows and schema. A failure keeps the old table.
 
-        ``state`` is saved with the rows, for later jobs.
+        ``state`` is saved with the rows, for later jobs. If ``n_rows`` is given and is not their
+        number, :class:`CountMismatchError` is raised before any reader has seen them.
         """
 
     @abstractmethod
@@ -197,6 +205,10 @@ class Table(ABC):
     def detach(self) -> None:
         """Forget a name that :meth:`attach` can restore. The rows stay."""
 
+    def _require_count(self, found: int, wanted: int | None) -> None:
+        if wanted not in (None, found):
+            raise CountMismatchError(f"{self.identifier} would get {found} rows, not {wanted}")
+
 
 class CatalogTable(Table):
     """A table that a configured catalog stores, replaces and shares between sessions."""
@@ -204,7 +216,12 @@ class CatalogTable(Table):
     def ensure_namespace(self) -> None:
         ensure_namespace(self.spark, self.catalog_namespace, self.warehouse.catalog)
 
-    def replace(self, rows: DataFrame, state: dict[str, Any] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, state: dict[str, Any] | None = None, n_rows: int | None = None
+    ) -> None:
+        if n_rows is not None:
+            # The catalog writes and publishes in one step, so the rows are counted beforehand.
+            self._require_count(rows.count(), n_rows)
         self.ensure_namespace()
         writer = rows.writeTo(self.identifier)
         writer.tableProperty(_STATE_PROPERTY, json.dumps(state or {})).createOrReplace()
@@ -229,8 +246,12 @@ class FolderTable(Table):
         location = files.join(self.warehouse.root, self.namespace)
         ensure_namespace(self.spark, self.catalog_namespace, location=location)
 
-    def replace(self, rows: DataFrame, state: dict[str, Any] | None = None) -> None:
-        self.publish(f"SELECT * FROM {self.relation(self.write(rows))}", state)
+    def replace(
+        self, rows: DataFrame, state: dict[str, Any] | None = None, n_rows: int | None = None
+    ) -> None:
+        folder, written = count_while(rows, self.write)
+        self._require_count(written, n_rows)
+        self.publish(f"SELECT * FROM {self.relation(folder)}", state)
 
     def attach(self) -> bool:
         query = self.definition()

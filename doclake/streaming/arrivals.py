@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doclake.storage.scratch import scratch_path
-from doclake.storage.updates import Span
 from doclake.storage.warehouse import Table
 
 LINE_FEED_SCHEMA = "line_id bigint, tenant_id bigint, received_at timestamp_ltz, doc string"
@@ -57,8 +56,8 @@ def replay(
     """
     spark, received = feed.sparkSession, F.col("received_at")
     inbox = scratch_path(spark, "inbox")
-    span = Span.of(feed.select(F.unix_micros(received).alias("micros")), "micros")
-    first, last = span.low or 0, span.high or 0
+    micros = F.unix_micros(received)
+    first, last = (bound or 0 for bound in feed.agg(F.min(micros), F.max(micros)).first())
     step = (last - first) // deliveries + 1
     cuts = [F.timestamp_micros(F.lit(first + n * step)) for n in range(deliveries + 1)]
     for since, until in pairwise(cuts):

@@ -12,8 +12,7 @@ from doclake.analytics.fields import CALL, pick
 from doclake.functions.times import utc_hour
 from doclake.operators.documents import read_documents
 from doclake.operators.sessions import condense, merge_spans
-from doclake.storage.scratch import materialized
-from doclake.storage.updates import IncrementalTable, Notes, Span
+from doclake.storage.updates import Division, IncrementalTable, Notes, Positions
 from doclake.storage.warehouse import Table
 from doclake.streaming.arrivals import follow
 
@@ -45,11 +44,16 @@ def hourly_usage(stream: DataFrame, table: Table, interval: str | None = None) -
 
 
 def call_sessions(
-    stream: DataFrame, table: Table, pause: timedelta = SESSION_PAUSE, interval: str | None = None
+    stream: DataFrame,
+    table: Table,
+    pause: timedelta = SESSION_PAUSE,
+    interval: str | None = None,
+    n_buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep each conversation's calls grouped into sessions, which end at a longer ``pause``.
 
-    Only the conversations in a batch are worked on. A late call may join two sessions into one.
+    A late call may join two sessions into one. The table is divided into ``n_buckets`` by
+    conversation, and a batch rewrites those that it touches.
     """
 
     def sessions_of(spans: DataFrame) -> DataFrame:
@@ -60,12 +64,12 @@ def call_sessions(
         records, notes = _pending_records(batch, sessions, "conversation_id")
         records = records.where("conversation_id IS NOT NULL")
         spans = condense(records, "conversation_id", "started_at", pause, "n_records")
-        if not sessions.exists():
-            sessions.rewrite(sessions_of(spans), notes=notes)
-            return
-        with materialized(records.select("conversation_id").distinct()) as keys:
-            known = sessions.read().join(keys, "conversation_id", "left_semi")
-            sessions.merge(sessions_of(spans.unionByName(known)), keys, notes=notes)
+        if sessions.exists():
+            keys = records.select("conversation_id")
+            sessions.merge(keys, lambda known: sessions_of(spans.unionByName(known)), notes=notes)
+        else:
+            division = Division.by_key(table, "conversation_id", n_buckets)
+            sessions.rewrite(sessions_of(spans), division=division, notes=notes)
 
     return follow(stream, table, add, interval)
 
@@ -83,5 +87,5 @@ def _pending_records(
     load = ledger.notes.get("loads", 0) + 1
     records = read_documents(batch, pick(CALL, "started_at", *paths), ["line_id"])
     numbered = records.where("started_at IS NOT NULL").withColumn("load", F.lit(load))
-    ledger.append_unseen(numbered, Span.of(batch, "line_id"), notes={"loads": load})
+    ledger.append_unseen(numbered, Positions.of(batch, "line_id"), notes={"loads": load})
     return ledger.read().where(F.col("load") > target.notes.get("loads", 0)), ledger.notes

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from doclake.functions.contents import tally_fields
 from doclake.functions.fields import Fields
 from doclake.jobs.change_feed import apply_changes
-from doclake.operators.documents import line_columns, read_documents, read_lines
-from doclake.storage.updates import IncrementalTable, Span
+from doclake.operators.documents import line_columns, read_lines
+from doclake.storage.scratch import materialized
+from doclake.storage.updates import IncrementalTable, Positions
 from doclake.storage.warehouse import Table
 from doclake.streaming.arrivals import follow
 from doclake.threads import side_by_side
@@ -22,18 +23,20 @@ def ingest_stream(
     """Append each ``line_id``'s document exactly once, decoded under the declared ``fields``.
 
     Damaged lines go to ``<table>_damaged`` with their text. Both tables stay readable throughout.
+    Each line is parsed once.
     """
 
     def append(batch: DataFrame) -> None:
-        documents = read_documents(batch, fields, line_columns(batch))
-        flagged = read_lines(batch.where("doc IS NOT NULL"), {}, batch.columns)
-        damaged = flagged.where("NOT is_document").drop("is_document")
-        span = Span.of(batch, "line_id")
-        side_by_side(
-            table.spark,
-            lambda: IncrementalTable(table).append_unseen(documents, span),
-            lambda: IncrementalTable(table.sibling("damaged")).append_unseen(damaged, span),
-        )
+        read = read_lines(batch.where("doc IS NOT NULL"), fields, batch.columns)
+        with materialized(read.withColumn("doc", F.expr("IF(is_document, NULL, doc)"))) as parsed:
+            documents = parsed.where("is_document").drop("is_document", "doc")
+            damaged = parsed.where("NOT is_document").select(*line_columns(batch), "doc")
+            positions, aside = Positions.of(parsed, "line_id"), table.sibling("damaged")
+            side_by_side(
+                table.spark,
+                lambda: IncrementalTable(table).append_unseen(documents, positions),
+                lambda: IncrementalTable(aside).append_unseen(damaged, positions),
+            )
 
     return follow(stream, table, append, interval)
 

@@ -37,12 +37,6 @@ def ingest_collection(data_dir):
         )
 
 
-def ingest_live_collection(data_dir):
-    export = documents(data_dir, "conversation_export")
-    route, table_rows = ("direct", len(export)) if has_fields(export) else ("empty", None)
-    yield "parquet", "main", route, len(export), table_rows
-
-
 def filled(lines):
     counts = Counter()
     for row in lines:
@@ -201,11 +195,13 @@ def write_empty_marker(data_dir):
 
 
 def list_tables(data_dir):
-    return list(filter(has_usable_names, collections(data_dir)))
+    found = collections(data_dir).items()
+    return [names for names, lines in found if has_usable_names(names) and has_fields(lines)]
 
 
 def ensure_namespace(data_dir):
-    return Counter(database for database, _ in list_tables(data_dir)).items()
+    usable = filter(has_usable_names, collections(data_dir))
+    return Counter(database for database, _ in usable).items()
 
 
 def list_namespaces(data_dir):
@@ -214,11 +210,8 @@ def list_namespaces(data_dir):
 
 def reconcile_fields(data_dir):
     found = [value for row in documents(data_dir, "call_feed") for value in values(row.document)]
-    by_path = grouped(found, lambda value: value[0])
-    kinds = {path: {kind(v) for _, v, _ in group} - {"null"} for path, group in by_path.items()}
-    for path, group in by_path.items():
-        above = group[0][2]
-        if "_id" not in above and all(kinds[outer] in ({"array"}, {"object"}) for outer in above):
+    for path, group in grouped(found, lambda value: value[0]).items():
+        if "_id" not in group[0][2]:
             filled = present(value for _, value, _ in group)
             n_bad = sum(map(is_bad, filled))
             yield path, len(filled), n_bad, len(filled) - n_bad, True

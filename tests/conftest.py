@@ -44,6 +44,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,12 +55,15 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_data.write(tmp_path_factory.mktemp("odd"), odd_data.tables())
 
 
-@pytest.fixture(scope="session", params=["odd", "sf0.01"])
+@pytest.fixture(scope="session", params=["hand-built", "sf0.01", "odd"])
 def data_dir(request: pytest.FixtureRequest) -> str:
-    """The awkward rows, and then the sample data."""
-    if request.param == "odd":
+    """The awkward rows, the sample data, and a copy of that with nulls and repeats if it exists."""
+    if request.param == "hand-built":
         return request.getfixturevalue("odd_dir")
-    return str(request.getfixturevalue("data_root") / request.param)
+    folder = request.getfixturevalue("data_root") / request.param
+    if request.param == "odd" and not folder.exists():
+        pytest.skip(f"there is no {folder}")
+    return str(folder)
 
 
 @pytest.fixture

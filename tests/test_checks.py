@@ -28,6 +28,17 @@ def test_a_successful_count_ends_the_checks(table):
     assert len(run_table_checks(table, run_all=True).results[4].rows) == 5
 
 
+def test_the_statements_that_ran_are_recorded(table):
+    listing = run_table_checks(table).results[1]
+    assert table.spark.sql(listing.statement).collect() == listing.rows
+
+
+def test_only_the_caller_limits_the_size_of_a_result(table):
+    checks = [Check("large", "SELECT id FROM range(100001)")]
+    assert len(run_table_checks(table, checks).results[0].rows) == 100_001
+    assert "more than 10 rows" in run_table_checks(table, checks, max_rows=10).results[0].error
+
+
 def test_failures_and_overruns_do_not_stop_later_checks(table):
     statements = ["SELECT nothing", ENDLESS, "SELECT 1"]
     report = run_table_checks(table, [Check("own", text) for text in statements], timeout=3)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from unittest.mock import ANY
 
 import pytest
 
@@ -29,8 +30,10 @@ def test_refresh_check_and_query(spark, run, tmp_path):
 
     status, reports = run("run", "--source", source.root, *names)
     assert (status, reports[0]["table_rows"], reports[-1]["status"]) == (0, 2, "success")
-    assert run("refresh", "--source", source.root, *names) == (0, reports[:1])
-    assert run("refresh-all", "--source", source.root) == (0, reports[:1])
+    assert [report["answer"] for report in reports if report.get("check") == "count_rows"] == [2]
+    same = [reports[0] | {"seconds": ANY}]
+    assert run("refresh", "--source", source.root, *names) == (0, same)
+    assert run("refresh-all", "--source", source.root) == (0, same)
 
     _, (listed,) = run("tables")
     assert (listed["table"], len(listed["unused_folders"])) == ("orders", 2)
@@ -39,12 +42,25 @@ def test_refresh_check_and_query(spark, run, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [("1",)])
 
 
+@pytest.mark.parametrize("command", ["refresh", "journal"])
+def test_progress_is_logged_and_samples_are_only_printed_on_request(run, caplog, tmp_path, command):
+    # The note is made up for the test.
+    source = export_of(tmp_path / "in", {"note": "private"}, folder=f"notes/{command}")
+    arguments = (command, "--source", source.root, "--database", "notes", "--collection", command)
+    assert "private" not in repr(run(*arguments))
+    assert all(line in caplog.text for line in ("refresh started", "read 1 rows", "refresh ended"))
+    _, reports = run(*arguments, "--samples")
+    assert {"sample": {"note": "private"}} in reports
+    assert {"json_sample": '{"note":"private"}'} in reports and "private" not in caplog.text
+
+
 def test_load_and_publish_parquet(spark, run, tmp_path):
     lines_of(spark, {"_id": 1}, {"_id": 1}, {"_id": 2}).write.parquet(str(tmp_path / "lines"))
     shared = ("--input", tmp_path / "lines", "--database", "loads", "--collection")
     assert run("load", "last-copies", *shared, "users") == (0, [{"table_rows": 2}])
-    assert run("compact", *shared[2:], "users") == (0, [{"table_rows": 2}])
-    assert run("publish", *shared, "lines", "--branch", "raw") == (0, [{"table_rows": 3}])
+    status, (compacted,) = run("compact", *shared[2:], "users")
+    assert (status, compacted["files_after"]) == (0, 1)
+    assert run("publish", *shared, "lines") == (0, [{"table_rows": 3}])
 
 
 def test_run_a_plan(spark, capsys, odd_dir):

@@ -8,10 +8,11 @@ from datetime import UTC, datetime
 import pytest
 
 from doclake.jobs import change_feed, child_tables, incremental, retention
+from doclake.jobs.compaction import compact_table
 from doclake.operators.rows import report_frame
-from doclake.storage import updates
 from doclake.storage.documents import read_fields
-from doclake.storage.updates import IncrementalTable
+from doclake.storage.updates import Division, IncrementalTable, Positions
+from doclake.storage.warehouse import FolderTable
 from doclake.streaming.arrivals import CHANGE_FEED_SCHEMA
 from tests.helpers import assert_rows, fail_next, lines_of, physical_plan, text_of
 
@@ -23,7 +24,7 @@ def on(day):
 
 
 def files_of(table):
-    return set(table.read().inputFiles())
+    return {file for (file,) in table.read().selectExpr("input_file_name()").collect()}
 
 
 def changes_of(spark, *changes):
@@ -35,52 +36,57 @@ def changes_of(spark, *changes):
     return report_frame(spark, rows, CHANGE_FEED_SCHEMA)
 
 
-@pytest.fixture
-def as_if_large(monkeypatch):
-    """Merges patch the table instead of rewriting it."""
-    monkeypatch.setattr(updates, "REWRITE_BELOW_BYTES", 0)
-    monkeypatch.setattr(updates, "MAX_PATCH_SHARE", 1000)
+def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, table):
+    chance, expected, columns = random.Random(0), dict.fromkeys(range(60), -1), "id int, step int"
+    start = report_frame(spark, expected.items(), columns)
+    IncrementalTable(table).rewrite(start, division=Division("id", 12))
+    for step in range(5):
+        deleted, written = keys = chance.sample(range(70), 2)
+        before = files_of(table)
 
+        def change(held):
+            assert {row.id for row in held.collect()} == expected.keys() & keys
+            return report_frame(spark, [(written, step)], columns)
 
-def test_merges_patch_a_large_table_until_the_patch_is_large(
-    spark, monkeypatch, table, as_if_large
-):
-    def merge(keys, rows):
-        frame = report_frame(spark, rows, "id bigint, note string")
-        IncrementalTable(table).merge(frame, report_frame(spark, zip(keys), "id bigint"))
+        IncrementalTable(table).merge(report_frame(spark, zip(keys), "id int"), change)
+        assert len(before - files_of(table)) <= 2
+        expected[written] = step
+        expected.pop(deleted, None)
+    assert_rows(table.read(), expected.items())
+    assert "Join" not in physical_plan(table.read())
+    assert physical_plan(IncrementalTable(table).read([3])).count("FileScan") == 1
 
-    IncrementalTable(table).rewrite(spark.range(3).selectExpr("id", "'old' AS note"))
-    base = files_of(table)
-    merge([0, 1, 5], [(1, "first"), (5, "first")])
-    merge([0, 5], [(0, "second")])
-    assert_rows(table.read(), [(0, "second"), (1, "first"), (2, "old")])
-    assert base < files_of(table)
 
-    monkeypatch.setattr(updates, "MAX_PATCH_SHARE", 0)
-    merge([2], [])
-    assert_rows(table.read(), [(0, "second"), (1, "first")])
-    assert "Join" not in physical_plan(table.read())
+def test_an_old_redelivery_does_not_widen_the_lookup(spark):
+    batch = spark.range(1_000_000, 1_000_010).union(spark.range(5, 6))
+    assert Positions.of(batch, "id").ranges == [(5, 5), (1_000_000, 1_000_009)]
 
 
-def test_many_merges_end_up_in_few_patches(spark, table, as_if_large):
-    chance, expected = random.Random(0), dict.fromkeys(range(12), -1)
-    IncrementalTable(table).rewrite(report_frame(spark, expected.items(), "id int, step int"))
-    for step in range(7):
-        deleted, *written = keys = chance.sample(range(12), 4)
-        rows = report_frame(spark, [(key, step) for key in written], "id int, step int")
-        IncrementalTable(table).merge(rows, report_frame(spark, zip(keys), "id int"))
-        expected |= dict.fromkeys(written, step)
-        expected.pop(deleted, None)
-    assert_rows(table.read(), expected.items())
-    assert 1 <= table.definition().count("ANTI JOIN") <= 4
+def test_only_a_compaction_merges_files_and_a_stopped_one_harms_nothing(spark, monkeypatch, table):
+    def on_day(day, first):
+        return spark.range(first, first + 50, 1, 1).selectExpr("id", f"DATE '{day}' AS day")
+
+    IncrementalTable(table).rewrite(on_day("1970-01-01", 0), division=Division("day"))
+    untouched = files_of(table)
+    for first in range(50, 250, 50):
+        IncrementalTable(table).append(on_day("1970-01-02", first))
+    rows, before = table.read().collect(), files_of(table)
+    fail_next(monkeypatch, table)
+    with pytest.raises(OSError, match="made-up"):
+        compact_table(table)
+    assert files_of(table) == before
+
+    outcome = {day.partition: (day.files_before, day.files_after) for day in compact_table(table)}
+    assert outcome == {0: (1, 1), 1: (4, 1)} and untouched < files_of(table)
+    assert_rows(table.read(), rows)
+    assert not any(day.rewritten for day in compact_table(table))
 
 
-def test_many_appends_end_up_in_few_folders(spark, monkeypatch, table):
-    monkeypatch.setattr(updates, "FOLDERS_PER_TIER", 3)
-    for n in range(10):
+def test_an_undivided_table_is_compacted_whole(spark, table):
+    for n in range(3):
         IncrementalTable(table).append(spark.range(n, n + 1, numPartitions=1))
-    assert_rows(table.read(), zip(range(10)))
-    assert len(files_of(table)) <= 4
+    assert [(own.files_before, own.files_after) for own in compact_table(table)] == [(3, 1)]
+    assert_rows(table.read(), zip(range(3)))
 
 
 def test_a_table_that_is_refreshed_whole_is_not_appended_to(spark, table):
@@ -96,16 +102,31 @@ def test_appends_widen_the_schema_without_rewriting(spark, table):
     base = files_of(table)
     for lines in (second, first, second):
         incremental.append_documents(lines, table)
-    assert_rows(table.read(), [(0, True, "1", (1, None)), (1, None, '"two"', (None, [2]))])
+    expected = [(0, True, (None, 1), (1, None)), (1, None, ("two", None), (None, [2]))]
+    assert_rows(table.read(), expected)
     assert base < files_of(table)
 
 
-def test_a_schema_that_keeps_changing_does_not_keep_growing_the_view(spark, monkeypatch, table):
-    monkeypatch.setattr(updates, "MAX_PARTS", 2)
-    for n, document in enumerate([{"a": 1}, {"a": {"$numberInt": "2"}}, {"b": 3}, {"c": 4}]):
+def test_appends_under_one_schema_are_one_scan(spark, table):
+    for n, document in enumerate([{"a": 1}, {"a": {"$numberInt": "2"}}, {"b": 3}, {"b": 4}]):
         incremental.append_documents(lines_of(spark, document, first_line=n), table)
         assert table.definition().count("UNION ALL") == (n > 1)
-    assert_rows(table.read().selectExpr("coalesce(a, b, c)"), [(1,), (2,), (3,), (4,)])
+    assert_rows(table.read().selectExpr("coalesce(a, b)"), [(1,), (2,), (3,), (4,)])
+
+
+def test_a_day_keeps_its_files_through_seventy_later_loads(spark, monkeypatch, table):
+    def day(number):
+        return spark.sql(f"SELECT 1 AS id, date_from_unix_date({number}) AS day")
+
+    stored = IncrementalTable(table)
+    stored.rewrite(day(0), division=Division("day"))
+    first = files_of(table)
+    with monkeypatch.context() as quick:
+        quick.setattr(FolderTable, "_register", lambda *_: None)
+        for number in range(1, 71):
+            stored.replace_partitions(day(number), [number], rebalance=False)
+    table.attach()
+    assert first < files_of(table) and table.count() == 71
 
 
 def test_only_the_days_that_change_are_rewritten(spark, table):
@@ -122,7 +143,7 @@ def test_only_the_days_that_change_are_rewritten(spark, table):
     assert load(late) == after
 
 
-def test_the_mark_advances_only_with_a_successful_merge(spark, monkeypatch, table, as_if_large):
+def test_the_mark_advances_only_with_a_successful_merge(spark, monkeypatch, table):
     old = lines_of(spark, *({"_id": n, "updated_at": on(5), "level": n} for n in (1, 2)))
     new = lines_of(
         spark,
@@ -134,18 +155,19 @@ def test_the_mark_advances_only_with_a_successful_merge(spark, monkeypatch, tabl
     with pytest.raises(OSError, match="made-up"):
         incremental.upsert_changed_documents(new, table)
     assert [incremental.upsert_changed_documents(new, table) for _ in range(2)] == [1, 0]
-    assert_rows(table.read().select("_id", "level"), [("1", '"gold"'), ("2", "2")])
+    assert_rows(table.read().select("_id", "level.*"), [("1", "gold", None), ("2", None, 2)])
 
 
-def test_changes_may_fail_come_late_and_come_again(spark, monkeypatch, table, as_if_large):
+def test_changes_may_fail_come_late_and_come_again(spark, monkeypatch, table):
     def state():
         return read_fields(table, {"_id": "id", "a": "integer", "b": "string"})
 
     change_feed.publish_starting_table(lines_of(spark, {"_id": "x", "a": 1}, {"_id": "y"}), table)
     later = changes_of(
-        spark, (5, "update", "x", {"b": "5"}), (6, "delete", "y", None), (
-            7, "update", "z", {"a": 7}
-        )
+        spark,
+        (5, "update", "x", {"b": "5"}),
+        (6, "delete", "y", None),
+        (7, "update", "z", {"a": 7}),
     )
     earlier = changes_of(
         spark,
@@ -176,10 +198,14 @@ def test_a_purge_that_stopped_between_the_tables_can_be_repeated(spark, monkeypa
         lines = lines_of(spark, *documents).selectExpr("*", "1L AS tenant_id")
         incremental.publish_last_copies(lines, target)
 
+    before = files_of(table) | files_of(calls)
     fail_next(monkeypatch, table)
     with pytest.raises(OSError, match="made-up"):
         retention.purge_expired(table, calls, tenants, NOW)
-    assert [retention.purge_expired(table, calls, tenants, NOW) for _ in range(2)] == [1, 0]
+    first, second = (retention.purge_expired(table, calls, tenants, NOW) for _ in range(2))
+    assert (first.n_conversations, second.n_conversations) == (1, 0)
+    superseded = {folder.rpartition("/")[2] for folder in first.superseded_folders}
+    assert {file.split("/")[-2] for file in before} <= superseded
     assert_rows(table.read().select("_id"), [("new",)])
     assert_rows(calls.read().select("_id"), [("new",), ("nothing",)])
 

@@ -9,13 +9,16 @@ from pathlib import Path
 import pytest
 
 from doclake.jobs import refresh
+from doclake.jobs.journal import journal_of, refresh_with_journal
 from doclake.jobs.refresh import CountMismatchError, refresh_all, refresh_collection
 from doclake.jobs.scheduled import refresh_attach_check
 from doclake.jobs.validation import ingest_strict, ingest_with_quarantine
 from doclake.operators.rows import report_frame
+from doclake.operators.schemas import DocumentSchema
 from doclake.plans.dataset import new_reader
 from doclake.sources.collections import ConnectorSource, JsonLinesSource
 from doclake.storage import files
+from doclake.storage.documents import read_fields
 from doclake.storage.outputs import read_marker
 from doclake.storage.warehouse import FolderTable, InvalidNameError, Warehouse
 from tests.helpers import assert_rows, export_of, fail_next, lines_of
@@ -139,13 +142,58 @@ def test_one_collection_does_not_stop_the_others(monkeypatch, exports, warehouse
     assert routes == {"orders": "failed", "price-tests": "rejected", "users": "direct"}
 
 
-def test_a_connector_feeds_a_branch_that_nobody_else_sees(exports, warehouse, table):
+def test_a_connector_feeds_a_table_and_folders_have_no_branches(exports, warehouse, table):
     export_of(exports, {"_id": 7, "total": 1.5})
     source = ConnectorSource("json", {"path": f"{exports}/{{database}}/{{collection}}"})
-    branch = warehouse.branch("trial")
-    assert refresh_collection(source, "shop", "orders", branch).table_rows == 1
-    assert_rows(branch.table("shop", "orders").read(), [("7", 1.5)])
-    assert not warehouse.attach_all() and table.count() is None
+    assert refresh_collection(source, "shop", "orders", warehouse).table_rows == 1
+    assert_rows(table.read(), [("7", 1.5)])
+    with pytest.raises(ValueError, match="versioned catalog"):
+        warehouse.branch("trial")
+
+
+def test_a_short_table_never_replaces_the_old_one(monkeypatch, refresh_from, table):
+    refresh_from({"a": 1})
+    decode = DocumentSchema.decode
+    monkeypatch.setattr(DocumentSchema, "decode", lambda *arguments: decode(*arguments).limit(1))
+    with pytest.raises(CountMismatchError, match="1 rows, not 2"):
+        refresh_from({"a": 2}, {"a": 3})
+    assert table.attach()
+    assert_rows(table.read(), [(1,)])
+
+
+def test_a_line_that_spark_cannot_parse_is_counted_as_damaged(refresh_from):
+    report = refresh_from({"a": 1}, {"a": 10**1200})
+    assert (report.source_rows, report.damaged_lines, report.table_rows) == (1, 1, 1)
+
+
+def test_a_declared_refresh_is_as_safe_as_an_inferred_one(exports, warehouse, table):
+    def refresh_declared(*documents):
+        source = JsonLinesSource(export_of(exports, *documents).root, fields={"a": "integer"})
+        report = refresh_collection(source, "shop", "orders", warehouse)
+        return report.route, report.source_rows, report.damaged_lines
+
+    assert refresh_declared() == ("empty", 0, 0)
+    assert_rows(read_fields(table, {"a": "double"}), [])
+    assert refresh_declared({"a": 1, "b": 2}, CUT_OFF) == ("direct", 1, 1)
+    assert refresh_declared({}, " { } ", CUT_OFF) == ("empty", 2, 1)
+    assert_rows(table.read(), [(1,)])
+    assert_rows(read_fields(table, {"a": "double"}), [(1.0,)])
+
+
+def test_the_journal_shows_a_run_as_it_goes_and_holds_no_samples(exports, table):
+    # The note is made up for the test.
+    events, samples, source = [], [], export_of(exports, {"note": "private"})
+    refresh_with_journal(source, table, events.append, samples.append)
+    refresh_with_journal(export_of(exports), table, events.append, samples.append)
+    assert [event[1:3] for event in events if event.run == 2] == [
+        ("start", None),
+        ("read", 0),
+        ("empty", None),
+        ("checked", 1),
+        ("end", None),
+    ]
+    assert_rows(journal_of(table).read(), events)
+    assert samples == [("private",), '{"note":"private"}'] and "private" not in repr(events)
 
 
 def test_a_source_that_changes_meanwhile_is_decoded_as_it_was_first_read(spark, exports):

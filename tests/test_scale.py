@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from doclake.operators import graphs, ordered
@@ -74,6 +75,28 @@ def test_a_refresh_decodes_with_one_parse_no_shuffle_and_no_python(spark, odd_di
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
 
 
+@pytest.mark.parametrize(
+    ("name", "n_parses"),
+    [
+        ("conversation_overview", 3),
+        # One for each of the two deliveries.
+        ("stream_ingest_calls", 2),
+        # The export's ids, the export's last copies, and the changes.
+        ("apply_change_feed", 3),
+    ],
+)
+def test_no_input_is_parsed_more_often_than_needed(spark, monkeypatch, odd_dir, name, n_parses):
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    all_plans()[name](spark, odd_dir)
+    assert sum(plan.count("from_json(") for plan in plans) == n_parses
+
+
 @pytest.mark.parametrize(
     ("name", "step"),
     [

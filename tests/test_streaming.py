@@ -11,7 +11,6 @@ from doclake.analytics.fields import CALL, pick
 from doclake.jobs.change_feed import publish_starting_table
 from doclake.plans.dataset import load_table
 from doclake.plans.loads import CONVERSATION_STATE
-from doclake.storage import updates
 from doclake.storage.documents import read_fields
 from doclake.streaming import calls, documents
 from doclake.streaming.arrivals import read_arrivals
@@ -23,7 +22,6 @@ from tests.helpers import assert_rows, fail_next
 @pytest.fixture
 def deliver_badly(spark, monkeypatch, tmp_path, odd_dir, table):
     """Deliver a feed in three scrambled, overlapping parts. The job fails once, in the second."""
-    monkeypatch.setattr(updates, "REWRITE_BELOW_BYTES", 0)
 
     def deliver(name, job):
         feed, inbox = load_table(spark, odd_dir, name), str(tmp_path / "inbox")
@@ -67,7 +65,7 @@ def test_no_record_counts_twice_or_not_at_all(deliver_badly, odd_dir, table, job
 
 def test_changes_apply_in_their_true_order(spark, deliver_badly, odd_dir, table):
     export = load_table(spark, odd_dir, "conversation_export")
-    publish_starting_table(export, table, CONVERSATION_STATE)
+    publish_starting_table(export, table)
     deliver_badly("conversation_changes", documents.apply_change_stream)
     merged = read_fields(table, CONVERSATION_STATE, ["_id", "last_change_id"])
     state = merged.select("_id", *CONVERSATION_STATE, "last_change_id")
