@@ -6,6 +6,7 @@ documents become columns in the JVM; see :mod:`doclake.functions.fields`.
 
 from __future__ import annotations
 
+import gc
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -192,8 +193,13 @@ def _map_values(function: Callable, output: pa.DataType, *texts: Column | str) -
 def _in_slices(function: Callable, columns: Sequence[pa.Array], output: pa.DataType) -> pa.Array:
     """Call ``function`` on lists of a few rows of each column, and join what it gives."""
     results = []
-    for start in range(0, len(columns[0]), _DOCUMENTS_AT_ONCE):
-        results += function(*(c.slice(start, _DOCUMENTS_AT_ONCE).to_pylist() for c in columns))
+    # Parsed documents hold no cycles, and looking for some would take a third of the time.
+    gc.disable()
+    try:
+        for start in range(0, len(columns[0]), _DOCUMENTS_AT_ONCE):
+            results += function(*(c.slice(start, _DOCUMENTS_AT_ONCE).to_pylist() for c in columns))
+    finally:
+        gc.enable()
     return pa.array(results, output)
 
 

@@ -27,14 +27,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from doclake.functions import paths, values
-from doclake.functions.sql_text import (
-    coalesce,
-    let,
-    named_struct,
-    quote_name,
-    text_list,
-    unless_null,
-)
+from doclake.functions.sql_text import coalesce, let, named_struct, quote_name, unless_null
 
 
 class Inferred(NamedTuple):
@@ -51,7 +44,7 @@ class Inferred(NamedTuple):
 class Mixed:
     """A field of several ``kinds``: a struct with a member for each, of which a value fills one.
 
-    ``readings`` are further members that read the value whatever its kind, such as its ``id`` text.
+    ``readings`` are further members that span kinds: the value as a ``number`` or as ``id`` text.
     """
 
     kinds: dict[str, Field]
@@ -97,6 +90,9 @@ ANY_SCALAR = Mixed(
     {"number": "number"},
 )
 
+# The kinds that each reading of a mixed field is a plain cast of, and its type.
+_READINGS = {"number": (values.NUMBER_KINDS, "DOUBLE"), "id": (values.KEY_KINDS, "STRING")}
+
 # From this many members of one type on, an object decodes them in a loop. That keeps the plan of a
 # wide object small.
 _LOOP_FROM = 4
@@ -187,7 +183,8 @@ def decode(parsed: str, field: Field, depth: int = 0) -> str:
     if tags := _only_tags(field):
         sql_type = SCALARS[field.name].sql_type
         return coalesce([f"try_cast({tag.read_parsed(parsed)} AS {sql_type})" for tag in tags])
-    return _read_single(parsed, field)
+    is_known = isinstance(field, Inferred) and field.name in values.SCALAR_KINDS
+    return _read_known(parsed, field.name, field) if is_known else _read_single(parsed, field)
 
 
 def read_value(value: str, field: Field) -> str:
@@ -223,21 +220,30 @@ def _decode_entry(value: str) -> str:
 
 
 def _decode_mixed(value: str, field: Mixed, other_kinds: dict[str, str]) -> str:
-    """The value's kind is found once, so that only the members that take it are evaluated."""
-
-    def if_kind(kinds: Iterable[str], sql: str) -> str:
-        return f"IF(_kind IN ({text_list(kinds)}), {sql}, NULL)"
+    """The value's kind is found once, so that only the member that takes it is evaluated."""
+    reads = {kind: _read_known(value, kind, own) for kind, own in field.kinds.items()} | other_kinds
+    found = {kind: f"IF(_kind = '{kind}', {sql}, NULL)" for kind, sql in reads.items()}
+    held = {kind: f"_found.{quote_name(kind)}" for kind in found}
 
-    members = {kind: if_kind([kind], read_value(value, own)) for kind, own in field.kinds.items()}
+    members = {kind: held[kind] for kind in field.kinds}
     for name, reading in field.readings.items():
-        kinds = SCALARS[name].kinds if name in SCALARS else field.kinds
-        members[name] = if_kind(kinds, read_value(value, reading))
-    members |= {kind: if_kind([kind], sql) for kind, sql in other_kinds.items()}
-    is_empty = " AND ".join(f"_struct.{quote_name(name)} IS NULL" for name in members)
-    struct = let("_struct", named_struct(members), f"IF({is_empty}, NULL, _struct)")
+        kinds, sql_type = _READINGS[name]
+        casts = [f"try_cast({held[kind]} AS {sql_type})" for kind in kinds if kind in held]
+        members[name] = coalesce([*casts, read_value(value, reading)] if name == "id" else casts)
+    members |= {kind: held[kind] for kind in other_kinds}
+    is_empty = " AND ".join(f"{sql} IS NULL" for sql in held.values())
+    struct = let("_found", named_struct(found), f"IF({is_empty}, NULL, {named_struct(members)})")
     return unless_null(value, let("_kind", values.kind_of(value), struct))
 
 
+def _read_known(value: str, kind: str, field: Field) -> str:
+    """:func:`read_value` of a VARIANT that is null or known to be of ``kind``."""
+    if kind in CONTAINERS:
+        return read_value(value, field)
+    name, forms = field if isinstance(field, Inferred) else (field, None)
+    return values.read_known(value, kind, SCALARS[name].sql_type, forms)
+
+
 def _is_always_plain(field: Field) -> bool:
     return isinstance(field, Inferred) and field.name in SCALARS and field.forms == (values.PLAIN,)
 

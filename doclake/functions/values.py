@@ -43,13 +43,20 @@ class Tag(NamedTuple):
 
     def read_parsed(self, struct: str) -> str:
         """What a struct with this :meth:`member_type` spells, or null."""
-        content = f"CAST({struct}.{quote_name(*self.route.split('.'))} AS STRING)"
-        whole = quote_text(rf"\A(?:{self.spelling})\z")
-        return self.conversion.format(f"get(regexp_extract_all({content}, {whole}, 0), 0)")
+        content = self._content(struct)
+        return f"IF({content} RLIKE {self._whole}, {self.conversion.format(content)}, NULL)"
 
     def read(self, value: str) -> str:
-        """What a VARIANT spells at this tag's route, or null."""
-        return self.read_parsed(cast(value, f"STRUCT<{self.member_type(ONLY_STRINGS)}>"))
+        """What a VARIANT spells at this tag's route, or null. The costly cast is written once."""
+        content = self._content(cast(value, f"STRUCT<{self.member_type(ONLY_STRINGS)}>"))
+        return self.conversion.format(f"get(regexp_extract_all({content}, {self._whole}, 0), 0)")
+
+    def _content(self, struct: str) -> str:
+        return f"CAST({struct}.{quote_name(*self.route.split('.'))} AS STRING)"
+
+    @property
+    def _whole(self) -> str:
+        return quote_text(rf"\A(?:{self.spelling})\z")
 
 
 _INTEGER = r"[+-]?\d{1,38}"
@@ -167,6 +174,15 @@ def read_scalar(value: str, kinds: Sequence[str], sql_type: str, forms: Forms =
     return f"IF(array_size({_member_names(value)}) = 1, {tagged}, {plain})"
 
 
+def read_known(value: str, kind: str, sql_type: str, forms: Forms = None) -> str:
+    """:func:`read_scalar` without its tests, for a value known to be null or of ``kind``."""
+    tags = [tag for tag in tags_among(forms) if tag.kind == kind]
+    readings = [f"try_cast({tag.read(value)} AS {sql_type})" for tag in tags]
+    if kind in _PLAIN_KINDS.values() and (forms is None or PLAIN in forms):
+        readings.insert(0, cast(value, sql_type))
+    return coalesce(readings or [f"CAST(NULL AS {sql_type})"])
+
+
 def id_text(value: str, forms: Forms = None) -> str:
     """The string form of a key, under which keys and references of any kind can be joined.
 

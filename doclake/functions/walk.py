@@ -16,7 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
-from itertools import chain, repeat
+from itertools import chain, compress, repeat
 from typing import Any, NamedTuple
 
 from doclake.functions.values import (
@@ -41,10 +41,11 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _ESCAPE = re.compile(r"\\(?:ud[89ab]..\\ud[c-f]..|((?-i:u)d[89a-f][0-9a-f]{2})|.)", re.IGNORECASE)
 
 # A token of valid JSON: a string, with a colon if it is a name, a number or a bracket.
-_TOKEN = re.compile(r'("(?:[^"\\]|\\.)*+")(\s*:)?|(\d[\d.eE+-]*)|[][{}]')
+_TOKEN = re.compile(r'("(?:[^"\\]++|\\.)*+")(\s*:)?|(\d[\d.eE+-]*)|[][{}]')
 
 # Makes all opening brackets alike, and all characters of numbers.
 _OUTLINE = bytes.maketrans(b"{123456789.eE+-", b"[" + b"0" * 14)
+_LONG_NUMBER = b"0" * 64
 
 
 class Found(NamedTuple):
@@ -97,8 +98,13 @@ def spelling(value: Any) -> tuple[str, Any]:
 
 def spellings(found: Found) -> dict[str, list]:
     """The :func:`spelling` of all found values, by form."""
-    if found.kind == "object" or dict not in set(map(type, found.values)):
+    if found.kind == "object" or dict not in (types := set(map(type, found.values))):
         return {PLAIN: found.values}
+    if types == {dict}:
+        names = list(chain.from_iterable(found.values))
+        contents = list(chain.from_iterable(map(dict.values, found.values)))
+        if set(map(type, contents)) == {str} and _SPELLINGS.keys() >= set(names):
+            return {name: list(compress(contents, map(name.__eq__, names))) for name in set(names)}
     by_form = defaultdict(list)
     for value in found.values:
         form, content = next(iter(value.items())) if type(value) is dict else (PLAIN, value)
@@ -144,7 +150,7 @@ def _exceeds_parser_limits(text: str) -> bool:
     """Whether Spark's parser, which builds the rows and so decides, refuses this valid JSON."""
     outline = text.encode().translate(_OUTLINE)
     is_modest = len(outline) <= MAX_NAME_LENGTH and outline.count(b"[") <= MAX_NESTING
-    if is_modest and b"0" * MAX_NUMBER_DIGITS not in outline:
+    if is_modest and _LONG_NUMBER not in outline:
         return False
     depth = 0
     for token in _TOKEN.finditer(text):

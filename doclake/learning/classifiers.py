@@ -19,7 +19,7 @@ from doclake.functions.text import clean_label
 from doclake.learning.words import ALL_TEXT, fit_vocabulary, one_task_per_core, terms_of, words_in
 from doclake.storage.scratch import materialize_measured
 
-# The segment model takes up to 2 MB for each label, and is built on the driver.
+# The segment model takes up to 2 MB for each label, and is fetched whole.
 MAX_LABELS = 200
 
 _ESCALATED = """

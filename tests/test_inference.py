@@ -151,7 +151,8 @@ def test_a_struct_that_grows_into_a_map_keeps_its_values(spark, table):
     columns = r"attrs['a\\.b[0]'].date", "attrs.price.number"
     assert_rows(stored.selectExpr(*columns), [(DECODED_DAY, 2.5)])
     declared = read_fields(table, {"attrs": {"a.b": ["date"], "name3": "integer"}})
-    assert_rows(declared.select("attrs.*").dropna("all"), [([DECODED_DAY], None), (None, 3)])
+    filled = declared.select("attrs.*").toDF("days", "number").dropna("all")
+    assert_rows(filled, [([DECODED_DAY], None), (None, 3)])
 
 
 def test_a_sample_finds_the_common_fields(spark):
