@@ -34,7 +34,7 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 5
 DOCS_PER_LANGUAGE = 10_000
 
-# Together these bound a model, which is built on the driver and broadcast, at 128 MB.
+# Together these bound a model, which is fetched whole and broadcast, at 128 MB.
 MAX_LANGUAGES = 512
 _MAX_CELLS = 2**21
 

@@ -16,6 +16,7 @@ def test_every_stage_takes_effect(spark, data_root, tokenizer):
     rows = [(n, row["text"], row["lang"], "hot" if n % 4 else None) for n, row in enumerate(sample)]
     longest = max(rows, key=lambda row: len(row[1]))
     opening = longest[1][:900]
+    # The foreign text and the address are made up for the test.
     rows += [
         (1000, prose("foreign", 200, "бгджзклмн"), None),
         (1001, f"{longest[1]} and", None),
