@@ -193,13 +193,16 @@ def read_value(value: str, field: Field) -> str:
         return _read_single(value, field)
     if parsed_type(field) == "VARIANT":
         return decode(value, field)
-    parsed = with_column_names(values.cast(value, parsed_type(field)), field)
     if not isinstance(field, dict):
-        return decode(parsed, field)
-    untagged = f"IF({values.tag_kind(value)} IS NULL, {parsed}, NULL)"
+        return decode(_as_parsed(value, field), field)
+    untagged = f"IF({values.tag_kind(value)} IS NULL, {_as_parsed(value, field)}, NULL)"
     return let("_object", untagged, decode("_object", field))
 
 
+def _as_parsed(value: str, field: Field) -> str:
+    return with_column_names(values.cast(value, parsed_type(field)), field)
+
+
 def _read_single(value: str, field: str | Inferred) -> str:
     name, forms = field if isinstance(field, Inferred) else (field, None)
     if name == "null":
@@ -238,6 +241,8 @@ def _decode_mixed(value: str, field: Mixed, other_kinds: dict[str, str]) -> str:
 
 def _read_known(value: str, kind: str, field: Field) -> str:
     """:func:`read_value` of a VARIANT that is null or known to be of ``kind``."""
+    if isinstance(field, dict):
+        return let("_object", _as_parsed(value, field), decode("_object", field))
     if kind in CONTAINERS:
         return read_value(value, field)
     name, forms = field if isinstance(field, Inferred) else (field, None)

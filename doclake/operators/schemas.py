@@ -105,15 +105,12 @@ class Node:
             return [(self.element or Node()).with_forms(field[0])]
         if isinstance(field, dict):
             return {name: self.members[name].with_forms(field[name]) for name in field}
-
-        def leaf(own: Field) -> Field:
-            is_leaf = isinstance(own, str) and own not in CONTAINERS
-            return Inferred(own, tuple(sorted(self.forms))) if is_leaf else own
-
         if isinstance(field, Mixed):
-            parts = field.kinds, field.readings
-            return Mixed(*({name: leaf(own) for name, own in part.items()} for part in parts))
-        return leaf("text" if field == "id" and self.kinds <= {"string", "objectid"} else field)
+            parts = field.kinds.items(), field.readings.items()
+            return Mixed(*({name: self.with_forms(own) for name, own in part} for part in parts))
+        if field == "id" and self.kinds <= {"string", "objectid"}:
+            field = "text"
+        return field if field in CONTAINERS else Inferred(field, tuple(sorted(self.forms)))
 
     def _declaration_of(self, kind: str, pinned: Field | None, depth: int) -> Field:
         if kind not in CONTAINERS or kind in self.needs or kind == pinned or depth > STRUCT_LEVELS:
