@@ -48,7 +48,9 @@ def train_on_corpus(docs: DataFrame, n_examples: int = N_EXAMPLES) -> crf.Weight
     At most ``n_examples`` excerpts of 500 characters are fetched, chosen by a hash of the text.
     """
     lot = F.pmod(F.xxhash64("text"), F.lit(max(docs.count(), 1)))
-    sample = docs.where(lot < n_examples).select(F.substring(whole_text(), 1, _EXCERPT_CHARS))
+    n_starts = F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))
+    start = 1 + F.pmod(F.hash("text"), n_starts)
+    sample = docs.where(lot < n_examples).select(F.substring(whole_text(), start, _EXCERPT_CHARS))
     rows = sample.toDF("excerpt").orderBy(F.xxhash64("excerpt")).head(n_examples)
     return train_on_examples(planted_examples([row.excerpt for row in rows], n_examples))
 
