@@ -222,3 +222,13 @@ def test_child_tables_are_flat_and_keep_every_element(spark, table):
     }
     assert_rows(tables["lines[]"], [("1", 0, None, "a"), ("1", 1, None, None), ("1", 2, 2, None)])
     assert_rows(tables["lines[].sizes[]"], [("1", 0, 0, 4), ("1", 0, 1, None)])
+
+
+def test_elements_with_too_many_names_for_columns_get_two_tables(spark, table):
+    document = {"_id": 1, "lines": [{f"name{n}": n for n in range(600)}, None]}
+    flat = child_tables.split_arrays(lines_of(spark, document), table)
+    assert [(part.path, part.table.name, part.table.count()) for part in flat] == [
+        ("", "orders", 1),
+        ("lines[]", "orders_lines", 2),
+        ("lines[].*", "orders_lines_values", 600),
+    ]
