@@ -30,19 +30,33 @@ def batch_function(
 ) -> Callable[..., Column]:
     """A column function whose ``compute`` maps Arrow arrays to one sequence per ``result`` field.
 
-    The first argument, a text or a list, decides where a batch is sliced.
+    The first argument, a text or a list, decides where a batch is sliced. If it is the only one,
+    each slice's result is sent back as soon as it is ready.
     """
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        parts = [pa.array([], result)]
+    def results(*columns: pa.Array) -> Iterator[pa.Array]:
         for rows in slices(columns[0], slice_bytes):
-            fields = zip(compute(*(column[rows] for column in columns)), result, strict=True)
-            arrays = [pa.array(values, field.type) for values, field in fields]
-            parts.append(pa.StructArray.from_arrays(arrays, type=result))
-        return pa.concat_arrays(parts)
+            yield _struct_of(compute(*(column[rows] for column in columns)), result)
+        release_memory()
 
-    # The mark stops Spark from calling the function a second time for a filter on its result.
-    return F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()
+    def streamed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return itertools.chain.from_iterable(map(results, batches))
+
+    def whole(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], result), *results(*columns)])
+
+    def call(*columns: Column | str) -> Column:
+        function = F.arrow_udf(streamed if len(columns) == 1 else whole, from_arrow_type(result))
+        # The mark stops Spark from calling the function a second time for a filter on its result.
+        return function.asNondeterministic()(*columns)
+
+    return call
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -116,3 +130,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> np.uint64(31))
+
+
+def _struct_of(columns: Sequence, result: pa.StructType) -> pa.Array:
+    arrays = [pa.array(values, field.type) for values, field in zip(columns, result, strict=True)]
+    return pa.StructArray.from_arrays(arrays, type=result)

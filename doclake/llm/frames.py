@@ -5,13 +5,24 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclake.operators.graphs import EDGES_AT_ONCE, connected_components
 from doclake.storage.scratch import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send 8 MB to Python at a time, unless it has been given a size of its own.
+
+    A task holds several copies of a batch outside the heap. With Spark's default of 64 MB and whole
+    texts, that is more than an executor's usual memory overhead.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from doclake.storage import files
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # Larger slices repeat more of their pieces, and take more memory.
-ENCODING_SLICE_BYTES = 18 * 2**20
+ENCODING_SLICE_BYTES = 8 * 2**20
 
 # The characters with the Unicode property White_Space.
 _ASCII_SPACES = "\t\n\v\f\r "
