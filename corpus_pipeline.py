@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclake.llm.bpe import encode_documents
-from doclake.llm.frames import store
+from doclake.llm.frames import store, use_small_batches
 from doclake.llm.jaccard.join import drop_similar_documents
 from doclake.llm.language import UNDETERMINED, identify_languages, train_language_filters
 from doclake.llm.mixing import mix_sources, word_count
@@ -32,6 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     A null ``lang`` is filled in. If no row has one, there is nothing to learn from, and all stay.
     """
+    use_small_batches(spark)
     filters = train_language_filters(docs)
     if not filters.languages:
         return docs
@@ -43,11 +44,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group of near duplicates, and repeated rows once."""
+    use_small_batches(spark)
     return drop_similar_documents(docs)
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by marks like ``[EMAIL]``, and update ``n_chars``. All rows stay."""
+    use_small_batches(spark)
     masked = mask_personal_data(docs, train_on_corpus(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -60,6 +63,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every row's token ``ids``, and whether they decode to its text. A null text has none."""
+    use_small_batches(spark)
     encoded = encode_documents(docs, default_tokenizer_path(), decoded=True)
     return encoded.selectExpr(
         "doc_id",
