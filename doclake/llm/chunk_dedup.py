@@ -106,7 +106,9 @@ def cut_points(data: np.ndarray, radius: int = CUT_RADIUS) -> np.ndarray:
     ranks[_continues_character(data[1:])] = _INSIDE_CHARACTER
     margin = np.full(radius, _INSIDE_CHARACTER)
     lowest = _window_minima(np.concatenate([margin, ranks, margin]), radius)
-    is_cut = (ranks < lowest[: len(ranks)]) & (ranks <= lowest[radius + 1 :])
+    # Starts of words also win ties, or a phrase that is repeated over and over would have no cuts.
+    before = lowest[: len(ranks)] + (ranks < _INSIDE_WORD)
+    is_cut = (ranks < before) & (ranks <= lowest[radius + 1 :])
     return np.concatenate([[0], np.flatnonzero(is_cut) + 1, [len(data)]])
 
 

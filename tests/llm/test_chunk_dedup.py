@@ -79,6 +79,12 @@ def test_passages_of_fifty_words_are_caught_wherever_they_stand(spark):
     assert {row.doc_id for row in result if row.removed} == set(range(1000, 1200))
 
 
+def test_a_run_of_one_word_is_a_repeat_too(spark):
+    rows = [(n, f"{prose(n, 30)} {'again ' * (60 + n)}{prose(-n, 30)}") for n in (1, 2)]
+    first, second = sorted(remove_repeated_chunks(documents(spark, rows)).collect())
+    assert 0 < first.n_removed_chars < second.n_removed_chars and second.text.count("again") < 15
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     text = prose(2, 100)
     docs = documents(spark, [(5, text), (5, text), (None, text), (7, text), (None, None)])
