@@ -79,7 +79,8 @@ def content_chunks(
 ) -> DataFrame:
     """One row per chunk: its document, its span in code points and its digest.
 
-    ``seen_above`` tells whether the same text holds the chunk at an earlier place.
+    ``seen_above`` tells whether the same text holds the chunk at an earlier place. A run of such
+    chunks is one row, with the digest of the first.
     """
     if min_bytes < 1 or radius < 1:
         raise ValueError("min_bytes and radius must be positive")
@@ -141,11 +142,15 @@ def _chunks(text: bytes, min_bytes: int, radius: int) -> tuple[np.ndarray, ...]:
 
     digests = [xxhash.xxh3_128_digest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
     first = {}
-    seen_above = [first.setdefault(digest, place) < place for place, digest in enumerate(digests)]
+    seen_above = np.bool_([first.setdefault(digest, n) < n for n, digest in enumerate(digests)])
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
     extra_bytes = np.flatnonzero(_continues_character(data))
     starts, ends = (places - extra_bytes.searchsorted(places) for places in (starts, ends))
-    return starts, ends, high, low, np.array(seen_above, bool)
+
+    is_edge = np.ones(len(digests) + 1, bool)
+    is_edge[1:-1] = ~(seen_above[:-1] & seen_above[1:])
+    opens, closes = is_edge[:-1], is_edge[1:]
+    return starts[opens], ends[closes], high[opens], low[opens], seen_above[opens]
 
 
 def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> tuple[list, list, list]:
