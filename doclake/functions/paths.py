@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from doclake.functions import values
-from doclake.functions.sql_text import let, named_struct, quote_text
+from doclake.functions.sql_text import let, named_struct, quote_text, unless_null
 
 _SPECIAL = quote_text(r"[.\[\\]")
 _ESCAPED = quote_text(r"(?s)\\(.)")
@@ -22,6 +22,7 @@ def flatten(value: str, kind: str, decode: Callable[[str], str]) -> str:
     """The map of a VARIANT ``object`` or ``array``, with SQL to ``decode`` each VARIANT in it.
 
     SQL cannot recurse, so a loop opens one more level in each round until no container is closed.
+    There is a round for each bracket inside the value, so a flat or absent one takes none.
     """
 
     def entry(path: str, inner: str, is_open: str = "false") -> str:
@@ -42,14 +43,15 @@ def flatten(value: str, kind: str, decode: Callable[[str], str]) -> str:
         f" IF(_entry.is_open, array(), coalesce({', '.join(contents)}, array())))"
     )
     brackets = f"regexp_count(to_json({value}), {quote_text(r'[{\[]')})"
-    return (
-        f"reduce(sequence(1, least({brackets}, {values.MAX_NESTING})),"
+    flattened = (
+        f"reduce(array_repeat(0, least({brackets}, {values.MAX_NESTING}) - 1),"
         f" {(members if kind == 'object' else elements)(value, quote_text(''))},"
         " (_entries, _round) -> IF(array_contains(_entries.is_open, false),"
         f" flatten(transform(_entries, _entry -> {opened})), _entries),"
         " _entries -> map_from_arrays("
         f"_entries.path, transform(_entries.value, _inner -> {decode('_inner')})))"
     )
+    return unless_null(value, flattened)
 
 
 def to_json(paths: str, kind: str, scalar_json: Callable[[str], str]) -> str:
