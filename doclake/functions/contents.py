@@ -10,7 +10,9 @@ import gc
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from decimal import MAX_PREC, Context, Decimal
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -19,16 +21,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
+from doclake.functions.outlines import outline_documents
 from doclake.functions.values import NUMBER_KINDS, TAG_KINDS, may_hold_bad_tag
 from doclake.functions.walk import Found, decode, kind_of, parse, path_text, spellings, walk
 
 # The functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(sys.modules[walk.__module__])
+cloudpickle.register_pickle_by_value(sys.modules[outline_documents.__module__])
 
 # Few enough parsed documents to stay in the processor's cache.
 _DOCUMENTS_AT_ONCE = 400
 
+# More text at once repeats more of its outlines, and takes more memory.
+_OUTLINED_BYTES = 2**20
+
 _SIGHTING_TALLY = pa.struct(
     {
         "steps": pa.list_(pa.string()),
@@ -59,18 +66,20 @@ def tally_sightings(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     That is their ``steps``, ``kind`` and ``form``, and the declaration that a long decimal
     ``needs``. Whole lines have no steps, and the kind ``document`` or ``damaged``.
     """
+    selected = lines.where("doc IS NOT NULL").selectExpr(*by, "binary(doc) AS doc")
+    output = pa.struct([*list(to_arrow_schema(selected.schema))[: len(by)], *_SIGHTING_TALLY])
 
-    def tally(texts: Sequence[str]) -> Iterator[tuple]:
-        documents = list(map(parse, texts))
-        n_damaged = documents.count(None)
-        yield (), "damaged", None, None, n_damaged
-        yield (), "document", None, None, len(documents) - n_damaged
-        for found in walk(documents):
-            for form, contents in spellings(found).items():
-                is_long = form == "$numberDecimal" and not all(map(_fits_column, set(contents)))
-                yield found.steps, found.kind, form, "digits" if is_long else None, len(contents)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            with _without_cycle_search():
+                counts = [
+                    (*group, *sighting, n)
+                    for group, texts in _by_group(*batch.columns)
+                    for sighting, n in _count_sightings(texts).items()
+                ]
+            yield pa.RecordBatch.from_struct_array(pa.array(counts, output))
 
-    return _map_groups(lines, by, ["doc"], tally, _SIGHTING_TALLY)
+    return selected.mapInArrow(tally, from_arrow_type(output))
 
 
 def tally_fields(
@@ -193,14 +202,66 @@ def _map_values(function: Callable, output: pa.DataType, *texts: Column | str) -
 def _in_slices(function: Callable, columns: Sequence[pa.Array], output: pa.DataType) -> pa.Array:
     """Call ``function`` on lists of a few rows of each column, and join what it gives."""
     results = []
-    # Parsed documents hold no cycles, and looking for some would take a third of the time.
+    with _without_cycle_search():
+        for start in range(0, len(columns[0]), _DOCUMENTS_AT_ONCE):
+            results += function(*(_as_list(c.slice(start, _DOCUMENTS_AT_ONCE)) for c in columns))
+    return pa.array(results, output)
+
+
+def _as_list(column: pa.Array) -> list:
+    """Broken UTF-8, as in a line that was cut off, becomes U+FFFD like in Spark's parser."""
+    try:
+        return column.to_pylist()
+    except UnicodeDecodeError:
+        return _decoded(column.cast(pa.large_binary()))
+
+
+def _decoded(lines: pa.Array) -> list[str | None]:
+    return [None if line is None else line.decode(errors="replace") for line in lines.to_pylist()]
+
+
+@contextmanager
+def _without_cycle_search() -> Iterator[None]:
+    """Parsed documents hold no cycles, and looking for some would take a third of the time."""
     gc.disable()
     try:
-        for start in range(0, len(columns[0]), _DOCUMENTS_AT_ONCE):
-            results += function(*(c.slice(start, _DOCUMENTS_AT_ONCE).to_pylist() for c in columns))
+        yield
     finally:
         gc.enable()
-    return pa.array(results, output)
+
+
+def _by_group(*columns: pa.Array) -> Iterator[tuple[tuple, pa.Array]]:
+    """The values of the last column for each combination of the others."""
+    *keys, values = columns
+    if not keys:
+        yield (), values
+    rows = defaultdict(list)
+    for row, group in enumerate(zip(*map(_as_list, keys))):
+        rows[group].append(row)
+    yield from ((group, values.take(own)) for group, own in rows.items())
+
+
+def _count_sightings(lines: pa.Array) -> Counter[tuple]:
+    counts, n_damaged = Counter(), 0
+
+    def add(documents: Iterable[dict | None], times: int) -> None:
+        for found in walk(documents):
+            for form, contents in spellings(found).items():
+                is_long = form == "$numberDecimal" and not all(map(_fits_column, set(contents)))
+                needs = "digits" if is_long else None
+                counts[found.steps, found.kind, form, needs] += times * len(contents)
+
+    at_once = max(len(lines) * _OUTLINED_BYTES // max(lines.nbytes, 1), 1)
+    for start in range(0, len(lines), at_once):
+        by_count, others = outline_documents(lines.slice(start, at_once))
+        for times, outlines in by_count.items():
+            add(outlines, times)
+        for documents in batched(map(parse, _decoded(others)), _DOCUMENTS_AT_ONCE):
+            n_damaged += documents.count(None)
+            add(documents, 1)
+    counts[(), "damaged", None, None] = n_damaged
+    counts[(), "document", None, None] = len(lines) - n_damaged
+    return counts
 
 
 def _count_fields(
