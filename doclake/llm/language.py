@@ -44,6 +44,7 @@ _CELLS_PER_NGRAM = 8
 
 _ABOVE_CODE_POINTS = np.uint64(0x110001)
 _TRAINING_SLICE_BYTES = 2**20
+_WINDOW_CHARS = 2**20
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
@@ -115,21 +116,28 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return with_fields(docs, batch_function(predict, _PREDICTION)(whole_text()))
 
 
-def ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def ngrams(texts: pa.Array, window: int = _WINDOW_CHARS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per length from 2 on, the hashes of all n-grams and the number of the text each is from.
 
-    N-grams lie within a word of letters, in lower case, with a blank at either end.
+    N-grams lie within a word of letters, in lower case, with a blank at either end. Those that
+    start in one ``window`` of characters are given at a time, so a whole book takes little memory.
     """
     strings = texts.to_pylist()
-    codes = code_points(" ".join(["", *strings, ""]))
-    letters = map_characters(codes, lambda c: ord(c.lower()[0]) if c.isalpha() else 0, np.uint64)
-    owners = owners_of(offsets_of([len(text) + 1 for text in strings]))
-    is_letter = letters > 0
-    hashes, inside = letters, is_letter[:-1] | is_letter[1:]
-    for length in range(2, LONGEST_NGRAM + 1):
-        hashes = scramble((hashes[:-1] + np.uint64(1)) * _ABOVE_CODE_POINTS + letters[length - 1 :])
-        yield hashes[inside], owners[: len(inside)][inside]
-        inside = inside[:-1] & is_letter[length - 1 : -1]
+    joined, offsets = " ".join(["", *strings, ""]), offsets_of([len(text) + 1 for text in strings])
+    for start in range(0, offsets[-1], window):
+        codes = code_points(joined[start : start + window + LONGEST_NGRAM - 1])
+        letters = map_characters(codes, _folded_letter, np.uint64)
+        owners, is_letter = owners_of((offsets - start).clip(0, window)), letters > 0
+        hashes, inside = letters, is_letter[:-1] | is_letter[1:]
+        for last in range(1, LONGEST_NGRAM):
+            hashes = scramble((hashes[:-1] + np.uint64(1)) * _ABOVE_CODE_POINTS + letters[last:])
+            places = np.flatnonzero(inside[:window])
+            yield hashes.take(places), owners.take(places)
+            inside = inside[:-1] & is_letter[last:-1]
+
+
+def _folded_letter(character: str) -> int:
+    return ord(character.lower()[0]) if character.isalpha() else 0
 
 
 def _of_language(values: list[int]) -> Column:

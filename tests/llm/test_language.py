@@ -46,6 +46,14 @@ def test_equal_ngrams_and_only_those_have_equal_hashes(texts):
         assert len(set(zip(hashes, spellings))) == len(set(hashes)) == len(set(spellings))
 
 
+@given(st.lists(st.text("abÉ 1.", max_size=12), min_size=1, max_size=4), st.integers(1, 9))
+def test_windows_lose_and_repeat_no_ngram(texts, window):
+    def listed(*window):
+        return sorted(pair for found in ngrams(pa.array(texts), *window) for pair in zip(*found))
+
+    assert listed(window) == listed()
+
+
 def test_more_languages_than_a_byte_has_bits_and_an_unknown_one(spark):
     alphabets = {f"l{n}": "".join(chr(0x4E00 + 5 * n + k) for k in range(7)) for n in range(11)}
     rows = [(n, prose(n, 3000, own), name) for n, (name, own) in enumerate(alphabets.items())]
