@@ -29,6 +29,12 @@ _SHORTEST_WORD, _SHORTEST_NUMBER = 3, 4
 _WORD_LENGTHS = (2, 3, 6, 20)
 _NUMBER_LENGTHS = tuple(range(2, 21))
 
+# Features look this many runs to either side of a token.
+_CONTEXT_RUNS = 4
+
+# How many characters, and then runs, are described at a time.
+_WINDOW = 2**19
+
 _PLACE_WEIGHTS = scramble(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -53,21 +59,70 @@ class _Runs(NamedTuple):
     """Tokens and the gaps between them, in turn. ``makeup`` is 0 for a gap."""
 
     owners: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
     makeup: np.ndarray
     shapes: np.ndarray
     hashes: np.ndarray
     stems: np.ndarray
 
 
-def build_graph(texts: Sequence[str], by_pattern: Sequence[Sequence[Span]]) -> Graph:
-    """The graph of ``texts``, given the spans that the patterns found in each."""
+class _Variables(NamedTuple):
+    """The tokens with a capital or a digit. ``numbers`` are their places among all runs."""
+
+    numbers: np.ndarray
+    owners: np.ndarray
+    makeup: np.ndarray
+    stems: np.ndarray
+    ends_line: np.ndarray
+    features: np.ndarray
+
+
+def build_graph(
+    texts: Sequence[str], by_pattern: Sequence[Sequence[Span]], window: int = _WINDOW
+) -> Graph:
+    """The graph of ``texts``, given the spans that the patterns found in each.
+
+    Only the variables of each ``window`` are kept, so a whole book takes little memory. Edges are
+    drawn afterwards, and reach across windows.
+    """
     text_offsets = offsets_of([len(text) for text in texts])
-    runs = _split_runs(code_points("".join(texts)), text_offsets)
-    kinds = kinds_at(runs.starts, text_offsets, by_pattern, ("", *PATTERN_KINDS))
-    nodes = np.flatnonzero(runs.makeup & (_UPPER | _DIGIT))
-    owners, starts, ends = runs.owners[nodes], runs.starts[nodes], runs.ends[nodes]
+    described, edges = _split_runs("".join(texts), text_offsets, window)
+    kinds = kinds_at(edges[:-1], text_offsets, by_pattern, ("", *PATTERN_KINDS))
+    parts = []
+    for first in range(0, len(edges), window):
+        low, high = max(first - _CONTEXT_RUNS, 0), first + window + _CONTEXT_RUNS
+        runs = _describe_runs(described, edges[low : high + 1], text_offsets)
+        numbers = first + np.flatnonzero(runs.makeup[first - low :][:window] & (_UPPER | _DIGIT))
+        parts.append((numbers, *_observe(runs, kinds[low:high], numbers - low)))
+    found = _Variables(*map(np.hstack, zip(*parts)))
+
+    starts, ends = edges[found.numbers], edges[found.numbers + 1]
+    follows = (np.diff(found.numbers) == 2) & (np.diff(found.owners) == 0) & ~found.ends_line[:-1]
+    left = np.flatnonzero(follows & (starts[1:] - ends[:-1] <= _LONGEST_GAP))
+    telling = ends - starts >= np.where(found.makeup == _DIGIT, _SHORTEST_NUMBER, _SHORTEST_WORD)
+    skip = _next_mentions(np.flatnonzero(telling), found.owners, found.stems)
+    chain = np.array([left, left + 1])
+    return Graph(text_offsets, starts, ends, kinds[found.numbers] > 0, found.features, chain, skip)
+
+
+def kinds_at(
+    places: np.ndarray,
+    text_offsets: np.ndarray,
+    spans: Sequence[Sequence[Span]],
+    kinds: Sequence[str],
+) -> np.ndarray:
+    """For sorted ``places``, the index in ``kinds`` of the span that each lies in, or else 0."""
+    found = np.zeros(len(places), np.uint8)
+    for offset, own in zip(text_offsets, spans):
+        for span in own:
+            if span.kind in kinds:
+                first, stop = places.searchsorted([offset + span.start, offset + span.end])
+                found[first:stop] = kinds.index(span.kind)
+    return found
+
+
+def _observe(runs: _Runs, kinds: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The fields of :class:`_Variables` after ``numbers``, for the runs at ``nodes``."""
+    owners = runs.owners[nodes]
 
     def near(values: np.ndarray, step: int) -> np.ndarray:
         places = (nodes + step).clip(0, len(values) - 1)
@@ -90,42 +145,28 @@ def build_graph(texts: Sequence[str], by_pattern: Sequence[Sequence[Span]]) -> G
         [shape, gap_after, shape_after],
     ]
     features = np.array([_feature(number, parts) for number, parts in enumerate(observations)])
-
     line_break = _PLACE_WEIGHTS[:1] * np.uint64(ord("\n"))
-    follows = (np.diff(nodes) == 2) & (np.diff(owners) == 0) & (gap_after[:-1] != line_break)
-    left = np.flatnonzero(follows & (starts[1:] - ends[:-1] <= _LONGEST_GAP))
-    telling = ends - starts >= np.where(makeup == _DIGIT, _SHORTEST_NUMBER, _SHORTEST_WORD)
-    skip = _next_mentions(np.flatnonzero(telling), owners, runs.stems[nodes])
-    chain = np.array([left, left + 1])
-    return Graph(text_offsets, starts, ends, kinds[nodes] > 0, features, chain, skip)
+    return owners, makeup, runs.stems[nodes], gap_after == line_break, features
 
 
-def kinds_at(
-    places: np.ndarray,
-    text_offsets: np.ndarray,
-    spans: Sequence[Sequence[Span]],
-    kinds: Sequence[str],
-) -> np.ndarray:
-    """For sorted ``places``, the index in ``kinds`` of the span that each lies in, or else 0."""
-    found = np.zeros(len(places), np.uint8)
-    for offset, own in zip(text_offsets, spans):
-        for span in own:
-            if span.kind in kinds:
-                first, stop = places.searchsorted([offset + span.start, offset + span.end])
-                found[first:stop] = kinds.index(span.kind)
-    return found
+def _split_runs(text: str, text_offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`_describe` says of each character, and the edges of all tokens and gaps."""
+    described = np.empty(len(text), np.uint32)
+    for start in range(0, len(text), window):
+        own = slice(start, start + window)
+        described[own] = map_characters(code_points(text[own]), _describe, np.uint32)
+    is_edge = np.zeros(len(text) + 1, bool)
+    is_edge[1:-1] = np.diff(described.astype(np.uint8) & 7 > 0)
+    is_edge[text_offsets] = True
+    return described, np.flatnonzero(is_edge)
 
 
-def _split_runs(codes: np.ndarray, text_offsets: np.ndarray) -> _Runs:
-    described = map_characters(codes, _describe, np.uint32)
-    classes, folded = (described & 7).astype(np.uint8), described >> 3
-    is_edge = np.zeros(len(codes) + 1, bool)
-    is_edge[1:-1] = np.diff(classes > 0)
-    is_edge[text_offsets] = True
-    edges = np.flatnonzero(is_edge)
-    starts, ends, lengths = edges[:-1], edges[1:], np.diff(edges)
+def _describe_runs(described: np.ndarray, edges: np.ndarray, text_offsets: np.ndarray) -> _Runs:
+    described = described[edges[0] : edges[-1]]
+    classes, folded = described.astype(np.uint8) & 7, described >> 3
+    starts, ends, lengths = edges[:-1] - edges[0], edges[1:] - edges[0], np.diff(edges)
 
-    places = np.arange(len(codes)) - np.repeat(starts, lengths)
+    places = np.arange(len(described)) - np.repeat(starts, lengths)
     terms = folded * _PLACE_WEIGHTS.take(places & (len(_PLACE_WEIGHTS) - 1))
     hashes = np.add.reduceat(terms, starts)
     stems = hashes - terms[ends - 1] * (folded[ends - 1] == ord("s"))
@@ -134,8 +175,8 @@ def _split_runs(codes: np.ndarray, text_offsets: np.ndarray) -> _Runs:
     length_class = np.digitize(lengths, _WORD_LENGTHS)
     length_class[makeup == _DIGIT] = np.digitize(lengths[makeup == _DIGIT], _NUMBER_LENGTHS)
     shapes = (length_class * 8 + classes[starts]) * 8 + makeup
-    owners = owners_of(starts.searchsorted(text_offsets))
-    return _Runs(owners, starts, ends, makeup, shapes, hashes, stems)
+    owners = owners_of(edges[:-1].searchsorted(text_offsets))
+    return _Runs(owners, makeup, shapes, hashes, stems)
 
 
 def _describe(character: str) -> int:

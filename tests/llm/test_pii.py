@@ -138,3 +138,13 @@ def test_masking_odd_rows(spark, weights):
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert find_personal_data(docs, train_on_corpus(docs, n_examples=10)).collect() == []
+
+
+@settings(deadline=None)
+@given(
+    st.lists(st.lists(_FRAGMENTS | st.sampled_from([" Ada", "\n"])).map("".join), min_size=1),
+    st.integers(1, 9),
+)
+def test_windows_change_no_feature_and_no_edge(texts, window):
+    spans = list(map(pattern_spans, texts))
+    assert all(map(np.array_equal, build_graph(texts, spans, window), build_graph(texts, spans)))
