@@ -3,6 +3,10 @@
 See Sutton and McCallum, "Collective Segmentation and Labeling of Distant Entities in Information
 Extraction" (2004). All skip edges share one table of potentials, through which a name that is
 evident at one place becomes likely at its other mentions.
+
+The most evident mention of a word is the *hub* of all its others in the document, so each of them
+is one edge from the cue. The hub hears only the mean of their messages, or none if it is
+evident anyway: a name is no less a name for being used a thousand times without its title.
 """
 
 from __future__ import annotations
@@ -19,7 +23,8 @@ from doclake.llm.pii.graph import Graph
 
 LABELS = ("harmless", "name", "phone", "number", "secret")
 
-# Evidence travels one edge per round, and a fixed number keeps each text's result its own.
+# In one round, evidence reaches a token's neighbours and all its mentions, however many they are.
+# A fixed number keeps each text's result its own.
 MESSAGE_ROUNDS = 8
 
 _STEPS = 400
@@ -40,9 +45,20 @@ class Weights(NamedTuple):
     skip: np.ndarray
 
 
-def marginals(graph: Graph, weights: Weights) -> np.ndarray:
-    """The probability of each label (rows) for each variable (columns)."""
-    beliefs, _ = _propagate(_numbered(graph, weights.vocabulary), weights)
+class _Pairs(NamedTuple):
+    """Edges, and what their earlier and later ends believe apart from each other."""
+
+    edges: np.ndarray
+    earlier: np.ndarray
+    later: np.ndarray
+
+
+def marginals(graph: Graph, weights: Weights, is_evident: np.ndarray | None = None) -> np.ndarray:
+    """The probability of each label (rows) for each variable (columns).
+
+    A hub that ``is_evident`` by itself informs its other mentions, and cannot be outvoted by them.
+    """
+    beliefs, *_ = _propagate(_numbered(graph, weights.vocabulary), weights, is_evident)
     return beliefs
 
 
@@ -79,49 +95,97 @@ def _numbered(graph: Graph, vocabulary: np.ndarray) -> Graph:
 
 
 def _gradients(graph: Graph, weights: Weights, truth: np.ndarray) -> list[np.ndarray]:
-    beliefs, cavities = _propagate(graph, weights)
+    beliefs, neighbours, mentions = _propagate(graph, weights)
     n_kinds, n_used = len(graph.features), weights.features.shape[1]
     features = [
         np.bincount(graph.features.ravel(), np.tile(surplus, n_kinds), n_used)
         for surplus in truth - beliefs
     ]
 
-    def of_edges(edges: np.ndarray, table: np.ndarray, earlier: np.ndarray, later: np.ndarray):
+    def of_edges(table: np.ndarray, edges: np.ndarray, earlier: np.ndarray, later: np.ndarray):
         potentials = np.exp(table)
         totals = (earlier * (potentials @ later)).sum(axis=0)
         expected = potentials * ((earlier / totals) @ later.T)
         return truth[:, edges[0]] @ truth[:, edges[1]].T - expected
 
-    chain = of_edges(graph.chain, weights.chain, *cavities[:2])
-    skip = of_edges(graph.skip, weights.skip, *cavities[2:])
+    chain = of_edges(weights.chain, *neighbours)
+    skip = of_edges(weights.skip, *mentions)
     is_known = np.arange(n_used) < len(weights.vocabulary)
     return [np.array(features, np.float32) * is_known, chain, (skip + skip.T) / 2]
 
 
-def _propagate(graph: Graph, weights: Weights) -> tuple[np.ndarray, list[np.ndarray]]:
+def _propagate(
+    graph: Graph, weights: Weights, is_evident: np.ndarray | None = None
+) -> tuple[np.ndarray, _Pairs, _Pairs]:
     """Sum-product messages along all edges in both directions.
 
-    Returns the beliefs, and per direction what each sender believes apart from its receiver. A
-    variable has at most one edge per direction, so each direction is one array operation.
+    Returns the beliefs, and the pairs on the chain and skip edges. A variable has at most one
+    chain edge per direction, so each direction is one array operation.
     """
     beliefs = sum(weights.features.take(kind, axis=1) for kind in graph.features)
-    directions = [
-        direction
-        for (earlier, later), table in ((graph.chain, weights.chain), (graph.skip, weights.skip))
-        for direction in ((earlier, later, np.exp(table.T)), (later, earlier, np.exp(table)))
-    ]
-    messages = [np.zeros((len(LABELS), len(senders)), np.float32) for senders, _, _ in directions]
+    potentials = np.exp(weights.chain.T), np.exp(weights.chain)
+    messages = np.zeros((2, len(LABELS), graph.chain.shape[1]), np.float32)
+    stars = _Stars(graph, beliefs, is_evident)
+    heard = np.zeros((len(LABELS), len(stars.members)), np.float32)
 
-    def cavity(number: int) -> np.ndarray:
-        senders, answer = directions[number][0], messages[number ^ 1]
-        return _softmax(beliefs.take(senders, axis=1) - answer)
+    def cavity(side: int) -> np.ndarray:
+        return _softmax(beliefs.take(graph.chain[side], axis=1) - messages[1 - side])
 
     for _ in range(MESSAGE_ROUNDS):
-        for number, (_, receivers, potentials) in enumerate(directions):
-            message = np.log(potentials @ cavity(number))
-            beliefs[:, receivers] += message - messages[number]
-            messages[number] = message
-    return _softmax(beliefs), [cavity(number) for number in range(len(directions))]
+        for side in (0, 1):
+            message = np.log(potentials[side] @ cavity(side))
+            beliefs[:, graph.chain[1 - side]] += message - messages[side]
+            messages[side] = message
+        local = beliefs.take(stars.members, axis=1) - heard
+        heard, *ends = stars.exchange(local, np.exp(weights.skip))
+        beliefs[:, stars.members] = local + heard
+    return _softmax(beliefs), _Pairs(graph.chain, cavity(0), cavity(1)), stars.pairs(*ends)
+
+
+class _Stars:
+    """The variables that have other mentions, as ``members`` in one stretch per word and text.
+
+    A word's hub is the mention whose own features give the ``scores`` least likely to be harmless.
+    """
+
+    def __init__(self, graph: Graph, scores: np.ndarray, is_evident: np.ndarray | None) -> None:
+        firsts, others = graph.skip
+        opens = np.flatnonzero(np.diff(firsts, prepend=-1))
+        self.members = np.insert(others, opens, firsts[opens])
+        self._starts = opens + np.arange(len(opens))
+        self._sizes = np.diff(self._starts, append=len(self.members))
+
+        harmless = _softmax(scores.take(self.members, axis=1))[0]
+        best = np.flatnonzero(harmless == self._spread(np.minimum.reduceat(harmless, self._starts)))
+        self._hubs = best[best.searchsorted(self._starts)]
+        self._is_early = self.members < self._spread(self.members[self._hubs])
+        votes = np.ones(len(self.members), np.float32)
+        votes[self._hubs] = 0
+        if is_evident is not None:
+            votes *= self._spread(~is_evident[self.members[self._hubs]])
+        self._shares = votes / self._spread(np.add.reduceat(votes, self._starts).clip(1))
+
+    def exchange(self, local: np.ndarray, potentials: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What members with these ``local`` scores hear, and then the arguments of `pairs`."""
+        own = _softmax(local)
+        inward = self._sent(own, potentials.T)
+        mean = np.add.reduceat(self._shares * inward, self._starts, axis=1)
+        of_hub = _softmax(self._spread(local.take(self._hubs, axis=1) + mean) - inward)
+        heard = self._sent(of_hub, potentials)
+        heard[:, self._hubs] = mean
+        return heard, own, of_hub
+
+    def pairs(self, own: np.ndarray, of_hub: np.ndarray) -> _Pairs:
+        """The edges between the hubs and the other members."""
+        edges = np.sort([self.members, self._spread(self.members[self._hubs])], axis=0)
+        sides = np.where(self._is_early, own, of_hub), np.where(self._is_early, of_hub, own)
+        return _Pairs(*(np.delete(part, self._hubs, axis=1) for part in (edges, *sides)))
+
+    def _sent(self, beliefs: np.ndarray, if_early: np.ndarray) -> np.ndarray:
+        return np.log(np.where(self._is_early, if_early @ beliefs, if_early.T @ beliefs))
+
+    def _spread(self, values: np.ndarray) -> np.ndarray:
+        return np.repeat(values, self._sizes, axis=-1)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

@@ -94,9 +94,10 @@ def detect(
     """The spans of each text. Neighbouring tokens with the same label form one span."""
     found = [pattern_spans(text) for text in texts]
     graph = build_graph(texts, found)
-    beliefs = crf.marginals(graph, weights)
     alone = crf.marginals(graph._replace(chain=graph.chain[:, :0], skip=graph.skip[:, :0]), weights)
-    is_personal = _anchored(graph, *(1 - own[0] >= min_probability for own in (beliefs, alone)))
+    is_evident = 1 - alone[0] >= min_probability
+    beliefs = crf.marginals(graph, weights, is_evident)
+    is_personal = _anchored(graph, 1 - beliefs[0] >= min_probability, is_evident)
     labels = (beliefs[1:].argmax(axis=0) + 1) * (is_personal & ~graph.known)
 
     joined = graph.chain[:, labels[graph.chain[0]] == labels[graph.chain[1]]]
@@ -113,12 +114,13 @@ def _anchored(graph: Graph, is_likely: np.ndarray, is_evident: np.ndarray) -> np
 
     The mentions of a frequent word could otherwise talk each other into being a name.
     """
-    edges = np.hstack([graph.chain, graph.skip])
-    edges = edges[:, is_likely[edges].all(axis=0)]
+    # A word's first mention connects its others, also if it is not likely itself.
+    chain = graph.chain[:, is_likely[graph.chain].all(axis=0)]
+    edges = np.hstack([chain, graph.skip[:, is_likely[graph.skip[1]]]])
     reached = is_likely & is_evident
     while (is_open := reached[edges[0]] != reached[edges[1]]).any():
         reached[edges[:, is_open]] = True
-    return reached
+    return reached & is_likely
 
 
 def _masked(text: str, spans: Sequence[Span]) -> str:

@@ -71,6 +71,9 @@ _ALPHABETS = {
 }
 _WORD_WITH_DIGIT = re.compile(r"(?<!\S)(?=\S*\d)\S+")
 
+# One example in so many repeats one of its values so often, as a long document would.
+_LONG_EXAMPLES = {500: 1000, 50: 50}
+
 # A planted value with the text before and after it, and its kind.
 _Mention = tuple[str, str, str, str]
 
@@ -84,15 +87,22 @@ def planted_examples(
     """
     chance = random.Random(seed)
     cleaned = [_WORD_WITH_DIGIT.sub("", excerpt) for excerpt in excerpts] or [""]
-    return [_plant(cleaned[number % len(cleaned)], chance) for number in range(n_examples)]
+    return [_plant(cleaned[n % len(cleaned)], _n_repeats(n + 1), chance) for n in range(n_examples)]
+
+
+def _n_repeats(number: int) -> int:
+    return next((n for period, n in _LONG_EXAMPLES.items() if number % period == 0), 0)
 
 
-def _plant(excerpt: str, chance: random.Random) -> tuple[str, list[Span]]:
+def _plant(excerpt: str, n_repeats: int, chance: random.Random) -> tuple[str, list[Span]]:
     words = [word for word in excerpt.split(" ") if word]
     words += (_invent_word(chance) for _ in range(40 - len(words)))
+    words *= 1 + 4 * n_repeats // len(words)
     pieces: list[_Mention] = [("", word, "", "harmless") for word in words]
-    for kind in ("harmless", "harmless", "name", chance.choice(["phone", "number", "secret"])):
-        for mention in _mentions(kind, chance):
+    kinds = "harmless", "harmless", "name", chance.choice(["phone", "number", "secret"])
+    frequent = chance.randrange(len(kinds))
+    for number, kind in enumerate(kinds):
+        for mention in _mentions(kind, n_repeats * (number == frequent), chance):
             pieces.insert(chance.randint(0, len(pieces)), mention)
 
     text, spans = "", []
@@ -104,27 +114,30 @@ def _plant(excerpt: str, chance: random.Random) -> tuple[str, list[Span]]:
     return text[:-1], spans
 
 
-def _mentions(kind: str, chance: random.Random) -> list[_Mention]:
-    """One value with a cue, and perhaps the value or a part of it again without."""
+def _mentions(kind: str, n_repeats: int, chance: random.Random) -> list[_Mention]:
+    """One value with a cue, and it or a part of it again without: ``n_repeats`` times or a few."""
     cue = chance.choice(_CUES[kind].split("|"))
     if kind == "name" or (kind == "harmless" and chance.random() < 0.5):
         n_words = chance.choice([1, 2, 2] if kind == "name" else [1, 1, 2, 2, 3, 4, 8])
         words = [_invent_word(chance).capitalize() for _ in range(n_words)]
         value = " ".join(words)
         spellings = [value, value.upper(), *words * 3]
-        repeats = chance.choices(spellings, k=chance.choice([0, 1, 2, 3, 7]))
+        repeats = chance.choices(spellings, k=n_repeats or chance.choice([0, 1, 2, 3, 7]))
     else:
         is_evident = kind in _EVIDENT_FORMS and chance.random() < 0.3
         form = chance.choice((_EVIDENT_FORMS if is_evident else _FORMS)[kind].split("|"))
         value = "".join(chance.choice(_ALPHABETS.get(sign, sign)) for sign in form)
-        cue, repeats = "{}" if is_evident else cue, [value] * chance.choice([0, 0, 1, 2])
+        cue = "{}" if is_evident else cue
+        repeats = [value] * (n_repeats or chance.choice([0, 0, 1, 2]))
 
-    def stop() -> str:
-        return chance.choice(["", "", ",", "."])
+    def mention(wording: str, spelling: str) -> _Mention:
+        before, after = wording.split("{}")
+        return before, spelling, after or chance.choice(["", "", ",", "."]), kind
 
-    before, after = cue.split("{}")
-    introduced = before, value, after or stop(), kind
-    return [introduced, *(("", again, stop(), kind) for again in repeats)]
+    # A cue must prevail even if all other mentions stand where harmless words usually do.
+    opening = _invent_word(chance) + chance.choice([". {}", ". {}", ".\n{}"])
+    uncued = chance.choice(["{}", "{}", opening, chance.choice(_CUES["harmless"].split("|"))])
+    return [mention(cue, value), *(mention(uncued, again) for again in repeats)]
 
 
 def _invent_word(chance: random.Random) -> str:

@@ -2,8 +2,8 @@
 
 A token is a run of letters and digits. Tokens with a capital or a digit are the field's variables;
 all others are fixed as harmless and only serve as context. *Chain* edges join neighbouring tokens
-of a line. *Skip* edges join each token to its next mention anywhere in the same document, whatever
-its case or a closing "s".
+of a line. *Skip* edges tie together all mentions of a token anywhere in the same document, whatever
+their case or a closing "s".
 """
 
 from __future__ import annotations
@@ -42,8 +42,9 @@ class Graph(NamedTuple):
     """The variables of some texts, with places in those texts laid end to end.
 
     ``features`` holds hashes, in a row per kind and a column per variable. ``chain`` and ``skip``
-    have the earlier ends of the edges in one row and the later ends in the other. ``known`` marks
-    the variables that a pattern has claimed.
+    have the earlier ends of the edges in one row and the later ends in the other. Skip edges lead
+    from a word's first mention to each of its others, word by word; inference moves that hub to the
+    most evident mention. ``known`` marks the variables that a pattern has claimed.
     """
 
     text_offsets: np.ndarray
@@ -99,7 +100,7 @@ def build_graph(
     follows = (np.diff(found.numbers) == 2) & (np.diff(found.owners) == 0) & ~found.ends_line[:-1]
     left = np.flatnonzero(follows & (starts[1:] - ends[:-1] <= _LONGEST_GAP))
     telling = ends - starts >= np.where(found.makeup == _DIGIT, _SHORTEST_NUMBER, _SHORTEST_WORD)
-    skip = _next_mentions(np.flatnonzero(telling), found.owners, found.stems)
+    skip = _later_mentions(np.flatnonzero(telling), found.owners, found.stems)
     chain = np.array([left, left + 1])
     return Graph(text_offsets, starts, ends, kinds[found.numbers] > 0, found.features, chain, skip)
 
@@ -193,7 +194,8 @@ def _feature(number: int, parts: list[np.ndarray]) -> np.ndarray:
     return reduce(lambda so_far, part: scramble(so_far + part.astype(np.uint64)), parts, seed)
 
 
-def _next_mentions(nodes: np.ndarray, owners: np.ndarray, stems: np.ndarray) -> np.ndarray:
+def _later_mentions(nodes: np.ndarray, owners: np.ndarray, stems: np.ndarray) -> np.ndarray:
     nodes = nodes[np.argsort(stems[nodes], kind="stable")]
-    again = (np.diff(stems[nodes]) == 0) & (np.diff(owners[nodes]) == 0)
-    return np.array([nodes[:-1][again], nodes[1:][again]])
+    is_first = np.ones(len(nodes), bool)
+    is_first[1:] = (np.diff(stems[nodes]) != 0) | (np.diff(owners[nodes]) != 0)
+    return np.array([nodes[is_first][np.cumsum(is_first) - 1], nodes])[:, ~is_first]

@@ -108,6 +108,32 @@ def test_skip_edges_carry_a_name_to_its_distant_mentions(weights):
     assert detect([text, later], weights)[1] == []
 
 
+@pytest.mark.parametrize(("n_before", "n_after"), [(0, 50), (0, 1000), (1000, 0), (500, 500)])
+@pytest.mark.parametrize(
+    ("kind", "cue", "value"),
+    # Made up for the test.
+    [
+        ("name", "Dr.", "Quillon"),
+        ("number", "account number", "483920175"),
+        ("secret", "password:", "xK4mPq7Lw2"),
+    ],
+)
+def test_one_cue_reaches_every_mention(weights, kind, cue, value, n_before, n_after):
+    uncued = f"and then {value} came up again. "
+    text = f"{uncued * n_before}we noted {cue} {value} at noon {uncued * n_after}"
+    assert _found(text, weights) == [(kind, value)] * (n_before + 1 + n_after)
+
+
+@pytest.mark.parametrize("uncued", ["it ended. Quillon said so. ", "we asked the Quillon family. "])
+def test_mentions_in_harmless_places_do_not_outvote_a_cue(weights, uncued):
+    text = "we met Dr. Quillon at noon " + uncued * 50
+    assert _found(text, weights) == [("name", "Quillon")] * 51
+
+
+def test_repetition_alone_makes_no_name(weights):
+    assert _found("and then Quillon came up again. " * 1000, weights) == []
+
+
 def test_held_out_examples_and_clean_documents(weights, data_root):
     corpus = [row["text"] for row in sample_documents(data_root, "sf0.1")[5000:8000]]
     examples = planted_examples([text[:1500] for text in corpus], 500, seed=1)
