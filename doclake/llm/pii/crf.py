@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from doclake.llm.pii.graph import Graph
+from doclake.llm.pii.graph import NO_WORDS, Graph
 
 LABELS = ("harmless", "name", "phone", "number", "secret")
 
@@ -37,12 +37,14 @@ class Weights(NamedTuple):
     """Log potentials: of each label and feature, and of two labels at the ends of an edge.
 
     ``features`` has a column for each hash in ``vocabulary``, and one of zeros for all others.
+    ``ordinary`` holds the words that the training graphs were built with, as others must be too.
     """
 
     vocabulary: np.ndarray
     features: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
+    ordinary: np.ndarray = NO_WORDS
 
 
 class _Pairs(NamedTuple):
@@ -146,6 +148,7 @@ class _Stars:
     """The variables that have other mentions, as ``members`` in one stretch per word and text.
 
     A word's hub is the mention whose own features give the ``scores`` least likely to be harmless.
+    An echo has no cue, and is never the hub.
     """
 
     def __init__(self, graph: Graph, scores: np.ndarray, is_evident: np.ndarray | None) -> None:
@@ -155,7 +158,7 @@ class _Stars:
         self._starts = opens + np.arange(len(opens))
         self._sizes = np.diff(self._starts, append=len(self.members))
 
-        harmless = _softmax(scores.take(self.members, axis=1))[0]
+        harmless = _softmax(scores.take(self.members, axis=1))[0] + 2 * graph.echoes[self.members]
         best = np.flatnonzero(harmless == self._spread(np.minimum.reduceat(harmless, self._starts)))
         self._hubs = best[best.searchsorted(self._starts)]
         self._is_early = self.members < self._spread(self.members[self._hubs])

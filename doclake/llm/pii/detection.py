@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from doclake.llm.batches import batch_function, whole_text, with_fields
 from doclake.llm.pii import crf
 from doclake.llm.pii.examples import planted_examples
-from doclake.llm.pii.graph import Graph, build_graph, kinds_at
+from doclake.llm.pii.graph import Graph, build_graph, kinds_at, ordinary_words
 from doclake.llm.pii.patterns import Span, pattern_spans
 
 N_EXAMPLES = 1500
@@ -34,12 +34,12 @@ _SPANS = pa.list_(
 
 def train_on_examples(examples: Sequence[tuple[str, Sequence[Span]]]) -> crf.Weights:
     """Fit the field to texts and their spans of the kinds in ``crf.LABELS``, held in memory."""
-    batches = []
+    batches, ordinary = [], ordinary_words(*zip(*examples))
     for batch in itertools.batched(examples, _EXAMPLES_PER_BATCH):
         texts, spans = zip(*batch)
-        graph = build_graph(texts, [pattern_spans(text) for text in texts])
+        graph = build_graph(texts, [pattern_spans(text) for text in texts], ordinary=ordinary)
         batches.append((graph, kinds_at(graph.starts, graph.text_offsets, spans, crf.LABELS)))
-    return crf.fit(batches)
+    return crf.fit(batches)._replace(ordinary=ordinary)
 
 
 def train_on_corpus(docs: DataFrame, n_examples: int = N_EXAMPLES) -> crf.Weights:
@@ -93,9 +93,9 @@ def detect(
 ) -> list[list[Span]]:
     """The spans of each text. Neighbouring tokens with the same label form one span."""
     found = [pattern_spans(text) for text in texts]
-    graph = build_graph(texts, found)
+    graph = build_graph(texts, found, ordinary=weights.ordinary)
     alone = crf.marginals(graph._replace(chain=graph.chain[:, :0], skip=graph.skip[:, :0]), weights)
-    is_evident = 1 - alone[0] >= min_probability
+    is_evident = (1 - alone[0] >= min_probability) & ~graph.echoes
     beliefs = crf.marginals(graph, weights, is_evident)
     is_personal = _anchored(graph, 1 - beliefs[0] >= min_probability, is_evident)
     labels = (beliefs[1:].argmax(axis=0) + 1) * (is_personal & ~graph.known)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections import Counter
 from collections.abc import Sequence
 
 from doclake.llm.pii.patterns import Span
@@ -37,6 +38,13 @@ _CUES = {
     "harmless": "{}|{}|in {}|the {}|see {}|page {}|version {}|order {}|commit {}|({})|\"{}\"|{}:",
 }
 
+# Wordings that ordinary prose or code uses too. The first ones are no cue for an uncased word.
+_WEAK_CUES = ("contact {}", "key = {}", "Bearer {}", "{} <someone@example.org>")
+_EVERYDAY_CUES = "|".join(
+    [*_WEAK_CUES, _CUES["phone"], _CUES["number"], "signed by {}|written by {}|password is {}"]
+    + ["name {}|author {}|patient {}|dear {}|password {}|token {}|secret {}|key {}"]
+).split("|")
+
 _SYLLABLES = (
     "al an ar be bo ca da del do el en fa gar ha in jo ka ki la li lo ma mi mo na ni no or pe ra ri"
     " ro sa si son ta ter to va vi wen ya zu"
@@ -69,8 +77,12 @@ _ALPHABETS = {
     "x": string.digits + "abcdef",
     "*": string.digits + string.ascii_letters,
 }
+_IDEOGRAPHS = range(0x4E00, 0xA000)
 _WORD_WITH_DIGIT = re.compile(r"(?<!\S)(?=\S*\d)\S+")
 
+# So many of the corpus's most widespread words are taken to be harmless wherever they stand.
+_COMMON_WORDS = 300
+
 # One example in so many repeats one of its values so often, as a long document would.
 _LONG_EXAMPLES = {500: 1000, 50: 50}
 
@@ -78,6 +90,13 @@ _LONG_EXAMPLES = {500: 1000, 50: 50}
 _Mention = tuple[str, str, str, str]
 
 
+def cue_openings() -> list[list[str]]:
+    """What stands before the value in the weak cues, and in the others of each personal kind."""
+    kinds = (own.split("|") for kind, own in _CUES.items() if kind != "harmless")
+    groups = [_WEAK_CUES, *([cue for cue in own if cue not in _WEAK_CUES] for own in kinds)]
+    return [[cue.partition("{}")[0] for cue in group] for group in groups]
+
+
 def planted_examples(
     excerpts: Sequence[str], n_examples: int, seed: int = 0
 ) -> list[tuple[str, list[Span]]]:
@@ -87,22 +106,30 @@ def planted_examples(
     """
     chance = random.Random(seed)
     cleaned = [_WORD_WITH_DIGIT.sub("", excerpt) for excerpt in excerpts] or [""]
-    return [_plant(cleaned[n % len(cleaned)], _n_repeats(n + 1), chance) for n in range(n_examples)]
+    counts = Counter(word for excerpt in cleaned for word in dict.fromkeys(excerpt.split()))
+    common = {word for word, _ in counts.most_common(_COMMON_WORDS) if word.isalpha()}
+    numbers = range(n_examples)
+    return [_plant(cleaned[n % len(cleaned)], _n_repeats(n + 1), common, chance) for n in numbers]
 
 
 def _n_repeats(number: int) -> int:
     return next((n for period, n in _LONG_EXAMPLES.items() if number % period == 0), 0)
 
 
-def _plant(excerpt: str, n_repeats: int, chance: random.Random) -> tuple[str, list[Span]]:
+def _plant(
+    excerpt: str, n_repeats: int, common: set[str], chance: random.Random
+) -> tuple[str, list[Span]]:
     words = [word for word in excerpt.split(" ") if word]
     words += (_invent_word(chance) for _ in range(40 - len(words)))
     words *= 1 + 4 * n_repeats // len(words)
     pieces: list[_Mention] = [("", word, "", "harmless") for word in words]
     kinds = "harmless", "harmless", "name", chance.choice(["phone", "number", "secret"])
+    plain = [word for word in words if word in common and word.capitalize() not in excerpt] or ["a"]
+    everyday = chance.choice(_EVERYDAY_CUES).format(chance.choice(plain))
+    pieces.insert(chance.randint(0, len(pieces)), ("", everyday, "", "harmless"))
     frequent = chance.randrange(len(kinds))
     for number, kind in enumerate(kinds):
-        for mention in _mentions(kind, n_repeats * (number == frequent), chance):
+        for mention in _mentions(kind, n_repeats * (number == frequent), plain, chance):
             pieces.insert(chance.randint(0, len(pieces)), mention)
 
     text, spans = "", []
@@ -114,14 +141,30 @@ def _plant(excerpt: str, n_repeats: int, chance: random.Random) -> tuple[str, li
     return text[:-1], spans
 
 
-def _mentions(kind: str, n_repeats: int, chance: random.Random) -> list[_Mention]:
-    """One value with a cue, and it or a part of it again without: ``n_repeats`` times or a few."""
+def _mentions(kind: str, n_repeats: int, plain: list[str], chance: random.Random) -> list[_Mention]:
+    """One value with a cue, and it or a part of it again without: ``n_repeats`` times or a few.
+
+    Some names are one of the text's ``plain`` words, which stays harmless in lower case.
+    """
     cue = chance.choice(_CUES[kind].split("|"))
-    if kind == "name" or (kind == "harmless" and chance.random() < 0.5):
+    is_uncased = cue not in _WEAK_CUES and chance.random() < 0.3
+    if kind == "name" and chance.random() < 0.1:
+        value = chance.choice(plain).capitalize()
+        repeats = [value] * (n_repeats or chance.choice([0, 1, 2])) * (len(value) > 2)
+    elif kind == "secret" and is_uncased:
+        value = "".join(_invent_word(chance) for _ in range(chance.randint(1, 4)))
+        repeats = [value] * (n_repeats or chance.choice([0, 0, 1, 2]))
+    elif kind == "name" and is_uncased:
+        words = [_invent_word(chance) for _ in range(chance.choice([1, 2, 2, 3]))]
+        if chance.random() < 0.15:
+            words = ["".join(map(chr, chance.choices(_IDEOGRAPHS, k=chance.randint(2, 3))))]
+        value = " ".join(words)
+        repeats = chance.choices([value, *words], k=n_repeats or chance.choice([0, 1, 2, 3]))
+    elif kind == "name" or (kind == "harmless" and chance.random() < 0.5):
         n_words = chance.choice([1, 2, 2] if kind == "name" else [1, 1, 2, 2, 3, 4, 8])
         words = [_invent_word(chance).capitalize() for _ in range(n_words)]
         value = " ".join(words)
-        spellings = [value, value.upper(), *words * 3]
+        spellings = [value, value.upper(), value.lower(), *words * 3]
         repeats = chance.choices(spellings, k=n_repeats or chance.choice([0, 1, 2, 3, 7]))
     else:
         is_evident = kind in _EVIDENT_FORMS and chance.random() < 0.3
@@ -130,9 +173,14 @@ def _mentions(kind: str, n_repeats: int, chance: random.Random) -> list[_Mention
         cue = "{}" if is_evident else cue
         repeats = [value] * (n_repeats or chance.choice([0, 0, 1, 2]))
 
+    # Only punctuation or an ordinary word can show where a value without capitals ends.
+    endings = ["", "", ",", "."]
+    if is_uncased and kind in ("name", "secret"):
+        endings = [*(f" {word}" for word in chance.choices(plain, k=4)), ",", "."]
+
     def mention(wording: str, spelling: str) -> _Mention:
         before, after = wording.split("{}")
-        return before, spelling, after or chance.choice(["", "", ",", "."]), kind
+        return before, spelling, after or chance.choice(endings), kind
 
     # A cue must prevail even if all other mentions stand where harmless words usually do.
     opening = _invent_word(chance) + chance.choice([". {}", ". {}", ".\n{}"])

@@ -1,20 +1,25 @@
 """Texts as the graph of a skip-chain conditional random field.
 
-A token is a run of letters and digits. Tokens with a capital or a digit are the field's variables;
-all others are fixed as harmless and only serve as context. *Chain* edges join neighbouring tokens
-of a line. *Skip* edges tie together all mentions of a token anywhere in the same document, whatever
-their case or a closing "s".
+A token is a run of letters and digits. The field's variables are the tokens that have a capital or
+a digit or follow a cue, and their other mentions in the same document unless those are ordinary
+words in lower case, like "will" after "Mr. Will". The rest are fixed as harmless and only serve as
+context. *Chain* edges join neighbouring tokens of a line. *Skip* edges tie together the variables
+of a document that are the same word, whatever their case or a closing "s".
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from doclake.llm.batches import code_points, map_characters, offsets_of, owners_of, scramble
+from doclake.llm.pii.examples import cue_openings
 from doclake.llm.pii.patterns import PATTERN_KINDS, Span
 
 _LOWER, _UPPER, _DIGIT = 1, 2, 4
@@ -22,21 +27,30 @@ _LOWER, _UPPER, _DIGIT = 1, 2, 4
 # Tokens further apart than this many characters are not neighbours.
 _LONGEST_GAP = 2
 
-# Shorter tokens repeat by chance, and get no skip edges.
-_SHORTEST_WORD, _SHORTEST_NUMBER = 3, 4
+# Shorter tokens repeat by chance, and get no skip edges. East Asian signs are whole syllables.
+_SHORTEST_WORD, _SHORTEST_NUMBER, _SHORTEST_EAST_ASIAN = 3, 4, 2
+_FIRST_EAST_ASIAN = 0x2E80
 
 # Words are as good as equally long within these bounds, but numbers tell a lot by their length.
 _WORD_LENGTHS = (2, 3, 6, 20)
 _NUMBER_LENGTHS = tuple(range(2, 21))
 
-# Features look this many runs to either side of a token.
-_CONTEXT_RUNS = 4
+# A shorter word in lower case, like the unit "ms", is no cue by itself.
+_SHORTEST_UNCASED_CUE = 4
+
+# So many words after a cue may be its value, like a first, a middle and a last name.
+_VALUE_WORDS = 3
+
+# Features look this many runs to either side of a token: over a value and two words of its cue.
+_CONTEXT_RUNS = 2 * (_VALUE_WORDS + 1)
 
 # How many characters, and then runs, are described at a time.
 _WINDOW = 2**19
 
 _PLACE_WEIGHTS = scramble(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
+NO_WORDS = np.empty(0, np.uint64)
+
 
 class Graph(NamedTuple):
     """The variables of some texts, with places in those texts laid end to end.
@@ -44,13 +58,15 @@ class Graph(NamedTuple):
     ``features`` holds hashes, in a row per kind and a column per variable. ``chain`` and ``skip``
     have the earlier ends of the edges in one row and the later ends in the other. Skip edges lead
     from a word's first mention to each of its others, word by word; inference moves that hub to the
-    most evident mention. ``known`` marks the variables that a pattern has claimed.
+    most evident mention. ``known`` marks the variables that a pattern has claimed, and ``echoes``
+    those that are variables only as another mention of one.
     """
 
     text_offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     known: np.ndarray
+    echoes: np.ndarray
     features: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
@@ -61,15 +77,17 @@ class _Runs(NamedTuple):
 
     owners: np.ndarray
     makeup: np.ndarray
+    lengths: np.ndarray
     shapes: np.ndarray
     hashes: np.ndarray
     stems: np.ndarray
 
 
 class _Variables(NamedTuple):
-    """The tokens with a capital or a digit. ``numbers`` are their places among all runs."""
+    """The tokens that may be personal data. ``numbers`` are their places among all runs."""
 
     numbers: np.ndarray
+    echoes: np.ndarray
     owners: np.ndarray
     makeup: np.ndarray
     stems: np.ndarray
@@ -78,31 +96,67 @@ class _Variables(NamedTuple):
 
 
 def build_graph(
-    texts: Sequence[str], by_pattern: Sequence[Sequence[Span]], window: int = _WINDOW
+    texts: Sequence[str],
+    by_pattern: Sequence[Sequence[Span]],
+    window: int = _WINDOW,
+    ordinary: np.ndarray = NO_WORDS,
 ) -> Graph:
     """The graph of ``texts``, given the spans that the patterns found in each.
 
     Only the variables of each ``window`` are kept, so a whole book takes little memory. Edges are
-    drawn afterwards, and reach across windows.
+    drawn afterwards, and reach across windows. ``ordinary`` comes from :func:`ordinary_words`.
     """
     text_offsets = offsets_of([len(text) for text in texts])
     described, edges = _split_runs("".join(texts), text_offsets, window)
     kinds = kinds_at(edges[:-1], text_offsets, by_pattern, ("", *PATTERN_KINDS))
-    parts = []
-    for first in range(0, len(edges), window):
+    firsts = range(0, len(edges), window)
+
+    @lru_cache(1)
+    def look_at(first: int) -> tuple[int, _Runs, np.ndarray, np.ndarray, np.ndarray]:
         low, high = max(first - _CONTEXT_RUNS, 0), first + window + _CONTEXT_RUNS
         runs = _describe_runs(described, edges[low : high + 1], text_offsets)
-        numbers = first + np.flatnonzero(runs.makeup[first - low :][:window] & (_UPPER | _DIGIT))
-        parts.append((numbers, *_observe(runs, kinds[low:high], numbers - low)))
+        tokens = first - low + np.flatnonzero(runs.makeup[first - low :][:window])
+        after_cue = _places_after_cues(runs)
+        stands_out = (runs.makeup[tokens] != _LOWER) | (after_cue[tokens] > 0)
+        return low, runs, after_cue, tokens, stands_out
+
+    def is_telling(numbers: np.ndarray, makeup: np.ndarray) -> np.ndarray:
+        shortest = np.where(makeup == _DIGIT, _SHORTEST_NUMBER, _SHORTEST_WORD)
+        is_east_asian = (described[edges[numbers]] >> 3 >= _FIRST_EAST_ASIAN) & (makeup == _LOWER)
+        shortest[is_east_asian] = _SHORTEST_EAST_ASIAN
+        return edges[numbers + 1] - edges[numbers] >= shortest
+
+    sought, parts = [], []
+    for low, runs, _, tokens, stands_out in map(look_at, firsts):
+        nodes = tokens[stands_out]
+        sought.append(_mention_keys(runs, nodes[is_telling(low + nodes, runs.makeup[nodes])]))
+    sought = np.unique(np.concatenate(sought))
+    for low, runs, after_cue, tokens, stands_out in map(look_at, firsts):
+        is_echo = ~stands_out & _is_in(_mention_keys(runs, tokens), sought)
+        is_echo[is_echo] = ~_is_in(runs.hashes[tokens[is_echo]], ordinary)
+        nodes, echoes = (own[stands_out | is_echo] for own in (tokens, is_echo))
+        seen = _observe(runs, kinds[low : low + len(after_cue)], nodes, after_cue[nodes], ordinary)
+        parts.append((low + nodes, echoes, *seen))
     found = _Variables(*map(np.hstack, zip(*parts)))
 
     starts, ends = edges[found.numbers], edges[found.numbers + 1]
     follows = (np.diff(found.numbers) == 2) & (np.diff(found.owners) == 0) & ~found.ends_line[:-1]
     left = np.flatnonzero(follows & (starts[1:] - ends[:-1] <= _LONGEST_GAP))
-    telling = ends - starts >= np.where(found.makeup == _DIGIT, _SHORTEST_NUMBER, _SHORTEST_WORD)
+    telling = is_telling(found.numbers, found.makeup)
     skip = _later_mentions(np.flatnonzero(telling), found.owners, found.stems)
     chain = np.array([left, left + 1])
-    return Graph(text_offsets, starts, ends, kinds[found.numbers] > 0, found.features, chain, skip)
+    known = kinds[found.numbers] > 0
+    return Graph(text_offsets, starts, ends, known, found.echoes, found.features, chain, skip)
+
+
+def ordinary_words(texts: Sequence[str], personal: Sequence[Sequence[Span]]) -> np.ndarray:
+    """Hashes of the uncased words that several of ``texts`` use outside their ``personal`` data."""
+    runs, edges, text_offsets = _all_runs(texts)
+    kinds = ("", *{span.kind for spans in personal for span in spans})
+    is_plain = (runs.makeup == _LOWER) & (kinds_at(edges[:-1], text_offsets, personal, kinds) == 0)
+    words, owners = runs.hashes[is_plain], runs.owners[is_plain]
+    _, firsts, numbers = np.unique(words, return_index=True, return_inverse=True)
+    return np.unique(words[owners != owners[firsts][numbers]])
 
 
 def kinds_at(
@@ -121,8 +175,52 @@ def kinds_at(
     return found
 
 
-def _observe(runs: _Runs, kinds: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The fields of :class:`_Variables` after ``numbers``, for the runs at ``nodes``."""
+@cache
+def _cue_groups() -> dict[int, int]:
+    """The number of each cue's group, by the hash of its only word or of its last two."""
+    groups = {}
+    for number, openings in enumerate(cue_openings()):
+        runs, *_ = _all_runs(openings)
+        tokens = np.flatnonzero(runs.makeup)
+        endings = _word_pairs(runs, tokens)[np.diff(runs.owners[tokens], append=-1) != 0]
+        groups |= dict.fromkeys(endings.tolist(), number)
+    return groups
+
+
+def _word_pairs(runs: _Runs, tokens: np.ndarray) -> np.ndarray:
+    pairs = runs.hashes[tokens]
+    pairs[1:] += scramble(pairs[:-1]) * (np.diff(runs.owners[tokens]) == 0)
+    return pairs
+
+
+def _places_after_cues(runs: _Runs) -> np.ndarray:
+    """For each run, a code for the nearest cue's group and distance, or 0 if none is near."""
+    tokens, groups = np.flatnonzero(runs.makeup), _cue_groups()
+    words, pairs, endings = runs.hashes[tokens], _word_pairs(runs, tokens), np.uint64(list(groups))
+    is_pair = (np.diff(runs.owners[tokens], prepend=-1) == 0) & _is_in(pairs, endings)
+    is_clear = (runs.makeup[tokens] != _LOWER) | (runs.lengths[tokens] >= _SHORTEST_UNCASED_CUE)
+    is_cue = is_pair | is_clear & _is_in(words, endings)
+    numbers = np.uint8([groups[key] for key in np.where(is_pair, pairs, words)[is_cue].tolist()])
+    cues, codes = tokens[is_cue], np.zeros(len(runs.makeup), np.uint8)
+    for place in range(_VALUE_WORDS, 0, -1):
+        values = cues + 2 * place
+        fits = (values < len(codes)) & (runs.owners.take(values, mode="clip") == runs.owners[cues])
+        codes[values[fits]] = numbers[fits] * _VALUE_WORDS + place
+    return codes
+
+
+def _mention_keys(runs: _Runs, nodes: np.ndarray) -> np.ndarray:
+    return scramble(runs.stems[nodes]) + runs.owners[nodes].astype(np.uint64)
+
+
+def _is_in(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return pc.is_in(hashes, pa.array(known)).to_numpy(zero_copy_only=False)
+
+
+def _observe(
+    runs: _Runs, kinds: np.ndarray, nodes: np.ndarray, after_cue: np.ndarray, ordinary: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The fields of :class:`_Variables` after ``echoes``, for the runs at ``nodes``."""
     owners = runs.owners[nodes]
 
     def near(values: np.ndarray, step: int) -> np.ndarray:
@@ -133,6 +231,7 @@ def _observe(runs: _Runs, kinds: np.ndarray, nodes: np.ndarray) -> tuple[np.ndar
     gap_before, gap_after = near(runs.hashes, -1), near(runs.hashes, 1)
     word_before, shape_before = near(runs.hashes, -2), near(runs.shapes, -2)
     shape_after = near(runs.shapes, 2)
+    is_ordinary, follows_ordinary = _is_in(word, ordinary), _is_in(word_before, ordinary)
     observations = [
         [shape],
         [makeup, word],
@@ -144,12 +243,21 @@ def _observe(runs: _Runs, kinds: np.ndarray, nodes: np.ndarray) -> tuple[np.ndar
         [makeup, gap_after, near(kinds, 2)],
         [shape, gap_before, shape_before],
         [shape, gap_after, shape_after],
+        [makeup, after_cue, is_ordinary],
+        [makeup, after_cue, gap_before, near(runs.makeup, -2), follows_ordinary, is_ordinary],
     ]
     features = np.array([_feature(number, parts) for number, parts in enumerate(observations)])
     line_break = _PLACE_WEIGHTS[:1] * np.uint64(ord("\n"))
     return owners, makeup, runs.stems[nodes], gap_after == line_break, features
 
 
+def _all_runs(texts: Sequence[str]) -> tuple[_Runs, np.ndarray, np.ndarray]:
+    """The runs of some short texts, their edges, and the offsets of the texts."""
+    text_offsets = offsets_of([len(text) for text in texts])
+    described, edges = _split_runs("".join(texts), text_offsets, _WINDOW)
+    return _describe_runs(described, edges, text_offsets), edges, text_offsets
+
+
 def _split_runs(text: str, text_offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """What :func:`_describe` says of each character, and the edges of all tokens and gaps."""
     described = np.empty(len(text), np.uint32)
@@ -177,13 +285,16 @@ def _describe_runs(described: np.ndarray, edges: np.ndarray, text_offsets: np.nd
     length_class[makeup == _DIGIT] = np.digitize(lengths[makeup == _DIGIT], _NUMBER_LENGTHS)
     shapes = (length_class * 8 + classes[starts]) * 8 + makeup
     owners = owners_of(edges[:-1].searchsorted(text_offsets))
-    return _Runs(owners, makeup, shapes, hashes, stems)
+    return _Runs(owners, makeup, lengths, shapes, hashes, stems)
 
 
 def _describe(character: str) -> int:
     """The character's code in lower case, followed by three bits for its class."""
     if character.isalpha():
         kind = _UPPER if character.isupper() else _LOWER
+    elif unicodedata.category(character) in ("Mn", "Mc") and ord(character) < _FIRST_EAST_ASIAN:
+        # Accents and vowel signs belong to their word.
+        kind = _LOWER
     else:
         kind = _DIGIT if character.isdecimal() else 0
     return ord(character.lower()[0]) << 3 | kind

@@ -134,6 +134,34 @@ def test_repetition_alone_makes_no_name(weights):
     assert _found("and then Quillon came up again. " * 1000, weights) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "kind", "values"),
+    # Made up for the test.
+    [
+        ("my name is anna meier", "name", ["anna meier"]),
+        ("hello, my name is zarvek and that is all", "name", ["zarvek"]),
+        ("password: correcthorse", "secret", ["correcthorse"]),
+        ("Name: 王伟, and then 王伟 left", "name", ["王伟"] * 2),
+        ("my name is محمد علي", "name", ["محمد علي"]),
+        ("my name is प्रिया शर्मा", "name", ["प्रिया शर्मा"]),
+        ("we met Dr. Quillon and then quillon left", "name", ["Quillon", "quillon"]),
+        ("we met Dr. Quillon. The day ended and the night came", "name", ["Quillon"]),
+        ("please contact the office, as written by the board", "name", []),
+    ],
+)
+def test_values_need_no_capital_and_no_digit(weights, text, kind, values):
+    assert _found(text, weights) == [(kind, value) for value in values]
+
+
+@pytest.mark.parametrize("window", [1, 3, 100])
+def test_cues_and_mentions_reach_across_windows_but_not_texts(window):
+    texts = ["ada left, so my name is ada b c d, or Mr.", " ada met Kim and kim"]
+    graph = build_graph(texts, [[], []], window)
+    tokens = ["".join(texts)[start:end] for start, end in zip(graph.starts, graph.ends)]
+    assert tokens == ["ada", "is", "ada", "b", "c", "Mr", "Kim", "kim"]
+    assert all(map(np.array_equal, graph, build_graph(texts, [[], []])))
+
+
 def test_held_out_examples_and_clean_documents(weights, data_root):
     corpus = [row["text"] for row in sample_documents(data_root, "sf0.1")[5000:8000]]
     examples = planted_examples([text[:1500] for text in corpus], 500, seed=1)
