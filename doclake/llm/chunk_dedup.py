@@ -4,6 +4,9 @@ A cut depends only on the few dozen bytes around it, so an insertion moves no cu
 passage is chunked alike wherever it stands. Chunks are compared by a 128-bit digest. A handful of
 words repeats by chance in any large corpus, so a chunk runs on over further cuts until it has a
 minimum size. One starts at every cut, which spares the usual wait for two texts to fall into step.
+
+A passage of short words may hold no such chunk. Any 51 words without one get a chunk of 24 words,
+chosen by their content alone, so a repeat of over 50 words is always found.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +25,12 @@ from doclake.llm.frames import row_key, store
 
 MIN_CHUNK_BYTES = 144
 CUT_RADIUS = 16
+PASSAGE_WORDS = 51
+CHUNK_WORDS = 24
 
 # A random number per byte value. Sixteen bits give the rolling hash a window of sixteen bytes.
 GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
+_HASH_BYTES = 16
 
 # Ranks above every hash, for places that are second choice for a cut and no choice at all.
 _INSIDE_WORD = np.uint32(1 << 16)
@@ -55,7 +62,7 @@ def remove_repeated_chunks(
 
     Every row comes back with the rest of its ``text``, ``n_removed_chars`` and the ``removed``
     spans, in code points of the original. A null text becomes empty, and a text under ``min_bytes``
-    stays as it is. Rows with the same id take nothing from each other, and a null id ranks last.
+    is one chunk. Rows with the same id take nothing from each other, and a null id ranks last.
 
     Only digests and positions are shuffled to find repeats, and each task first reduces a digest to
     its smallest id. The texts are shuffled once, to meet their spans.
@@ -132,14 +139,35 @@ def _chunk_texts(texts: pa.Array, min_bytes: int, radius: int) -> tuple[pa.Array
     return (pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, type=_CHUNK)),)
 
 
-def _chunks(text: bytes, min_bytes: int, radius: int) -> tuple[np.ndarray, ...]:
-    data = np.frombuffer(text, np.uint8)
+def _chunk_spans(data: np.ndarray, min_bytes: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of a text's chunks in bytes, in order and each once."""
     cuts = cut_points(data, radius)
-    starts = cuts[cuts + min_bytes <= len(text)]
+    starts = cuts[cuts + min_bytes <= len(data)]
     ends = cuts[cuts.searchsorted(starts + min_bytes)]
-    if len(ends) and ends[-1] < len(text):
-        starts, ends = np.append(starts, starts[-1]), np.append(ends, len(text))
+    if ends.max(initial=0) < len(data):
+        starts, ends = np.append(starts, starts.max(initial=0)), np.append(ends, len(data))
+
+    word_edges = np.flatnonzero(np.diff(data > SPACE, prepend=False, append=False))
+    word_starts, word_ends = word_edges[::2], word_edges[1::2]
+    # Cuts near the ends of a passage depend on the text around it, and cannot be relied on.
+    inner = starts.searchsorted(word_starts[: 1 - PASSAGE_WORDS] + _HASH_BYTES + radius)
+    reach = np.append(ends, len(data))[inner] + radius
+    bare = np.flatnonzero(reach >= word_ends[PASSAGE_WORDS - 1 :])
+    if not len(bare):
+        return starts, ends
+
+    # A word and its gap take two bytes or more, so later words hash only bytes of the passage.
+    n_skipped = _HASH_BYTES // 2
+    n_choices = PASSAGE_WORDS - CHUNK_WORDS - n_skipped + 1
+    hashes = gear_hashes(data)[word_starts[n_skipped:] - 1]
+    firsts = bare + n_skipped + sliding_window_view(hashes, n_choices)[bare].argmin(axis=1)
+    by_words = word_starts[firsts] << 32 | word_ends[firsts + CHUNK_WORDS - 1]
+    return np.divmod(np.union1d(starts << 32 | ends, by_words), 1 << 32)
 
+
+def _chunks(text: bytes, min_bytes: int, radius: int) -> tuple[np.ndarray, ...]:
+    data = np.frombuffer(text, np.uint8)
+    starts, ends = _chunk_spans(data, min_bytes, radius)
     digests = [xxhash.xxh3_128_digest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
     first = {}
     seen_above = np.bool_([first.setdefault(digest, n) < n for n, digest in enumerate(digests)])
@@ -148,7 +176,8 @@ def _chunks(text: bytes, min_bytes: int, radius: int) -> tuple[np.ndarray, ...]:
     starts, ends = (places - extra_bytes.searchsorted(places) for places in (starts, ends))
 
     is_edge = np.ones(len(digests) + 1, bool)
-    is_edge[1:-1] = ~(seen_above[:-1] & seen_above[1:])
+    extends = (starts[1:] <= ends[:-1]) & (ends[:-1] <= ends[1:])
+    is_edge[1:-1] = ~(seen_above[:-1] & seen_above[1:] & extends)
     opens, closes = is_edge[:-1], is_edge[1:]
     return starts[opens], ends[closes], high[opens], low[opens], seen_above[opens]
 

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import random
+import re
+import string
+from bisect import bisect_left
+
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -28,7 +34,16 @@ def _chunk_spans(data: bytes) -> list[tuple[int, int]]:
         ahead = (cuts[later] for later in range(number, len(cuts)))
         if end := next((end for end in ahead if end - start >= MIN_CHUNK_BYTES), None):
             spans.append((start, end))
-    return list(dict.fromkeys([*spans, (spans[-1][0], len(data))])) if spans else []
+    spans.append((spans[-1][0] if spans else 0, len(data)))
+
+    words = [word.span() for word in re.finditer(rb"[^\x00- ]+", data)]
+    hashes, by_words = gear_hashes(np.frombuffer(data, np.uint8)), []
+    for first in range(len(words) - 50):
+        inner = bisect_left(spans, (words[first][0] + 32, 0))
+        if inner == len(spans) or spans[inner][1] + 16 >= words[first + 50][1]:
+            chosen = min(range(first + 8, first + 28), key=lambda n: hashes[words[n][0] - 1])
+            by_words.append((words[chosen][0], words[chosen + 23][1]))
+    return sorted({*spans, *by_words})
 
 
 @given(st.binary(max_size=80))
@@ -79,6 +94,25 @@ def test_passages_of_fifty_words_are_caught_wherever_they_stand(spark):
     assert {row.doc_id for row in result if row.removed} == set(range(1000, 1200))
 
 
+@pytest.mark.parametrize("lengths", [[1], [2], [3], [1, 2, 3], [1, 1, 9]])
+def test_passages_of_short_words_are_caught_too(spark, lengths):
+    def text(number: int, place: int) -> str:
+        chance = random.Random(number)
+        sizes = chance.choices(lengths, k=51)
+        words = ("".join(chance.choices(string.ascii_lowercase, k=size)) for size in sizes)
+        return " ".join([prose((number, place), 20), *words, prose((number, place, "after"), 9)])
+
+    rows = [(1000 * place + n, text(n, place)) for n in range(200) for place in (0, 1)]
+    result = remove_repeated_chunks(documents(spark, rows)).collect()
+    assert {row.doc_id for row in result if row.removed} == set(range(1000, 1200))
+
+
+def test_equal_short_documents_are_repeats(spark):
+    docs = documents(spark, enumerate(["a short café", "a short café", "a short café stop"]))
+    expected = [(0, "a short café"), (1, ""), (2, "a short café stop")]
+    assert_rows(remove_repeated_chunks(docs).select("doc_id", "text"), expected)
+
+
 def test_a_run_of_one_word_is_a_repeat_too(spark):
     rows = [(n, f"{prose(n, 30)} {'again ' * (60 + n)}{prose(-n, 30)}") for n in (1, 2)]
     first, second = sorted(remove_repeated_chunks(documents(spark, rows)).collect())
