@@ -82,6 +82,23 @@ def test_only_mandatory_wording_must_match(spark):
     assert _labels(spark, text, changed, too_long, text[:-20]) == [{"mit-text"}, *[set()] * 3]
 
 
+@pytest.mark.parametrize(
+    ("label", "opening_end", "last_words"),
+    [
+        ("bsd-2-clause", "DISCLAIMED.", "POSSIBILITY OF SUCH DAMAGE."),
+        ("bsd-3-clause", "DISCLAIMED.", "POSSIBILITY OF SUCH DAMAGE."),
+        ("isc", "AND FITNESS.", "PERFORMANCE OF THIS SOFTWARE."),
+        ("unlicense", "by any means.", "DEALINGS IN THE SOFTWARE."),
+        ("zlib", "restrictions:", "from any source distribution."),
+    ],
+)
+def test_a_licence_must_match_to_its_end(spark, label, opening_end, last_words):
+    text = " ".join(re.sub("<<.*?>>", " ", default_templates()[label][0]).split())
+    # Made up for the test: the licence's opening, followed by another condition.
+    other = "".join(text.partition(opening_end)[:2]) + " Every use costs a fee."
+    assert _labels(spark, text, other, text.removesuffix(last_words)) == [{label}, set(), set()]
+
+
 def test_repeats_null_ids_clashing_columns_and_no_rows(spark):
     rows = [(None, "cc cc BY, CC_by cc"), (None, "by"), (1, None), (1, None)]
     scanned = scan_licenses(with_clashes(documents(spark, rows), "licenses", "score"))
