@@ -17,8 +17,15 @@ from doclake.functions.contents import tally_sightings
 from doclake.functions.fields import SCALARS
 from doclake.functions.sql_text import text_array
 from doclake.functions.text import path_of
-from doclake.functions.values import PLAIN
-from doclake.operators.schemas import STRUCT_COLUMNS, DocumentSchema, Sighting
+from doclake.functions.values import NUMBER_KINDS, PLAIN
+from doclake.operators.schemas import (
+    LEVELS_IF_MIXED,
+    REFERENCE_NAME,
+    STRUCT_COLUMNS,
+    STRUCT_LEVELS,
+    DocumentSchema,
+    Sighting,
+)
 from doclake.storage.scratch import materialize
 
 # A census up to this size is fetched as it is. In a larger one, the executors first pick out the
@@ -29,6 +36,8 @@ SIGHTINGS_AT_ONCE = 20_000
 _OPEN_ENDED_NAMES = 16
 _OPEN_ENDED_SHARE = 1 / 8
 
+_PARENT = "slice(steps, 1, size(steps) - 1) AS steps"
+
 # What the schema report calls each SQL type.
 _TYPE_NAMES = {"DECIMAL(38,18)": "decimal", "TIMESTAMP_LTZ": "timestamp"}
 
@@ -47,7 +56,8 @@ def take_census(lines: DataFrame) -> Census:
     counts = count_sightings(lines)
     rows = counts.take(SIGHTINGS_AT_ONCE + 1)
     if len(rows) > SIGHTINGS_AT_ONCE:
-        rows = fold_wide_objects(materialize(counts)).collect()
+        counts = _fold_open_ended_objects(_within_struct_levels(materialize(counts)))
+        rows = fold_wide_objects(counts).collect()
     totals = {row.kind: row.n for row in rows if not row.steps}
     sightings = sightings_in([*rows, *_open_ended_objects(rows)])
     return Census(totals.get("document", 0), totals.get("damaged", 0), sightings)
@@ -67,24 +77,20 @@ def sightings_in(rows: Sequence[tuple]) -> tuple[Sighting, ...]:
 def fold_wide_objects(counts: DataFrame, keep_arrays: bool = False) -> DataFrame:
     """Replace what stored ``counts`` say about the inside of wide objects by one note on each.
 
-    An object is wide if it holds more fields than a struct should, and no object inside it is to
-    blame for that. With ``keep_arrays``, an object's inside ends at the elements of its arrays.
+    An object is wide if it holds more columns than a struct should, once the wide objects inside it
+    count as one each. With ``keep_arrays``, for flat tables, every path counts, and an object's
+    inside ends at the elements of its arrays.
     """
-    below = "slice(steps, n + 1, size(steps))"
-    is_inside = f"forall({below}, name -> name IS NOT NULL)" if keep_arrays else "step IS NOT NULL"
-    above = f"IF(n > 0 AND {is_inside}, slice(steps, 1, n), NULL)"
-    objects = f"array_compact(transform(steps, (step, n) -> {above}))"
+    objects = _objects_around(keep_arrays)
     while True:
-        places = counts.select("steps").distinct()
-        around = places.selectExpr("steps", f"explode({objects}) AS object")
-        wide = materialize(around.groupBy("object").count().where(f"count > {STRUCT_COLUMNS}"))
+        paths = counts.selectExpr("steps", "1 AS width").distinct()
+        around = (paths if keep_arrays else _own_columns(counts)).selectExpr("width", objects)
+        widths = around.groupBy("object").agg(F.sum("width").alias("width"))
+        wide = materialize(widths.where(f"width > {STRUCT_COLUMNS}"))
         if wide.isEmpty():
             return counts
-        blamed = wide.selectExpr("object AS steps").selectExpr(f"explode({objects}) AS object")
-        innermost = materialize(wide.join(blamed, "object", "left_anti"))
-        buried = around.join(innermost, "object", "left_semi")
-        notes = innermost.select("object", *map(F.lit, ("object", PLAIN, "object", 0)))
-        counts = materialize(counts.join(buried, "steps", "left_anti").union(notes))
+        blamed = wide.selectExpr("object AS steps").selectExpr(objects)
+        counts = _fold(counts, wide.join(blamed, "object", "left_anti"), keep_arrays)
 
 
 def infer_schema(lines: DataFrame, sampling_ratio: float = 1.0, seed: int = 0) -> DocumentSchema:
@@ -154,6 +160,66 @@ def _data_type() -> str:
              ELSE 'string' END"""
 
 
+def _objects_around(keep_arrays: bool) -> str:
+    """SQL for a row per ``object`` that ``steps`` lie inside."""
+    below = "slice(steps, n + 1, size(steps))"
+    is_inside = f"forall({below}, name -> name IS NOT NULL)" if keep_arrays else "step IS NOT NULL"
+    above = f"IF(n > 0 AND {is_inside}, slice(steps, 1, n), NULL)"
+    return f"explode(array_compact(transform(steps, (step, n) -> {above}))) AS object"
+
+
+def _fold(counts: DataFrame, maps: DataFrame, keep_arrays: bool = False) -> DataFrame:
+    noted = counts.union(maps.select("object", *map(F.lit, ("object", PLAIN, "object", 0))))
+    around = counts.selectExpr("steps", _objects_around(keep_arrays))
+    return materialize(noted.join(around.join(maps, "object", "left_semi"), "steps", "left_anti"))
+
+
+def _places(counts: DataFrame) -> DataFrame:
+    """By ``steps``: the ``kinds``, and ``n`` values of which ``n_objects`` are objects."""
+    places = counts.where("size(steps) > 0").groupBy("steps")
+    return places.agg(
+        F.expr("collect_set(nullif(kind, 'null')) AS kinds"),
+        F.expr("sum(n) AS n"),
+        F.expr("sum(IF(kind = 'object', n, 0)) AS n_objects"),
+    )
+
+
+def _within_struct_levels(counts: DataFrame) -> DataFrame:
+    """``counts`` without the inside of containers that are maps for their depth."""
+    above = "explode(transform(steps, (step, n) -> slice(steps, 1, n))) AS above"
+    places = _places(counts)
+    own = f"IF(size(kinds) > 1, {LEVELS_IF_MIXED}, 1) AS own"
+    levels = places.selectExpr("steps AS above", own)
+    routes = places.where(f"size(steps) * {LEVELS_IF_MIXED} > {STRUCT_LEVELS}")
+    depths = routes.selectExpr("steps", above).join(levels, "above").groupBy("steps")
+    too_deep = depths.agg(F.sum("own").alias("depth")).where(f"depth > {STRUCT_LEVELS}")
+    return materialize(counts.join(too_deep, "steps", "left_anti"))
+
+
+def _fold_open_ended_objects(counts: DataFrame) -> DataFrame:
+    """Fold the objects of :func:`_open_ended_objects` without fetching their names."""
+    places = _places(counts)
+    members = places.where("element_at(steps, -1) IS NOT NULL").selectExpr(_PARENT, "n")
+    names = members.groupBy("steps").agg(F.count("*").alias("n_names"), F.sum("n").alias("n_held"))
+    many = places.join(names.where(f"n_names >= {_OPEN_ENDED_NAMES}"), "steps")
+    sparse = many.where(F.expr("try_divide(n_held, n_names * n_objects)") <= _OPEN_ENDED_SHARE)
+    return _fold(counts, materialize(sparse.selectExpr("steps AS object")))
+
+
+def _own_columns(counts: DataFrame) -> DataFrame:
+    """Rows whose ``width`` adds up to the columns of each place, without those of places below.
+
+    That is one for each kind and each reading of mixed kinds, except for containers with contents.
+    """
+    is_reference = F.expr("element_at(array_compact(steps), -1)").rlike(REFERENCE_NAME.pattern)
+    is_number = F.expr(f"size(array_intersect(kinds, {text_array(NUMBER_KINDS)})) > 1")
+    readings = is_reference.cast("int") + is_number.cast("int")
+    width = F.when(F.size("kinds") > 1, F.size("kinds") + readings).otherwise(1)
+    parents = counts.where("size(steps) > 1").selectExpr(_PARENT, "element_at(steps, -1) IS NULL")
+    opened = parents.distinct().selectExpr("steps", "-1")
+    return _places(counts).select("steps", width.alias("width")).union(opened)
+
+
 def _open_ended_objects(rows: Sequence[Row]) -> Iterator[tuple]:
     """A note on each object that uses data as names, which is a map however few they still are."""
     n_objects, n_members, names = Counter(), Counter(), defaultdict(set)

@@ -28,9 +28,9 @@ STRUCT_COLUMNS = 500
 STRUCT_LEVELS = 24
 
 # In the plan, a level of mixed kinds is as deep as this many plain ones.
-_LEVELS_IF_MIXED = 4
+LEVELS_IF_MIXED = 4
 
-_REFERENCE_NAME = re.compile(r"(?:^|_)ids?$|I[dD]s?$")
+REFERENCE_NAME = re.compile(r"(?:^|_)ids?$|I[dD]s?$")
 
 
 class Sighting(NamedTuple):
@@ -84,13 +84,13 @@ class Node:
         if pinned == "id":
             return "id"
         sighted = [kind for kind in (*SCALAR_KINDS, *CONTAINERS) if kind in self.kinds]
-        depth += _LEVELS_IF_MIXED if len(sighted) > 1 else 1
+        depth += LEVELS_IF_MIXED if len(sighted) > 1 else 1
         kinds = {kind: self._declaration_of(kind, pinned, depth) for kind in sighted}
         if len(kinds) <= 1:
             return next(iter(kinds.values()), "null")
         readings = {
             "number": len(self.kinds.intersection(NUMBER_KINDS)) > 1,
-            "id": _REFERENCE_NAME.search(self.name),
+            "id": REFERENCE_NAME.search(self.name),
         }
         return Mixed(kinds, {name: name for name, is_useful in readings.items() if is_useful})
 

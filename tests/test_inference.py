@@ -155,6 +155,27 @@ def test_a_struct_that_grows_into_a_map_keeps_its_values(spark, table):
     assert_rows(filled, [([DECODED_DAY], None), (None, 3)])
 
 
+def test_the_size_of_the_census_does_not_change_the_schema(spark, monkeypatch):
+    def members(n_names, value):
+        return {f"m{n}_id": value for n in range(n_names)}
+
+    deep = members(300, 1)
+    for _ in range(24):
+        deep = {"child": deep}
+    lines = lines_of(
+        spark,
+        {"arrays": members(300, [1]), "wide": members(501, 1), "deep": {"a": deep, "b": deep}},
+        *({"fits": members(125, value), "over": members(126, value)} for value in (1, 2.5)),
+        *({"sparse": {"a": {f"n{n}": 1}, "b": {f"n{n}": 1}}} for n in range(300)),
+    )
+    fetched = infer_schema(lines).fields
+    assert {name for name, field in fetched.items() if field == "object"} == {"wide", "over"}
+    monkeypatch.setattr("doclake.operators.inference.SIGHTINGS_AT_ONCE", 1)
+    folded = infer_schema(lines)
+    assert folded.fields == fetched
+    assert not folded.tree.members["wide"].members and not folded.tree.members["over"].members
+
+
 def test_a_sample_finds_the_common_fields(spark):
     lines = lines_of(spark, *({"n": n} for n in range(200)))
     assert infer_schema(lines, sampling_ratio=0.2).fields == {"n": "integer"}
