@@ -7,20 +7,24 @@ only prune if few sets enter it and like sets lie together, so three exact steps
 2. Equal sets enter once.
 3. The rest is ordered by *family*. Two similar sets always share one of their rarest shingles, and
    a family is what such shingles connect.
+
+Shingles take twice the disk of their text in a table, and ten times as much or more as the rows of
+a join. So they are stored once, counted in passes over ranges of their hashes, and then removed.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doclake.llm.batches import batch_function, whole_text, with_fields
-from doclake.llm.frames import components, row_key, store
+from doclake.llm.frames import components, row_key, store, temporary_tables
 from doclake.llm.jaccard.shingles import shingle_sets
 from doclake.llm.jaccard.tree import link_sets
 
@@ -30,8 +34,20 @@ MIN_PERCENT = 80
 # How many times more shingles are counted than it takes to rule a document out.
 _WITNESS_SURPLUS = 1.6
 
+# A pass counts as many shingles as the whole corpus has in one range, or this many if that is more.
+MIN_PASS_SHINGLES = 4_000_000
+_HASH_RANGES = 16
+_RANGE_STARTS = np.array(range(-(2**63), 2**63, 2**64 // _HASH_RANGES), np.int64)
+
 _WITNESSES = pa.struct({"shingles": pa.list_(pa.int64())})
-_SET = pa.struct({"size": pa.int64(), "digest": pa.binary(), "shingles": pa.list_(pa.int64())})
+_SET = pa.struct(
+    {
+        "size": pa.int64(),
+        "digest": pa.binary(),
+        "shingles": pa.list_(pa.int64()),
+        "offsets": pa.list_(pa.int32()),
+    }
+)
 
 
 def link_similar_documents(
@@ -68,19 +84,30 @@ def _find_groups(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
         raise ValueError("width must be positive, and min_percent from 1 to 100")
     docs = docs.select(F.col("doc_id").cast("long"), row_key(), whole_text().alias("text"))
     describe = batch_function(partial(_describe_sets, width=width, percent=percent), _SET)
-    known = docs.join(store(_count_unique_shingles(docs, width, percent)), "row_key", "left")
-    described = with_fields(known, describe("text", F.expr("coalesce(n_unique, 0)")))
-    sets = store(described.select("doc_id", *_SET.names))
-
-    hopeful = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-    distinct = store(
-        hopeful.groupBy("digest", "size")
-        .agg(F.min("doc_id").alias("id"), F.first("shingles").alias("shingles"))
-        .withColumn("number", F.monotonically_increasing_id())
-    )
-    copies = hopeful.join(distinct, "digest").select("doc_id", "id")
-    links = link_sets(_families(distinct, percent), percent)
-    return sets.select("doc_id", "size"), components(copies.union(links))
+    with temporary_tables() as keep:
+        with temporary_tables() as keep_briefly:
+            unique = keep_briefly(_count_unique_shingles(docs, width, percent))
+            known = docs.join(unique, "row_key", "left")
+            described = with_fields(
+                known.withColumn("n_bytes", F.octet_length("text")),
+                describe("text", F.expr("coalesce(n_unique, 0)")),
+            ).select("doc_id", "row_key", "n_bytes", *_SET.names)
+            sets = keep_briefly(described.withColumn("number", F.monotonically_increasing_id()))
+            members = store(sets.select("doc_id", "size", "digest"))
+
+            is_hopeful = "digest IS NOT NULL AND doc_id IS NOT NULL"
+            distinct = keep(
+                sets.where(is_hopeful)
+                .groupBy("digest", "size")
+                .agg(F.expr("min(struct(doc_id AS id, row_key, n_bytes, number)) AS first"))
+                .select("digest", "size", "first.*")
+            )
+            linkable, shared = _count_shared_shingles(sets, distinct, percent, keep)
+
+        copies = members.where(is_hopeful).join(distinct, "digest").select("doc_id", "id")
+        families = keep(_families(linkable, shared, percent))
+        links = link_sets(families, docs.withColumnRenamed("doc_id", "id"), width, percent)
+        return members.select("doc_id", "size"), components(copies.union(links))
 
 
 def _count_unique_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -107,41 +134,74 @@ def _count_unique_shingles(docs: DataFrame, width: int, percent: int) -> DataFra
 
 
 def _describe_sets(texts: pa.Array, n_unique: pa.Array, width: int, percent: int) -> list[tuple]:
-    """Each set's size, and its digest and shingles if enough of them may be shared for a link."""
+    """Each set's size, and its digest and shingles if enough of them may be shared for a link.
+
+    The offsets are where each range of hashes starts among the shingles, and last where they end.
+    """
     described = []
     for shingles, unique in zip(shingle_sets(texts, width), n_unique.to_pylist()):
         size = len(shingles)
         if size and 100 * (size - unique) >= percent * size:
-            described.append((size, xxhash.xxh3_128_digest(shingles), shingles))
+            offsets = [*shingles.searchsorted(_RANGE_STARTS).tolist(), size]
+            described.append((size, xxhash.xxh3_128_digest(shingles), shingles, offsets))
         else:
-            described.append((size, None, None))
+            described.append((size, None, None, None))
     return list(zip(*described))
 
 
-def _families(distinct: DataFrame, percent: int) -> DataFrame:
-    """The sets that can still link: ``id``, ``size``, ``family`` and their shared ``shingles``.
+def _count_shared_shingles(
+    sets: DataFrame, distinct: DataFrame, percent: int, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``distinct`` sets that can still link, and what they share, from tables made by ``keep``.
+
+    The first result adds the places of each set's ``unshared`` shingles. The second has per set the
+    ``count`` of its shingles that ``n`` sets hold, of which ``holder`` is the first. A set that one
+    pass rules out takes no part in the later ones.
+    """
+    n_all, n_wanted = (rows.agg(F.sum("size")).first()[0] or 1 for rows in (sets, distinct))
+    step = max(n_all, MIN_PASS_SHINGLES * _HASH_RANGES) // n_wanted
+
+    linkable, shared = distinct, []
+    unshared = distinct.selectExpr("number", "CAST(array() AS array<int>) AS places")
+    for low in range(0, _HASH_RANGES, step):
+        start, end = F.col("offsets")[low], F.col("offsets")[min(low + step, _HASH_RANGES)]
+        in_range = F.slice("shingles", start + 1, end - start).alias("shingles")
+        part = sets.where("digest IS NOT NULL").select("number", start.alias("start"), in_range)
+        with temporary_tables() as keep_briefly:
+            part = keep_briefly(part.join(linkable, "number", "left_semi"))
+            held = part.selectExpr("number", "start", "posexplode(shingles) AS (place, shingle)")
+            counts = keep_briefly(
+                held.groupBy("shingle").agg(
+                    F.expr("count(*) AS n"),
+                    F.expr("min(number) AS holder"),
+                    F.expr("min(start + place) AS place"),
+                )
+            )
+            alone = counts.where("n = 1").groupBy("holder")
+            unshared = unshared.union(keep(alone.agg(F.collect_list("place").alias("places"))))
+            together = held.join(counts.where("n > 1"), "shingle")
+            shared.append(keep(together.groupBy("number", "n", "holder").count()))
+        places = unshared.groupBy("number").agg(F.expr("flatten(collect_list(places)) AS unshared"))
+        linkable = distinct.join(places, "number").where(
+            f"100 * (size - size(unshared)) >= {percent} * size"
+        )
+    return linkable, reduce(DataFrame.union, shared)
+
+
+def _families(linkable: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """Give each of the sets that can still link its ``family``.
 
     A set that needs ``k`` shingles in common with another shares one outside its ``k - 1``
     commonest. Each of those rarer shingles ties the set to that shingle's first holder, never to
     all holders.
     """
-    held = distinct.select("number", "id", "size", F.explode("shingles").alias("shingle"))
-    counts = held.groupBy("shingle").agg(F.expr("count(*) AS n"), F.expr("min(number) AS holder"))
-    ranked = store(
-        held.join(store(counts.where("n > 1")), "shingle")
-        .groupBy("number", "id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(n, shingle, holder))) AS shared"))
-        .withColumn("n_rare", F.expr(f"size(shared) - ({percent} * size + 99) DIV 100 + 1"))
-        .where("n_rare > 0")
-        .selectExpr(
-            "number",
-            "id",
-            "size",
-            "shared.shingle AS shingles",
-            "array_distinct(slice(shared.holder, 1, int(n_rare))) AS holders",
-        )
+    commonest_first = Window.partitionBy("number").orderBy(F.desc("n"), F.desc("holder"))
+    ties = (
+        shared.join(linkable.select("number", "size"), "number")
+        .withColumn("so_far", F.sum("count").over(commonest_first))
+        .where(f"100 * so_far >= {percent} * size")
     )
-    relatives = components(ranked.select("number", F.explode("holders")))
-    return ranked.join(relatives, F.col("number") == F.col("node"), "left").selectExpr(
-        "id", "size", "shingles", "coalesce(component, number) AS family"
+    relatives = components(ties.select("number", "holder").distinct())
+    return linkable.join(relatives, F.col("number") == F.col("node"), "left").selectExpr(
+        "id", "row_key", "size", "n_bytes", "unshared", "coalesce(component, number) AS family"
     )

@@ -9,11 +9,15 @@ the traversal down to single sets; see :mod:`doclake.llm.jaccard.blocks`.
 A *group* is what is known to be connected already. Two nodes within one group are never opened,
 since a link between them would change no component. That is why a million near copies cost about a
 million comparisons and not their square.
+
+A set travels as its text, which is half the size of its shingles, and is only joined to that text
+once its block is known. The task that compares it makes the shingles again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,15 +26,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclake.llm.batches import offsets_of
-from doclake.llm.frames import components, long_array, store
+from doclake.llm.batches import offsets_of, slices
+from doclake.llm.frames import components, long_array, store, temporary_tables
 from doclake.llm.jaccard.blocks import link_blocks
+from doclake.llm.jaccard.shingles import shingle_sets
 from doclake.operators.joins import lookup
 
 # A block holds about this many shingles. Every set counts for some more, so that small ones cannot
-# crowd it.
+# crowd it, and a long text with few shingles counts by its bytes.
 BLOCK_WEIGHT = 250_000
 _SET_WEIGHT = 100
+_BYTES_PER_SHINGLE = 8
+
+# Every pair takes copies of its two blocks. A pass copies half as many bytes of text as all sets
+# have, or this many if that is more.
+MIN_PASS_BYTES = 200_000_000
 
 FAN_OUT = 16
 _BITMAP_BITS = 2**16
@@ -38,41 +48,77 @@ _BITMAP_BITS = 2**16
 _RANGES = ("size", "family", "group")
 
 
-def link_sets(sets: DataFrame, percent: int) -> DataFrame:
+def link_sets(sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges between ids that connect the same sets as all links of ``percent`` similarity would.
 
-    ``sets`` has ``id``, ``size``, ``family`` and the ``shingles`` that any other set may hold. A
+    ``sets`` has ``id`` and ``row_key``, which find its ``text`` of ``n_bytes`` in ``texts``, and
+    ``size``, ``family`` and the places of the ``unshared`` shingles, which no other set holds. A
     first pass compares each block with its neighbour. That settles every family within two blocks,
     and forms the groups by which the full traversal of the larger families prunes.
     """
-    blocks, _ = _cut_into_blocks(sets.withColumn("group", F.col("id")))
-    neighbours = blocks.withColumn("left", F.expr("explode(array(block - 1, block))"))
-    edges = store(_link_pairs(neighbours.withColumn("right", F.col("left")), percent))
-
-    spans = blocks.groupBy("family").agg(F.expr("max(block) - min(block) AS span"))
-    large = store(spans.where("span > 1"))
-    if large.isEmpty():
+    with temporary_tables() as keep:
+        blocks, _ = _cut_into_blocks(sets.withColumn("group", F.col("id")), keep)
+        spans = blocks.groupBy("family").agg(
+            F.expr("min(block) AS first_block"), F.expr("max(block) - min(block) AS span")
+        )
+        spans = keep(spans.where("span > 0"))
+        neighbours = _with_texts(blocks.join(spans, "family", "left"), texts).withColumn(
+            "left", F.expr("explode(sequence(IF(first_block < block, block - 1, block), block))")
+        )
+        edges = store(_link_pairs(neighbours.withColumn("right", F.col("left")), width, percent))
+
+        large = spans.where("span > 1")
+        if large.isEmpty():
+            return edges
+        grouped = (
+            blocks.join(large, "family", "left_semi")
+            .join(components(edges), F.col("id") == F.col("node"), "left")
+            .selectExpr(*sets.columns, "coalesce(component, id) AS `group`")
+        )
+        blocks, n_blocks = _cut_into_blocks(grouped, keep)
+        blocks = keep(_with_texts(blocks, texts))
+        pairs = _traverse(_build_levels(blocks, n_blocks, width), percent)
+        pass_bytes = max(sets.agg(F.sum("n_bytes")).first()[0] // 2, MIN_PASS_BYTES)
+        for copies in _copy_blocks(pairs, blocks, pass_bytes):
+            edges = edges.union(store(_link_pairs(copies, width, percent)))
         return edges
-    grouped = (
-        blocks.join(large, "family", "left_semi")
-        .join(components(edges), F.col("id") == F.col("node"), "left")
-        .selectExpr("id", "size", "shingles", "family", "coalesce(component, id) AS `group`")
-    )
-    blocks, n_blocks = _cut_into_blocks(grouped)
-    pairs = _traverse(_build_levels(blocks, n_blocks), percent)
+
+
+def _copy_blocks(pairs: DataFrame, blocks: DataFrame, pass_bytes: int) -> Iterator[DataFrame]:
+    """The sets of both blocks of every pair, in parts of about ``pass_bytes`` of text."""
     wanted = pairs.selectExpr(
         "*", "explode(array_distinct(array(left, right))) AS block", "left + right AS spread"
     )
-    return edges.union(_link_pairs(lookup(wanted, blocks, "block", "spread"), percent))
+    weights = blocks.groupBy("block").agg(F.sum("n_bytes").alias("n_bytes"))
+    n_bytes = wanted.join(weights, "block").agg(F.sum("n_bytes")).first()[0] or 0
+    n_passes = math.ceil(n_bytes / pass_bytes)
+    for turn in range(n_passes):
+        part = wanted.where(F.pmod(F.xxhash64("left", "right"), F.lit(n_passes)) == turn)
+        yield lookup(part, blocks, "block", "spread")
+
+
+def _with_texts(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each set's ``text``, once even if its row is repeated."""
+    return sets.join(texts, ["id", "row_key"]).dropDuplicates(["id", "row_key"])
+
 
+def _with_shingles(sets: pa.Table, width: int) -> pa.Table:
+    """Add the ``shingles`` of each set's text that another set may hold."""
+    texts = sets["text"].combine_chunks()
+    whole = (own for rows in slices(texts) for own in shingle_sets(texts[rows], width))
+    shared = list(map(np.delete, whole, sets["unshared"].to_numpy()))
+    return sets.append_column("shingles", pa.array(shared, pa.list_(pa.int64())))
 
-def _cut_into_blocks(sets: DataFrame) -> tuple[DataFrame, int]:
+
+def _cut_into_blocks(
+    sets: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int]:
     """Sort the sets, give each the number of its ``block``, and tell how many blocks there are."""
     order = ["family", "group", "size", "id"]
     ordered = sets.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = ordered.selectExpr("*", "0L AS block").schema
     numbered = ordered.mapInArrow(partial(_number_blocks, limit=BLOCK_WEIGHT), schema)
-    numbered = store(numbered.withColumn("partition", F.spark_partition_id()))
+    numbered = keep(numbered.withColumn("partition", F.spark_partition_id()))
 
     # One number per partition turns the blocks' local numbers into global ones.
     last = dict(numbered.groupBy("partition").max("block").collect())
@@ -84,18 +130,23 @@ def _cut_into_blocks(sets: DataFrame) -> tuple[DataFrame, int]:
 def _number_blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     before = 0
     for batch in batches:
-        weights = pc.list_value_length(batch["shingles"]).to_numpy() + _SET_WEIGHT
+        by_bytes = batch["n_bytes"].to_numpy() // _BYTES_PER_SHINGLE
+        weights = np.maximum(batch["size"].to_numpy(), by_bytes) + _SET_WEIGHT
         offsets = before + offsets_of(weights.clip(max=limit))
         before = offsets[-1]
         yield batch.append_column("block", pa.array(offsets[:-1] // limit))
 
 
-def _build_levels(blocks: DataFrame, n_blocks: int) -> list[DataFrame]:
+def _build_levels(blocks: DataFrame, n_blocks: int, width: int) -> list[DataFrame]:
     """The nodes of each level, from the root's children down to the blocks."""
     bounds = [(end, f"{end}_{name}") for name in _RANGES for end in ("min", "max")]
     numbers = ", ".join(f"{name} bigint" for _, name in bounds)
     schema = f"node bigint, {numbers}, hidden bigint, bitmap array<bigint>"
-    levels = [store(blocks.groupBy("block").applyInArrow(_block_node, schema))]
+
+    def node(sets: pa.Table) -> pa.Table:
+        return _block_node(_with_shingles(sets, width))
+
+    levels = [store(blocks.groupBy("block").applyInArrow(node, schema))]
     union = F.reduce(
         F.collect_list("bitmap"),
         F.array_repeat(F.lit(0).cast("long"), _BITMAP_BITS // 64),
@@ -145,13 +196,13 @@ def _traverse(levels: list[DataFrame], percent: int) -> DataFrame:
     return pairs
 
 
-def _link_pairs(sets: DataFrame, percent: int) -> DataFrame:
+def _link_pairs(sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Hand the sets of each pair of blocks to one task. Equal numbers mean a block and itself."""
 
     def link(pair: pa.Table) -> pa.Table:
         left, right = pair["left"][0], pair["right"][0]
         is_right = None if left == right else pc.equal(pair["block"], right).to_numpy()
-        return link_blocks(pair, is_right, percent)
+        return link_blocks(_with_shingles(pair, width), is_right, percent)
 
-    pairs = sets.select("left", "right", "block", *_RANGES, "shingles").groupBy("left", "right")
-    return pairs.applyInArrow(link, "node bigint, other bigint")
+    pairs = sets.select("left", "right", "block", *_RANGES, "text", "unshared")
+    return pairs.groupBy("left", "right").applyInArrow(link, "node bigint, other bigint")

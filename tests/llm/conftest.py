@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pytest
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from doclake.llm.pieces import default_tokenizer_path
+from doclake.storage import files, scratch
 from tests.llm.corpus import ODD_TEXTS, documents, sample_documents
 
 
@@ -26,3 +29,13 @@ def corpus_dir(spark: SparkSession, texts: dict, tmp_path_factory: pytest.TempPa
     folder = tmp_path_factory.mktemp("corpus")
     documents(spark, texts.items()).write.parquet(str(folder / "documents.parquet"))
     return str(folder)
+
+
+@pytest.fixture
+def scratch_bytes(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, monkeypatch: pytest.MonkeyPatch
+) -> Callable[[], int]:
+    """Tells how much disk the intermediate tables of this test take just now."""
+    folder = str(tmp_path_factory.mktemp("scratch"))
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: folder)
+    return lambda: files.size(spark, folder)

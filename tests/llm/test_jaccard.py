@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from doclake.llm import plans
-from doclake.llm.jaccard import tree
+from doclake.llm.jaccard import join, tree
 from doclake.llm.jaccard.blocks import link_blocks
 from doclake.llm.jaccard.join import drop_similar_documents, link_similar_documents
 from tests.helpers import assert_rows
@@ -71,6 +71,22 @@ def test_families_that_span_several_levels_of_the_tree(spark, monkeypatch, width
     assert_rows(linked, _all_pairs(texts, width, percent))
 
 
+def test_many_passes_over_shingles_and_pairs_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(join, "MIN_PASS_SHINGLES", 7000)
+    monkeypatch.setattr(tree, "MIN_PASS_BYTES", 500_000)
+    monkeypatch.setattr(tree, "BLOCK_WEIGHT", 4000)
+    texts = _tangled_corpus()
+    assert_rows(link_similar_documents(documents(spark, texts.items())), _all_pairs(texts))
+
+
+def test_no_shingles_stay_on_disk(spark, scratch_bytes):
+    texts = {n: f"{prose(n // 2, 4000)} {n}" for n in range(100)}
+    linked = link_similar_documents(documents(spark, texts.items())).collect()
+    assert {row.doc_id: row.component_id for row in linked} == {n: n - n % 2 for n in texts}
+    shingle_bytes = 8 * sum(row.n_shingles for row in linked)
+    assert scratch_bytes() < 0.05 * shingle_bytes
+
+
 @settings(max_examples=200, deadline=None)
 @given(
     st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1), st.integers(1, 100), st.booleans()
