@@ -9,12 +9,13 @@ last return the columns they were given. To run it and keep the result::
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclake.llm.bpe import encode_documents
-from doclake.llm.frames import store, use_small_batches
+from doclake.llm.frames import store, temporary_tables, use_small_batches
 from doclake.llm.jaccard.join import drop_similar_documents
 from doclake.llm.language import UNDETERMINED, identify_languages, train_language_filters
 from doclake.llm.mixing import mix_sources, word_count
@@ -85,11 +86,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
+    """Apply all stages to the folder's documents, storing each result as Parquet for the next.
+
+    Each result is about as large as the corpus, so it is removed once the next one is written.
+    """
     docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as latest:
+        for stage in earlier:
+            with latest.pop_all():
+                keep = latest.enter_context(temporary_tables())
+                docs = keep(stage(spark, docs, sf_dir))
+        return store(last(spark, docs, sf_dir))
 
 
 def main() -> None:

@@ -53,6 +53,27 @@ def test_without_labels_no_language_is_rejected(spark):
     assert_rows(corpus_pipeline.keep_known_languages(spark, docs, "unused"), docs.collect())
 
 
+def test_a_result_is_removed_once_the_next_is_written(spark, tmp_path, monkeypatch, scratch_bytes):
+    rows = [(n, prose(n, 500)) for n in range(50)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    held = []
+
+    def measure(spark, docs, data_dir):
+        held.append(scratch_bytes())
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("measure", measure)] * 5)
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "text"), rows)
+    assert max(*held, scratch_bytes()) < 1.5 * held[1]
+
+
+def test_near_duplicates_leave_the_disk_to_later_stages(spark, scratch_bytes):
+    rows = [(n, f"{prose(n // 2, 4000)} {n}") for n in range(100)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "unused")
+    assert_rows(kept.select("doc_id", "text"), rows[::2])
+    assert scratch_bytes() < 0.05 * sum(len(text) for _, text in rows)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
